@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tankobon.functions.numbers import truncated_long
 from tankobon.functions.text import map_get
 from tankobon.operators import star
+from tankobon.operators.ordering import last_by
 
 POPULARITY_MEASURES = ("avg_rating", "avg_bayesian_rating", "total_follows",
                        "avg_comments_replies", "num_chapters",
@@ -31,15 +32,7 @@ def latest_by(df: DataFrame, key: str | list[str], order: list[Column | str]) ->
     before the shuffle.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    cols = [c for c in df.columns]
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    packed = df.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
-                       F.struct(*[F.col(c) for c in cols]).alias("__row"),
-                       F.struct(*order_cols).alias("__ord"))
-    kcols = [f"__k{i}" for i in range(len(keys))]
-    return (packed.groupBy(*kcols)
-            .agg(F.max_by("__row", "__ord").alias("__row"))
-            .select("__row.*"))
+    return last_by(df, keys, [F.col(c) if isinstance(c, str) else c for c in order])
 
 
 def current_manga(manga: DataFrame) -> DataFrame:
