@@ -1,0 +1,303 @@
+"""A small HTML tree for the page parsers that run inside ``mapInArrow`` tasks.
+
+Landed pages are real-world HTML (unclosed tags, stray end tags), which
+Spark's XML functions cannot read.  This module builds a forgiving element
+tree with the standard library's ``html.parser`` and answers the handful of
+questions the extractors ask: simple CSS selectors (tag, class, attribute
+tests, ``:not``, descendant combinator, selector lists), text of an element,
+nearest ancestor, next sibling element and the first text after an element.
+"""
+
+from __future__ import annotations
+
+import re
+from html.parser import HTMLParser
+
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Start tags that close an open <p> (HTML's implied end of a paragraph).
+CLOSES_P = frozenset(
+    "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr "
+    "li main nav ol p pre section table ul".split())
+RAW_TEXT = frozenset(("script", "style"))
+
+
+class Node:
+    __slots__ = ("tag", "attrs", "children", "parent")
+
+    def __init__(self, tag: str, attrs: dict[str, str], parent: "Node | None"):
+        self.tag = tag
+        self.attrs = attrs
+        self.children: list[Node | str] = []
+        self.parent = parent
+
+    # -- navigation ---------------------------------------------------------
+    def elements(self):
+        """Descendant elements in document order."""
+        stack = [c for c in reversed(self.children) if isinstance(c, Node)]
+        while stack:
+            n = stack.pop()
+            yield n
+            stack.extend(c for c in reversed(n.children) if isinstance(c, Node))
+
+    def get(self, name: str, default: str | None = None) -> str | None:
+        return self.attrs.get(name, default)
+
+    def classes(self) -> list[str]:
+        return (self.attrs.get("class") or "").split()
+
+    def strings(self):
+        """Text pieces of the subtree in document order (script and style text excluded)."""
+        for c in self.children:
+            if isinstance(c, str):
+                yield c
+            elif c.tag not in RAW_TEXT:
+                yield from c.strings()
+
+    def text(self, sep: str = "", strip: bool = False) -> str:
+        """Text of the subtree; with ``strip`` each piece is stripped and empty pieces dropped."""
+        if strip:
+            return sep.join(s.strip() for s in self.strings() if s.strip())
+        return sep.join(self.strings())
+
+    def own_text(self) -> str | None:
+        """The text before the first child element (NULL when there is none)."""
+        if self.children and isinstance(self.children[0], str):
+            return self.children[0]
+        return None
+
+    def text_children(self) -> list[str]:
+        return [c for c in self.children if isinstance(c, str)]
+
+    def find_parent(self, tag: str) -> "Node | None":
+        p = self.parent
+        while p is not None and p.tag != "#root":
+            if p.tag == tag:
+                return p
+            p = p.parent
+        return None
+
+    def next_element_sibling(self) -> "Node | None":
+        if self.parent is None:
+            return None
+        sibs = self.parent.children
+        i = next(k for k, c in enumerate(sibs) if c is self)
+        for c in sibs[i + 1:]:
+            if isinstance(c, Node):
+                return c
+        return None
+
+    def following_siblings(self, tag: str | None = None) -> list["Node"]:
+        if self.parent is None:
+            return []
+        sibs = self.parent.children
+        i = next(k for k, c in enumerate(sibs) if c is self)
+        return [c for c in sibs[i + 1:] if isinstance(c, Node) and (tag is None or c.tag == tag)]
+
+    def following_text(self) -> str | None:
+        """The first text node after this element's end, in document order."""
+        node: Node | None = self
+        while node is not None and node.parent is not None:
+            sibs = node.parent.children
+            i = next(k for k, c in enumerate(sibs) if c is node)
+            for c in sibs[i + 1:]:
+                if isinstance(c, str):
+                    return c
+                first = _first_text(c)
+                if first is not None:
+                    return first
+            node = node.parent
+        return None
+
+    # -- selectors ----------------------------------------------------------
+    def select(self, selector: str) -> list["Node"]:
+        groups = _compile(selector)
+        return [n for n in self.elements() if any(_matches(n, g) for g in groups)]
+
+    def select_one(self, selector: str) -> "Node | None":
+        groups = _compile(selector)
+        for n in self.elements():
+            if any(_matches(n, g) for g in groups):
+                return n
+        return None
+
+
+def _first_text(node: Node) -> str | None:
+    for c in node.children:
+        if isinstance(c, str):
+            return c
+        t = _first_text(c)
+        if t is not None:
+            return t
+    return None
+
+
+class _Builder(HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.root = Node("#root", {}, None)
+        self.stack = [self.root]
+
+    def _open(self) -> list[str]:
+        return [n.tag for n in self.stack]
+
+    def handle_starttag(self, tag, attrs):
+        tag = tag.lower()
+        if tag in CLOSES_P and "p" in self._open():
+            self._close("p")
+        if tag == "li" and self.stack[-1].tag == "li":
+            self._close("li")
+        if tag in ("td", "th") and self.stack[-1].tag in ("td", "th"):
+            self.stack.pop()
+        node = Node(tag, {k.lower(): (v if v is not None else "") for k, v in attrs},
+                    self.stack[-1])
+        self.stack[-1].children.append(node)
+        if tag not in VOID:
+            self.stack.append(node)
+
+    def handle_startendtag(self, tag, attrs):
+        tag = tag.lower()
+        node = Node(tag, {k.lower(): (v if v is not None else "") for k, v in attrs},
+                    self.stack[-1])
+        self.stack[-1].children.append(node)
+
+    def _close(self, tag: str) -> None:
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag == tag:
+                del self.stack[i:]
+                return
+
+    def handle_endtag(self, tag):
+        self._close(tag.lower())
+
+    def handle_data(self, data):
+        if not data:
+            return
+        kids = self.stack[-1].children
+        if kids and isinstance(kids[-1], str):
+            kids[-1] += data
+        else:
+            kids.append(data)
+
+
+def parse(html: str) -> Node:
+    """Parse a page into a tree; never raises on malformed markup."""
+    b = _Builder()
+    try:
+        b.feed(html or "")
+        b.close()
+    except Exception:
+        pass
+    return b.root
+
+
+# --------------------------------------------------------------------------- selectors
+
+_TOKEN = re.compile(
+    r"""\s*(?:
+      (?P<tag>[a-zA-Z][a-zA-Z0-9-]*|\*)
+    | \.(?P<cls>[\w-]+)
+    | \#(?P<id>[\w-]+)
+    | \[\s*(?P<attr>[\w:-]+)\s*(?:(?P<op>[*^$~]?=)\s*(?P<val>"[^"]*"|'[^']*'|[^\]\s]+)\s*)?\]
+    | :not\((?P<neg>[^)]*)\)
+    )""", re.X)
+
+_cache: dict[str, list] = {}
+
+
+def _compound(text: str) -> list:
+    tests = []
+    pos = 0
+    text = text.strip()
+    while pos < len(text):
+        m = _TOKEN.match(text, pos)
+        if not m or m.end() == pos:
+            raise ValueError(f"unsupported selector: {text!r}")
+        pos = m.end()
+        if m.group("tag"):
+            if m.group("tag") != "*":
+                tests.append(("tag", m.group("tag").lower()))
+        elif m.group("cls"):
+            tests.append(("cls", m.group("cls")))
+        elif m.group("id"):
+            tests.append(("attr", "id", "=", m.group("id")))
+        elif m.group("attr"):
+            val = m.group("val")
+            if val and val[0] in "\"'":
+                val = val[1:-1]
+            tests.append(("attr", m.group("attr").lower(), m.group("op"), val))
+        else:
+            tests.append(("not", _compound(m.group("neg"))))
+    return tests
+
+
+def _split_compounds(sel: str) -> list[str]:
+    parts, depth, cur = [], 0, ""
+    for ch in sel.strip():
+        if ch in "[(":
+            depth += 1
+        elif ch in "])":
+            depth -= 1
+        if ch.isspace() and depth == 0:
+            if cur:
+                parts.append(cur)
+            cur = ""
+        else:
+            cur += ch
+    if cur:
+        parts.append(cur)
+    return parts
+
+
+def _compile(selector: str) -> list:
+    got = _cache.get(selector)
+    if got is None:
+        got = []
+        for group in selector.split(","):
+            got.append([_compound(p) for p in _split_compounds(group)])
+        _cache[selector] = got
+    return got
+
+
+def _test(n: Node, tests: list) -> bool:
+    for t in tests:
+        kind = t[0]
+        if kind == "tag":
+            if n.tag != t[1]:
+                return False
+        elif kind == "cls":
+            if t[1] not in n.classes():
+                return False
+        elif kind == "attr":
+            _, name, op, val = t
+            have = n.attrs.get(name)
+            if have is None:
+                return False
+            if op == "=" and have != val:
+                return False
+            if op == "*=" and (not val or val not in have):
+                return False
+            if op == "^=" and (not val or not have.startswith(val)):
+                return False
+            if op == "$=" and (not val or not have.endswith(val)):
+                return False
+            if op == "~=" and val not in have.split():
+                return False
+        elif kind == "not":
+            if _test(n, t[1]):
+                return False
+    return True
+
+
+def _matches(n: Node, chain: list) -> bool:
+    if not _test(n, chain[-1]):
+        return False
+    rest = chain[:-1]
+    anc = n.parent
+    while rest:
+        while anc is not None and anc.tag != "#root" and not _test(anc, rest[-1]):
+            anc = anc.parent
+        if anc is None or anc.tag == "#root":
+            return False
+        rest = rest[:-1]
+        anc = anc.parent
+    return True

@@ -48,7 +48,7 @@ def not_blank(c: Column | str) -> Column:
 def collapse_spaces(c: Column | str) -> Column:
     """Strip and turn every run of Unicode white space into one space."""
     c = _col(c)
-    c = F.regexp_replace(c, "(?U)[\\s\\u00A0\\u2007\\u202F]+", " ")
+    c = F.regexp_replace(c, "(?U)[\\s\\x1C-\\x1F]+", " ")
     return F.regexp_replace(c, "^ | $", "")
 
 

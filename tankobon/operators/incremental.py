@@ -79,14 +79,24 @@ def merge_insert_if_absent(target: DataFrame | None, batch: DataFrame, keys: lis
     return target.unionByName(fresh)
 
 
+def first_admitted_order() -> list[Column]:
+    """Earliest fetch first (unknown times last); at one time the richer document wins."""
+    return [F.struct(F.col("fetched_at").isNull(), F.col("fetched_at")), -F.col("review_count"),
+            -F.col("recommendation_count"), F.col("status"), F.col("source"), F.col("source_id")]
+
+
 def envelope_store_first_wins(target: DataFrame | None, envelopes: DataFrame) -> DataFrame:
     """The envelope store where the first admitted document per id wins."""
     facts = envelope_facts(envelopes).drop("http_code")
-    return merge_insert_if_absent(
-        target, facts, ["_id"],
-        [F.struct(F.col("fetched_at").isNull(), F.col("fetched_at")), -F.col("review_count"),
-         -F.col("recommendation_count"), F.col("status"), F.col("source"), F.col("source_id")],
-        admit=F.col("status").isin(*ADMITTED))
+    return merge_insert_if_absent(target, facts, ["_id"], first_admitted_order(),
+                                  admit=F.col("status").isin(*ADMITTED))
+
+
+def merge_first_admitted(current: DataFrame | None, facts: DataFrame) -> DataFrame:
+    """Store merge by fetch time rather than arrival: an earlier document arriving later wins."""
+    both = facts if current is None else current.unionByName(facts)
+    return merge_insert_if_absent(None, both, ["_id"], first_admitted_order(),
+                                  admit=F.col("status").isin(*ADMITTED))
 
 
 def merge_replace_document(target: DataFrame | None, batch: DataFrame, keys: list[str],

@@ -1,0 +1,74 @@
+"""A table kept as numbered versions, one per committed micro-batch.
+
+Each micro-batch reads the newest committed version, merges its rows in and
+writes version ``batch=<id>``; Spark's ``_SUCCESS`` marker commits it.  A
+retried batch whose version is already committed is skipped, so a replay
+after a failure is harmless, and a version is never overwritten while it
+is being read.  Paths may be on any Hadoop file system.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _version_path(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id}"
+
+    def committed(self) -> list[int]:
+        """Committed batch ids, ascending."""
+        fs, p = _fs(self.spark, self.path)
+        if not fs.exists(p):
+            return []
+        out = []
+        jvm = self.spark.sparkContext._jvm
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("batch="):
+                marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+                if fs.exists(marker):
+                    out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def has(self, batch_id: int) -> bool:
+        fs, _ = _fs(self.spark, self.path)
+        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+            self._version_path(batch_id), "_SUCCESS")
+        return bool(fs.exists(marker))
+
+    def latest(self) -> DataFrame | None:
+        versions = self.committed()
+        if not versions:
+            return None
+        return self.spark.read.parquet(self._version_path(versions[-1]))
+
+    def latest_before(self, batch_id: int) -> DataFrame | None:
+        versions = [v for v in self.committed() if v < batch_id]
+        if not versions:
+            return None
+        return self.spark.read.parquet(self._version_path(versions[-1]))
+
+    def commit(self, batch_id: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(self._version_path(batch_id))
+
+
+def stream_path(root: str, name: str) -> str:
+    """A streaming source path for a table stored as one file or as a folder of files."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    if "://" not in path and os.path.isfile(path):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
