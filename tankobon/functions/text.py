@@ -35,10 +35,14 @@ def scrub_ascii(c: Column | str) -> Column:
     return F.trim(c)
 
 
+# Unicode white space (no-break spaces included) plus the C0 separators U+001C..U+001F.
+WHITE_SPACE_CLASS = "[\\s\\x1C-\\x1F]"
+
+
 def is_blank(c: Column | str) -> Column:
     """NULL, empty, or only white space (Unicode white space, no-break space included)."""
     c = _col(c)
-    return c.isNull() | c.rlike("^(?U)\\s*$") | c.rlike("^[\\s\\u00A0\\u2007\\u202F\\uFEFF]*$")
+    return c.isNull() | c.rlike(f"(?U)^{WHITE_SPACE_CLASS}*$")
 
 
 def not_blank(c: Column | str) -> Column:
@@ -48,7 +52,7 @@ def not_blank(c: Column | str) -> Column:
 def collapse_spaces(c: Column | str) -> Column:
     """Strip and turn every run of Unicode white space into one space."""
     c = _col(c)
-    c = F.regexp_replace(c, "(?U)[\\s\\x1C-\\x1F]+", " ")
+    c = F.regexp_replace(c, f"(?U){WHITE_SPACE_CLASS}+", " ")
     return F.regexp_replace(c, "^ | $", "")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tankobon.functions.numbers import truncated_long
-from tankobon.functions.text import map_get
+from tankobon.functions.text import map_get, not_blank
 from tankobon.operators import star
 from tankobon.operators.ordering import last_by
 
@@ -40,13 +40,17 @@ def current_manga(manga: DataFrame) -> DataFrame:
     return latest_by(star.valid_manga(manga), "id", ["attributes.version", "_id"])
 
 
-def popularity_metrics(stats: DataFrame) -> DataFrame:
+def popularity_metrics(stats: DataFrame, require_store_id: bool = True) -> DataFrame:
     """Per title: mean rating, mean Bayesian rating, summed follows, mean replies.
 
     Follows are summed over every snapshot of a title, so repeated snapshots
-    add up; that is the measure's definition, not an accident.
+    add up; that is the measure's definition, not an accident.  The mart only
+    asks for a title id and a body; the standalone measure also needs a store id.
     """
-    s = star.valid_snapshots(stats)
+    if require_store_id:
+        s = star.valid_snapshots(stats)
+    else:
+        s = stats.filter(not_blank("mangaId") & F.col("statistics").isNotNull())
     return (s.groupBy(F.col("mangaId").alias("manga_id"))
             .agg(F.avg("statistics.rating.average").alias("avg_rating"),
                  F.avg("statistics.rating.bayesian").alias("avg_bayesian_rating"),
@@ -120,7 +124,7 @@ def fact_manga_popularity(manga: DataFrame, stats: DataFrame, chapters: DataFram
         star.iso_utc("attributes.updatedAt").alias("manga_updated_at"),
     )
     joined = (titles
-              .join(popularity_metrics(stats), "manga_id", "left")
+              .join(popularity_metrics(stats, False), "manga_id", "left")
               .join(chapter_patterns(chapters), "manga_id", "left")
               .join(tags_aggregated(manga, tags), "manga_id", "left")
               .join(related_series(related), "manga_id", "left"))

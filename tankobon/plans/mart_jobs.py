@@ -6,41 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tankobon.operators import catalog, cleaning, marts, quality, star
+from tankobon.plans import duck
 from tankobon.session import work_dir
 from tankobon.sources.tables import load
 
 # Reference SQL (DuckDB) for the flagship mart over the raw collections.
-FACT_MANGA_POPULARITY_SQL = r"""
+FACT_MANGA_POPULARITY_SQL = f"""
 WITH titles AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY attributes.version DESC NULLS LAST, _id DESC) AS rn
-    FROM manga_docs
-    WHERE id IS NOT NULL AND regexp_matches(id, '[^\s\x{00A0}]')
+    FROM manga_docs WHERE {duck.not_blank('id')}
   ) WHERE rn = 1
-)
-, stats AS (
+), stats AS (
   SELECT mangaId AS manga_id,
          avg(statistics.rating.average) AS avg_rating,
          avg(statistics.rating.bayesian) AS avg_bayesian_rating,
          sum(statistics.follows) AS total_follows,
          avg(statistics.comments.repliesCount) AS avg_comments_replies
   FROM stat_snapshots
-  WHERE statistics IS NOT NULL AND regexp_matches(coalesce(mangaId, ''), '[^\s\x{00A0}]')
-    AND regexp_matches(_id, '[^\s\x{00A0}]')
+  WHERE statistics IS NOT NULL AND {duck.not_blank('mangaId')}
   GROUP BY 1
 ), ch AS (
-  SELECT mangaId AS manga_id, coalesce(nullif(id, ''), _id) AS chapter_id,
-         CASE WHEN regexp_matches(attributes.publishAt, '^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?)?(Z|\+00:00)?$')
-              THEN try_cast(regexp_replace(regexp_replace(attributes.publishAt, '(Z|\+00:00)$', ''), '(\.\d{6})\d+$', '\1') AS TIMESTAMP) END AS publish_at
-  FROM chapter_docs
-  WHERE regexp_matches(coalesce(mangaId, ''), '[^\s\x{00A0}]')
+  SELECT mangaId AS manga_id, {duck.chapter_id()} AS chapter_id,
+         {duck.iso('attributes.publishAt')} AS publish_at
+  FROM chapter_docs WHERE {duck.not_blank('mangaId')}
 ), cp AS (
   SELECT manga_id, count(DISTINCT chapter_id) AS num_chapters,
          min(publish_at) AS first_chapter_publish_date, max(publish_at) AS last_chapter_publish_date,
-         date_diff('day', CAST(min(publish_at) AS DATE), CAST(max(publish_at) AS DATE)) / count(DISTINCT chapter_id) AS avg_days_between_chapters
+         date_diff('day', CAST(min(publish_at) AS DATE), CAST(max(publish_at) AS DATE))
+           / count(DISTINCT chapter_id) AS avg_days_between_chapters
   FROM ch GROUP BY 1
 ), tg AS (
-  SELECT t.id AS manga_id, string_agg(d.attributes.name['en'], ', ' ORDER BY d.attributes.name['en']) AS tags_list
+  SELECT t.id AS manga_id,
+         string_agg(d.attributes.name['en'], ', ' ORDER BY d.attributes.name['en']) AS tags_list
   FROM (SELECT id, unnest(attributes.tags).id AS tag_id FROM titles) t
   LEFT JOIN tag_docs d ON d._id = t.tag_id
   WHERE t.tag_id IS NOT NULL AND t.tag_id <> ''
@@ -51,14 +49,11 @@ WITH titles AS (
   FROM (SELECT _id, unnest(relationships) AS r FROM related_docs) GROUP BY 1
 )
 SELECT t.id AS manga_id, t.attributes.title['en'] AS title_en,
-       CASE WHEN regexp_matches(t.attributes.year, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
-            THEN try_cast(trunc(try_cast(trim(t.attributes.year) AS DOUBLE)) AS BIGINT) END AS year,
+       {duck.number('t.attributes.year')} AS year,
        t.attributes.status AS status, t.attributes.publicationDemographic AS demographic,
        t.attributes.contentRating AS content_rating, t.attributes.originalLanguage AS original_language,
-       CASE WHEN regexp_matches(t.attributes.createdAt, '^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?)?(Z|\+00:00)?$')
-            THEN try_cast(regexp_replace(regexp_replace(t.attributes.createdAt, '(Z|\+00:00)$', ''), '(\.\d{6})\d+$', '\1') AS TIMESTAMP) END AS manga_created_at,
-       CASE WHEN regexp_matches(t.attributes.updatedAt, '^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?)?(Z|\+00:00)?$')
-            THEN try_cast(regexp_replace(regexp_replace(t.attributes.updatedAt, '(Z|\+00:00)$', ''), '(\.\d{6})\d+$', '\1') AS TIMESTAMP) END AS manga_updated_at,
+       {duck.iso('t.attributes.createdAt')} AS manga_created_at,
+       {duck.iso('t.attributes.updatedAt')} AS manga_updated_at,
        coalesce(s.avg_rating, 0) AS avg_rating, coalesce(s.avg_bayesian_rating, 0) AS avg_bayesian_rating,
        coalesce(s.total_follows, 0) AS total_follows, coalesce(s.avg_comments_replies, 0) AS avg_comments_replies,
        coalesce(cp.num_chapters, 0) AS num_chapters,
@@ -72,6 +67,118 @@ LEFT JOIN tg ON tg.manga_id = t.id
 LEFT JOIN rel ON rel.manga_id = t.id
 """
 
+# Reference SQL: per-title measures over valid snapshots.
+POPULARITY_METRICS_SQL = f"""
+SELECT mangaId AS manga_id, avg(statistics.rating.average) AS avg_rating,
+       avg(statistics.rating.bayesian) AS avg_bayesian_rating,
+       sum(statistics.follows) AS total_follows,
+       avg(statistics.comments.repliesCount) AS avg_comments_replies
+FROM stat_snapshots
+WHERE {duck.not_blank('_id')} AND {duck.not_blank('mangaId')} AND statistics IS NOT NULL
+GROUP BY 1
+"""
+
+# Reference SQL: chapter cadence per title.
+CHAPTER_PATTERNS_SQL = f"""
+WITH ch AS (
+  SELECT mangaId AS manga_id, {duck.chapter_id()} AS chapter_id,
+         {duck.iso('attributes.publishAt')} AS publish_at
+  FROM chapter_docs WHERE {duck.not_blank('mangaId')}
+)
+SELECT manga_id, count(DISTINCT chapter_id) AS num_chapters,
+       min(publish_at) AS first_chapter_publish_date, max(publish_at) AS last_chapter_publish_date,
+       date_diff('day', CAST(min(publish_at) AS DATE), CAST(max(publish_at) AS DATE))
+         / count(DISTINCT chapter_id) AS avg_days_between_chapters
+FROM ch GROUP BY 1
+"""
+
+# Reference SQL: English tag names per current title document.
+TAGS_AGGREGATED_SQL = f"""
+WITH titles AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY attributes.version DESC NULLS LAST, _id DESC) AS rn
+    FROM manga_docs WHERE {duck.not_blank('id')}
+  ) WHERE rn = 1
+), links AS (
+  SELECT id AS manga_id, unnest(attributes.tags).id AS tag_id FROM titles
+)
+SELECT l.manga_id, string_agg(d.attributes.name['en'], ', ' ORDER BY d.attributes.name['en']) AS tags_list
+FROM links l LEFT JOIN tag_docs d ON d._id = l.tag_id
+WHERE l.tag_id IS NOT NULL AND l.tag_id <> ''
+GROUP BY 1
+"""
+
+# Reference SQL: related entities and relation types per title.
+RELATED_SERIES_SQL = """
+SELECT _id AS manga_id, count(DISTINCT r.id) AS num_related_manga,
+       string_agg(r.related, ', ' ORDER BY r.related) AS related_types
+FROM (SELECT _id, unnest(relationships) AS r FROM related_docs) GROUP BY 1
+"""
+
+# Reference SQL: the mart's four data tests.
+MART_DATA_TESTS_SQL = f"""
+WITH mart AS ({FACT_MANGA_POPULARITY_SQL})
+SELECT 'not_null' AS test_name, 'manga_id' AS column_name,
+       count(*) FILTER (WHERE manga_id IS NULL) AS violations,
+       count(*) FILTER (WHERE manga_id IS NULL) = 0 AS passed FROM mart
+UNION ALL
+SELECT 'unique', 'manga_id', coalesce(sum(n), 0), coalesce(sum(n), 0) = 0
+FROM (SELECT count(*) AS n FROM mart WHERE manga_id IS NOT NULL GROUP BY manga_id HAVING count(*) > 1)
+UNION ALL
+SELECT 'accepted_range', 'avg_rating', count(*) FILTER (WHERE avg_rating < 0 OR avg_rating > 10),
+       count(*) FILTER (WHERE avg_rating < 0 OR avg_rating > 10) = 0 FROM mart
+UNION ALL
+SELECT 'accepted_values', 'status',
+       count(*) FILTER (WHERE status IS NOT NULL AND status NOT IN ('ongoing', 'completed', 'hiatus', 'cancelled')),
+       count(*) FILTER (WHERE status IS NOT NULL AND status NOT IN ('ongoing', 'completed', 'hiatus', 'cancelled')) = 0
+FROM mart
+"""
+
+# Reference SQL: distinct title-tag links flagged when the tag exists.
+LINK_KNOWN_TAGS_SQL = f"""
+SELECT DISTINCT l.manga_id, l.tag_id, l.tag_id IN (SELECT _id FROM tag_docs) AS known
+FROM (SELECT id AS manga_id, unnest(attributes.tags).id AS tag_id
+      FROM manga_docs WHERE {duck.not_blank('id')}) l
+WHERE l.tag_id IS NOT NULL AND l.tag_id <> ''
+"""
+
+# Reference SQL: credits with roles joined author first.
+MERGE_CREATOR_ROLES_SQL = f"""
+SELECT creator_id, manga_id,
+       CASE WHEN bool_or(role = 'author') AND bool_or(role = 'artist') THEN 'author,artist'
+            WHEN bool_or(role = 'author') THEN 'author' ELSE 'artist' END AS role
+FROM (SELECT id AS manga_id, r.id AS creator_id, r.type AS role
+      FROM (SELECT id, unnest(relationships) AS r FROM manga_docs WHERE {duck.not_blank('id')}))
+WHERE role IN ('author', 'artist') AND creator_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+# Reference SQL: ratings outside 0..10.
+CHECK_ACCEPTED_RANGE_SQL = f"""
+WITH f AS (SELECT _id AS stat_id, statistics.rating.average AS rating_avg,
+                  statistics.rating.bayesian AS rating_bayesian
+           FROM stat_snapshots
+           WHERE {duck.not_blank('_id')} AND {duck.not_blank('mangaId')} AND statistics IS NOT NULL)
+SELECT stat_id, 'rating_avg' AS column_name, rating_avg AS value FROM f WHERE rating_avg < 0 OR rating_avg > 10
+UNION ALL
+SELECT stat_id, 'rating_bayesian', rating_bayesian FROM f WHERE rating_bayesian < 0 OR rating_bayesian > 10
+"""
+
+# Reference SQL: key values that occur more than once.
+CHECK_UNIQUE_SQL = f"""
+SELECT 'fact_chapters' AS table_name, 'chapter_id' AS column_name, {duck.chapter_id()} AS value,
+       count(*) AS occurrences
+FROM chapter_docs WHERE {duck.not_blank('mangaId')} GROUP BY 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_tag', 'tag_id', _id, count(*) FROM tag_docs WHERE _id IS NOT NULL GROUP BY 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'video_docs', 'video_id', video_id, count(*) FROM video_docs WHERE video_id IS NOT NULL
+GROUP BY 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'endpoint_docs', 'manga_id', CAST(manga_id AS VARCHAR), count(*) FROM endpoint_docs
+WHERE manga_id IS NOT NULL GROUP BY 3 HAVING count(*) > 1
+"""
+
 
 def _mart_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, ...]:
     return tuple(load(spark, root, n) for n in

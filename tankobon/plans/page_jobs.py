@@ -193,10 +193,6 @@ def site_review_ingest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def classify_endpoint_results(spark: SparkSession, root: str) -> DataFrame:
-    return incremental.classify_endpoint_results(load(spark, root, "endpoint_docs"))
-
-
 def resolve_recommendation_ids(spark: SparkSession, root: str) -> DataFrame:
     return sites.resolve_recommendation_ids(load(spark, root, "endpoint_docs"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tankobon.functions.text import map_get
 from tankobon.operators import cleaning, star
+from tankobon.plans import duck
 from tankobon.sources.tables import load
 
 
@@ -162,3 +163,154 @@ def bridge_chapter_group(spark: SparkSession, root: str) -> DataFrame:
 def star_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     from tankobon.sources.schemas import CATALOG_COLLECTIONS
     return {n: load(spark, root, n) for n in CATALOG_COLLECTIONS}
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+CLEAN_TEXT_UNICODE_SQL = f"SELECT _id, {duck.scrub_unicode('attributes.title')} AS title FROM chapter_docs"
+
+CLEAN_TEXT_ASCII_SQL = """
+SELECT _id, trim(regexp_replace(regexp_replace(attributes.title['en'], '\r\n|[\r\n\t]', ' ', 'g'),
+                                '[^\x20-\x7E]', ' ', 'g')) AS title_en
+FROM manga_docs
+"""
+
+NORMALIZE_TIMESTAMPS_SQL = f"""
+SELECT _id, {duck.iso('attributes.publishAt')} AS publish_at, {duck.iso('attributes.readableAt')} AS readable_at,
+       {duck.iso('attributes.createdAt')} AS created_at, {duck.iso('attributes.updatedAt')} AS updated_at,
+       {duck.iso('fetched_at')} AS fetched_at
+FROM chapter_docs
+"""
+
+NORMALIZE_NUMBERS_SQL = f"""
+SELECT _id, {duck.number('attributes.year')} AS year, {duck.number('attributes.lastChapter')} AS last_chapter,
+       {duck.number('attributes.lastVolume')} AS last_volume
+FROM manga_docs
+"""
+
+LOCALIZED_TEXT_SQL = """
+SELECT _id,
+       CASE WHEN map_contains(attributes.title, 'en') THEN attributes.title['en']
+            ELSE coalesce(map_values(attributes.title)[1], '') END AS title,
+       CASE WHEN map_contains(attributes.description, 'en') THEN attributes.description['en']
+            ELSE coalesce(map_values(attributes.description)[1], '') END AS description
+FROM manga_docs
+"""
+
+ENRICH_EXTERNAL_IDS_SQL = """
+SELECT _id, id,
+  CASE WHEN map_contains(links, 'al') THEN links['al'] ELSE attributes.links['al'] END AS anilist_id,
+  CASE WHEN map_contains(links, 'ap') THEN links['ap'] ELSE attributes.links['ap'] END AS ap_slug,
+  CASE WHEN map_contains(links, 'mu') THEN links['mu'] ELSE attributes.links['mu'] END AS mu_id,
+  CASE WHEN map_contains(links, 'mal') THEN links['mal'] ELSE attributes.links['mal'] END AS mal_id
+FROM manga_docs
+"""
+
+VALIDATE_DOCUMENTS_SQL = f"""
+SELECT collection, reason, count(*) AS rejected FROM (
+  SELECT 'manga_docs' AS collection, CASE WHEN NOT {duck.not_blank('id')} THEN 'missing_id' END AS reason
+  FROM manga_docs
+  UNION ALL
+  SELECT 'stat_snapshots', CASE WHEN NOT {duck.not_blank('_id')} OR NOT {duck.not_blank('mangaId')} THEN 'missing_id'
+                                WHEN statistics IS NULL THEN 'missing_body' END FROM stat_snapshots
+  UNION ALL
+  SELECT 'chapter_docs', CASE WHEN NOT {duck.not_blank(duck.chapter_id())} OR NOT {duck.not_blank('mangaId')}
+                              THEN 'missing_id' END FROM chapter_docs
+  UNION ALL
+  SELECT 'creator_docs', CASE WHEN NOT {duck.not_blank('CASE WHEN data IS NOT NULL THEN data.id ELSE id END')}
+                              THEN 'missing_id' END FROM creator_docs
+  UNION ALL
+  SELECT 'group_docs', CASE WHEN NOT {duck.not_blank('CASE WHEN data IS NOT NULL THEN data.id ELSE id END')}
+                            THEN 'missing_id' END FROM group_docs
+  UNION ALL
+  SELECT 'cover_docs', CASE WHEN NOT {duck.not_blank('CASE WHEN data IS NOT NULL THEN data.id ELSE id END')}
+                            THEN 'missing_id' END FROM cover_docs
+  UNION ALL
+  SELECT 'related_docs', CASE WHEN NOT {duck.not_blank('_id')} THEN 'missing_id' END FROM related_docs
+) WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+DIM_MANGA_SQL = f"""
+SELECT id AS manga_id, {duck.scrub_unicode("attributes.title['en']")} AS title_en,
+       {duck.scrub_unicode("attributes.title['ja']")} AS title_ja, {duck.number('attributes.year')} AS year,
+       {duck.scrub_unicode('attributes.status')} AS status,
+       {duck.scrub_unicode('attributes.publicationDemographic')} AS demographic,
+       {duck.scrub_unicode('attributes.contentRating')} AS content_rating,
+       {duck.scrub_unicode('attributes.originalLanguage')} AS original_language,
+       {duck.iso('attributes.createdAt')} AS created_at, {duck.iso('attributes.updatedAt')} AS updated_at,
+       attributes.isLocked AS is_locked, {duck.scrub_unicode('attributes.lastChapter')} AS last_chapter,
+       {duck.scrub_unicode('attributes.lastVolume')} AS last_volume,
+       {duck.scrub_unicode('attributes.latestUploadedChapter')} AS latest_uploaded_chapter,
+       attributes.version AS version, {duck.scrub_unicode('attributes.state')} AS state,
+       attributes.chapterNumbersResetOnNewVolume AS chapter_numbers_reset_on_new_volume
+FROM manga_docs WHERE {duck.not_blank('id')}
+"""
+
+BRIDGE_MANGA_ALTTITLE_SQL = f"""
+SELECT manga_id, e.key AS lang_code, {duck.scrub_unicode('e.value')} AS alt_title
+FROM (SELECT manga_id, unnest(map_entries(m)) AS e
+      FROM (SELECT id AS manga_id, unnest(attributes.altTitles) AS m FROM manga_docs WHERE {duck.not_blank('id')}))
+"""
+
+BRIDGE_MANGA_TAG_SQL = f"""
+SELECT manga_id, t.id AS tag_id, t.attributes.name['en'] AS tag_name_en, t.attributes."group" AS tag_group
+FROM (SELECT id AS manga_id, unnest(attributes.tags) AS t FROM manga_docs WHERE {duck.not_blank('id')})
+WHERE t.id IS NOT NULL AND t.id <> ''
+"""
+
+BRIDGE_MANGA_CREATOR_SQL = f"""
+SELECT manga_id, r.id AS creator_id, r.type AS role, {duck.iso('r.attributes.createdAt')} AS created_at,
+       {duck.iso('r.attributes.updatedAt')} AS updated_at
+FROM (SELECT id AS manga_id, unnest(relationships) AS r FROM manga_docs WHERE {duck.not_blank('id')})
+WHERE r.type IN ('author', 'artist')
+"""
+
+BRIDGE_MANGA_RELATED_SQL = f"""
+SELECT _id AS related_group_id, {duck.iso('fetched_at')} AS fetched_at, r.id AS entity_id,
+       r.type AS entity_type, r.related AS relation_type
+FROM (SELECT _id, fetched_at, unnest(relationships) AS r FROM related_docs)
+"""
+
+DIM_TAG_SQL = """
+SELECT _id AS tag_id, attributes."group" AS "group", attributes.version AS version,
+       attributes.name['en'] AS name_en
+FROM tag_docs
+"""
+
+BRIDGE_TAG_TEXT_SQL = f"""
+SELECT _id AS tag_id, 'name' AS field, e.key AS lang_code, {duck.scrub_unicode('e.value')} AS text
+FROM (SELECT _id, unnest(map_entries(attributes.name)) AS e FROM tag_docs)
+UNION ALL
+SELECT _id, 'description', e.key, {duck.scrub_unicode('e.value')}
+FROM (SELECT _id, unnest(map_entries(attributes.description)) AS e FROM tag_docs)
+"""
+
+FACT_STATISTICS_SQL = f"""
+SELECT _id AS stat_id, mangaId AS manga_id, {duck.epoch('snapshotTime')} AS snapshot_time,
+       {duck.iso('fetched_at')} AS fetched_at, source, statistics.follows AS follows,
+       statistics.rating.average AS rating_avg, statistics.rating.bayesian AS rating_bayesian,
+       statistics.unavailableChaptersCount AS unavailable_chapters_count,
+       statistics.comments.threadId AS comments_thread_id,
+       statistics.comments.repliesCount AS comments_replies_count
+FROM stat_snapshots
+WHERE {duck.not_blank('_id')} AND {duck.not_blank('mangaId')} AND statistics IS NOT NULL
+"""
+
+FACT_CHAPTERS_SQL = f"""
+SELECT {duck.chapter_id()} AS chapter_id, mangaId AS manga_id, attributes.volume AS volume,
+       attributes.chapter AS chapter, {duck.scrub_unicode('attributes.title')} AS title,
+       attributes.translatedLanguage AS translated_language, attributes.externalUrl AS external_url,
+       attributes.isUnavailable AS is_unavailable, {duck.iso('attributes.publishAt')} AS publish_at,
+       {duck.iso('attributes.readableAt')} AS readable_at, {duck.iso('attributes.createdAt')} AS created_at,
+       {duck.iso('attributes.updatedAt')} AS updated_at, attributes.pages AS pages,
+       attributes.version AS version, {duck.iso('fetched_at')} AS fetched_at
+FROM chapter_docs WHERE {duck.not_blank('mangaId')}
+"""
+
+BRIDGE_CHAPTER_GROUP_SQL = f"""
+SELECT chapter_id, r.id AS group_id, {duck.iso('r.attributes.createdAt')} AS created_at,
+       {duck.iso('r.attributes.updatedAt')} AS updated_at
+FROM (SELECT {duck.chapter_id()} AS chapter_id, unnest(relationships) AS r
+      FROM chapter_docs WHERE {duck.not_blank('mangaId')})
+WHERE r.type = 'scanlation_group' AND r.id IS NOT NULL AND r.id <> ''
+"""
