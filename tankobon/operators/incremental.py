@@ -127,7 +127,8 @@ def merge_upsert_fields(target: DataFrame, batch: DataFrame, key: str,
     if "seq" in batch.columns:
         batch = last_by(batch, [key], [F.col("seq")]).drop("seq")
     else:
-        batch = last_by(batch, [key], [F.struct(*[F.col(c) for c in supplied])])
+        # no sequence: any fixed choice is deterministic; the JSON text orders maps too
+        batch = last_by(batch, [key], [F.to_json(F.struct(*[F.col(c) for c in supplied]))])
     b = batch.select(key, *[F.col(c).alias(f"__b_{c}") for c in supplied],
                      F.lit(True).alias("__in_batch"))
     joined = target.withColumn("__in_target", F.lit(True)).join(b, key, "full_outer")

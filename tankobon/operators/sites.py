@@ -342,3 +342,39 @@ def assemble_source_documents(info: DataFrame, reviews: DataFrame, recs: DataFra
                         F.concat(F.lit("HTTP "), F.col("http_code"))).alias("error")).alias("http"),
         F.struct(F.col("title"), F.col("synopsis")).alias("main"),
         review_list.alias("reviews"), rec_list.alias("recommendations"))
+
+
+# ----------------------------------------------------------------------------- API responses
+
+STATISTICS_STRUCT = ("struct<follows:bigint, unavailableChaptersCount:bigint,"
+                     " rating:struct<average:double, bayesian:double>,"
+                     " comments:struct<threadId:bigint, repliesCount:bigint>>")
+
+
+def unpack_statistics_responses(responses: DataFrame, body: str = "body",
+                                requested_at: str = "requested_at") -> DataFrame:
+    """Statistics responses (``{"statistics": {title id: statistics}}``) as snapshot rows.
+
+    Each map entry becomes one snapshot whose id is ``{title id}_{epoch
+    seconds}`` of the request time, the time kept as epoch-seconds text.
+    Unparsable bodies give no rows.
+    """
+    parsed = responses.select(
+        F.col(requested_at).alias("requested_at"),
+        F.from_json(body, f"struct<result:string, statistics:map<string,{STATISTICS_STRUCT}>>")
+        .alias("j"))
+    epoch = F.unix_seconds("requested_at").cast("string")
+    return (parsed.select("requested_at", F.explode("j.statistics").alias("mangaId", "statistics"))
+            .select(F.concat_ws("_", "mangaId", epoch).alias("_id"), "mangaId",
+                    F.date_format("requested_at", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("fetched_at"),
+                    epoch.alias("snapshotTime"), "statistics"))
+
+
+def unpack_data_pages(responses: DataFrame, parent: str, body: str = "body") -> DataFrame:
+    """Paged responses (``{"data": [...]}``) as one JSON document per element, tagged with the parent."""
+    parsed = responses.select(F.col(parent).alias("parent_id"),
+                              F.from_json(body, "struct<data:array<string>>").alias("j"))
+    return (parsed.select("parent_id", F.posexplode("j.data").alias("pos", "document"))
+            .select("parent_id", (F.col("pos") + 1).cast("int").alias("position"), "document",
+                    F.get_json_object("document", "$.id").alias("id"),
+                    F.get_json_object("document", "$.type").alias("type")))
