@@ -22,7 +22,7 @@ def current_entities(docs: DataFrame) -> DataFrame:
 
 def catalog_title_record(manga: DataFrame, covers: DataFrame, stats: DataFrame) -> DataFrame:
     """Title row of the relational catalog; the first cover and the mean score are optional."""
-    titles = current_manga(manga).select(
+    titles = current_manga(manga, ("title", "description", "year"), ("relationships",)).select(
         F.col("id").alias("manga_id"),
         localized("attributes.title").alias("title"),
         localized("attributes.description").alias("description"),

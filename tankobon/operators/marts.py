@@ -35,9 +35,20 @@ def latest_by(df: DataFrame, key: str | list[str], order: list[Column | str]) ->
     return last_by(df, keys, [F.col(c) if isinstance(c, str) else c for c in order])
 
 
-def current_manga(manga: DataFrame) -> DataFrame:
-    """One document per title id: greatest ``attributes.version``, ties greatest ``_id``."""
-    return latest_by(star.valid_manga(manga), "id", ["attributes.version", "_id"])
+def current_manga(manga: DataFrame, attributes: tuple[str, ...] | None = None,
+                  top: tuple[str, ...] = ()) -> DataFrame:
+    """One document per title id: greatest ``attributes.version``, ties greatest ``_id``.
+
+    ``attributes`` and ``top`` name the fields a caller needs; only those are
+    carried through the aggregate (and read from Parquet), and the result
+    keeps the document's shape (``id``, ``_id``, ``attributes.<field>``).
+    """
+    docs = star.valid_manga(manga)
+    if attributes is not None:
+        attrs = F.struct(*[F.col(f"attributes.{a}").alias(a) for a in attributes],
+                         F.col("attributes.version").alias("version"))
+        docs = docs.select("id", "_id", *top, attrs.alias("attributes"))
+    return latest_by(docs, "id", ["attributes.version", "_id"])
 
 
 def popularity_metrics(stats: DataFrame, require_store_id: bool = True) -> DataFrame:
@@ -81,7 +92,12 @@ def _sorted_join(c: Column) -> Column:
 
 def tags_aggregated(manga: DataFrame, tags: DataFrame) -> DataFrame:
     """Per current title document, the English tag names joined in code-point order."""
-    links = (current_manga(manga)
+    return tags_of_current(current_manga(manga, ("tags",)), tags)
+
+
+def tags_of_current(current: DataFrame, tags: DataFrame) -> DataFrame:
+    """Tag names per current title document (see ``tags_aggregated``)."""
+    links = (current
              .select(F.col("id").alias("manga_id"), F.explode("attributes.tags").alias("t"))
              .filter(F.col("t.id").isNotNull() & (F.col("t.id") != ""))
              .select("manga_id", F.col("t.id").alias("tag_id")))
@@ -112,7 +128,10 @@ MART_COLUMNS = (
 def fact_manga_popularity(manga: DataFrame, stats: DataFrame, chapters: DataFrame,
                           tags: DataFrame, related: DataFrame) -> DataFrame:
     """The popularity mart: one row per title, measures defaulting to 0."""
-    titles = current_manga(manga).select(
+    current = current_manga(manga, ("title", "year", "status", "publicationDemographic",
+                                    "contentRating", "originalLanguage", "createdAt",
+                                    "updatedAt", "tags"))
+    titles = current.select(
         F.col("id").alias("manga_id"),
         map_get("attributes.title", "en").alias("title_en"),
         truncated_long("attributes.year").alias("year"),
@@ -126,7 +145,7 @@ def fact_manga_popularity(manga: DataFrame, stats: DataFrame, chapters: DataFram
     joined = (titles
               .join(popularity_metrics(stats, False), "manga_id", "left")
               .join(chapter_patterns(chapters), "manga_id", "left")
-              .join(tags_aggregated(manga, tags), "manga_id", "left")
+              .join(tags_of_current(current, tags), "manga_id", "left")
               .join(related_series(related), "manga_id", "left"))
     zero_long = {"total_follows", "num_chapters", "num_related_manga"}
     out = []

@@ -51,7 +51,8 @@ def search_titles(manga: DataFrame, text: str | None = None,
                   statuses: list[str] | None = None, ratings: list[str] | None = None,
                   limit: int = MAX_PAGE, offset: int = 0) -> DataFrame:
     """Current titles matching text, tags, status and rating class, newest update first."""
-    cand = current_manga(manga)
+    cand = current_manga(manga, ("title", "altTitles", "status", "contentRating", "updatedAt",
+                                  "tags"))
     cond = F.lit(True)
     if text:
         needle = F.lit(text.lower())

@@ -20,7 +20,7 @@ CLOCK = "2025-08-25T00:00:00Z"
 def search_titles(spark: SparkSession, root: str) -> DataFrame:
     """Titles matching 'ka' with the most linked tag and without the second most linked one."""
     manga = load(spark, root, "manga_docs")
-    top = search.most_linked_tags(search.title_tags(current_manga(manga)), 2)
+    top = search.most_linked_tags(search.title_tags(current_manga(manga, ("tags",))), 2)
     t1 = top.filter(F.col("rank") == 1).select("tag_id").scalar()
     t2 = top.filter(F.col("rank") == 2).select("tag_id").scalar()
     return search.search_titles(manga, TITLE_TEXT, [t1], [t2], TITLE_STATUSES, TITLE_RATINGS,
