@@ -176,3 +176,29 @@ def test_paged_results_stop_rules(spark):
     got = {r.source_id: (r.pages_used, r.reviews, r.last_page)
            for r in sites.assemble_paged_results(pc, 20, 3).collect()}
     assert got == {"a": (2, 25, 2), "b": (1, 20, 1), "c": (0, 0, None), "d": (3, 60, 3)}
+
+
+def test_title_search_queries_clean_distinct_and_cap(spark):
+    manga = docs(spark, "manga_docs", [{"_id": "s", "id": "m", "attributes": {
+        "title": {"en": " One  Piece ", "vi": "One Piece"},
+        "altTitles": [{"en": "OP"}, {"vi": "Đảo\nHải Tặc"}, {"ja": "x"}], "version": 1}}])
+    got = [r.query for r in videos.title_search_queries(manga).orderBy("position").collect()]
+    assert got == ["One Piece manga", "OP manga", "Đảo Hải Tặc manga"]
+    capped = videos.title_search_queries(manga, cap=2).collect()
+    assert len(capped) == 2
+
+
+def test_normalize_video_text(spark):
+    # made-up comments and transcript segments
+    comments = spark.createDataFrame(
+        [("v", 2, None, "second", None, None), ("v", 1, "a", "first", 3, "t"),
+         ("v", 3, "b", "third", 1, "t")],
+        "video_id string, position int, author string, text string, like_count bigint,"
+        " published_at string")
+    segments = spark.createDataFrame([("v", 2, " b "), ("v", 1, "a"), ("v", 3, "c"), ("w", 1, " ")],
+                                     "video_id string, position int, text string")
+    got = {r.video_id: r for r in videos.normalize_video_text(comments, segments, 2).collect()}
+    assert [c.text for c in got["v"].comments] == ["first", "second"]
+    assert got["v"].comments[1].author == "" and got["v"].comments[1].like_count == 0
+    assert got["v"].transcript == "a  b  c"
+    assert got["w"].transcript is None and got["w"].comments is None
