@@ -378,3 +378,28 @@ def unpack_data_pages(responses: DataFrame, parent: str, body: str = "body") ->
             .select("parent_id", (F.col("pos") + 1).cast("int").alias("position"), "document",
                     F.get_json_object("document", "$.id").alias("id"),
                     F.get_json_object("document", "$.type").alias("type")))
+
+
+def assemble_envelope_facts(info: DataFrame, reviews: DataFrame, recs: DataFrame) -> DataFrame:
+    """The store columns of the envelopes ``assemble_source_documents`` would build.
+
+    Only list sizes are needed by the store, so reviews and recommendations
+    are counted per title (a partial aggregate) instead of being collected
+    into lists: a title with millions of reviews costs one counter.
+    """
+    latest = last_by(info, ["source", "source_id"], [F.col("fetched_at")])
+    rv = reviews.groupBy("source", "source_id").agg(F.count(F.lit(1)).cast("int").alias("rv"))
+    rc = recs.groupBy("source", "source_id").agg(F.count(F.lit(1)).cast("int").alias("rc"))
+    j = latest.join(rv, ["source", "source_id"], "left").join(rc, ["source", "source_id"], "left")
+    prefix = F.lit(None).cast("string")
+    for s, p in ENVELOPE_PREFIX.items():
+        prefix = F.when(F.col("source") == s, F.lit(p)).otherwise(prefix)
+    n_rv = F.coalesce("rv", F.lit(0))
+    n_rc = F.coalesce("rc", F.lit(0))
+    has_info = (F.col("source") == "mal") & ((F.coalesce("title", F.lit("")) != "")
+                                             | (F.coalesce("synopsis", F.lit("")) != ""))
+    status = (F.when(F.col("http_code") != 200, "error")
+              .when((n_rv > 0) | (n_rc > 0) | has_info, "ok").otherwise("no_reviews"))
+    return j.select(F.concat(prefix, F.col("source_id")).alias("_id"), "source", "source_id",
+                    F.date_trunc("second", "fetched_at").alias("fetched_at"), status.alias("status"),
+                    n_rv.cast("int").alias("review_count"), n_rc.cast("int").alias("recommendation_count"))

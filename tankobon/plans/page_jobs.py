@@ -179,17 +179,17 @@ def assemble_source_documents(spark: SparkSession, root: str) -> DataFrame:
 def site_review_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Extract, assemble and insert new site envelopes into the store (first write wins).
 
-    The stored envelopes are the current store; envelopes assembled from the
-    landed pages are inserted when their id is new and their status admitted.
-    The new store version is written and returned.
+    The current store is built from the stored envelopes; envelopes assembled
+    from the landed pages are then inserted when their id is new and their
+    status admitted.  The new store version is written and returned.
     """
-    stored = incremental.envelope_facts(load(spark, root, "source_envelopes")).drop("http_code")
     store = incremental.envelope_store_first_wins(None, load(spark, root, "source_envelopes"))
-    batch = sites.assemble_source_documents(*site_parts(_pages(spark, root)))
-    merged = incremental.envelope_store_first_wins(store, batch)
+    batch = sites.assemble_envelope_facts(*site_parts(_pages(spark, root)))
+    merged = incremental.merge_insert_if_absent(
+        store, batch, ["_id"], incremental.first_admitted_order(),
+        admit=F.col("status").isin(*incremental.ADMITTED))
     out = work_dir(spark, "envelope-store")
     merged.write.mode("overwrite").parquet(out)
-    del stored
     return spark.read.parquet(out)
 
 

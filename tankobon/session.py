@@ -73,14 +73,15 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, once per application.
+    """Make this package importable in Python workers of a local session.
 
     Jobs that run Python inside tasks (the page parsers) need the package on
-    every executor.  When it is not installed there, the package folder is
-    zipped and added with ``addPyFile``, as ``--py-files`` would do.
+    every executor.  On a cluster it is installed on the executors or passed
+    with ``--py-files``; in a local session the package folder is zipped and
+    added with ``addPyFile`` once per application.
     """
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not spark.sparkContext.master.startswith("local"):
         return
     import zipfile
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
