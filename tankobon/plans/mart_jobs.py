@@ -260,11 +260,18 @@ def catalog_title_record(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_known_tags(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct title-tag links flagged ``known``; the unknown ones are written as a report."""
+    """Distinct title-tag links flagged ``known``.
+
+    The known links are written as the link table and the unknown ones as a
+    report next to it; the result reads both back.
+    """
     known, unknown = catalog.link_known_tags(load(spark, root, "manga_docs"),
                                              load(spark, root, "tag_docs"))
-    return (known.withColumn("known", F.lit(True))
-            .unionByName(unknown.withColumn("known", F.lit(False))))
+    out = work_dir(spark, "tag-links")
+    known.write.mode("overwrite").parquet(f"{out}/known")
+    unknown.write.mode("overwrite").parquet(f"{out}/unknown")
+    return (spark.read.parquet(f"{out}/known").withColumn("known", F.lit(True))
+            .unionByName(spark.read.parquet(f"{out}/unknown").withColumn("known", F.lit(False))))
 
 
 def catalog_child_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -282,22 +289,29 @@ def merge_creator_roles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    """NULL keys in the chapter, group-link and related tables."""
+    """NULL keys in the chapter, group-link and related tables.
+
+    The violating rows of each check are written next to the summary.
+    """
     chapters = load(spark, root, "chapter_docs")
+    facts = star.fact_chapters(chapters)
     checks = [
-        ("fact_chapters", "chapter_id", star.fact_chapters(chapters)),
-        ("fact_chapters", "manga_id", star.fact_chapters(chapters)),
+        ("fact_chapters", "chapter_id", facts),
+        ("fact_chapters", "manga_id", facts),
         ("bridge_chapter_group", "group_id", star.bridge_chapter_group(chapters)),
         ("bridge_manga_related", "entity_id",
          star.bridge_manga_related(load(spark, root, "related_docs"))),
     ]
-    out = None
+    out = work_dir(spark, "not-null")
+    report = None
     for table, col, df in checks:
-        part = (quality.not_null_violations(df, col).agg(F.count(F.lit(1)).alias("violations"))
+        path = f"{out}/{table}/{col}"
+        quality.not_null_violations(df, col).write.mode("overwrite").parquet(path)
+        part = (spark.read.parquet(path).agg(F.count(F.lit(1)).alias("violations"))
                 .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
                         "violations", (F.col("violations") == 0).alias("passed")))
-        out = part if out is None else out.unionByName(part)
-    return out
+        report = part if report is None else report.unionByName(part)
+    return report
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:

@@ -7,10 +7,12 @@ declared schemas and returns the table lazily; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tankobon.functions.text import map_get
 from tankobon.operators import cleaning, star
 from tankobon.plans import duck
+from tankobon.session import work_dir
 from tankobon.sources.tables import load
 
 
@@ -53,9 +55,23 @@ def enrich_external_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected documents per collection and reason."""
-    docs = {n: load(spark, root, n) for n in cleaning.VALIDATED}
-    return cleaning.reject_counts(docs)
+    """Rejected documents per collection and reason.
+
+    Valid documents are passed on unchanged and rejected ones kept with their
+    reason, both written per collection; the counts are read from the
+    written rejects.
+    """
+    out = work_dir(spark, "validated")
+    report = None
+    for name in cleaning.VALIDATED:
+        good, rejects = cleaning.validate_documents(load(spark, root, name), name)
+        good.write.mode("overwrite").parquet(f"{out}/valid/{name}")
+        rejects.write.mode("overwrite").parquet(f"{out}/rejected/{name}")
+        part = (spark.read.parquet(f"{out}/rejected/{name}").groupBy("reason")
+                .agg(F.count(F.lit(1)).alias("rejected"))
+                .select(F.lit(name).alias("collection"), "reason", "rejected"))
+        report = part if report is None else report.unionByName(part)
+    return report
 
 
 def drop_incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
