@@ -345,3 +345,82 @@ def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     dim = star.dim_manga(load(spark, root, "manga_docs"))
     return (quality.accepted_values_violations(dim, "status", quality.ACCEPTED_STATUSES)
             .select("manga_id", "status").distinct())
+
+
+_ENTITY = ("CASE WHEN data IS NOT NULL THEN data ELSE {'id': id, 'type': type, "
+           "'relationships': relationships, 'attributes': attributes} END")
+
+CATALOG_TITLE_RECORD_SQL = f"""
+WITH titles AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY attributes.version DESC NULLS LAST, _id DESC) AS rn
+    FROM manga_docs WHERE {duck.not_blank('id')}
+  ) WHERE rn = 1
+), covers AS (
+  SELECT cover_id, file_name FROM (
+    SELECT e.id AS cover_id, e.attributes.fileName AS file_name,
+           row_number() OVER (PARTITION BY e.id ORDER BY {duck.iso('fetched_at')} DESC NULLS LAST, _id DESC) AS rn
+    FROM (SELECT _id, fetched_at, {_ENTITY} AS e FROM cover_docs) WHERE {duck.not_blank('e.id')}
+  ) WHERE rn = 1
+), scores AS (
+  SELECT mangaId AS manga_id, avg(statistics.rating.average) AS avg_score FROM stat_snapshots
+  WHERE statistics IS NOT NULL AND mangaId IS NOT NULL GROUP BY 1
+)
+SELECT t.id AS manga_id,
+       CASE WHEN map_contains(t.attributes.title, 'en') THEN t.attributes.title['en']
+            ELSE coalesce(map_values(t.attributes.title)[1], '') END AS title,
+       CASE WHEN map_contains(t.attributes.description, 'en') THEN t.attributes.description['en']
+            ELSE coalesce(map_values(t.attributes.description)[1], '') END AS description,
+       {duck.number('t.attributes.year')} AS year, c.file_name AS cover_file_name, s.avg_score
+FROM titles t
+LEFT JOIN covers c ON c.cover_id = list_filter(t.relationships, lambda r: r.type = 'cover_art')[1].id
+LEFT JOIN scores s ON s.manga_id = t.id
+"""
+
+CATALOG_CHILD_ROWS_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT 'language' AS kind, id AS parent_id, unnest(attributes.availableTranslatedLanguages) AS name,
+         CAST(NULL AS VARCHAR) AS url
+  FROM manga_docs WHERE {duck.not_blank('id')}
+  UNION ALL
+  SELECT 'social', creator_id, s.key, s.value
+  FROM (SELECT e.id AS creator_id, unnest(map_entries(e.attributes.social)) AS s
+        FROM (SELECT {_ENTITY} AS e FROM creator_docs) WHERE {duck.not_blank('e.id')})
+) WHERE name IS NOT NULL AND (kind = 'language' OR url IS NOT NULL)
+"""
+
+REFERENCED_ENTITY_IDS_SQL = f"""
+SELECT DISTINCT kind, entity_id FROM (
+  SELECT CASE WHEN r.type IN ('author', 'artist') THEN 'creator' WHEN r.type = 'cover_art' THEN 'cover'
+              WHEN r.type = 'scanlation_group' THEN 'group' END AS kind, r.id AS entity_id
+  FROM (SELECT unnest(relationships) AS r FROM related_docs)
+  UNION ALL
+  SELECT 'group', r.id FROM (SELECT unnest(relationships) AS r FROM chapter_docs)
+  WHERE r.type = 'scanlation_group'
+) WHERE kind IS NOT NULL AND {duck.not_blank('entity_id')}
+"""
+
+CHECK_NOT_NULL_SQL = f"""
+WITH f AS (SELECT {duck.chapter_id()} AS chapter_id, mangaId AS manga_id FROM chapter_docs
+           WHERE {duck.not_blank('mangaId')}),
+g AS (SELECT r.id AS group_id FROM (SELECT unnest(relationships) AS r FROM chapter_docs
+                                    WHERE {duck.not_blank('mangaId')})
+      WHERE r.type = 'scanlation_group' AND r.id IS NOT NULL AND r.id <> ''),
+rel AS (SELECT r.id AS entity_id FROM (SELECT unnest(relationships) AS r FROM related_docs))
+SELECT 'fact_chapters' AS table_name, 'chapter_id' AS column_name,
+       count(*) FILTER (WHERE chapter_id IS NULL) AS violations,
+       count(*) FILTER (WHERE chapter_id IS NULL) = 0 AS passed FROM f
+UNION ALL SELECT 'fact_chapters', 'manga_id', count(*) FILTER (WHERE manga_id IS NULL),
+       count(*) FILTER (WHERE manga_id IS NULL) = 0 FROM f
+UNION ALL SELECT 'bridge_chapter_group', 'group_id', count(*) FILTER (WHERE group_id IS NULL),
+       count(*) FILTER (WHERE group_id IS NULL) = 0 FROM g
+UNION ALL SELECT 'bridge_manga_related', 'entity_id', count(*) FILTER (WHERE entity_id IS NULL),
+       count(*) FILTER (WHERE entity_id IS NULL) = 0 FROM rel
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = f"""
+SELECT DISTINCT id AS manga_id, {duck.scrub_unicode('attributes.status')} AS status
+FROM manga_docs
+WHERE {duck.not_blank('id')} AND attributes.status IS NOT NULL
+  AND {duck.scrub_unicode('attributes.status')} NOT IN ('ongoing', 'completed', 'hiatus', 'cancelled')
+"""

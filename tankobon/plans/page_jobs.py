@@ -277,3 +277,83 @@ def videos_per_title(spark: SparkSession, root: str) -> DataFrame:
     queries = videos.title_search_queries(load(spark, root, "manga_docs"))
     accepted = videos.filter_videos(extract.extract_videos(_pages(spark, root)))
     return videos.videos_per_title(queries, accepted)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+SOURCE_RUN_SUMMARY_SQL = """
+SELECT source, count(*) AS rows, sum(coalesce(len(reviews), 0)) AS reviews,
+       sum(coalesce(len(recommendations), 0)) AS recommendations,
+       count(*) FILTER (WHERE status IN ('ok', 'no_reviews') OR coalesce(len(reviews), 0) > 0
+                        OR coalesce(len(recommendations), 0) > 0) AS successes,
+       100.0 * count(*) FILTER (WHERE status IN ('ok', 'no_reviews') OR coalesce(len(reviews), 0) > 0
+                                OR coalesce(len(recommendations), 0) > 0) / count(*) AS success_rate
+FROM source_envelopes GROUP BY ROLLUP (source)
+"""
+
+SOURCE_WORKING_RATE_SQL = """
+SELECT source, count(*) AS rows,
+       count(*) FILTER (WHERE coalesce(len(reviews), 0) > 0 OR coalesce(len(recommendations), 0) > 0
+                        OR coalesce(main.title, '') <> '' OR coalesce(main.synopsis, '') <> '') AS working,
+       100.0 * count(*) FILTER (WHERE coalesce(len(reviews), 0) > 0 OR coalesce(len(recommendations), 0) > 0
+                        OR coalesce(main.title, '') <> '' OR coalesce(main.synopsis, '') <> '') / count(*)
+         AS working_rate
+FROM source_envelopes GROUP BY source
+"""
+
+TOP_REVIEWED_TITLES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY review_count DESC, manga_id) AS INTEGER) AS rank, manga_id,
+       review_count
+FROM (SELECT manga_id, CAST(coalesce(len(reviews), 0) AS INTEGER) AS review_count FROM endpoint_docs)
+QUALIFY rank <= 5
+"""
+
+PAGE_DOCUMENTS_SQL = """
+SELECT position, manga_id, review_count FROM (
+  SELECT CAST(row_number() OVER (ORDER BY manga_id) AS INTEGER) AS position, manga_id,
+         CAST(len(reviews) AS INTEGER) AS review_count
+  FROM endpoint_docs WHERE coalesce(len(reviews), 0) > 0
+) WHERE position BETWEEN 11 AND 30
+"""
+
+FLAG_BLOCKED_PAGES_SQL = """
+SELECT source, source_id, page_type, page_no, fetched_at,
+       CASE WHEN source = 'video' THEN http_code = 429
+              OR contains(coalesce(body, ''), 'Our systems have detected unusual traffic')
+              OR contains(coalesce(body, ''), 'verify you are human')
+            ELSE http_code = 403 OR list_bool_or(list_transform(
+              ['verifying you are human', 'just a moment', 'cdn-cgi/challenge-platform', '__cf_chl_tk',
+               'turnstile', 'cf_chl_', 'ray id:', 'challenge-platform'],
+              lambda m: contains(lower(coalesce(body, '')), m))) END AS blocked
+FROM landed_pages
+"""
+
+EXTRACT_URL_KEYS_SQL = """
+SELECT url, source,
+  CASE WHEN source = 'mal' THEN nullif(regexp_extract(url, '^.*?/manga/(\\d*)', 1), '')
+       WHEN source = 'animeplanet' THEN CASE WHEN contains(url, '/manga/') THEN nullif(
+            regexp_replace(regexp_replace(regexp_extract(url, '^.*/manga/(.*)$', 1), '[?#].*$', ''),
+                           '^/+|/+$', '', 'g'), '') END
+       WHEN source = 'mangaupdates' THEN CASE WHEN contains(url, '/series/')
+            THEN regexp_extract(url, '/series/([^/?#]*)', 1) END END AS site_key
+FROM (SELECT url, min(source) AS source FROM landed_pages
+      WHERE source IN ('mal', 'animeplanet', 'mangaupdates') GROUP BY url)
+"""
+
+CHAPTER_PAGES_SQL = """
+WITH m AS (
+  SELECT source_id AS chapter_id, fetched_at, body,
+         json_extract_string(body, '$.baseUrl') AS base, json_extract_string(body, '$.chapter.hash') AS hash,
+         CAST(json_extract(body, '$.chapter.data') AS VARCHAR[]) AS files
+  FROM landed_pages
+  WHERE source = 'catalog_api' AND page_type = 'manifest' AND http_code = 200 AND body IS NOT NULL
+    AND json_valid(body) AND json_type(body) = 'OBJECT'
+), ok AS (
+  SELECT * FROM m WHERE base IS NOT NULL AND hash IS NOT NULL AND files IS NOT NULL
+), latest AS (
+  SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY chapter_id ORDER BY fetched_at DESC, body DESC) = 1
+)
+SELECT chapter_id, CAST(i AS INTEGER) AS page_number,
+       base || '/data/' || hash || '/' || files[i] AS url, CAST(len(files) AS INTEGER) AS total_pages
+FROM latest, range(1, len(files) + 1) AS r(i)
+"""

@@ -330,3 +330,144 @@ FROM (SELECT {duck.chapter_id()} AS chapter_id, unnest(relationships) AS r
       FROM chapter_docs WHERE {duck.not_blank('mangaId')})
 WHERE r.type = 'scanlation_group' AND r.id IS NOT NULL AND r.id <> ''
 """
+
+NESTED_PROJECTION_SQL = """
+SELECT _id, coalesce(attributes.status, 'unknown') AS status,
+       coalesce(list_transform(attributes.tags, lambda t: t.id), []) AS tag_ids,
+       coalesce(len(relationships), 0) AS relationship_count,
+       coalesce(attributes.availableTranslatedLanguages, []) AS translated_languages
+FROM manga_docs
+"""
+
+_ENTITY = "CASE WHEN data IS NOT NULL THEN data ELSE {'id': id, 'type': type, 'relationships': relationships, 'attributes': attributes} END"
+
+DIM_CREATOR_SQL = f"""
+SELECT e.id AS creator_id, e.type AS type, {duck.scrub_unicode('e.attributes.name')} AS name,
+       e.attributes.imageUrl AS image_url, e.attributes.twitter AS twitter, e.attributes.pixiv AS pixiv,
+       e.attributes.melonBook AS melon_book, e.attributes.fanBox AS fan_box, e.attributes.booth AS booth,
+       e.attributes.namicomi AS namicomi, e.attributes.nicoVideo AS nico_video, e.attributes.skeb AS skeb,
+       e.attributes.fantia AS fantia, e.attributes.tumblr AS tumblr, e.attributes.youtube AS youtube,
+       e.attributes.weibo AS weibo, e.attributes.naver AS naver, e.attributes.website AS website,
+       {duck.iso('e.attributes.createdAt')} AS created_at, {duck.iso('e.attributes.updatedAt')} AS updated_at,
+       e.attributes.version AS version
+FROM (SELECT {_ENTITY} AS e FROM creator_docs) WHERE {duck.not_blank('e.id')}
+"""
+
+DIM_GROUP_SQL = f"""
+SELECT e.id AS group_id, e.type AS type, {duck.scrub_unicode('e.attributes.name')} AS name,
+       e.attributes.website AS website, e.attributes.ircServer AS irc_server,
+       e.attributes.ircChannel AS irc_channel, e.attributes.discord AS discord,
+       e.attributes.contactEmail AS contact_email,
+       {duck.scrub_unicode('e.attributes.description')} AS description, e.attributes.twitter AS twitter,
+       e.attributes.mangaUpdates AS manga_updates, e.attributes.locked AS locked,
+       e.attributes.official AS official, e.attributes.verified AS verified,
+       e.attributes.inactive AS inactive, e.attributes.publishDelay AS publish_delay,
+       {duck.iso('e.attributes.createdAt')} AS created_at, {duck.iso('e.attributes.updatedAt')} AS updated_at,
+       e.attributes.version AS version
+FROM (SELECT {_ENTITY} AS e FROM group_docs) WHERE {duck.not_blank('e.id')}
+"""
+
+DIM_COVER_ART_SQL = f"""
+SELECT e.id AS cover_id, e.type AS type, {duck.scrub_unicode('e.attributes.description')} AS description,
+       e.attributes.volume AS volume, e.attributes.fileName AS file_name, e.attributes.locale AS locale,
+       {duck.iso('e.attributes.createdAt')} AS created_at, {duck.iso('e.attributes.updatedAt')} AS updated_at,
+       e.attributes.version AS version
+FROM (SELECT {_ENTITY} AS e FROM cover_docs) WHERE {duck.not_blank('e.id')}
+"""
+
+BRIDGE_CREATOR_BIOGRAPHY_SQL = f"""
+SELECT creator_id, b.key AS lang_code, {duck.scrub_unicode('b.value')} AS biography
+FROM (SELECT e.id AS creator_id, unnest(map_entries(e.attributes.biography)) AS b
+      FROM (SELECT {_ENTITY} AS e FROM creator_docs) WHERE {duck.not_blank('e.id')})
+"""
+
+BRIDGE_GROUP_ALTNAME_SQL = f"""
+SELECT group_id, n.key AS lang_code, {duck.scrub_unicode('n.value')} AS alt_name
+FROM (SELECT group_id, unnest(map_entries(m)) AS n
+      FROM (SELECT e.id AS group_id, unnest(e.attributes.altNames) AS m
+            FROM (SELECT {_ENTITY} AS e FROM group_docs) WHERE {duck.not_blank('e.id')}))
+"""
+
+BRIDGE_GROUP_LANGUAGE_SQL = f"""
+SELECT e.id AS group_id, unnest(e.attributes.focusedLanguages) AS lang_code
+FROM (SELECT {_ENTITY} AS e FROM group_docs) WHERE {duck.not_blank('e.id')}
+"""
+
+BRIDGE_ENTITY_RELATIONSHIP_SQL = f"""
+SELECT owner_kind, owner_id, r.id AS related_id, r.type AS related_type FROM (
+  SELECT 'creator' AS owner_kind, e.id AS owner_id, unnest(e.relationships) AS r
+  FROM (SELECT {_ENTITY} AS e FROM creator_docs) WHERE {duck.not_blank('e.id')}
+  UNION ALL
+  SELECT 'cover', e.id, unnest(e.relationships)
+  FROM (SELECT {_ENTITY} AS e FROM cover_docs) WHERE {duck.not_blank('e.id')}
+  UNION ALL
+  SELECT 'chapter', {duck.chapter_id()}, unnest(relationships)
+  FROM chapter_docs WHERE {duck.not_blank('mangaId')}
+  UNION ALL
+  SELECT 'group', e.id, unnest(e.relationships)
+  FROM (SELECT {_ENTITY} AS e FROM group_docs) WHERE {duck.not_blank('e.id')}
+)
+"""
+
+BRIDGE_MANGA_DESCRIPTION_SQL = f"""
+SELECT manga_id, d.key AS lang_code, {duck.scrub_unicode('d.value')} AS description
+FROM (SELECT id AS manga_id, unnest(map_entries(attributes.description)) AS d
+      FROM manga_docs WHERE {duck.not_blank('id')})
+"""
+
+BRIDGE_MANGA_LINKS_SQL = f"""
+SELECT manga_id, l.key AS link_type, l.value AS url
+FROM (SELECT id AS manga_id, unnest(map_entries(attributes.links)) AS l
+      FROM manga_docs WHERE {duck.not_blank('id')})
+"""
+
+BRIDGE_MANGA_COVER_SQL = f"""
+SELECT manga_id, r.id AS cover_id, {duck.iso('r.attributes.createdAt')} AS created_at,
+       {duck.iso('r.attributes.updatedAt')} AS updated_at
+FROM (SELECT id AS manga_id, unnest(relationships) AS r FROM manga_docs WHERE {duck.not_blank('id')})
+WHERE r.type = 'cover_art'
+"""
+
+BRIDGE_MANGA_RELATIONSHIP_SQL = f"""
+SELECT manga_id, r.id AS related_id, r.type AS related_type, r.related AS relation,
+       {duck.iso('r.attributes.createdAt')} AS created_at, {duck.iso('r.attributes.updatedAt')} AS updated_at,
+       r.attributes.version AS version, r.attributes.volume AS volume, r.attributes.name AS name,
+       r.attributes.fileName AS file_name
+FROM (SELECT id AS manga_id, unnest(relationships) AS r FROM manga_docs WHERE {duck.not_blank('id')})
+"""
+
+FACT_STATISTICS_COMMENTS_SQL = f"""
+SELECT _id AS stat_id, statistics.comments.threadId AS thread_id,
+       statistics.comments.repliesCount AS replies_count
+FROM stat_snapshots
+WHERE {duck.not_blank('_id')} AND {duck.not_blank('mangaId')} AND statistics IS NOT NULL
+  AND statistics.comments IS NOT NULL
+"""
+
+FACT_MANGA_TRENDS_SQL = f"""
+SELECT manga_id, snapshot_time, fetched_at, follows, rating_avg, rating_bayesian
+FROM ({FACT_STATISTICS_SQL})
+WHERE snapshot_time IS NOT NULL AND snapshot_time <> TIMESTAMP '1970-01-01 00:00:00'
+"""
+
+DROP_INCOMPLETE_ROWS_SQL = f"""
+WITH d AS ({DIM_MANGA_SQL}),
+f AS (
+  SELECT manga_id, title_en, title_ja,
+         (manga_id IS NOT NULL)::INT + (title_en IS NOT NULL)::INT + (title_ja IS NOT NULL)::INT
+         + (year IS NOT NULL)::INT + (status IS NOT NULL)::INT + (demographic IS NOT NULL)::INT
+         + (content_rating IS NOT NULL)::INT + (original_language IS NOT NULL)::INT
+         + (created_at IS NOT NULL)::INT + (updated_at IS NOT NULL)::INT + (is_locked IS NOT NULL)::INT
+         + (last_chapter IS NOT NULL)::INT + (last_volume IS NOT NULL)::INT
+         + (latest_uploaded_chapter IS NOT NULL)::INT + (version IS NOT NULL)::INT
+         + (state IS NOT NULL)::INT + (chapter_numbers_reset_on_new_volume IS NOT NULL)::INT AS filled
+  FROM d
+)
+SELECT 'lean' AS profile, count(*) AS rows_in, count(*) FILTER (WHERE manga_id IS NOT NULL) AS rows_kept,
+       CAST(min(filled) FILTER (WHERE manga_id IS NOT NULL) AS INTEGER) AS min_filled FROM f
+UNION ALL
+SELECT 'wide', count(*),
+       count(*) FILTER (WHERE manga_id IS NOT NULL AND title_en IS NOT NULL AND title_ja IS NOT NULL),
+       CAST(min(filled) FILTER (WHERE manga_id IS NOT NULL AND title_en IS NOT NULL
+                                  AND title_ja IS NOT NULL) AS INTEGER) FROM f
+"""
