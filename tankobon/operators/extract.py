@@ -24,9 +24,20 @@ from tankobon.session import ship_package
 VIDEO_BASE = "https://video.example.test"
 
 
+PAGE_ID = ["source", "source_id", "page_type", "page_no", "url", "http_code", "fetched_at",
+           "body_sha"]
+
+
 def site_pages(pages: DataFrame, source: str | list[str], page_types: list[str],
                ok_only: bool = True, with_body: bool = True) -> DataFrame:
-    """Distinct landed pages of a site and page types, optionally only 200s with a body."""
+    """Landed pages of a site and page types, optionally only 200s with a body.
+
+    Pages are not de-duplicated here: shuffling raw HTML to drop re-landed
+    copies would move every body across the network.  Each page instead gets
+    ``body_sha`` (SHA-256 of the body), and extractors drop duplicate
+    *output* rows by page identity (``PAGE_ID``), which is the same as
+    parsing each distinct page once.
+    """
     sources = [source] if isinstance(source, str) else source
     cond = F.col("source").isin(*sources) & F.col("page_type").isin(*page_types)
     if ok_only:
@@ -36,7 +47,12 @@ def site_pages(pages: DataFrame, source: str | list[str], page_types: list[str],
     return (pages.filter(cond)
             .select("source", "source_id", "page_type", "page_no", "url", "http_code", "body",
                     "fetched_at")
-            .distinct())
+            .withColumn("body_sha", F.sha2("body", 256)))
+
+
+def distinct_pages_output(rows: DataFrame, position: list[str]) -> DataFrame:
+    """Output rows of distinct pages: identical re-landed pages count once."""
+    return rows.dropDuplicates(PAGE_ID + position)
 
 
 def _arrow_type(dt) -> pa.DataType:
@@ -44,12 +60,19 @@ def _arrow_type(dt) -> pa.DataType:
     return to_arrow_type(dt)
 
 
-def map_pages(df: DataFrame, parse: Callable[[dict], list[dict]], schema: str) -> DataFrame:
-    """Run a per-page parser over ``df`` with ``mapInArrow``; ``parse`` returns output rows."""
+def map_pages(df: DataFrame, parse: Callable[[dict], list[dict]], schema: str,
+              carry: list[str] = ()) -> DataFrame:
+    """Run a per-page parser over ``df`` with ``mapInArrow``; ``parse`` returns output rows.
+
+    ``carry`` names input columns copied into every output row (the page
+    identity), and must be part of ``schema``; the body itself never leaves
+    the task.
+    """
     spark_schema = StructType.fromDDL(schema)
     fields = [(f.name, _arrow_type(f.dataType)) for f in spark_schema.fields]
     arrow_schema = pa.schema(fields)
     names = [n for n, _ in fields]
+    carried = list(carry)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,6 +82,8 @@ def map_pages(df: DataFrame, parse: Callable[[dict], list[dict]], schema: str) -
             for i in range(batch.num_rows):
                 row = {k: cols[k][i] for k in keys}
                 for rec in parse(row):
+                    for c in carried:
+                        rec[c] = row[c]
                     for n in names:
                         out[n].append(rec.get(n))
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
@@ -67,14 +92,25 @@ def map_pages(df: DataFrame, parse: Callable[[dict], list[dict]], schema: str) -
     return df.mapInArrow(run, spark_schema)
 
 
+PAGE_ID_SCHEMA = ("source string, source_id string, page_type string, page_no int, url string,"
+                  " http_code int, fetched_at timestamp, body_sha string")
+
+
+def map_site_pages(src: DataFrame, parse: Callable[[dict], list[dict]], schema: str) -> DataFrame:
+    """``map_pages`` over ``site_pages`` output, carrying the page identity into each row."""
+    own = [f.strip().split(" ")[0] for f in schema.split(",")]
+    ids = ", ".join(f for f in PAGE_ID_SCHEMA.split(", ") if f.split(" ")[0] not in own)
+    full = schema + (", " + ids if ids else "")
+    return map_pages(src, parse, full, carry=[c for c in PAGE_ID])
+
+
 # ----------------------------------------------------------------------------- ranking ids
 
 def extract_ranking_ids(pages: DataFrame) -> DataFrame:
     """Distinct numeric title ids of ranking pages with the first page they appear on."""
-    src = site_pages(pages, "mal", ["ranking"]).select("page_no", "body")
-    ids = map_pages(src, lambda r: [{"page_no": r["page_no"], "mal_id": i}
-                                    for i in rules.ranking_ids(r["body"])],
-                    "page_no int, mal_id string")
+    src = site_pages(pages, "mal", ["ranking"])
+    ids = map_site_pages(src, lambda r: [{"mal_id": i} for i in rules.ranking_ids(r["body"])],
+                         "mal_id string")
     return (ids.select(F.col("mal_id").try_cast("bigint").alias("mal_id"), "page_no")
             .filter(F.col("mal_id").isNotNull())
             .groupBy("mal_id").agg(F.min("page_no").alias("first_page")))
@@ -82,37 +118,36 @@ def extract_ranking_ids(pages: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------------------- info and overview
 
-def _one_per_fetch(df: DataFrame) -> DataFrame:
-    """One page per (source_id, fetched_at): a re-landed copy is the same fetch."""
-    return last_by(df, ["source_id", "fetched_at"], [F.col("page_no"), F.col("body")])
+def _one_per_fetch(rows: DataFrame) -> DataFrame:
+    """One parsed page per (source_id, fetched_at): a re-landed copy is the same fetch."""
+    return last_by(rows, ["source_id", "fetched_at"], [F.col("page_no"), F.col("body_sha")])
 
 
-INFO_SCHEMA = "source_id string, fetched_at timestamp, " + ", ".join(
-    f"{f} string" for f in rules.INFO_FIELDS)
+INFO_SCHEMA = ", ".join(f"{f} string" for f in rules.INFO_FIELDS)
+INFO_COLUMNS = ["source_id", "fetched_at", *rules.INFO_FIELDS]
 
 
 def extract_labeled_info(pages: DataFrame) -> DataFrame:
-    src = _one_per_fetch(site_pages(pages, "mal", ["info"]).select(
-        "source_id", "fetched_at", "page_no", "body"))
-    return map_pages(src, lambda r: [{"source_id": r["source_id"], "fetched_at": r["fetched_at"],
-                                      **rules.labeled_info(r["body"])}], INFO_SCHEMA)
+    src = site_pages(pages, "mal", ["info"])
+    rows = map_site_pages(src, lambda r: [rules.labeled_info(r["body"])], INFO_SCHEMA)
+    return _one_per_fetch(rows).select(*INFO_COLUMNS)
 
 
-OVERVIEW_SCHEMA = ("source_id string, fetched_at timestamp, title string, synopsis string,"
-                   " rating string, image string, authors array<string>, genres array<string>")
+OVERVIEW_SCHEMA = ("title string, synopsis string, rating string, image string,"
+                   " authors array<string>, genres array<string>")
+OVERVIEW_COLUMNS = ["source_id", "fetched_at", "title", "synopsis", "rating", "image", "authors",
+                    "genres"]
 
 
 def extract_title_overview(pages: DataFrame) -> DataFrame:
-    src = _one_per_fetch(site_pages(pages, "animeplanet", ["overview"]).select(
-        "source_id", "fetched_at", "page_no", "body"))
-    return map_pages(src, lambda r: [{"source_id": r["source_id"], "fetched_at": r["fetched_at"],
-                                      **rules.title_overview(r["body"])}], OVERVIEW_SCHEMA)
+    src = site_pages(pages, "animeplanet", ["overview"])
+    rows = map_site_pages(src, lambda r: [rules.title_overview(r["body"])], OVERVIEW_SCHEMA)
+    return _one_per_fetch(rows).select(*OVERVIEW_COLUMNS)
 
 
 # ----------------------------------------------------------------------------- reviews
 
-REVIEW_SCHEMA = ("source_id string, page_no int, fetched_at timestamp, position int,"
-                 " review_id string, text string, author string, score string,"
+REVIEW_SCHEMA = ("position int, review_id string, text string, author string, score string,"
                  " post_time string, episodes_seen string, verdict string, profile_url string,"
                  " reactions array<bigint>")
 
@@ -121,15 +156,10 @@ REVIEW_COLUMNS = ["source_id", "page_no", "fetched_at", "position", "review_id",
 
 
 def scored_review_rows(pages: DataFrame) -> DataFrame:
-    """Every kept review of landed review pages, reactions still packed as a list."""
-    src = site_pages(pages, "mal", ["reviews"]).select("source_id", "page_no", "fetched_at", "body")
-
-    def parse(r: dict) -> list[dict]:
-        return [{"source_id": r["source_id"], "page_no": r["page_no"],
-                 "fetched_at": r["fetched_at"], **rev}
-                for rev in rules.scored_reviews(r["body"])]
-
-    return map_pages(src, parse, REVIEW_SCHEMA)
+    """Every kept review of distinct landed review pages, reactions packed as a list."""
+    src = site_pages(pages, "mal", ["reviews"])
+    rows = map_site_pages(src, lambda r: rules.scored_reviews(r["body"]), REVIEW_SCHEMA)
+    return distinct_pages_output(rows, ["position"])
 
 
 def extract_scored_reviews(pages: DataFrame) -> DataFrame:
@@ -152,71 +182,64 @@ def _comment_pages(pages: DataFrame) -> DataFrame:
     for s, t in COMMENT_PAGES:
         cond = cond | ((F.col("source") == s) & (F.col("page_type") == t))
     return (site_pages(pages, [s for s, _ in COMMENT_PAGES], [t for _, t in COMMENT_PAGES])
-            .filter(cond).select("source", "source_id", "page_no", "fetched_at", "body"))
+            .filter(cond))
 
 
 def extract_comments(pages: DataFrame) -> DataFrame:
-    def parse(r: dict) -> list[dict]:
-        return [{"source": r["source"], "source_id": r["source_id"], "page_no": r["page_no"],
-                 "fetched_at": r["fetched_at"], "position": i + 1, "text": t}
-                for i, t in enumerate(rules.comments(r["source"], r["body"]))]
-
-    return map_pages(_comment_pages(pages), parse,
-                     "source string, source_id string, page_no int, fetched_at timestamp,"
-                     " position int, text string")
+    rows = map_site_pages(
+        _comment_pages(pages),
+        lambda r: [{"position": i + 1, "text": t}
+                   for i, t in enumerate(rules.comments(r["source"], r["body"]))],
+        "position int, text string")
+    return (distinct_pages_output(rows, ["position"])
+            .select("source", "source_id", "page_no", "fetched_at", "position", "text"))
 
 
 def extract_jsonld_reviews(pages: DataFrame) -> DataFrame:
     """JSON-LD reviews of review pages that have no DOM reviews."""
-    src = (site_pages(pages, "animeplanet", ["reviews"])
-           .select("source", "source_id", "fetched_at", "body"))
+    src = site_pages(pages, "animeplanet", ["reviews"])
 
     def parse(r: dict) -> list[dict]:
         if rules.comments(r["source"], r["body"]):
             return []
-        return [{"source_id": r["source_id"], "fetched_at": r["fetched_at"], "position": i + 1,
-                 "author": a, "text": t}
+        return [{"position": i + 1, "author": a, "text": t}
                 for i, (a, t) in enumerate(rules.jsonld_reviews(r["body"]))]
 
-    return map_pages(src, parse, "source_id string, fetched_at timestamp, position int,"
-                                 " author string, text string")
+    rows = map_site_pages(src, parse, "position int, author string, text string")
+    return (distinct_pages_output(rows, ["position"])
+            .select("source_id", "fetched_at", "position", "author", "text"))
 
 
 # ----------------------------------------------------------------------------- recommendations
 
 def extract_id_recommendations(pages: DataFrame, cap: int = 20) -> DataFrame:
-    src = site_pages(pages, "mal", ["recommendations"]).select("source_id", "fetched_at", "body")
-
-    def parse(r: dict) -> list[dict]:
-        return [{"source_id": r["source_id"], "fetched_at": r["fetched_at"], "rank": i + 1, **rec}
-                for i, rec in enumerate(rules.id_recommendations(r["body"], cap))]
-
-    return map_pages(src, parse, "source_id string, fetched_at timestamp, rank int,"
-                                 " rec_id string, title string, url string, reason string")
+    src = site_pages(pages, "mal", ["recommendations"])
+    rows = map_site_pages(
+        src, lambda r: [{"rank": i + 1, **rec}
+                        for i, rec in enumerate(rules.id_recommendations(r["body"], cap))],
+        "rank int, rec_id string, title string, url string, reason string")
+    return (distinct_pages_output(rows, ["rank"])
+            .select("source_id", "fetched_at", "rank", "rec_id", "title", "url", "reason"))
 
 
 def extract_slug_recommendations(pages: DataFrame, cap: int = 50) -> DataFrame:
-    src = (site_pages(pages, "animeplanet", ["overview", "recommendations"], with_body=False)
-           .select("source_id", "page_type", "fetched_at", "body"))
-
-    def parse(r: dict) -> list[dict]:
-        return [{"source_id": r["source_id"], "page_type": r["page_type"],
-                 "fetched_at": r["fetched_at"], "rank": i + 1, **rec}
-                for i, rec in enumerate(rules.slug_recommendations(r["body"] or "", cap))]
-
-    return map_pages(src, parse, "source_id string, page_type string, fetched_at timestamp,"
-                                 " rank int, slug string, url string")
+    src = site_pages(pages, "animeplanet", ["overview", "recommendations"], with_body=False)
+    rows = map_site_pages(
+        src, lambda r: [{"rank": i + 1, **rec}
+                        for i, rec in enumerate(rules.slug_recommendations(r["body"] or "", cap))],
+        "rank int, slug string, url string")
+    return (distinct_pages_output(rows, ["rank"])
+            .select("source_id", "page_type", "fetched_at", "rank", "slug", "url"))
 
 
 # ----------------------------------------------------------------------------- videos
 
 def extract_embedded_json(pages: DataFrame) -> DataFrame:
     """The embedded initial-data object of video search pages (NULL when absent or invalid)."""
-    src = (site_pages(pages, "video", ["search"], ok_only=False, with_body=False)
-           .select("source_id", "fetched_at", "body"))
-    return map_pages(src, lambda r: [{"source_id": r["source_id"], "fetched_at": r["fetched_at"],
-                                      "data": rules.embedded_json(r["body"] or "")}],
-                     "source_id string, fetched_at timestamp, data string")
+    src = site_pages(pages, "video", ["search"], ok_only=False, with_body=False)
+    rows = map_site_pages(src, lambda r: [{"data": rules.embedded_json(r["body"] or "")}],
+                          "data string")
+    return distinct_pages_output(rows, []).select("source_id", "fetched_at", "data")
 
 
 VIDEO_ROW_SCHEMA = ("source_id string, fetched_at timestamp, position int, video_id string,"
@@ -247,20 +270,19 @@ def extract_videos(pages: DataFrame, base: str = VIDEO_BASE) -> DataFrame:
 
 def extract_video_ids(pages: DataFrame, cap: int = 50) -> DataFrame:
     """Archived path: video ids of search pages and the view count of watch pages."""
-    src = (site_pages(pages, "video", ["search", "watch"], ok_only=False, with_body=False)
-           .select("source_id", "page_type", "fetched_at", "body"))
+    src = site_pages(pages, "video", ["search", "watch"], ok_only=False, with_body=False)
 
     def parse(r: dict) -> list[dict]:
         body = r["body"] or ""
         if r["page_type"] == "search":
-            return [{"kind": "search", "source_id": r["source_id"], "fetched_at": r["fetched_at"],
-                     "position": i + 1, "video_id": v, "view_count": None}
+            return [{"kind": "search", "position": i + 1, "video_id": v, "view_count": None}
                     for i, v in enumerate(rules.search_video_ids(body, cap))]
         n = rules.watch_view_count(body)
         if n is None:
             return []
-        return [{"kind": "watch", "source_id": r["source_id"], "fetched_at": r["fetched_at"],
-                 "position": 1, "video_id": r["source_id"], "view_count": n}]
+        return [{"kind": "watch", "position": 1, "video_id": r["source_id"], "view_count": n}]
 
-    return map_pages(src, parse, "kind string, source_id string, fetched_at timestamp,"
-                                 " position int, video_id string, view_count bigint")
+    rows = map_site_pages(src, parse, "kind string, position int, video_id string,"
+                                      " view_count bigint")
+    return (distinct_pages_output(rows, ["position"])
+            .select("kind", "source_id", "fetched_at", "position", "video_id", "view_count"))
