@@ -11,21 +11,26 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "tankobon",
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings every job here assumes.
 
     UTC session time zone (documents carry UTC or zoneless times), AQE with
     partition coalescing and skew-join splitting (chapter and statistics data
     are heavily skewed toward a few titles), Arrow for the page parsers, and no
-    web UI.
+    web UI.  ``shuffle_partitions`` defaults to 8 for a local master and is
+    left to the cluster's configuration otherwise (AQE coalesces small
+    shuffles either way).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions is None and master and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
         builder
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

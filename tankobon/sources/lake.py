@@ -26,14 +26,28 @@ def with_lake_partitions(df: DataFrame, time_col: str = "fetched_at",
             .drop("__ts"))
 
 
+FILES_PER_DAY = 8
+MAX_RECORDS_PER_FILE = 1_000_000
+
+
 def write_raw_lake(df: DataFrame, root: str, time_col: str = "fetched_at",
-                   key_col: str = "_id") -> None:
-    """Append documents under ``root/source=/YYYY=/MM=/DD=`` as gzip JSON lines."""
-    (with_lake_partitions(df, time_col, key_col)
+                   key_col: str = "_id", files_per_day: int = FILES_PER_DAY) -> None:
+    """Append documents under ``root/source=/YYYY=/MM=/DD=`` as gzip JSON lines.
+
+    Rows are clustered by partition folder before the write, so each task
+    writes few folders (no small-file explosion), and each folder is spread
+    over ``files_per_day`` tasks by the key hash, so one source holding a
+    large share of the rows does not end up in one task; files are also cut
+    at ``MAX_RECORDS_PER_FILE`` rows.
+    """
+    landed = with_lake_partitions(df, time_col, key_col)
+    spread = F.pmod(F.xxhash64("key_sha1"), F.lit(files_per_day))
+    (landed.repartition(*PARTITIONS, spread)
      .write.mode("append")
      .partitionBy(*PARTITIONS)
      .option("compression", "gzip")
      .option("ignoreNullFields", "false")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .json(root))
 
 
