@@ -145,7 +145,8 @@ def resolve_recommendation_ids(docs: DataFrame) -> DataFrame:
                        digits(F.try_variant_get(v, "$.entry[0].url", "string")))
     rec = F.coalesce(entry_mal, entry_url,
                      digits(string_at("$.url")), digits(string_at("$.recommendation_url")),
-                     digits(string_at("$.href")), digits(F.col("raw")))
+                     digits(string_at("$.href")),
+                     digits(F.coalesce(F.to_json(v), F.col("raw"))))
     return recs.select("manga_id", (F.col("pos") + 1).cast("int").alias("position"),
                        rec.alias("rec_manga_id"))
 

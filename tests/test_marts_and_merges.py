@@ -202,3 +202,32 @@ def test_normalize_video_text(spark):
     assert got["v"].comments[1].author == "" and got["v"].comments[1].like_count == 0
     assert got["v"].transcript == "a  b  c"
     assert got["w"].transcript is None and got["w"].comments is None
+
+
+def test_video_merge_first_and_last_fields_and_replay(spark):
+    t1, t2, t3 = dt.datetime(2025, 8, 1), dt.datetime(2025, 8, 5), dt.datetime(2025, 8, 9)
+    stored = spark.createDataFrame(
+        [("v1", "u", "old title", "ch0", "c0", "cu0", 10, "10 views", "en", "api", t2, t2,
+          ["m0"], ["q0 manga"])],
+        "video_id string, video_url string, title string, channel_title string,"
+        " channel_id string, channel_url string, view_count bigint, raw_view_text string,"
+        " language string, source string, first_seen_at timestamp, last_seen_at timestamp,"
+        " manga_ids array<string>, queries array<string>")
+    seen = spark.createDataFrame(
+        [("v1", t1, "q1 manga", "m1", "ch1", "c1", "early", 5000, "5,000 views", "en"),
+         ("v1", t3, "q2 manga", "m2", "ch2", "c2", "late", 9000, "9,000 views", "en"),
+         ("v2", t3, "q2 manga", "m2", "ch3", "c3", "new", 2000, "2,000 views", "en")],
+        "video_id string, fetched_at timestamp, source_id string, manga_id string,"
+        " channel_title string, channel_id string, title string, view_count bigint,"
+        " view_text string, language string")
+    base = "https://video.example.test"
+    merged = videos.merge_video_sightings(stored, seen, base)
+    got = {r.video_id: r for r in merged.collect()}
+    v1 = got["v1"]
+    assert (v1.channel_title, v1.first_seen_at, v1.title, v1.last_seen_at, v1.view_count) == \
+        ("ch1", t1, "late", t3, 9000)
+    assert v1.manga_ids == ["m0", "m1", "m2"] and v1.queries == ["q0 manga", "q1 manga", "q2 manga"]
+    assert v1.source == "api" and got["v2"].source == "search"
+    assert got["v2"].video_url == f"{base}/watch?v=v2"
+    again = videos.merge_video_sightings(merged, seen, base)
+    assert sorted(again.collect()) == sorted(merged.collect())
