@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tankobon.functions.numbers import DECIMAL_PATTERN
+from tankobon.functions.numbers import DECIMAL_PATTERN, truncated_long
 from tankobon.functions.times import iso_utc
 from tankobon.operators.catalog import current_entities
 from tankobon.operators.marts import current_manga
@@ -49,10 +49,24 @@ def most_linked_tags(links: DataFrame, n: int = 2) -> DataFrame:
 def search_titles(manga: DataFrame, text: str | None = None,
                   include_tags: list[Column] | None = None, exclude_tags: list[Column] | None = None,
                   statuses: list[str] | None = None, ratings: list[str] | None = None,
-                  limit: int = MAX_PAGE, offset: int = 0) -> DataFrame:
-    """Current titles matching text, tags, status and rating class, newest update first."""
-    cand = current_manga(manga, ("title", "altTitles", "status", "contentRating", "updatedAt",
-                                  "tags"))
+                  limit: int = MAX_PAGE, offset: int = 0, *,
+                  ids: list[str] | None = None, year: int | None = None,
+                  demographics: list[str] | None = None,
+                  original_languages: list[str] | None = None,
+                  translated_languages: list[str] | None = None,
+                  creators: list[str] | None = None,
+                  created_since: str | None = None, updated_since: str | None = None,
+                  with_related: bool = False) -> DataFrame:
+    """Current titles matching text, tags, status, rating class and the optional filters.
+
+    Ordered by update time (newest first, unknown last) then id; ``limit`` is
+    capped at 100.  ``creators`` keeps titles with one of the people as author
+    or artist; ``translated_languages`` keeps titles available in any of them;
+    ``with_related`` adds the related entity ids of each hit.
+    """
+    attrs = ("title", "altTitles", "status", "contentRating", "updatedAt", "createdAt", "tags",
+             "year", "publicationDemographic", "originalLanguage", "availableTranslatedLanguages")
+    cand = current_manga(manga, attrs, ("relationships",))
     cond = F.lit(True)
     if text:
         needle = F.lit(text.lower())
@@ -65,6 +79,27 @@ def search_titles(manga: DataFrame, text: str | None = None,
         cond = cond & F.col("attributes.status").isin(*statuses)
     if ratings:
         cond = cond & F.col("attributes.contentRating").isin(*ratings)
+    if ids:
+        cond = cond & F.col("id").isin(*ids)
+    if year is not None:
+        cond = cond & (truncated_long("attributes.year") == year)
+    if demographics:
+        cond = cond & F.col("attributes.publicationDemographic").isin(*demographics)
+    if original_languages:
+        cond = cond & F.col("attributes.originalLanguage").isin(*original_languages)
+    if translated_languages:
+        cond = cond & F.exists(F.coalesce("attributes.availableTranslatedLanguages",
+                                          F.array().cast("array<string>")),
+                               lambda l: l.isin(*translated_languages))
+    if creators:
+        cond = cond & F.exists(F.coalesce("relationships", F.array().cast(
+            "array<struct<id:string,type:string,related:string,attributes:struct<createdAt:string,"
+            "updatedAt:string,version:bigint,volume:string,name:string,fileName:string>>>")),
+            lambda r: r["type"].isin("author", "artist") & r["id"].isin(*creators))
+    if created_since:
+        cond = cond & (iso_utc("attributes.createdAt") >= F.to_timestamp(F.lit(created_since)))
+    if updated_since:
+        cond = cond & (iso_utc("attributes.updatedAt") >= F.to_timestamp(F.lit(updated_since)))
     hits = cand.filter(cond)
     links = title_tags(cand)
     for tag in include_tags or []:
@@ -73,13 +108,16 @@ def search_titles(manga: DataFrame, text: str | None = None,
     for tag in exclude_tags or []:
         hits = hits.join(links.filter(F.col("tag_id") == tag).select(F.col("manga_id").alias("id")),
                          "id", "left_anti")
+    extra = [F.transform("relationships", lambda r: r["id"]).alias("related_ids")] \
+        if with_related else []
     rows = hits.select(F.col("id").alias("manga_id"),
                        F.try_element_at("attributes.title", F.lit("en")).alias("title_en"),
                        F.col("attributes.status").alias("status"),
-                       iso_utc("attributes.updatedAt").alias("updated_at"))
+                       iso_utc("attributes.updatedAt").alias("updated_at"), *extra)
     page = _ranked_page(rows, [F.col("updated_at").desc_nulls_last(), F.col("manga_id").asc()],
                         limit, offset)
-    return page.select("rank", "manga_id", "title_en", "status", "updated_at")
+    return page.select("rank", "manga_id", "title_en", "status", "updated_at",
+                       *(["related_ids"] if with_related else []))
 
 
 # ----------------------------------------------------------------------------- chapters
@@ -94,16 +132,36 @@ def title_with_most_chapters(facts: DataFrame) -> Column:
     return counts.agg(F.min_by("manga_id", F.struct(-F.col("n"), F.col("manga_id")))).scalar()
 
 
-def search_chapters(facts: DataFrame, manga_id: Column, languages: list[str],
-                    since: str, clock: str, limit: int = MAX_PAGE) -> DataFrame:
-    """Readable chapters of a title: published since ``since`` and not after ``clock``."""
-    cur = current_chapters(facts.filter(F.col("manga_id") == manga_id))
+def search_chapters(facts: DataFrame, manga_id: Column | None, languages: list[str],
+                    since: str, clock: str, limit: int = MAX_PAGE, *,
+                    chapter_ids: list[str] | None = None,
+                    group_links: DataFrame | None = None, groups: list[str] | None = None,
+                    include_future: bool = False, include_empty: bool = False,
+                    include_external: bool = False, include_unavailable: bool = False
+                    ) -> DataFrame:
+    """Readable chapters of a title: published since ``since`` and not after ``clock``.
+
+    Future, empty (no pages), external and unavailable chapters are excluded
+    unless asked for.  ``groups`` keeps chapters linked to one of the groups
+    (``group_links`` is the chapter-group bridge).
+    """
+    scope = facts if manga_id is None else facts.filter(F.col("manga_id") == manga_id)
+    if chapter_ids:
+        scope = scope.filter(F.col("chapter_id").isin(*chapter_ids))
+    cur = current_chapters(scope)
+    if groups and group_links is not None:
+        linked = group_links.filter(F.col("group_id").isin(*groups)).select("chapter_id")
+        cur = cur.join(linked, "chapter_id", "left_semi")
     t_since, t_clock = F.to_timestamp(F.lit(since)), F.to_timestamp(F.lit(clock))
-    ok = (F.col("translated_language").isin(*languages)
-          & (F.col("publish_at") >= t_since) & (F.col("publish_at") <= t_clock)
-          & F.col("pages").isNotNull() & (F.col("pages") != 0)
-          & F.col("external_url").isNull()
-          & ~F.coalesce(F.col("is_unavailable"), F.lit(False)))
+    ok = F.col("translated_language").isin(*languages) & (F.col("publish_at") >= t_since)
+    if not include_future:
+        ok = ok & (F.col("publish_at") <= t_clock)
+    if not include_empty:
+        ok = ok & F.col("pages").isNotNull() & (F.col("pages") != 0)
+    if not include_external:
+        ok = ok & F.col("external_url").isNull()
+    if not include_unavailable:
+        ok = ok & ~F.coalesce(F.col("is_unavailable"), F.lit(False))
     page = _ranked_page(cur.filter(ok), [F.col("publish_at").desc(), F.col("chapter_id").asc()],
                         limit)
     return page.select("rank", "chapter_id", "chapter", "volume", "translated_language",
@@ -142,18 +200,49 @@ def preferred_translation(facts: DataFrame, priority: tuple[str, ...] = LANGUAGE
 
 # ----------------------------------------------------------------------------- dimensions
 
+def search_creators(creators: DataFrame, name_part: str | None = None,
+                    ids: list[str] | None = None) -> DataFrame:
+    """Current creators whose name contains ``name_part`` (any case) or whose id is listed."""
+    cr = current_entities(creators).select("entity_id", F.col("e.attributes.name").alias("label"))
+    if name_part:
+        cr = cr.filter(F.lower("label").contains(name_part.lower()))
+    if ids:
+        cr = cr.filter(F.col("entity_id").isin(*ids))
+    return cr
+
+
+def search_covers(covers: DataFrame, locale: str | None = None, ids: list[str] | None = None,
+                  titles: list[str] | None = None, uploaders: list[str] | None = None) -> DataFrame:
+    """Current covers by locale, cover id, title (``manga`` edge) or uploader (``user`` edge)."""
+    co = current_entities(covers)
+    if locale is not None:
+        co = co.filter(F.col("e.attributes.locale") == locale)
+    if ids:
+        co = co.filter(F.col("entity_id").isin(*ids))
+    for kind, wanted in (("manga", titles), ("user", uploaders)):
+        if wanted:
+            co = co.filter(F.exists(F.coalesce("e.relationships", F.array()),
+                                    lambda r: (r["type"] == kind) & r["id"].isin(*wanted)))
+    return co.select("entity_id", F.col("e.attributes.fileName").alias("label"))
+
+
+def list_tags(tags: DataFrame) -> DataFrame:
+    """Every tag with its English name as the label."""
+    return tags.select(F.col("_id").alias("entity_id"),
+                       F.try_element_at("attributes.name", F.lit("en")).alias("label"))
+
+
+def statistics_for_titles(stats: DataFrame, titles: list[str]) -> DataFrame:
+    """Snapshots of the listed titles, labelled with their snapshot id."""
+    return (stats.filter(F.col("mangaId").isin(*titles) & F.col("statistics").isNotNull())
+            .select(F.col("mangaId").alias("entity_id"), F.col("_id").alias("label")))
+
+
 def search_dimensions(creators: DataFrame, covers: DataFrame, name_part: str = "ri",
                       locale: str = "ko", limit: int = MAX_PAGE) -> DataFrame:
     """Creators whose name contains ``name_part`` and covers in ``locale``, ranked by label."""
-    cr = (current_entities(creators)
-          .select(F.lit("creator").alias("kind"), "entity_id",
-                  F.col("e.attributes.name").alias("label"))
-          .filter(F.lower("label").contains(name_part.lower())))
-    co = (current_entities(covers)
-          .filter(F.col("e.attributes.locale") == locale)
-          .select(F.lit("cover").alias("kind"), "entity_id",
-                  F.col("e.attributes.fileName").alias("label")))
-    both = cr.unionByName(co)
+    both = (search_creators(creators, name_part).select(F.lit("creator").alias("kind"), "*")
+            .unionByName(search_covers(covers, locale).select(F.lit("cover").alias("kind"), "*")))
     page = _ranked_page(both, [F.col("label").asc_nulls_last(), F.col("entity_id").asc()], limit,
                         partition=["kind"])
     return page.select("kind", "rank", "entity_id", "label")

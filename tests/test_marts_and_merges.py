@@ -231,3 +231,46 @@ def test_video_merge_first_and_last_fields_and_replay(spark):
     assert got["v2"].video_url == f"{base}/watch?v=v2"
     again = videos.merge_video_sightings(merged, seen, base)
     assert sorted(again.collect()) == sorted(merged.collect())
+
+
+def test_search_filters(spark):
+    manga = docs(spark, "manga_docs", [
+        {"_id": "1", "id": "a", "relationships": [{"id": "p1", "type": "author"}, {"id": "r", "type": "manga"}],
+         "attributes": {"title": {"en": "Kaze"}, "year": "2010.0", "status": "ongoing",
+                        "availableTranslatedLanguages": ["en"], "updatedAt": "2024-01-02T00:00:00Z",
+                        "version": 1}},
+        {"_id": "2", "id": "b", "relationships": [{"id": "p2", "type": "artist"}],
+         "attributes": {"title": {"en": "Kaminari"}, "year": "2011", "status": "ongoing",
+                        "availableTranslatedLanguages": ["vi"], "updatedAt": "2024-01-03T00:00:00Z",
+                        "version": 1}},
+        {"_id": "3", "id": "b", "attributes": {"title": {"en": "old"}, "version": 0}}])
+    ids = lambda df: [r.manga_id for r in df.collect()]
+    assert ids(search.search_titles(manga, "ka")) == ["b", "a"]
+    assert ids(search.search_titles(manga, "ka", year=2010)) == ["a"]
+    assert ids(search.search_titles(manga, creators=["p2"])) == ["b"]
+    assert ids(search.search_titles(manga, translated_languages=["en"])) == ["a"]
+    assert ids(search.search_titles(manga, updated_since="2024-01-03T00:00:00Z")) == ["b"]
+    rel = search.search_titles(manga, ids=["a"], with_related=True).collect()[0]
+    assert rel.related_ids == ["p1", "r"]
+    assert search.search_titles(manga, limit=1000).count() == 2
+
+    chapters = docs(spark, "chapter_docs", [
+        {"_id": "c1", "id": "c1", "mangaId": "a", "relationships": [{"id": "g1", "type": "scanlation_group"}],
+         "attributes": {"translatedLanguage": "en", "publishAt": "2024-05-01T00:00:00Z", "pages": 3}},
+        {"_id": "c2", "id": "c2", "mangaId": "a", "relationships": [{"id": "g2", "type": "scanlation_group"}],
+         "attributes": {"translatedLanguage": "en", "publishAt": "2024-06-01T00:00:00Z", "pages": 0}}])
+    facts = star.fact_chapters(chapters)
+    links = star.bridge_chapter_group(chapters)
+    base = dict(languages=["en"], since="2024-01-01T00:00:00Z", clock="2025-01-01T00:00:00Z")
+    got = [r.chapter_id for r in search.search_chapters(facts, F.lit("a"), **base).collect()]
+    assert got == ["c1"]
+    got = [r.chapter_id for r in search.search_chapters(
+        facts, F.lit("a"), **base, include_empty=True, group_links=links, groups=["g2"]).collect()]
+    assert got == ["c2"]
+
+    covers = docs(spark, "cover_docs", [
+        {"_id": "x", "fetched_at": "2025-01-01T00:00:00Z",
+         "data": {"id": "cv", "relationships": [{"id": "a", "type": "manga"}, {"id": "u", "type": "user"}],
+                  "attributes": {"fileName": "f.jpg", "locale": "ja"}}}])
+    assert [r.label for r in search.search_covers(covers, titles=["a"]).collect()] == ["f.jpg"]
+    assert search.search_covers(covers, uploaders=["nobody"]).count() == 0
