@@ -50,3 +50,46 @@ def read_json_collection(spark: SparkSession, path: str, name: str,
             .option("multiLine", multiline)
             .option("mode", "PERMISSIVE")
             .json(path))
+
+
+MONGO_CONNECTOR_CLASS = "com.mongodb.spark.sql.connector.MongoTableProvider"
+
+
+def has_mongo_connector(spark: SparkSession) -> bool:
+    """Whether the MongoDB Spark connector is on the session's class path."""
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName(MONGO_CONNECTOR_CLASS)
+        return True
+    except Exception:
+        return False
+
+
+def read_collection(spark: SparkSession, location: str, name: str,
+                    fields: list[str] | None = None) -> DataFrame | None:
+    """Scan a collection from where it was exported, with its declared schema.
+
+    ``location`` is a folder of ``<name>.parquet`` tables, a JSON-lines or
+    JSON-array export (``.json``/``.jsonl`` path), or a ``mongodb://``
+    connection string (needs the MongoDB Spark connector on the class path).
+    A missing collection gives ``None`` rather than an error.
+    """
+    if location.startswith(("mongodb://", "mongodb+srv://")):
+        if not has_mongo_connector(spark):
+            raise RuntimeError("reading from MongoDB needs the MongoDB Spark connector jar")
+        df = (spark.read.format("mongodb").schema(schemas.COLLECTIONS[name])
+              .option("connection.uri", location).option("collection", name).load())
+    elif location.endswith((".json", ".jsonl")):
+        try:
+            df = read_json_collection(spark, location, name,
+                                      multiline=_is_json_array(spark, location))
+        except AnalysisException:
+            return None
+    else:
+        return load_optional(spark, location, name, fields)
+    return df.select(*fields) if fields else df
+
+
+def _is_json_array(spark: SparkSession, path: str) -> bool:
+    """A JSON export that starts with '[' is one array document, else JSON lines."""
+    head = spark.read.text(path).limit(1).collect()
+    return bool(head) and head[0][0].lstrip().startswith("[")

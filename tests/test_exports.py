@@ -70,3 +70,18 @@ def test_read_collection_tolerates_a_missing_collection(spark, sf001):
     assert got["missing_docs"] == (False, 0)
     assert got["manga_docs"][0] and got["manga_docs"][1] == load(spark, sf001, "manga_docs").count()
     assert os.path.basename(sf001) == "sf0.01"
+
+
+def test_json_exports_read_as_lines_or_array(spark):
+    from tankobon.sources.tables import read_collection
+    folder = tempfile.mkdtemp(prefix="json-")
+    docs = [{"_id": "t1", "attributes": {"name": {"en": "A"}, "group": "genre", "version": 1}},
+            {"_id": "t2", "attributes": {"name": {"en": "B"}, "group": "theme", "version": 2}}]
+    with open(f"{folder}/tags.jsonl", "w", encoding="utf-8") as f:
+        f.write("\n".join(json.dumps(d) for d in docs))
+    with open(f"{folder}/tags.json", "w", encoding="utf-8") as f:
+        json.dump(docs, f, indent=1)
+    for path in (f"{folder}/tags.jsonl", f"{folder}/tags.json"):
+        got = read_collection(spark, path, "tag_docs", ["_id", "attributes"]).collect()
+        assert [(r._id, r.attributes.name["en"]) for r in got] == [("t1", "A"), ("t2", "B")]
+    assert read_collection(spark, folder, "manga_docs") is None
