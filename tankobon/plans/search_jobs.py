@@ -22,10 +22,10 @@ def search_titles(spark: SparkSession, root: str) -> DataFrame:
     """Titles matching 'ka' with the most linked tag and without the second most linked one."""
     manga = load(spark, root, "manga_docs")
     top = search.most_linked_tags(search.title_tags(current_manga(manga, ("tags",))), 2)
-    t1 = top.filter(F.col("rank") == 1).select("tag_id").scalar()
-    t2 = top.filter(F.col("rank") == 2).select("tag_id").scalar()
-    return search.search_titles(manga, TITLE_TEXT, [t1], [t2], TITLE_STATUSES, TITLE_RATINGS,
-                                limit=100, offset=0)
+    pair = top.agg(F.struct(F.max(F.when(F.col("rank") == 1, F.col("tag_id"))).alias("t1"),
+                            F.max(F.when(F.col("rank") == 2, F.col("tag_id"))).alias("t2"))).scalar()
+    return search.search_titles(manga, TITLE_TEXT, [pair["t1"]], [pair["t2"]], TITLE_STATUSES,
+                                TITLE_RATINGS, limit=100, offset=0)
 
 
 def search_chapters(spark: SparkSession, root: str) -> DataFrame:
