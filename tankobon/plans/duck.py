@@ -1,6 +1,6 @@
 """SQL fragments for the DuckDB reference queries that the tests compare jobs against.
 
-The reference queries restate each job's rules in plain SQL over the raw
+These SQL statements restate each job's rules in plain SQL over the raw
 collections (registered as views under their names), independently of the
 DataFrame code.
 """

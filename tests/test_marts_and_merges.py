@@ -274,3 +274,19 @@ def test_search_filters(spark):
                   "attributes": {"fileName": "f.jpg", "locale": "ja"}}}])
     assert [r.label for r in search.search_covers(covers, titles=["a"]).collect()] == ["f.jpg"]
     assert search.search_covers(covers, uploaders=["nobody"]).count() == 0
+
+
+def test_unpack_paged_and_map_responses(spark):
+    # made-up API responses
+    pages = spark.createDataFrame(
+        [("m1", '{"data": [{"id": "c1", "type": "cover_art"}, {"id": "c2", "type": "cover_art"}]}'),
+         ("m2", '{"data": []}'), ("m3", "not json")], "parent string, body string")
+    got = sorted((r.parent_id, r.position, r.id, r.type)
+                 for r in sites.unpack_data_pages(pages, "parent").collect())
+    assert got == [("m1", 1, "c1", "cover_art"), ("m1", 2, "c2", "cover_art")]
+    stats = spark.createDataFrame(
+        [(dt.datetime(2025, 1, 14, 23, 0), '{"result": "ok", "statistics": {"t1": {"follows": 5}}}')],
+        "requested_at timestamp, body string")
+    row = sites.unpack_statistics_responses(stats).collect()[0]
+    assert (row._id, row.mangaId, row.snapshotTime, row.statistics.follows) == \
+        ("t1_1736895600", "t1", "1736895600", 5)
