@@ -5,13 +5,21 @@ writes version ``batch=<id>``; Spark's ``_SUCCESS`` marker commits it.  A
 retried batch whose version is already committed is skipped, so a replay
 after a failure is harmless, and a version is never overwritten while it
 is being read.  Paths may be on any Hadoop file system.
+
+With ``buckets`` the table is split by a hash of its key into that many
+buckets, and a batch rewrites only the buckets its rows fall in: version
+``batch=<id>`` then holds just those buckets, and the current table is, per
+bucket, the newest committed version holding it.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "bucket"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -21,26 +29,31 @@ def _fs(spark: SparkSession, path: str):
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, key: str | None = None,
+                 buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = schema
+        self.key = key
+        self.buckets = buckets
 
+    # -- layout ---------------------------------------------------------------
     def _version_path(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
 
+    def bucket_of(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
     def committed(self) -> list[int]:
         """Committed batch ids, ascending."""
         fs, p = _fs(self.spark, self.path)
         if not fs.exists(p):
             return []
-        out = []
         jvm = self.spark.sparkContext._jvm
+        out = []
         for st in fs.listStatus(p):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith("batch="):
-                marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-                if fs.exists(marker):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                     out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
@@ -50,20 +63,59 @@ class VersionedTable:
             self._version_path(batch_id), "_SUCCESS")
         return bool(fs.exists(marker))
 
-    def latest(self) -> DataFrame | None:
-        versions = self.committed()
-        if not versions:
+    def _bucket_paths(self, before: int | None, wanted: set[int] | None) -> list[str]:
+        """Per bucket, the folder of the newest committed version holding it."""
+        fs, _ = _fs(self.spark, self.path)
+        newest: dict[int, str] = {}
+        for v in self.committed():
+            if before is not None and v >= before:
+                continue
+            for st in fs.listStatus(_fs(self.spark, self._version_path(v))[1]):
+                name = st.getPath().getName()
+                if st.isDirectory() and name.startswith(f"{BUCKET}="):
+                    b = int(name.split("=", 1)[1])
+                    if wanted is None or b in wanted:
+                        newest[b] = f"{self._version_path(v)}/{name}"
+        return list(newest.values())
+
+    # -- reads ----------------------------------------------------------------
+    def _read(self, before: int | None, wanted: set[int] | None = None) -> DataFrame | None:
+        if self.buckets is None:
+            versions = [v for v in self.committed() if before is None or v < before]
+            return self.spark.read.parquet(self._version_path(versions[-1])) if versions else None
+        paths = self._bucket_paths(before, wanted)
+        if not paths:
             return None
-        return self.spark.read.parquet(self._version_path(versions[-1]))
+        return (self.spark.read.option("basePath", self.path).parquet(*paths).drop("batch"))
 
-    def latest_before(self, batch_id: int) -> DataFrame | None:
-        versions = [v for v in self.committed() if v < batch_id]
-        if not versions:
-            return None
-        return self.spark.read.parquet(self._version_path(versions[-1]))
+    def latest(self) -> DataFrame | None:
+        df = self._read(None)
+        return df.drop(BUCKET) if df is not None and self.buckets else df
+
+    def latest_before(self, batch_id: int, wanted: set[int] | None = None) -> DataFrame | None:
+        return self._read(batch_id, wanted)
 
+    # -- writes ---------------------------------------------------------------
     def commit(self, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self._version_path(batch_id))
+        writer = df.write.mode("overwrite")
+        if self.buckets is not None:
+            writer = writer.partitionBy(BUCKET)
+        writer.parquet(self._version_path(batch_id))
+
+    def merge_batch(self, batch_id: int, rows: DataFrame, merge) -> None:
+        """Merge ``rows`` into the table as version ``batch_id`` (skipped when committed)."""
+        if self.has(batch_id):
+            return
+        if self.buckets is None:
+            self.commit(batch_id, merge(self.latest_before(batch_id), rows))
+            return
+        rows = rows.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
+        # the touched bucket numbers: at most ``buckets`` small integers
+        touched = {r[0] for r in rows.select(BUCKET).distinct().collect()}
+        if not touched:
+            return
+        current = self.latest_before(batch_id, touched)
+        self.commit(batch_id, merge(current, rows))
 
 
 def stream_path(root: str, name: str) -> str:
