@@ -38,3 +38,25 @@ def epoch_seconds(c: Column | str) -> Column:
     guarded = F.when(c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), F.trim(c))
     micros = (guarded.try_cast("decimal(38,9)") * F.lit(1000000)).try_cast("bigint")
     return F.timestamp_micros(micros)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    ts = _col(ts)
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_iso_text(ts: Column | str) -> Column:
+    """A timestamp as ``YYYY-MM-DDThh:mm:ssZ`` in UTC, whatever the session time zone."""
+    ts = _col(ts)
+    secs = F.pmod(F.floor(F.unix_micros(ts) / F.lit(1_000_000)), F.lit(86_400))
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    d = utc_date(ts)
+    return F.when(ts.isNotNull(), F.concat(
+        F.lpad(F.year(d).cast("string"), 4, "0"), F.lit("-"), two(F.month(d)), F.lit("-"),
+        two(F.dayofmonth(d)), F.lit("T"), two(F.floor(secs / 3600)), F.lit(":"),
+        two(F.floor(F.pmod(secs, F.lit(3600)) / 60)), F.lit(":"), two(F.pmod(secs, F.lit(60))),
+        F.lit("Z")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tankobon.functions.numbers import truncated_long
 from tankobon.functions.text import map_get, not_blank
+from tankobon.functions.times import utc_date
 from tankobon.operators import star
 from tankobon.operators.ordering import last_by
 
@@ -79,7 +80,7 @@ def chapter_patterns(chapters: DataFrame) -> DataFrame:
            .agg(F.countDistinct("chapter_id").alias("num_chapters"),
                 F.min("publish_at").alias("first_chapter_publish_date"),
                 F.max("publish_at").alias("last_chapter_publish_date")))
-    days = F.datediff(F.to_date("last_chapter_publish_date"), F.to_date("first_chapter_publish_date"))
+    days = F.datediff(utc_date("last_chapter_publish_date"), utc_date("first_chapter_publish_date"))
     return agg.withColumn("avg_days_between_chapters",
                           F.try_divide(days.cast("double"), F.col("num_chapters").cast("double")))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tankobon.functions.times import utc_iso_text
 from tankobon.operators.ordering import last_by, number_within
 
 # Lower-cased body markers of challenge or block pages on the title sites.
@@ -336,7 +337,7 @@ def assemble_source_documents(info: DataFrame, reviews: DataFrame, recs: DataFra
               .when(has_data, "ok").otherwise("no_reviews"))
     return j.select(
         F.concat(prefix, F.col("source_id")).alias("_id"), "source", "source_id", "source_url",
-        F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("fetched_at"),
+        utc_iso_text("fetched_at").alias("fetched_at"),
         status.alias("status"),
         F.struct(F.col("http_code").cast("int").alias("code"),
                  F.when(F.col("http_code") != 200,
@@ -367,7 +368,7 @@ def unpack_statistics_responses(responses: DataFrame, body: str = "body",
     epoch = F.unix_seconds("requested_at").cast("string")
     return (parsed.select("requested_at", F.explode("j.statistics").alias("mangaId", "statistics"))
             .select(F.concat_ws("_", "mangaId", epoch).alias("_id"), "mangaId",
-                    F.date_format("requested_at", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("fetched_at"),
+                    utc_iso_text("requested_at").alias("fetched_at"),
                     epoch.alias("snapshotTime"), "statistics"))
 
 

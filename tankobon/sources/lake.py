@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankobon.functions.times import iso_utc
+from tankobon.functions.times import iso_utc, utc_date
 
 PARTITIONS = ("source", "YYYY", "MM", "DD")
 
@@ -18,12 +18,13 @@ def with_lake_partitions(df: DataFrame, time_col: str = "fetched_at",
     dropped, so the lake always holds every input row.
     """
     ts = iso_utc(time_col) if dict(df.dtypes)[time_col] == "string" else F.col(time_col)
+    day = utc_date(ts)
     return (df.withColumn("key_sha1", F.sha1(F.col(key_col).cast("string")))
-            .withColumn("__ts", ts)
-            .withColumn("YYYY", F.date_format("__ts", "yyyy"))
-            .withColumn("MM", F.date_format("__ts", "MM"))
-            .withColumn("DD", F.date_format("__ts", "dd"))
-            .drop("__ts"))
+            .withColumn("__d", day)
+            .withColumn("YYYY", F.lpad(F.year("__d").cast("string"), 4, "0"))
+            .withColumn("MM", F.lpad(F.month("__d").cast("string"), 2, "0"))
+            .withColumn("DD", F.lpad(F.dayofmonth("__d").cast("string"), 2, "0"))
+            .drop("__d"))
 
 
 FILES_PER_DAY = 8
