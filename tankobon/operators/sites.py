@@ -174,14 +174,25 @@ def top_reviewed_titles(docs: DataFrame, k: int = 5) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "manga_id", "review_count")
 
 
+def page_of(df: DataFrame, order: list[Column], skip: int, limit: int,
+            predicate: Column | None = None) -> DataFrame:
+    """Rows ``skip+1 .. skip+limit`` of a filtered list in ``order``, with their 1-based position.
+
+    Planned as a distributed top-k (each task keeps its best ``skip+limit``
+    rows, one merge orders them), so the list is never sorted in one task.
+    """
+    rows = df.filter(predicate) if predicate is not None else df
+    page = rows.orderBy(*order).offset(skip).limit(limit)
+    w = Window.orderBy(*order)
+    return page.withColumn("position", (F.row_number().over(w) + F.lit(skip)).cast("int"))
+
+
 def page_documents(docs: DataFrame, skip: int = 10, limit: int = 20) -> DataFrame:
     """One page of crawled titles that have reviews, in id order."""
-    having = (docs.filter(F.coalesce(F.size("reviews"), F.lit(0)) > 0)
-              .select("manga_id", F.size("reviews").cast("int").alias("review_count")))
-    page = having.orderBy("manga_id").offset(skip).limit(limit)
-    w = Window.orderBy("manga_id")
-    return page.select((F.row_number().over(w) + F.lit(skip)).cast("int").alias("position"),
-                       "manga_id", "review_count")
+    counted = docs.select("manga_id", F.size("reviews").cast("int").alias("review_count"))
+    page = page_of(counted, [F.col("manga_id").asc()], skip, limit,
+                   F.coalesce(F.col("review_count"), F.lit(0)) > 0)
+    return page.select("position", "manga_id", "review_count")
 
 
 # ----------------------------------------------------------------------------- envelopes
