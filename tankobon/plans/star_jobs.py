@@ -57,21 +57,22 @@ def enrich_external_ids(spark: SparkSession, root: str) -> DataFrame:
 def validate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Rejected documents per collection and reason.
 
-    Valid documents are passed on unchanged and rejected ones kept with their
-    reason, both written per collection; the counts are read from the
-    written rejects.
+    Valid documents pass on unchanged (``cleaning.validate_documents`` returns
+    them lazily for the next step); rejected ones are kept, with their
+    collection, reason and the whole document as JSON, in one written table
+    from which the counts are read.
     """
-    out = work_dir(spark, "validated")
-    report = None
+    rejected = None
     for name in cleaning.VALIDATED:
-        good, rejects = cleaning.validate_documents(load(spark, root, name), name)
-        good.write.mode("overwrite").parquet(f"{out}/valid/{name}")
-        rejects.write.mode("overwrite").parquet(f"{out}/rejected/{name}")
-        part = (spark.read.parquet(f"{out}/rejected/{name}").groupBy("reason")
-                .agg(F.count(F.lit(1)).alias("rejected"))
-                .select(F.lit(name).alias("collection"), "reason", "rejected"))
-        report = part if report is None else report.unionByName(part)
-    return report
+        _, rejects = cleaning.validate_documents(load(spark, root, name), name)
+        part = rejects.select(F.lit(name).alias("collection"), "reason",
+                              F.to_json(F.struct(*[F.col(c) for c in rejects.columns
+                                                   if c != "reason"])).alias("document"))
+        rejected = part if rejected is None else rejected.unionByName(part)
+    out = work_dir(spark, "rejected")
+    rejected.write.mode("overwrite").parquet(out)
+    return (spark.read.parquet(out).groupBy("collection", "reason")
+            .agg(F.count(F.lit(1)).alias("rejected")))
 
 
 def drop_incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
