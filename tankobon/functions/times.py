@@ -22,13 +22,11 @@ def _col(c: Column | str) -> Column:
 def iso_utc(c: Column | str) -> Column:
     """ISO text to a UTC timestamp, NULL when the text is not an accepted ISO time."""
     c = _col(c)
-    body = F.regexp_extract(c, r"^(\d{4}-\d{2}-\d{2})(T\d{2}:\d{2}:\d{2})?(\.\d{1,6})?", 0)
     date = F.regexp_extract(c, r"^(\d{4}-\d{2}-\d{2})", 1)
     clock = F.regexp_extract(c, r"^\d{4}-\d{2}-\d{2}T(\d{2}:\d{2}:\d{2})", 1)
     frac = F.regexp_extract(c, r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})", 1)
     text = F.concat(date, F.lit("T"), F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
                     frac, F.lit("Z"))
-    del body
     return F.when(c.rlike(ISO_UTC_PATTERN), text.try_cast("timestamp"))
 
 
