@@ -48,18 +48,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster ``spark.checkpoint.dir`` must name shared storage; it is read
     from the session.  Only when it is unset (local runs and tests) a fresh
-    private folder is made and recorded in the session.
+    private folder is made and registered as the context's checkpoint folder
+    (the setting itself cannot change once the context runs).
     """
-    conf = spark.conf.get(CHECKPOINT_KEY, None)
-    if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
-    if not conf:
-        conf = tempfile.mkdtemp(prefix="tankobon-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, conf)
-        spark.sparkContext.setCheckpointDir(conf)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(conf)
-    return conf
+    conf = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None) or \
+        spark.conf.get(CHECKPOINT_KEY, None)
+    if conf:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(conf)
+        return conf
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = tempfile.mkdtemp(prefix="tankobon-ckpt-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir() or folder
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
