@@ -185,7 +185,8 @@ def collection_resume_plan(manga: DataFrame, related: DataFrame, stats: DataFram
     ]
     out = None
     for phase, wanted, stored in phases:
-        stored = stored.filter(F.col("entity_id").isNotNull())
+        # de-duplicate first: one stored title may hold a large share of the rows
+        stored = stored.filter(F.col("entity_id").isNotNull()).distinct()
         part = (wanted.join(stored, "entity_id", "left_anti")
                 .select(F.lit(phase).alias("phase"), "entity_id"))
         out = part if out is None else out.unionByName(part)

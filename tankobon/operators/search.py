@@ -241,8 +241,10 @@ def statistics_for_titles(stats: DataFrame, titles: list[str]) -> DataFrame:
 def search_dimensions(creators: DataFrame, covers: DataFrame, name_part: str = "ri",
                       locale: str = "ko", limit: int = MAX_PAGE) -> DataFrame:
     """Creators whose name contains ``name_part`` and covers in ``locale``, ranked by label."""
-    both = (search_creators(creators, name_part).select(F.lit("creator").alias("kind"), "*")
-            .unionByName(search_covers(covers, locale).select(F.lit("cover").alias("kind"), "*")))
-    page = _ranked_page(both, [F.col("label").asc_nulls_last(), F.col("entity_id").asc()], limit,
-                        partition=["kind"])
-    return page.select("kind", "rank", "entity_id", "label")
+    order = [F.col("label").asc_nulls_last(), F.col("entity_id").asc()]
+    # one distributed top-k per kind, rather than one window holding every hit of a kind
+    parts = [_ranked_page(hits, order, limit).select(F.lit(kind).alias("kind"), "rank",
+                                                      "entity_id", "label")
+             for kind, hits in (("creator", search_creators(creators, name_part)),
+                                ("cover", search_covers(covers, locale)))]
+    return parts[0].unionByName(parts[1])
