@@ -19,17 +19,16 @@ from tankobon.operators.ordering import first_by, last_by
 MAX_PAGE = 100
 
 
-def _ranked_page(df: DataFrame, order: list[Column], limit: int, offset: int = 0,
-                 partition: list[str] | None = None) -> DataFrame:
-    """Rows ``offset+1 .. offset+limit`` in ``order`` with a 1-based ``rank``."""
+def _ranked_page(df: DataFrame, order: list[Column], limit: int, offset: int = 0) -> DataFrame:
+    """Rows ``offset+1 .. offset+limit`` in ``order`` with a 1-based ``rank``.
+
+    ``orderBy().limit()`` plans as a distributed top-k; the window numbers
+    only the at most ``limit`` rows that are left.
+    """
     limit = min(limit, MAX_PAGE)
-    if partition:
-        w = Window.partitionBy(*partition).orderBy(*order)
-        return (df.withColumn("rank", F.row_number().over(w).cast("int"))
-                .filter((F.col("rank") > offset) & (F.col("rank") <= offset + limit))
-                .withColumn("rank", (F.col("rank") - offset).cast("int")))
     page = df.orderBy(*order).offset(offset).limit(limit) if offset else df.orderBy(*order).limit(limit)
-    return page.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return page.withColumn("rank", (F.row_number().over(Window.orderBy(*order)) + F.lit(offset))
+                           .cast("int"))
 
 
 # ----------------------------------------------------------------------------- titles
