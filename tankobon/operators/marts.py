@@ -157,3 +157,43 @@ def fact_manga_popularity(manga: DataFrame, stats: DataFrame, chapters: DataFram
         else:
             out.append(F.col(c))
     return joined.select(*out)
+
+
+def group_release_activity(chapters: DataFrame) -> DataFrame:
+    """Per scanlation group and UTC month of publication: chapters, titles and languages.
+
+    Re-fetched chapters count once (distinct chapter ids).  The chapter-group
+    edges and the chapter facts are joined on the chapter id, which is spread
+    evenly; the per-group counts aggregate map-side, so a group holding a large
+    share of the chapters does not load one reducer with raw rows.
+    """
+    facts = star.fact_chapters(chapters).select("chapter_id", "manga_id", "translated_language",
+                                                "publish_at")
+    edges = star.bridge_chapter_group(chapters).select("chapter_id", "group_id").distinct()
+    dated = (facts.filter(F.col("publish_at").isNotNull())
+             .select("chapter_id", "manga_id", "translated_language",
+                     F.date_format(utc_date("publish_at"), "yyyy-MM").alias("month"))
+             .distinct())
+    return (edges.join(dated, "chapter_id")
+            .groupBy("group_id", "month")
+            .agg(F.countDistinct("chapter_id").alias("chapters"),
+                 F.countDistinct("manga_id").alias("titles"),
+                 F.array_sort(F.collect_set("translated_language")).alias("languages")))
+
+
+def title_follow_growth(stats: DataFrame) -> DataFrame:
+    """Per title: follows at its first and last dated snapshot and the change between them.
+
+    First and last are ``min_by``/``max_by`` over (snapshot time, snapshot
+    id), aggregated map-side, so a title with very many snapshots is cheap.
+    """
+    facts = (star.fact_statistics(stats)
+             .filter(F.col("snapshot_time").isNotNull() & F.col("follows").isNotNull()))
+    order = F.struct("snapshot_time", "stat_id")
+    agg = (facts.groupBy("manga_id")
+           .agg(F.count(F.lit(1)).alias("snapshots"),
+                F.min("snapshot_time").alias("first_snapshot"),
+                F.max("snapshot_time").alias("last_snapshot"),
+                F.min_by("follows", order).alias("first_follows"),
+                F.max_by("follows", order).alias("last_follows")))
+    return agg.withColumn("follow_growth", F.col("last_follows") - F.col("first_follows"))

@@ -424,3 +424,47 @@ FROM manga_docs
 WHERE {duck.not_blank('id')} AND attributes.status IS NOT NULL
   AND {duck.scrub_unicode('attributes.status')} NOT IN ('ongoing', 'completed', 'hiatus', 'cancelled')
 """
+
+
+def group_release_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Chapters, titles and languages per scanlation group and month of publication."""
+    return marts.group_release_activity(load(spark, root, "chapter_docs"))
+
+
+def title_follow_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Follows at the first and last dated snapshot of each title, and the growth."""
+    return marts.title_follow_growth(load(spark, root, "stat_snapshots"))
+
+
+GROUP_RELEASE_ACTIVITY_SQL = f"""
+WITH facts AS (
+  SELECT DISTINCT {duck.chapter_id()} AS chapter_id, mangaId AS manga_id,
+         attributes.translatedLanguage AS translated_language,
+         strftime({duck.iso('attributes.publishAt')}, '%Y-%m') AS month
+  FROM chapter_docs WHERE {duck.not_blank('mangaId')} AND {duck.iso('attributes.publishAt')} IS NOT NULL
+), edges AS (
+  SELECT DISTINCT chapter_id, r.id AS group_id
+  FROM (SELECT {duck.chapter_id()} AS chapter_id, unnest(relationships) AS r
+        FROM chapter_docs WHERE {duck.not_blank('mangaId')})
+  WHERE r.type = 'scanlation_group' AND r.id IS NOT NULL AND r.id <> ''
+)
+SELECT group_id, month, count(DISTINCT chapter_id) AS chapters, count(DISTINCT manga_id) AS titles,
+       list_sort(list_distinct(list(translated_language))) AS languages
+FROM edges JOIN facts USING (chapter_id)
+GROUP BY 1, 2
+"""
+
+TITLE_FOLLOW_GROWTH_SQL = f"""
+WITH f AS (
+  SELECT _id AS stat_id, mangaId AS manga_id, {duck.epoch('snapshotTime')} AS snapshot_time,
+         statistics.follows AS follows
+  FROM stat_snapshots
+  WHERE {duck.not_blank('_id')} AND {duck.not_blank('mangaId')} AND statistics IS NOT NULL
+), d AS (SELECT * FROM f WHERE snapshot_time IS NOT NULL AND follows IS NOT NULL)
+SELECT manga_id, count(*) AS snapshots, min(snapshot_time) AS first_snapshot,
+       max(snapshot_time) AS last_snapshot,
+       arg_min(follows, (snapshot_time, stat_id)) AS first_follows,
+       arg_max(follows, (snapshot_time, stat_id)) AS last_follows,
+       arg_max(follows, (snapshot_time, stat_id)) - arg_min(follows, (snapshot_time, stat_id)) AS follow_growth
+FROM d GROUP BY 1
+"""
