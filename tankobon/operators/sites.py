@@ -321,14 +321,30 @@ def merge_recommendations(slug_recs: DataFrame) -> DataFrame:
 ENVELOPE_PREFIX = {"mal": "mal_", "anilist": "anilist_", "animeplanet": "ap_", "mangaupdates": "mu_"}
 
 
+def envelope_status(has_data: Column) -> Column:
+    """Envelope status from the title page and the parts found.
+
+    ``forbidden`` when the title page was a block or challenge, ``error`` when
+    it failed otherwise, ``ok`` with data, ``forbidden_reviews`` without data
+    because a review page was blocked, else ``no_reviews``.
+    """
+    blocked = F.coalesce(F.col("blocked"), F.lit(False))
+    reviews_blocked = F.coalesce(F.col("reviews_blocked"), F.lit(0)) == 1
+    return (F.when(blocked, "forbidden")
+            .when(F.col("http_code") != 200, "error")
+            .when(has_data, "ok")
+            .when(reviews_blocked, "forbidden_reviews")
+            .otherwise("no_reviews"))
+
+
 def assemble_source_documents(info: DataFrame, reviews: DataFrame, recs: DataFrame) -> DataFrame:
     """One envelope per site and title from extracted parts.
 
-    ``info``: ``source, source_id, fetched_at, source_url, http_code, title,
-    synopsis`` (one row per site page fetch, the latest kept); ``reviews`` and
-    ``recs``: ``source, source_id, position`` plus fields.  Status is ``ok``
-    with data, ``no_reviews`` without, ``error`` when the title page failed;
-    only the MAL title info counts as data.
+    ``info``: ``source, source_id, fetched_at, source_url, http_code, blocked,
+    reviews_blocked, title, synopsis`` (one row per site page fetch, the
+    latest kept); ``reviews`` and ``recs``: ``source, source_id, position``
+    plus fields.  The status follows ``envelope_status``; only the MAL title
+    info counts as data.
     """
     latest = last_by(info, ["source", "source_id"], [F.col("fetched_at")])
     rv = (reviews.groupBy("source", "source_id")
@@ -344,8 +360,7 @@ def assemble_source_documents(info: DataFrame, reviews: DataFrame, recs: DataFra
     has_info = (F.col("source") == "mal") & ((F.coalesce("title", F.lit("")) != "")
                                              | (F.coalesce("synopsis", F.lit("")) != ""))
     has_data = (F.size(review_list) > 0) | (F.size(rec_list) > 0) | has_info
-    status = (F.when(F.col("http_code") != 200, "error")
-              .when(has_data, "ok").otherwise("no_reviews"))
+    status = envelope_status(has_data)
     return j.select(
         F.concat(prefix, F.col("source_id")).alias("_id"), "source", "source_id", "source_url",
         utc_iso_text("fetched_at").alias("fetched_at"),
@@ -411,8 +426,7 @@ def assemble_envelope_facts(info: DataFrame, reviews: DataFrame, recs: DataFrame
     n_rc = F.coalesce("rc", F.lit(0))
     has_info = (F.col("source") == "mal") & ((F.coalesce("title", F.lit("")) != "")
                                              | (F.coalesce("synopsis", F.lit("")) != ""))
-    status = (F.when(F.col("http_code") != 200, "error")
-              .when((n_rv > 0) | (n_rc > 0) | has_info, "ok").otherwise("no_reviews"))
+    status = envelope_status((n_rv > 0) | (n_rc > 0) | has_info)
     return j.select(F.concat(prefix, F.col("source_id")).alias("_id"), "source", "source_id",
                     F.date_trunc("second", "fetched_at").alias("fetched_at"), status.alias("status"),
                     n_rv.cast("int").alias("review_count"), n_rc.cast("int").alias("recommendation_count"))

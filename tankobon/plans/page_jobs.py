@@ -130,7 +130,13 @@ def site_parts(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         | ((F.col("source") == "mangaupdates") & (F.col("page_type") == "series")
            & (F.col("page_no") == 1))
         | ((F.col("source") == "anilist") & (F.col("page_type") == "graphql")))
-        .select("source", "source_id", "fetched_at", F.col("url").alias("source_url"), "http_code"))
+        .select("source", "source_id", "fetched_at", F.col("url").alias("source_url"), "http_code",
+                sites.blocked(F.col("source"), F.col("http_code"), F.col("body")).alias("blocked")))
+    blocked_reviews = (pages.filter(F.col("page_type") == "reviews")
+                       .groupBy("source", "source_id")
+                       .agg(F.max(sites.blocked(F.col("source"), F.col("http_code"), F.col("body"))
+                                  .cast("int")).alias("reviews_blocked")))
+    main_pages = main_pages.join(blocked_reviews, ["source", "source_id"], "left")
     mal_info = extract.extract_labeled_info(pages).select(
         F.lit("mal").alias("source"), "source_id", "fetched_at",
         F.col("eng_name").alias("title"), "synopsis")
