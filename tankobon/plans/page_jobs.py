@@ -128,8 +128,7 @@ def site_parts(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         ((F.col("source") == "mal") & (F.col("page_type") == "info"))
         | ((F.col("source") == "animeplanet") & (F.col("page_type") == "overview"))
         | ((F.col("source") == "mangaupdates") & (F.col("page_type") == "series")
-           & (F.col("page_no") == 1))
-        | ((F.col("source") == "anilist") & (F.col("page_type") == "graphql")))
+           & (F.col("page_no") == 1)))
         .select("source", "source_id", "fetched_at", F.col("url").alias("source_url"), "http_code",
                 sites.blocked(F.col("source"), F.col("http_code"), F.col("body")).alias("blocked")))
     blocked_reviews = (pages.filter(F.col("page_type") == "reviews")
@@ -137,6 +136,16 @@ def site_parts(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
                        .agg(F.max(sites.blocked(F.col("source"), F.col("http_code"), F.col("body"))
                                   .cast("int")).alias("reviews_blocked")))
     main_pages = main_pages.join(blocked_reviews, ["source", "source_id"], "left")
+    # a GraphQL page answers for several titles: one info row per media id on it
+    media_pages = (pages.filter((F.col("source") == "anilist") & (F.col("page_type") == "graphql"))
+                   .select("source", "fetched_at", F.col("url").alias("source_url"), "http_code",
+                           F.explode_outer(F.from_json("body", sites.GRAPHQL_SCHEMA)
+                                           ["data"]["Page"]["media"]["id"]).alias("media_id"))
+                   .filter(F.col("media_id").isNotNull())
+                   .select("source", F.col("media_id").cast("string").alias("source_id"),
+                           "fetched_at", "source_url", "http_code",
+                           F.lit(False).alias("blocked"), F.lit(None).cast("int").alias("reviews_blocked")))
+    main_pages = main_pages.unionByName(media_pages)
     mal_info = extract.extract_labeled_info(pages).select(
         F.lit("mal").alias("source"), "source_id", "fetched_at",
         F.col("eng_name").alias("title"), "synopsis")
@@ -174,7 +183,21 @@ def site_parts(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
                        F.struct(F.lit(None).cast("string").alias("id"), "slug",
                                 F.lit(None).cast("string").alias("title"), "url",
                                 F.lit(None).cast("string").alias("reason")).alias("rec")))
-    return info, mal_reviews.unionByName(other_reviews), mal_recs.unionByName(ap_recs)
+    media = sites.flatten_graphql_media(pages)
+    al_reviews = (media.filter(F.col("kind") == "review")
+                  .select(F.lit("anilist").alias("source"),
+                          F.col("media_id").cast("string").alias("source_id"),
+                          "position", comment_struct.alias("review")))
+    al_recs = (media.filter(F.col("kind") == "recommendation")
+               .select(F.lit("anilist").alias("source"),
+                       F.col("media_id").cast("string").alias("source_id"), "position",
+                       F.struct(F.col("target_id").cast("string").alias("id"),
+                                F.lit(None).cast("string").alias("slug"),
+                                F.col("text").alias("title"), F.lit(None).cast("string").alias("url"),
+                                F.lit(None).cast("string").alias("reason")).alias("rec")))
+    reviews = mal_reviews.unionByName(other_reviews).unionByName(al_reviews)
+    recs = mal_recs.unionByName(ap_recs).unionByName(al_recs)
+    return info, reviews, recs
 
 
 def assemble_source_documents(spark: SparkSession, root: str) -> DataFrame:
