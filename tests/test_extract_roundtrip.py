@@ -94,3 +94,34 @@ def test_slug_and_id_recommendations_round_trip(spark):
     assert got == [(i + 1, rid, n, r) for i, (rid, n, r) in enumerate(recs[:20])]
     merged = sites.merge_recommendations(extract.extract_slug_recommendations(pages))
     assert merged.count() == 50
+
+
+def test_envelopes_from_pages(spark):
+    from tankobon.plans import page_jobs
+    info = ('<div><span>English:</span> Title One</div>'
+            '<span itemprop="description">About it.</span>')
+    review = _review_html("r9", "zed", "8", "a review long enough", [1, 1, 1, 1, 1, 1, 1])
+    recs = '<table><tr><td><a href="https://mal.test/manga/55/x">Other</a></td><td>why</td></tr></table>'
+    media = {"data": {"Page": {"media": [
+        {"id": 7, "recommendations": {"edges": [{"node": {"mediaRecommendation": {
+            "id": 8, "title": {"romaji": "Eight"}}}}]}, "reviews": {"nodes": []}},
+        {"id": 9, "recommendations": {"edges": []}, "reviews": {"nodes": []}}]}}}
+    rows = [("mal", "1", "info", 1, "https://mal.test/manga/1", 200, info, T0),
+            ("mal", "1", "reviews", 1, "u", 200, f"<html>{review}</html>", T0),
+            ("mal", "1", "recommendations", 1, "u", 200, recs, T0),
+            ("mal", "2", "info", 1, "https://mal.test/manga/2", 200, "<div>Just a moment...</div>", T0),
+            ("animeplanet", "s", "overview", 1, "https://ap.test/manga/s", 500, "", T0),
+            ("anilist", "7", "graphql", 1, "https://gql.test/", 200, json.dumps(media), T0)]
+    pages = spark.createDataFrame(rows, PAGES)
+    from tankobon.operators import sites as site_ops
+    env = {r._id: r for r in site_ops.assemble_source_documents(*page_jobs.site_parts(pages)).collect()}
+    assert env["mal_1"].status == "ok" and env["mal_1"].main.title == "Title One"
+    assert [r.reviewId for r in env["mal_1"].reviews] == ["r9"]
+    assert [r.id for r in env["mal_1"].recommendations] == ["55"]
+    assert env["mal_2"].status == "forbidden"
+    assert env["ap_s"].status == "error" and env["ap_s"].http.error == "HTTP 500"
+    assert env["anilist_7"].status == "ok" and env["anilist_9"].status == "no_reviews"
+    assert env["mal_1"].fetched_at == "2025-08-01T12:00:00Z"
+    facts = {r._id: (r.status, r.review_count, r.recommendation_count)
+             for r in site_ops.assemble_envelope_facts(*page_jobs.site_parts(pages)).collect()}
+    assert facts["mal_1"] == ("ok", 1, 1) and facts["anilist_7"] == ("ok", 0, 1)
