@@ -1,10 +1,11 @@
 """Extraction from landed pages as Spark jobs.
 
 Pages are filtered and projected natively first (so only the needed pages
-and columns reach Python), deduplicated with a partial aggregate, then parsed
-by ``mapInArrow``: each task walks the DOM of its pages and emits rows with
-their position in the page.  Everything after that (ranking, first-per-key,
-caps, joins) is native DataFrame code.
+and columns reach Python), then parsed by ``mapInArrow``: each task walks the
+DOM of its pages and emits rows with their position in the page and the
+page's identity (including a hash of its body), by which copies of a page
+landed twice are dropped afterwards.  Everything after the DOM walk
+(ranking, first-per-key, caps, joins) is native DataFrame code.
 """
 
 from __future__ import annotations
