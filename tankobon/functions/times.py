@@ -20,13 +20,16 @@ def _col(c: Column | str) -> Column:
 
 
 def iso_utc(c: Column | str) -> Column:
-    """ISO text to a UTC timestamp, NULL when the text is not an accepted ISO time."""
+    """ISO text to a UTC timestamp, NULL when the text is not an accepted ISO time.
+
+    Accepted texts are rewritten to ``YYYY-MM-DDThh:mm:ss[.ffffff]Z`` (a bare
+    date gets midnight, fractions keep microseconds) and cast, so the result
+    does not depend on the session time zone.
+    """
     c = _col(c)
-    date = F.regexp_extract(c, r"^(\d{4}-\d{2}-\d{2})", 1)
-    clock = F.regexp_extract(c, r"^\d{4}-\d{2}-\d{2}T(\d{2}:\d{2}:\d{2})", 1)
-    frac = F.regexp_extract(c, r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})", 1)
-    text = F.concat(date, F.lit("T"), F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-                    frac, F.lit("Z"))
+    text = F.regexp_replace(c, r"^(\d{4}-\d{2}-\d{2})(Z|\+00:00)?$", "$1T00:00:00")
+    text = F.regexp_replace(
+        text, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d{1,6})?\d*(Z|\+00:00)?$", "$1$2Z")
     return F.when(c.rlike(ISO_UTC_PATTERN), text.try_cast("timestamp"))
 
 
