@@ -243,24 +243,35 @@ def extract_embedded_json(pages: DataFrame) -> DataFrame:
     return distinct_pages_output(rows, []).select("source_id", "fetched_at", "data")
 
 
-VIDEO_ROW_SCHEMA = ("source_id string, fetched_at timestamp, position int, video_id string,"
-                    " title string, channel_title string, channel_id string, view_text string,"
-                    " audio_language string, default_language string, description string")
+VIDEO_FIELDS = ("position int, video_id string, title string, channel_title string,"
+                " channel_id string, view_text string, audio_language string,"
+                " default_language string, description string")
+VIDEO_ROW_COLUMNS = ["source_id", "fetched_at", "position", "video_id", "title", "channel_title",
+                     "channel_id", "view_text", "audio_language", "default_language",
+                     "description"]
 
 
-def video_rows(embedded: DataFrame) -> DataFrame:
-    """Every video object of the embedded data, in page order, with its raw fields."""
-    src = embedded.filter(F.col("data").isNotNull())
+def video_rows(pages: DataFrame) -> DataFrame:
+    """Every video object in the embedded data of search pages, in page order.
+
+    The embedded object is cut out and walked in the same task, so only the
+    small video rows leave it; copies of a page landed twice are dropped
+    afterwards by page identity.
+    """
+    src = site_pages(pages, "video", ["search"], ok_only=False, with_body=False)
 
     def parse(r: dict) -> list[dict]:
-        return [{"source_id": r["source_id"], "fetched_at": r["fetched_at"], "position": i + 1,
-                 **v} for i, v in enumerate(rules.videos(r["data"]))]
+        data = rules.embedded_json(r["body"] or "")
+        if data is None:
+            return []
+        return [{"position": i + 1, **v} for i, v in enumerate(rules.videos(data))]
 
-    return map_pages(src, parse, VIDEO_ROW_SCHEMA)
+    rows = map_site_pages(src, parse, VIDEO_FIELDS)
+    return distinct_pages_output(rows, ["position"]).select(*VIDEO_ROW_COLUMNS)
 
 
 def extract_videos(pages: DataFrame, base: str = VIDEO_BASE) -> DataFrame:
-    rows = video_rows(extract_embedded_json(pages))
+    rows = video_rows(pages)
     return rows.select(
         "source_id", "fetched_at", "position", "video_id", "title", "channel_title",
         "channel_id", "view_text", view_count("view_text").alias("view_count"),

@@ -276,7 +276,7 @@ def parse_view_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def detect_snippet_language(spark: SparkSession, root: str) -> DataFrame:
     """Language of each video snippet found on search pages: hints, diacritics, English words."""
-    rows = extract.video_rows(extract.extract_embedded_json(_pages(spark, root)))
+    rows = extract.video_rows(_pages(spark, root))
     return rows.select("source_id", "fetched_at", "position", "video_id", "title",
                        snippet_language(F.col("audio_language"), F.col("default_language"),
                                         F.col("title"), F.col("description")).alias("language"))
