@@ -13,3 +13,9 @@ def truncated_long(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     guarded = F.when(c.rlike(DECIMAL_PATTERN), F.trim(c))
     return guarded.try_cast("decimal(38,10)").try_cast("bigint")
+
+
+def guarded_double(c: Column | str) -> Column:
+    """A decimal text as a double (ratings and scores); NaN, infinities and junk give NULL."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(c.rlike(DECIMAL_PATTERN), F.trim(c).try_cast("double"))

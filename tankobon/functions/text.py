@@ -56,12 +56,21 @@ def collapse_spaces(c: Column | str) -> Column:
     return F.regexp_replace(c, "^ | $", "")
 
 
-def localized(m: Column | str, lang: str = "en") -> Column:
-    """The ``lang`` value of a text map if the key exists, else the first entry, else ''."""
+def localized(m: Column | str, lang: str | tuple[str, ...] = "en",
+              fallback: Column | None = None) -> Column:
+    """The value of the first language in ``lang`` whose key exists, else the first entry.
+
+    With several languages (for example ``("en", "vi")``) they are tried in
+    order.  When the map has no entry at all, ``fallback`` is used if given,
+    else ''.
+    """
     m = _col(m)
+    langs = (lang,) if isinstance(lang, str) else tuple(lang)
     first = F.try_element_at(F.map_values(m), F.lit(1))
-    return (F.when(F.map_contains_key(m, F.lit(lang)), F.element_at(m, F.lit(lang)))
-            .otherwise(F.coalesce(first, F.lit(""))))
+    out = F.coalesce(first, fallback if fallback is not None else F.lit(""))
+    for code in reversed(langs):
+        out = F.when(F.map_contains_key(m, F.lit(code)), F.element_at(m, F.lit(code))).otherwise(out)
+    return out
 
 
 def map_get(m: Column | str, key: str) -> Column:

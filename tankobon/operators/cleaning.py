@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tankobon.functions.numbers import truncated_long
+from tankobon.functions.numbers import guarded_double, truncated_long
 from tankobon.functions.text import is_blank, localized, map_get, scrub_ascii, scrub_unicode
 from tankobon.functions.times import iso_utc
 from tankobon.operators import star
@@ -26,9 +26,13 @@ def normalize_timestamps(df: DataFrame, cols: dict[str, str], key: str = "_id")
     return df.select(key, *[iso_utc(src).alias(name) for name, src in cols.items()])
 
 
-def normalize_numbers(df: DataFrame, cols: dict[str, str], key: str = "_id") -> DataFrame:
-    """Read decimal texts as integers truncated toward zero; junk is NULL."""
-    return df.select(key, *[truncated_long(src).alias(name) for name, src in cols.items()])
+def normalize_numbers(df: DataFrame, cols: dict[str, str], key: str = "_id",
+                      floats: dict[str, str] | None = None) -> DataFrame:
+    """Read decimal texts as integers truncated toward zero (``cols``) or as doubles
+    (``floats``); junk, NaN and infinities are NULL."""
+    out = [truncated_long(src).alias(name) for name, src in cols.items()]
+    out += [guarded_double(src).alias(name) for name, src in (floats or {}).items()]
+    return df.select(key, *out)
 
 
 def nested_projection(manga: DataFrame) -> DataFrame:

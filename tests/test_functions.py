@@ -97,3 +97,17 @@ def test_localized_keeps_stored_order(spark):
                                 ([], [])], "k array<string>, v array<string>")
     got = [r[0] for r in df.select(localized(F.map_from_arrays("k", "v"))).collect()]
     assert got == ["x", "", ""]
+
+
+def test_localized_with_language_order_and_fallback(spark):
+    df = spark.createDataFrame([(["ja", "vi"], ["x", "v"]), (["ja"], ["x"]), ([], [])],
+                               "k array<string>, v array<string>")
+    m = F.map_from_arrays("k", "v")
+    got = [r[0] for r in df.select(localized(m, ("en", "vi"), F.lit("id-1"))).collect()]
+    assert got == ["v", "x", "id-1"]
+
+
+def test_guarded_double(spark):
+    from tankobon.functions.numbers import guarded_double
+    assert _apply(spark, ["7.5", " 8 ", "NaN", "x", None], guarded_double) == [7.5, 8.0, None,
+                                                                               None, None]
