@@ -223,6 +223,17 @@ def extract_id_recommendations(pages: DataFrame, cap: int = 20) -> DataFrame:
             .select("source_id", "fetched_at", "rank", "rec_id", "title", "url", "reason"))
 
 
+def extract_series_recommendations(pages: DataFrame) -> DataFrame:
+    """Recommended series linked from landed series pages, in page order with repeats."""
+    src = site_pages(pages, "mangaupdates", ["series"])
+    rows = map_site_pages(
+        src, lambda r: [{"rank": i + 1, **rec}
+                        for i, rec in enumerate(rules.series_recommendations(r["body"]))],
+        "rank int, rec_id string, url string, title string")
+    return (distinct_pages_output(rows, ["rank"])
+            .select("source_id", "page_no", "fetched_at", "rank", "rec_id", "title", "url"))
+
+
 def extract_slug_recommendations(pages: DataFrame, cap: int = 50) -> DataFrame:
     src = site_pages(pages, "animeplanet", ["overview", "recommendations"], with_body=False)
     rows = map_site_pages(

@@ -50,6 +50,11 @@ def extract_id_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return extract.extract_id_recommendations(_pages(spark, root))
 
 
+def extract_series_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Series recommended on landed series pages (repeats kept, no cap)."""
+    return extract.extract_series_recommendations(_pages(spark, root))
+
+
 def extract_slug_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return extract.extract_slug_recommendations(_pages(spark, root))
 

@@ -113,3 +113,10 @@ def test_archived_video_ids():
     watch = '<script>{"viewCount":"0"}</script><script>{"viewCount":"42"}</script>'
     assert pages.watch_view_count(watch) is None
     assert pages.watch_view_count('<script>x</script><script>{"viewCount":"42"}</script>') == 42
+
+
+def test_series_recommendations_keep_repeats():
+    body = ('<a href="https://mu.test/series/ab1/x?y=1">One</a><a href="/series/cd2">Two</a>'
+            '<a href="https://mu.test/series/ab1/x">One again</a><a href="/people/3">no</a>')
+    got = [(r["rec_id"], r["title"]) for r in pages.series_recommendations(body)]
+    assert got == [("ab1/x", "One"), ("cd2", "Two"), ("ab1/x", "One again")]
