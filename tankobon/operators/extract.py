@@ -309,3 +309,58 @@ def extract_video_ids(pages: DataFrame, cap: int = 50) -> DataFrame:
                                       " view_count bigint")
     return (distinct_pages_output(rows, ["position"])
             .select("kind", "source_id", "fetched_at", "position", "video_id", "view_count"))
+
+
+# ----------------------------------------------------------------------------- all site parts
+
+SITE_PART_PAGES = (("mal", "info"), ("mal", "reviews"), ("mal", "recommendations"),
+                   ("animeplanet", "overview"), ("animeplanet", "recommendations"),
+                   ("animeplanet", "reviews"), ("mangaupdates", "series"))
+SITE_PART_SCHEMA = ("part string, position int, title string, synopsis string, review_id string,"
+                    " text string, author string, score string, post_time string,"
+                    " episodes_seen string, verdict string, profile_url string, rec_id string,"
+                    " slug string, url string, reason string")
+
+
+def _site_page_parts(r: dict) -> list[dict]:
+    """Every part an envelope needs from one page, tagged with its kind."""
+    source, kind, body = r["source"], r["page_type"], r["body"] or ""
+    out: list[dict] = []
+    if source == "mal" and kind == "info" and body:
+        info = rules.labeled_info(body)
+        out.append({"part": "info", "position": 1, "title": info["eng_name"],
+                    "synopsis": info["synopsis"]})
+    elif source == "mal" and kind == "reviews" and body:
+        out += [{"part": "review", **rev} for rev in rules.scored_reviews(body)]
+    elif source == "mal" and kind == "recommendations" and body:
+        out += [{"part": "idrec", "position": i + 1, "title": rec["title"], "rec_id": rec["rec_id"],
+                 "url": rec["url"], "reason": rec["reason"]}
+                for i, rec in enumerate(rules.id_recommendations(body))]
+    elif source == "animeplanet" and kind in ("overview", "recommendations"):
+        if kind == "overview" and body:
+            ov = rules.title_overview(body)
+            out.append({"part": "info", "position": 1, "title": ov["title"],
+                        "synopsis": ov["synopsis"]})
+        out += [{"part": "slugrec", "position": i + 1, **rec}
+                for i, rec in enumerate(rules.slug_recommendations(body))]
+    if (source, kind) in (("mangaupdates", "series"), ("animeplanet", "reviews")) and body:
+        out += [{"part": "comment", "position": i + 1, "text": t}
+                for i, t in enumerate(rules.comments(source, body))]
+    return out
+
+
+def site_page_parts(pages: DataFrame) -> DataFrame:
+    """All envelope parts of the site pages in one pass over the page bodies.
+
+    One ``mapInArrow`` walks each page once and tags its output rows
+    (``info``, ``review``, ``comment``, ``idrec``, ``slugrec``); the jobs that
+    assemble envelopes split them by tag, and the de-duplicated parts are one
+    shuffle stage that every split reads.
+    """
+    cond = F.lit(False)
+    for s_, t in SITE_PART_PAGES:
+        cond = cond | ((F.col("source") == s_) & (F.col("page_type") == t))
+    src = site_pages(pages, [s_ for s_, _ in SITE_PART_PAGES], [t for _, t in SITE_PART_PAGES],
+                     with_body=False).filter(cond)
+    rows = map_site_pages(src, _site_page_parts, SITE_PART_SCHEMA)
+    return distinct_pages_output(rows, ["part", "position"])

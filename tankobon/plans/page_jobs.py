@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tankobon.functions.language import snippet_language, title_language
 from tankobon.functions.views import view_count
 from tankobon.operators import extract, incremental, sites, videos
+from tankobon.operators.ordering import last_by
 from tankobon.session import work_dir
 from tankobon.sources.tables import load
 
@@ -151,19 +152,17 @@ def site_parts(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
                            "fetched_at", "source_url", "http_code",
                            F.lit(False).alias("blocked"), F.lit(None).cast("int").alias("reviews_blocked")))
     main_pages = main_pages.unionByName(media_pages)
-    mal_info = extract.extract_labeled_info(pages).select(
-        F.lit("mal").alias("source"), "source_id", "fetched_at",
-        F.col("eng_name").alias("title"), "synopsis")
-    ap_info = extract.extract_title_overview(pages).select(
-        F.lit("animeplanet").alias("source"), "source_id", "fetched_at", "title", "synopsis")
-    info = (main_pages.join(mal_info.unionByName(ap_info),
+    parts = extract.site_page_parts(pages)
+    infos = last_by(parts.filter(F.col("part") == "info"), ["source", "source_id", "fetched_at"],
+                    [F.col("page_no"), F.col("body_sha")])
+    info = (main_pages.join(infos.select("source", "source_id", "fetched_at", "title", "synopsis"),
                             ["source", "source_id", "fetched_at"], "left"))
     review_struct = F.struct(
         F.col("review_id").alias("reviewId"), "text", "author", "score",
         F.col("post_time").alias("postTime"), F.col("episodes_seen").alias("episodesSeen"),
         F.col("verdict").alias("recommendationStatus"), F.col("profile_url").alias("profileUrl"))
-    mal_reviews = (extract.extract_scored_reviews(pages)
-                   .select(F.lit("mal").alias("source"), "source_id",
+    mal_reviews = (parts.filter(F.col("part") == "review")
+                   .select("source", "source_id",
                            (F.col("page_no") * 100000 + F.col("position")).alias("position"),
                            review_struct.alias("review")))
     comment_struct = F.struct(F.lit(None).cast("string").alias("reviewId"), "text",
@@ -173,16 +172,18 @@ def site_parts(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
                               F.lit(None).cast("string").alias("episodesSeen"),
                               F.lit(None).cast("string").alias("recommendationStatus"),
                               F.lit(None).cast("string").alias("profileUrl"))
-    other_reviews = (extract.extract_comments(pages)
+    other_reviews = (parts.filter(F.col("part") == "comment")
                      .select("source", "source_id",
                              (F.col("page_no") * 100000 + F.col("position")).alias("position"),
                              comment_struct.alias("review")))
     rec_struct = F.struct(F.col("rec_id").alias("id"), F.lit(None).cast("string").alias("slug"),
                           "title", "url", "reason")
-    mal_recs = (extract.extract_id_recommendations(pages)
-                .select(F.lit("mal").alias("source"), "source_id",
-                        F.col("rank").alias("position"), rec_struct.alias("rec")))
-    ap_recs = (sites.merge_recommendations(extract.extract_slug_recommendations(pages))
+    mal_recs = (parts.filter(F.col("part") == "idrec")
+                .select("source", "source_id", "position", rec_struct.alias("rec")))
+    slug_recs = (parts.filter(F.col("part") == "slugrec")
+                 .select("source_id", "page_type", "fetched_at", F.col("position").alias("rank"),
+                         "slug", "url"))
+    ap_recs = (sites.merge_recommendations(slug_recs)
                .select(F.lit("animeplanet").alias("source"), "source_id",
                        F.col("rank").alias("position"),
                        F.struct(F.lit(None).cast("string").alias("id"), "slug",
