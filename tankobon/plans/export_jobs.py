@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tankobon.operators import cleaning, star
+from tankobon.plans import duck
 from tankobon.session import work_dir
 from tankobon.sources import lake, seeds
 from tankobon.sources.schemas import CATALOG_COLLECTIONS
@@ -157,3 +158,26 @@ def collection_counts(spark: SparkSession, root: str) -> DataFrame:
                                  "with_reviews"))
             report = report.unionByName(by_status)
     return report
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+COLLECTION_COUNTS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{n}' AS collection, CAST(NULL AS VARCHAR) AS status, count(*) AS rows, "
+     + ("count(*) FILTER (WHERE coalesce(len(reviews), 0) > 0)"
+        if n in ("source_envelopes", "endpoint_docs") else "CAST(NULL AS BIGINT)")
+     + f" AS with_reviews FROM {n}" for n in COUNTED]
+    + ["SELECT 'source_envelopes', status, count(*), count(*) FILTER (WHERE coalesce(len(reviews), 0) > 0)"
+       " FROM source_envelopes WHERE status IS NOT NULL GROUP BY status"])
+
+READ_COLLECTION_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{n}' AS collection, true AS present, count(*) AS rows FROM {n}"
+     for n in CATALOG_COLLECTIONS]
+    + ["SELECT 'missing_docs', false, CAST(0 AS BIGINT)"])
+
+RAW_LAKE_LANDING_SQL = f"""
+SELECT source, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+       CAST(day(d) AS INTEGER) AS day, count(*) AS rows
+FROM (SELECT source, CAST({duck.iso('fetched_at')} AS DATE) AS d FROM source_envelopes)
+GROUP BY ALL
+"""
