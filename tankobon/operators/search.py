@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tankobon.functions.numbers import DECIMAL_PATTERN, truncated_long
 from tankobon.functions.times import iso_utc
+from tankobon.operators import star
 from tankobon.operators.catalog import current_entities
 from tankobon.operators.marts import current_manga
 from tankobon.operators.ordering import first_by, last_by
@@ -55,13 +56,18 @@ def search_titles(manga: DataFrame, text: str | None = None,
                   translated_languages: list[str] | None = None,
                   creators: list[str] | None = None,
                   created_since: str | None = None, updated_since: str | None = None,
-                  with_related: bool = False) -> DataFrame:
+                  with_related: bool = False, chapters: DataFrame | None = None,
+                  chapter_languages: list[str] | None = None,
+                  groups: list[str] | None = None) -> DataFrame:
     """Current titles matching text, tags, status, rating class and the optional filters.
 
     Ordered by update time (newest first, unknown last) then id; ``limit`` is
     capped at 100.  ``creators`` keeps titles with one of the people as author
     or artist; ``translated_languages`` keeps titles available in any of them;
-    ``with_related`` adds the related entity ids of each hit.
+    ``with_related`` adds the related entity ids of each hit.  With the chapter
+    documents given, ``chapter_languages`` keeps titles that have a chapter
+    in one of those languages and ``groups`` titles with a chapter by one of
+    those scanlation groups (both semi joins on the title id).
     """
     attrs = ("title", "altTitles", "status", "contentRating", "updatedAt", "createdAt", "tags",
              "year", "publicationDemographic", "originalLanguage", "availableTranslatedLanguages")
@@ -107,6 +113,17 @@ def search_titles(manga: DataFrame, text: str | None = None,
     for tag in exclude_tags or []:
         hits = hits.join(links.filter(F.col("tag_id") == tag).select(F.col("manga_id").alias("id")),
                          "id", "left_anti")
+    if chapters is not None and (chapter_languages or groups):
+        facts = star.fact_chapters(chapters)
+        if chapter_languages:
+            with_lang = (facts.filter(F.col("translated_language").isin(*chapter_languages))
+                         .select(F.col("manga_id").alias("id")).distinct())
+            hits = hits.join(with_lang, "id", "left_semi")
+        if groups:
+            by_group = (star.bridge_chapter_group(chapters).filter(F.col("group_id").isin(*groups))
+                        .join(facts.select("chapter_id", "manga_id"), "chapter_id")
+                        .select(F.col("manga_id").alias("id")).distinct())
+            hits = hits.join(by_group, "id", "left_semi")
     extra = [F.transform("relationships", lambda r: r["id"]).alias("related_ids")] \
         if with_related else []
     rows = hits.select(F.col("id").alias("manga_id"),

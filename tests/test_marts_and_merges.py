@@ -290,3 +290,19 @@ def test_unpack_paged_and_map_responses(spark):
     row = sites.unpack_statistics_responses(stats).collect()[0]
     assert (row._id, row.mangaId, row.snapshotTime, row.statistics.follows) == \
         ("t1_1736895600", "t1", "1736895600", 5)
+
+
+def test_search_titles_by_chapter_language_and_group(spark):
+    manga = docs(spark, "manga_docs", [
+        {"_id": "1", "id": "a", "attributes": {"title": {"en": "A"}, "version": 1}},
+        {"_id": "2", "id": "b", "attributes": {"title": {"en": "B"}, "version": 1}}])
+    chapters = docs(spark, "chapter_docs", [
+        {"_id": "c1", "id": "c1", "mangaId": "a", "attributes": {"translatedLanguage": "vi"},
+         "relationships": [{"id": "g1", "type": "scanlation_group"}]},
+        {"_id": "c2", "id": "c2", "mangaId": "b", "attributes": {"translatedLanguage": "en"},
+         "relationships": [{"id": "g2", "type": "scanlation_group"}]}])
+    ids = lambda df: sorted(r.manga_id for r in df.collect())
+    assert ids(search.search_titles(manga, chapters=chapters, chapter_languages=["vi"])) == ["a"]
+    assert ids(search.search_titles(manga, chapters=chapters, groups=["g2"])) == ["b"]
+    assert ids(search.search_titles(manga, chapters=chapters, chapter_languages=["vi"],
+                                    groups=["g2"])) == []
