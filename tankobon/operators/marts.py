@@ -197,3 +197,22 @@ def title_follow_growth(stats: DataFrame) -> DataFrame:
                 F.min_by("follows", order).alias("first_follows"),
                 F.max_by("follows", order).alias("last_follows")))
     return agg.withColumn("follow_growth", F.col("last_follows") - F.col("first_follows"))
+
+
+def chapter_translation_coverage(chapters: DataFrame) -> DataFrame:
+    """Per title and language, the share of the title's chapter numbers available in it.
+
+    Chapter numbers are the distinct non-NULL ``chapter`` values over all
+    languages; everything is counted from distinct (title, language, number)
+    rows, so re-fetched chapters and a title with most of the data stay cheap.
+    """
+    rows = (star.fact_chapters(chapters)
+            .filter(F.col("chapter").isNotNull() & F.col("translated_language").isNotNull())
+            .select("manga_id", "translated_language", "chapter").distinct())
+    per_lang = rows.groupBy("manga_id", "translated_language").agg(
+        F.count(F.lit(1)).alias("chapters"))
+    totals = (star.fact_chapters(chapters).filter(F.col("chapter").isNotNull())
+              .select("manga_id", "chapter").distinct()
+              .groupBy("manga_id").agg(F.count(F.lit(1)).alias("total_chapters")))
+    return (per_lang.join(totals, "manga_id")
+            .withColumn("coverage", F.col("chapters") / F.col("total_chapters")))

@@ -468,3 +468,21 @@ SELECT manga_id, count(*) AS snapshots, min(snapshot_time) AS first_snapshot,
        arg_max(follows, (snapshot_time, stat_id)) - arg_min(follows, (snapshot_time, stat_id)) AS follow_growth
 FROM d GROUP BY 1
 """
+
+
+def chapter_translation_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each title's chapter numbers available per translated language."""
+    return marts.chapter_translation_coverage(load(spark, root, "chapter_docs"))
+
+
+CHAPTER_TRANSLATION_COVERAGE_SQL = f"""
+WITH f AS (SELECT mangaId AS manga_id, attributes.translatedLanguage AS translated_language,
+                  attributes.chapter AS chapter
+           FROM chapter_docs WHERE {duck.not_blank('mangaId')} AND attributes.chapter IS NOT NULL),
+t AS (SELECT manga_id, count(DISTINCT chapter) AS total_chapters FROM f GROUP BY 1),
+l AS (SELECT manga_id, translated_language, count(DISTINCT chapter) AS chapters FROM f
+      WHERE translated_language IS NOT NULL GROUP BY 1, 2)
+SELECT l.manga_id, l.translated_language, l.chapters, t.total_chapters,
+       l.chapters / t.total_chapters AS coverage
+FROM l JOIN t USING (manga_id)
+"""
