@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -46,10 +47,10 @@ def build_session(master: str | None = None, app_name: str = "tankobon",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
-    On a cluster ``spark.checkpoint.dir`` must name shared storage; it is read
-    from the session.  Only when it is unset (local runs and tests) a fresh
-    private folder is made and registered as the context's checkpoint folder
-    (the setting itself cannot change once the context runs).
+    On a cluster ``spark.checkpoint.dir`` must name shared storage; without it
+    this raises, since a folder on one machine's disk would be invisible to
+    the executors.  In a local session an unset value means a fresh private
+    folder, registered as the context's checkpoint folder.
     """
     conf = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None) or \
         spark.conf.get(CHECKPOINT_KEY, None)
@@ -60,21 +61,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{CHECKPOINT_KEY} is not set: jobs on a cluster need a shared folder for their tables")
     folder = tempfile.mkdtemp(prefix="tankobon-ckpt-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir() or folder
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    if "://" in root:
-        import uuid
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    """The path of a new, unique folder under the checkpoint root; Spark's writers create it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def land(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once under the checkpoint root and read it back.
+
+    Cuts the lineage and keeps the rows through the loss of executors; use it
+    for a result that several later steps read.
+    """
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()
