@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankobon.llm import mixing
+from tankobon.llm import mixing, near_duplicates
 from tankobon.session import land
 
 
@@ -23,3 +23,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
                  .select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "mix-sizes")
     return (mixing.apply_mix(sized, mixing.plan_mix(sized))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken")))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Shingle count and near-duplicate component of every document, and whether it is the one to keep."""
+    return near_duplicates.near_duplicates(_read(spark, root, "documents"))
