@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankobon.llm import mixing, near_duplicates
+from tankobon.llm import bpe, mixing, near_duplicates, token_counts
 from tankobon.session import land
 
 
@@ -28,3 +28,23 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document, and whether it is the one to keep."""
     return near_duplicates.near_duplicates(_read(spark, root, "documents"))
+
+
+def token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    ranks = bpe.read_ranks(bpe.default_vocabulary("byte_bpe_multi_50k.tiktoken"))
+    encoded = bpe.encode(_read(spark, root, "documents").select("doc_id", "text"), ranks)
+    digests = encoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"), "token_ids")
+    return (bpe.decode(digests, ranks)
+            .select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def document_token_counts(spark: SparkSession, root: str, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more tokens than a context of ``limit``."""
+    tokenizer = token_counts.read_tokenizer(bpe.default_vocabulary("byte_bpe_50k.json"))
+    docs = _read(spark, root, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    return (token_counts.count_tokens(docs, tokenizer)
+            .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
