@@ -9,10 +9,15 @@ own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType, _parse_datatype_string
+
+from tankobon.session import ship_package
 
 PIECE_BYTES = 1 << 21
 
@@ -132,3 +137,29 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
             kept.append(batch.slice(a, b - a))
     if kept:
         yield pa.Table.from_batches(kept)
+
+
+def with_text_columns(docs: DataFrame, new: str,
+                      compute: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], list],
+                      keep_text: bool = True) -> DataFrame:
+    """The table with columns computed from ``text``.
+
+    ``new`` declares them (``"score double, label string"``).  ``compute``
+    gets some rows with their flat text and offsets and returns an array per
+    new column.  Columns of the same names (in any case) are replaced;
+    ``keep_text=False`` leaves the text out of the result.
+    """
+    ship_package(docs.sparkSession)
+    added = _parse_datatype_string(new)
+    replaced = {f.name.lower() for f in added}
+    source = docs.select(*[f"`{c}`" for c in docs.columns if c.lower() not in replaced])
+    names = [c for c in source.columns if keep_text or c != "text"]
+    types = [to_arrow_type(f.dataType) for f in added]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in pieces(batches, "text"):
+            found = [pa.array(v, t) for v, t in zip(compute(rows, data, offsets), types)]
+            yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in names], *found],
+                                             [*names, *[f.name for f in added]])
+
+    return source.mapInArrow(scan, StructType([source.schema[c] for c in names] + list(added)))

@@ -6,10 +6,10 @@ operator of this package to all rows and returns a narrow result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankobon.llm import bpe, mixing, near_duplicates, token_counts
+from tankobon.llm import bpe, language, mixing, near_duplicates, perplexity, token_counts
 from tankobon.session import land
 
 
@@ -17,6 +17,11 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def _held_out(parts: int) -> Column:
+    """Marks a fixed share of the documents, kept from training, by a checksum of their ids."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == 2
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that the weighted mix of all sources takes from each document."""
     sized = land(_read(spark, root, "documents")
@@ -48,3 +53,18 @@ def document_token_counts(spark: SparkSession, root: str, limit: int = 1024) ->
         "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     return (token_counts.count_tokens(docs, tokenizer)
             .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of them."""
+    docs = _read(spark, root, "documents").select("doc_id", "text", "lang", _held_out(4).alias("held_out"))
+    model = language.train(docs.where("not held_out"))
+    return (language.identify(docs.select("doc_id", "held_out", "text"), model, keep_text=False)
+            .select("doc_id", "held_out", "lang_pred", "score"))
+
+
+def document_perplexity(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a byte model and a word baseline."""
+    docs = _read(spark, root, "documents").select("doc_id", "text", _held_out(7).alias("held_out"))
+    return (perplexity.score_documents(docs, docs.where("not held_out"))
+            .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
