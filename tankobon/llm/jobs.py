@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankobon.llm import bpe, language, mixing, near_duplicates, perplexity, token_counts
+from tankobon.llm import bpe, language, mixing, near_duplicates, perplexity, quality, token_counts
 from tankobon.session import land
 
 
@@ -68,3 +68,12 @@ def document_perplexity(spark: SparkSession, root: str) -> DataFrame:
     docs = _read(spark, root, "documents").select("doc_id", "text", _held_out(7).alias("held_out"))
     return (perplexity.score_documents(docs, docs.where("not held_out"))
             .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of three quarters of them."""
+    docs = _read(spark, root, "documents").select("doc_id", "text", _held_out(4).alias("held_out"))
+    labels = _read(spark, root, "labels").select("doc_id", "quality")
+    described = land(quality.describe(docs, keep_text=False), "text-statistics")
+    model = quality.fit(described.where("not held_out").join(labels, "doc_id"))
+    return quality.score(described, model).select("doc_id", "held_out", "score", "predicted")
