@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankobon.llm import bpe, language, mixing, near_duplicates, perplexity, quality, token_counts
+from tankobon.llm import bpe, language, mixing, near_duplicates, neighbours, perplexity, quality, token_counts
 from tankobon.session import land
 
 
@@ -77,3 +77,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     described = land(quality.describe(docs, keep_text=False), "text-statistics")
     model = quality.fit(described.where("not held_out").join(labels, "doc_id"))
     return quality.score(described, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = _read(spark, root, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0)
