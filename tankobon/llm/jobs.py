@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankobon.llm import bpe, language, mixing, near_duplicates, neighbours, perplexity, quality, token_counts
-from tankobon.session import land
+from tankobon.llm import bpe, language, mixing, near_duplicates, neighbours, perplexity, quality, token_counts, warc
+from tankobon.session import land, work_dir
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -83,3 +83,17 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     vectors = _read(spark, root, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """What web archives of all pages hold of each page, read back from the archive files."""
+    path = work_dir(spark, "archives")
+    warc.write_pages(_read(spark, root, "pages").select("page_id", "url", "html"), path)
+    records = warc.read_warc(spark, path)
+    response = F.col("record_type") == "response"
+    return records.select(
+        warc.page_number(F.col("record_id")).alias("page_id"),
+        F.when(response, F.octet_length("payload")).otherwise(F.col("payload_length")).cast("long").alias("payload_bytes"),
+        F.when(response, F.sha2("payload", 256)).otherwise(F.substring_index("payload_digest", ":", -1))
+        .alias("payload_digest"),
+        "record_type", warc.page_number(F.col("refers_to")).alias("refers_to"))
