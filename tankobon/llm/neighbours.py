@@ -1,8 +1,9 @@
 """Nearest neighbours by inner product, over randomly rotated one-bit codes.
 
-Every vector is turned by one random rotation and keeps a single bit per
-dimension, the sign, with two scalars: its length and how well the signs align
-with the turned vector.  From bits and scalars the inner product with a query
+Every vector, filled up with zeros to at least ``CODE_BITS`` dimensions, is
+turned by one random rotation and keeps a single bit per dimension, the sign,
+with two scalars: its length and how well the signs align with the turned
+vector.  From bits and scalars the inner product with a query
 is estimated without bias, and the alignment bounds the error.  A vector is
 computed exactly only if its upper bound reaches the ``k``-th best lower bound.
 
@@ -26,16 +27,18 @@ from tankobon.session import land, ship_package
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 4096
 CHUNK = 64
+#: Longer codes estimate better; shorter vectors are filled up to this length.
+CODE_BITS = 256
 #: Standard errors of the estimate between the bounds and the estimate.
-MARGIN = 3.0
+MARGIN = 1.0
 
 
 @lru_cache(4)
 def rotation(size: int) -> np.ndarray:
-    """A random orthogonal matrix, the same in every process."""
-    random = np.random.Generator(np.random.PCG64(size))
-    q, r = np.linalg.qr(random.standard_normal((size, size)))
-    return q * np.sign(np.diag(r))
+    """The columns of a random orthogonal matrix that a vector of ``size`` meets, the same in every process."""
+    bits = max(CODE_BITS, size)
+    q, r = np.linalg.qr(np.random.Generator(np.random.PCG64(size)).standard_normal((bits, bits)))
+    return (q * np.sign(np.diag(r)))[:, :size]
 
 
 def one_bit_codes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,7 +46,7 @@ def one_bit_codes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     largest = np.abs(vectors).max(axis=1)  # taken out first, so squares stay finite
     lengths = np.linalg.norm(vectors / largest[:, None], axis=1) * largest
     turned = (vectors / lengths[:, None]) @ rotation(vectors.shape[1]).T
-    return np.packbits(turned > 0, axis=1), lengths, np.abs(turned).sum(axis=1) / np.sqrt(vectors.shape[1])
+    return np.packbits(turned > 0, axis=1), lengths, np.abs(turned).sum(axis=1) / np.sqrt(turned.shape[1])
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -51,28 +54,38 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def _reached(lower: np.ndarray, k: int) -> np.ndarray:
+    """A value that at least ``k`` entries of each row reach: the ``k``-th best of the bests of small groups."""
+    groups = lower.shape[1] // 16
+    if groups > k:
+        lower = lower[:, :groups * 16].reshape(len(lower), 16, groups).max(axis=1)
+    elif lower.shape[1] <= k:
+        return np.full(len(lower), -np.inf)
+    return np.partition(lower, -k, axis=1)[:, -k]
+
+
 def _search(queries: pa.Table, vectors: pa.Table, k: int) -> pa.RecordBatch:
     """The ``k`` best vectors of a block for each query of a block."""
     ids, query_ids = vectors["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
     exact, asked = _matrix(vectors["vector"]), _matrix(queries["vector"])
-    size = exact.shape[1]
+    size, turn = exact.shape[1], rotation(exact.shape[1])
+    bits = len(turn)
     codes = np.frombuffer(b"".join(vectors["code"].to_pylist()), np.uint8).reshape(len(ids), -1)
-    signs = np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1
+    signs = np.unpackbits(codes, axis=1, count=bits).astype(np.float32) * 2 - 1
     lengths, aligned = vectors["length"].to_numpy(), vectors["aligned"].to_numpy()
-    scale = lengths / (aligned * np.sqrt(size))
-    error = MARGIN * lengths * np.sqrt(np.maximum(1 - aligned**2, 0) / max(size - 1, 1)) / aligned
-    turned = ((asked / queries["length"].to_numpy()[:, None]) @ rotation(size).T).astype(np.float32)
-    columns = np.ascontiguousarray(exact.T)
+    lengths = lengths / lengths.max()  # the scale does not matter for the order
+    scale = (lengths / (aligned * np.sqrt(bits))).astype(np.float32)
+    error = (MARGIN * lengths * np.sqrt(np.maximum(1 - aligned**2, 0) / max(bits - 1, 1)) / aligned).astype(np.float32)
+    turned = ((asked / queries["length"].to_numpy()[:, None]) @ turn.T).astype(np.float32)
     found = []
     for a in range(0, len(query_ids), CHUNK):
         estimate = (turned[a:a + CHUNK] @ signs.T) * scale
         own = query_ids[a:a + CHUNK, None] == ids
-        lower = np.where(own, -np.inf, estimate - error)
-        bound = np.partition(lower, -k, axis=1)[:, -k] if k < len(ids) else np.full(len(lower), -np.inf)
-        query, vector = np.nonzero((estimate + error >= bound[:, None]) & ~own)
-        score = np.zeros(len(query))
-        for d in range(size):  # in the order of the components, so equal vectors score equally
-            score += columns[d][vector] * asked[a:a + CHUNK, d][query]
+        estimate[own] = -np.inf
+        reached = _reached(estimate - error, k)
+        query, vector = np.divmod(np.flatnonzero((estimate + error >= reached[:, None]) & ~own), len(ids))
+        # Summed in the same order for every pair, so equal vectors score equally.
+        score = np.einsum("ij,ij->i", exact[vector], asked[a:a + CHUNK][query])
         order = np.lexsort((ids[vector], -score, query))
         query, vector, score = query[order], vector[order], score[order]
         place = np.arange(len(query)) - np.searchsorted(query, query)
