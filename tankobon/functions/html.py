@@ -47,11 +47,13 @@ class Node:
 
     def strings(self):
         """Text pieces of the subtree in document order (script and style text excluded)."""
-        for c in self.children:
+        waiting = self.children[::-1]
+        while waiting:
+            c = waiting.pop()
             if isinstance(c, str):
                 yield c
             elif c.tag not in RAW_TEXT:
-                yield from c.strings()
+                waiting += reversed(c.children)
 
     def text(self, sep: str = "", strip: bool = False) -> str:
         """Text of the subtree; with ``strip`` each piece is stripped and empty pieces dropped."""
@@ -122,12 +124,12 @@ class Node:
 
 
 def _first_text(node: Node) -> str | None:
-    for c in node.children:
+    waiting = node.children[::-1]
+    while waiting:
+        c = waiting.pop()
         if isinstance(c, str):
             return c
-        t = _first_text(c)
-        if t is not None:
-            return t
+        waiting += reversed(c.children)
     return None
 
 
@@ -180,13 +182,10 @@ class _Builder(HTMLParser):
 
 
 def parse(html: str) -> Node:
-    """Parse a page into a tree; never raises on malformed markup."""
+    """Parse a page into a tree; malformed markup gives the tree that its tags suggest."""
     b = _Builder()
-    try:
-        b.feed(html or "")
-        b.close()
-    except Exception:
-        pass
+    b.feed(html)
+    b.close()
     return b.root
 
 

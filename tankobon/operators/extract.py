@@ -1,11 +1,11 @@
 """Extraction from landed pages as Spark jobs.
 
-Pages are filtered and projected natively first (so only the needed pages
-and columns reach Python), then parsed by ``mapInArrow``: each task walks the
-DOM of its pages and emits rows with their position in the page and the
-page's identity (including a hash of its body), by which copies of a page
-landed twice are dropped afterwards.  Everything after the DOM walk
-(ranking, first-per-key, caps, joins) is native DataFrame code.
+Pages are filtered and projected natively first, so only the needed pages and
+columns reach Python.  There ``mapInArrow`` tasks walk the DOM and list each
+page's elements (``page_nodes``), one row per page with its identity and a hash
+of its body, by which copies of a page landed twice are dropped.  Every rule
+after that (which element counts, first per key, ranks, limits) is an
+expression over the list of nodes.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,7 +30,7 @@ PAGE_ID = ["source", "source_id", "page_type", "page_no", "url", "http_code", "f
 
 
 def site_pages(pages: DataFrame, source: str | list[str], page_types: list[str],
-               ok_only: bool = True, with_body: bool = True) -> DataFrame:
+               ok_only: bool = True, with_body: bool = True, carry: list[str] = ()) -> DataFrame:
     """Landed pages of a site and page types, optionally only 200s with a body.
 
     Pages are not de-duplicated here: shuffling raw HTML to drop re-landed
@@ -47,7 +47,7 @@ def site_pages(pages: DataFrame, source: str | list[str], page_types: list[str],
         cond = cond & F.col("body").isNotNull() & (F.length("body") > 0)
     return (pages.filter(cond)
             .select("source", "source_id", "page_type", "page_no", "url", "http_code", "body",
-                    "fetched_at")
+                    "fetched_at", *carry)
             .withColumn("body_sha", F.sha2("body", 256)))
 
 
@@ -97,23 +97,90 @@ PAGE_ID_SCHEMA = ("source string, source_id string, page_type string, page_no in
                   " http_code int, fetched_at timestamp, body_sha string")
 
 
-def map_site_pages(src: DataFrame, parse: Callable[[dict], list[dict]], schema: str) -> DataFrame:
-    """``map_pages`` over ``site_pages`` output, carrying the page identity into each row."""
-    own = [f.strip().split(" ")[0] for f in schema.split(",")]
-    ids = ", ".join(f for f in PAGE_ID_SCHEMA.split(", ") if f.split(" ")[0] not in own)
-    full = schema + (", " + ids if ids else "")
-    return map_pages(src, parse, full, carry=[c for c in PAGE_ID])
+def map_site_pages(src: DataFrame, parse: Callable[[dict], list[dict]], schema: str,
+                   carry: list[str] = ()) -> DataFrame:
+    """``map_pages`` over ``site_pages`` output, with the page identity and the flags in ``carry``."""
+    flags = "".join(f", {c} boolean" for c in carry)
+    return map_pages(src, parse, f"{schema}, {PAGE_ID_SCHEMA}{flags}", carry=[*PAGE_ID, *carry])
+
+
+# ----------------------------------------------------------------------------- nodes of pages
+
+NODES = "nodes array<struct<kind:string,text:string,link:string,more:map<string,string>>>, problem string"
+SITE_PAGES = (("mal", "info"), ("mal", "reviews"), ("mal", "recommendations"),
+              ("animeplanet", "overview"), ("animeplanet", "recommendations"),
+              ("animeplanet", "reviews"), ("mangaupdates", "series"))
+
+
+def _read_nodes(row: dict) -> list[dict]:
+    """The nodes of one page, or what keeps it from being read; one bad page must not fail a job."""
+    if row["http_code"] != 200 or not row["body"]:
+        return [{"nodes": []}]
+    try:
+        return [{"nodes": rules.page_nodes(row["source"], row["page_type"], row["body"])}]
+    except Exception as problem:
+        return [{"nodes": [], "problem": repr(problem)[:500]}]
+
+
+def page_nodes(pages: DataFrame, *kinds: tuple[str, str], failed: bool = False,
+               carry: list[str] = ()) -> DataFrame:
+    """One row per distinct page of the given (source, page type) pairs, with its nodes.
+
+    ``problem`` tells why a page could not be read.  ``failed`` also returns
+    pages without content, which have no nodes.  ``carry`` names boolean
+    columns of the pages to keep.
+    """
+    wanted = F.lit(False)
+    for source, page_type in kinds:
+        wanted = wanted | ((F.col("source") == source) & (F.col("page_type") == page_type))
+    src = site_pages(pages, [s for s, _ in kinds], [t for _, t in kinds], ok_only=not failed, with_body=not failed,
+                     carry=carry)
+    return map_site_pages(src.filter(wanted), _read_nodes, NODES, carry).dropDuplicates(PAGE_ID)
+
+
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """Site pages that could not be parsed, with the reason."""
+    return (page_nodes(pages, *SITE_PAGES, ("mal", "ranking")).filter(F.col("problem").isNotNull())
+            .select("source", "source_id", "page_type", "page_no", "fetched_at", "url", "problem"))
+
+
+def _nodes(kind: str) -> Column:
+    return F.filter("nodes", lambda n: n["kind"] == kind)
+
+
+def _first(kind: str) -> Column:
+    return F.get(_nodes(kind), F.lit(0))
+
+
+def _ranked(rows: DataFrame, items: Column, name: str, *columns: Column | str) -> DataFrame:
+    """One row per item of a page's list, numbered from 1."""
+    listed = rows.select("*", F.posexplode(items).alias("__at", "item"))
+    return listed.select("source", "source_id", "page_type", "page_no", "fetched_at",
+                         (F.col("__at") + 1).cast("int").alias(name), *columns)
+
+
+def _first_per(items: Column, key: str) -> Column:
+    """The items without those whose key an earlier one has."""
+    return F.transform(F.array_distinct(F.transform(items, lambda i: i[key])),
+                       lambda k: F.get(F.filter(items, lambda i: i[key] == k), F.lit(0)))
+
+
+def _limited(items: Column, limit: int | None) -> Column:
+    return items if limit is None else F.slice(items, 1, limit)
 
 
 # ----------------------------------------------------------------------------- ranking ids
 
 def extract_ranking_ids(pages: DataFrame) -> DataFrame:
     """Distinct numeric title ids of ranking pages with the first page they appear on."""
-    src = site_pages(pages, "mal", ["ranking"])
-    ids = map_site_pages(src, lambda r: [{"mal_id": i} for i in rules.ranking_ids(r["body"])],
-                         "mal_id string")
-    return (ids.select(F.col("mal_id").try_cast("bigint").alias("mal_id"), "page_no")
-            .filter(F.col("mal_id").isNotNull())
+    linked = page_nodes(pages, ("mal", "ranking")).select(
+        "page_no", F.filter("nodes", lambda n: n["link"] != "").alias("links"))
+    best = linked.withColumn("best", F.array_min(F.transform("links", lambda n: n["kind"])))
+    link = best.select("page_no", "best", F.explode("links").alias("n")).filter("n.kind = best")
+    parts = link.select("page_no", F.split("n.link", "/").alias("parts"))
+    after = F.get("parts", F.array_position("parts", "manga").cast("int"))
+    return (parts.filter(F.array_contains("parts", "manga") & after.rlike("^[0-9]+$"))
+            .select(after.try_cast("bigint").alias("mal_id"), "page_no").filter("mal_id is not null")
             .groupBy("mal_id").agg(F.min("page_no").alias("first_page")))
 
 
@@ -124,43 +191,70 @@ def _one_per_fetch(rows: DataFrame) -> DataFrame:
     return last_by(rows, ["source_id", "fetched_at"], [F.col("page_no"), F.col("body_sha")])
 
 
-INFO_SCHEMA = ", ".join(f"{f} string" for f in rules.INFO_FIELDS)
 INFO_COLUMNS = ["source_id", "fetched_at", *rules.INFO_FIELDS]
 
 
+def labeled_info(nodes: DataFrame) -> DataFrame:
+    fields = _first("info")["more"]
+    return nodes.select(*PAGE_ID, *[fields[f].alias(f) for f in rules.INFO_FIELDS])
+
+
 def extract_labeled_info(pages: DataFrame) -> DataFrame:
-    src = site_pages(pages, "mal", ["info"])
-    rows = map_site_pages(src, lambda r: [rules.labeled_info(r["body"])], INFO_SCHEMA)
-    return _one_per_fetch(rows).select(*INFO_COLUMNS)
+    return _one_per_fetch(labeled_info(page_nodes(pages, ("mal", "info")))).select(*INFO_COLUMNS)
 
 
-OVERVIEW_SCHEMA = ("title string, synopsis string, rating string, image string,"
-                   " authors array<string>, genres array<string>")
 OVERVIEW_COLUMNS = ["source_id", "fetched_at", "title", "synopsis", "rating", "image", "authors",
                     "genres"]
 
 
+def title_overview(nodes: DataFrame) -> DataFrame:
+    """Overview fields: the element on the page if there is one, else the matching meta tag."""
+    def either(element: str, meta: str, value: Column) -> Column:
+        return F.when(_first(element).isNotNull(), value).otherwise(_first(meta)["more"]["content"])
+
+    def texts(kind: str) -> Column:
+        return F.array_distinct(F.filter(F.transform(_nodes(kind), lambda n: n["text"]), lambda t: t != ""))
+
+    image = F.when(_first("image_meta").isNotNull(), _first("image_meta")["more"]["content"])
+    return nodes.select(
+        *PAGE_ID, either("heading", "heading_meta", _first("heading")["text"]).alias("title"),
+        F.coalesce(either("synopsis", "synopsis_meta", _first("synopsis")["text"]), F.lit("")).alias("synopsis"),
+        either("rating", "rating_meta", _first("rating")["text"]).alias("rating"),
+        image.otherwise(_first("image")["more"]["src"]).alias("image"),
+        texts("author").alias("authors"), texts("genre").alias("genres"))
+
+
 def extract_title_overview(pages: DataFrame) -> DataFrame:
-    src = site_pages(pages, "animeplanet", ["overview"])
-    rows = map_site_pages(src, lambda r: [rules.title_overview(r["body"])], OVERVIEW_SCHEMA)
-    return _one_per_fetch(rows).select(*OVERVIEW_COLUMNS)
+    return _one_per_fetch(title_overview(page_nodes(pages, ("animeplanet", "overview")))).select(*OVERVIEW_COLUMNS)
 
 
 # ----------------------------------------------------------------------------- reviews
 
-REVIEW_SCHEMA = ("position int, review_id string, text string, author string, score string,"
-                 " post_time string, episodes_seen string, verdict string, profile_url string,"
-                 " reactions array<bigint>")
-
+REACTIONS = ("nice", "love_it", "funny", "confusing", "informative", "well_written", "creative")
 REVIEW_COLUMNS = ["source_id", "page_no", "fetched_at", "position", "review_id", "text",
                   "author", "score", "post_time", "episodes_seen", "verdict", "profile_url"]
 
 
+def scored_reviews(nodes: DataFrame, longest: int | None = 3000) -> DataFrame:
+    """Reviews with an id and a text of 5 or more characters, in page order, with their raw reactions."""
+    def review(n: Column) -> Column:
+        more = n["more"]
+        link = F.coalesce(more["open_link"], more["review_link"], F.lit(""))
+        text = F.trim(F.regexp_replace(F.coalesce(more["text"], more["body"], F.lit("")), r"(?U)\s+", " "))
+        parts = [F.coalesce(more[c], F.lit("")).alias(c)
+                 for c in ("author", "score", "post_time", "episodes_seen", "verdict")]
+        return F.struct(F.substring_index(link, "/", -1).alias("review_id"), text.alias("text"), *parts,
+                        F.trim(F.coalesce(more["profile_link"], F.lit(""))).alias("profile_url"),
+                        more["reactions"].alias("reactions"))
+
+    kept = F.filter(F.transform(_nodes("review"), review), lambda r: (r["review_id"] != "") & (F.length(r["text"]) >= 5))
+    rows = _ranked(nodes, kept, "position", "item.*")
+    return rows if longest is None else rows.withColumn("text", F.substring("text", 1, longest))
+
+
 def scored_review_rows(pages: DataFrame) -> DataFrame:
-    """Every kept review of distinct landed review pages, reactions packed as a list."""
-    src = site_pages(pages, "mal", ["reviews"])
-    rows = map_site_pages(src, lambda r: rules.scored_reviews(r["body"]), REVIEW_SCHEMA)
-    return distinct_pages_output(rows, ["position"])
+    """Every kept review of distinct landed review pages, with its reactions as JSON text."""
+    return scored_reviews(page_nodes(pages, ("mal", "reviews")))
 
 
 def extract_scored_reviews(pages: DataFrame) -> DataFrame:
@@ -168,9 +262,19 @@ def extract_scored_reviews(pages: DataFrame) -> DataFrame:
 
 
 def expand_review_reactions(reviews: DataFrame) -> DataFrame:
-    """Spread the packed reaction counts into seven named columns."""
-    cols = [F.col("reactions")[i].alias(name) for i, name in enumerate(rules.REACTIONS)]
-    return reviews.select("source_id", "page_no", "fetched_at", "position", *cols)
+    """Seven named reaction counts from each review's JSON.
+
+    Without a ``count`` list all are 0; missing trailing counts are 0; a count
+    that is no bigint, and every count of unreadable JSON, is NULL.
+    """
+    keys, counts = F.json_object_keys("reactions"), F.from_json("reactions", "count array<string>")["count"]
+
+    def count(i: int) -> Column:
+        return (F.when(keys.isNull(), None).when(~F.array_contains(keys, "count"), 0)
+                .when(F.size(counts) <= i, 0).otherwise(F.get(counts, F.lit(i)).try_cast("bigint")))
+
+    return reviews.select("source_id", "page_no", "fetched_at", "position",
+                          *[count(i).cast("bigint").alias(name) for i, name in enumerate(REACTIONS)])
 
 
 # ----------------------------------------------------------------------------- comments
@@ -178,69 +282,96 @@ def expand_review_reactions(reviews: DataFrame) -> DataFrame:
 COMMENT_PAGES = (("mangaupdates", "series"), ("animeplanet", "reviews"))
 
 
-def _comment_pages(pages: DataFrame) -> DataFrame:
-    cond = F.lit(False)
-    for s, t in COMMENT_PAGES:
-        cond = cond | ((F.col("source") == s) & (F.col("page_type") == t))
-    return (site_pages(pages, [s for s, _ in COMMENT_PAGES], [t for _, t in COMMENT_PAGES])
-            .filter(cond))
+def _comment_texts() -> Column:
+    def texts(kind: str) -> Column:
+        return F.filter(F.transform(_nodes(kind), lambda n: n["text"]), lambda t: t != "")
+    return F.when(F.size(texts("comment")) > 0, texts("comment")).otherwise(texts("other comment"))
+
+
+def comments(nodes: DataFrame) -> DataFrame:
+    return _ranked(nodes, _comment_texts(), "position", F.col("item").alias("text"))
 
 
 def extract_comments(pages: DataFrame) -> DataFrame:
-    rows = map_site_pages(
-        _comment_pages(pages),
-        lambda r: [{"position": i + 1, "text": t}
-                   for i, t in enumerate(rules.comments(r["source"], r["body"]))],
-        "position int, text string")
-    return (distinct_pages_output(rows, ["position"])
+    return (comments(page_nodes(pages, *COMMENT_PAGES))
             .select("source", "source_id", "page_no", "fetched_at", "position", "text"))
 
 
 def extract_jsonld_reviews(pages: DataFrame) -> DataFrame:
     """JSON-LD reviews of review pages that have no DOM reviews."""
-    src = site_pages(pages, "animeplanet", ["reviews"])
-
-    def parse(r: dict) -> list[dict]:
-        if rules.comments(r["source"], r["body"]):
-            return []
-        return [{"position": i + 1, "author": a, "text": t}
-                for i, (a, t) in enumerate(rules.jsonld_reviews(r["body"]))]
-
-    rows = map_site_pages(src, parse, "position int, author string, text string")
-    return (distinct_pages_output(rows, ["position"])
+    silent = page_nodes(pages, ("animeplanet", "reviews")).filter(F.size(_comment_texts()) == 0)
+    more = F.col("item.more")
+    return (_ranked(silent, _nodes("linked review"), "position", more["author"].alias("author"),
+                    more["text"].alias("text"))
             .select("source_id", "fetched_at", "position", "author", "text"))
 
 
 # ----------------------------------------------------------------------------- recommendations
 
-def extract_id_recommendations(pages: DataFrame, cap: int = 20) -> DataFrame:
-    src = site_pages(pages, "mal", ["recommendations"])
-    rows = map_site_pages(
-        src, lambda r: [{"rank": i + 1, **rec}
-                        for i, rec in enumerate(rules.id_recommendations(r["body"], cap))],
-        "rank int, rec_id string, title string, url string, reason string")
-    return (distinct_pages_output(rows, ["rank"])
+def id_recommendations(nodes: DataFrame, limit: int | None = 20) -> DataFrame:
+    """Recommended titles by numeric id: the first link of each id, in order of preference."""
+    def title(n: Column) -> Column:
+        return F.struct(F.regexp_extract(n["link"], "/manga/([0-9]+)(?:/|$)", 1).alias("rec_id"),
+                        F.substring_index(F.substring_index(n["link"], "/manga/", 2), "/manga/", -1).alias("path"),
+                        n["text"].alias("title"), n["link"].alias("url"),
+                        F.substring(F.coalesce(n["more"]["beside"], F.lit("")), 1, 200).alias("reason"))
+
+    links = F.filter(F.transform(_nodes("recommended"), title),
+                     lambda t: (F.length(t["title"]) >= 2) & t["path"].rlike("^[0-9]+(/|$)"))
+    held = nodes.withColumn("links", links)
+    return _ranked(held, _limited(_first_per(F.col("links"), "rec_id"), limit), "rank",
+                   "item.rec_id", "item.title", "item.url", "item.reason")
+
+
+def extract_id_recommendations(pages: DataFrame) -> DataFrame:
+    return (id_recommendations(page_nodes(pages, ("mal", "recommendations")))
             .select("source_id", "fetched_at", "rank", "rec_id", "title", "url", "reason"))
 
 
+def series_recommendations(nodes: DataFrame) -> DataFrame:
+    """Series links of series pages, in page order with repeats; the id follows the last '/series/'."""
+    key = F.substring_index(F.substring_index("item.link", "/series/", -1), "?", 1)
+    return _ranked(nodes, _nodes("series"), "rank", key.alias("rec_id"), F.col("item.text").alias("title"),
+                   F.col("item.link").alias("url"))
+
+
 def extract_series_recommendations(pages: DataFrame) -> DataFrame:
-    """Recommended series linked from landed series pages, in page order with repeats."""
-    src = site_pages(pages, "mangaupdates", ["series"])
-    rows = map_site_pages(
-        src, lambda r: [{"rank": i + 1, **rec}
-                        for i, rec in enumerate(rules.series_recommendations(r["body"]))],
-        "rank int, rec_id string, url string, title string")
-    return (distinct_pages_output(rows, ["rank"])
+    return (series_recommendations(page_nodes(pages, ("mangaupdates", "series")))
             .select("source_id", "page_no", "fetched_at", "rank", "rec_id", "title", "url"))
 
 
-def extract_slug_recommendations(pages: DataFrame, cap: int = 50) -> DataFrame:
-    src = site_pages(pages, "animeplanet", ["overview", "recommendations"], with_body=False)
-    rows = map_site_pages(
-        src, lambda r: [{"rank": i + 1, **rec}
-                        for i, rec in enumerate(rules.slug_recommendations(r["body"] or "", cap))],
-        "rank int, slug string, url string")
-    return (distinct_pages_output(rows, ["rank"])
+SLUG_SITE_BASE = "https://ap.example.test"
+RECOMMENDING = "recommend|you might like|similar"
+
+
+def slug_recommendations(nodes: DataFrame, limit: int | None = 50, base: str = SLUG_SITE_BASE) -> DataFrame:
+    """Recommended titles by slug.
+
+    The first block that opens with a word of recommendation and holds title
+    links gives all of them; without such a block, the page's title links do,
+    the first of each slug.
+    """
+    def title(n: Column) -> Column:
+        link = F.trim(n["link"])
+        slug = F.substring_index(F.substring_index(F.substring_index(link, "/manga/", -1), "?", 1), "#", 1)
+        return F.struct(n["more"]["number"].cast("int").alias("number"), F.trim(slug, F.lit("/")).alias("slug"),
+                        F.when(link.startswith("/"), F.concat(F.lit(base), link)).otherwise(link).alias("url"))
+
+    titles = nodes.withColumn("titles", F.filter(F.transform(_nodes("title"), title), lambda t: t["slug"] != ""))
+
+    def inside(block: Column) -> Column:
+        first, last = block["more"]["first"].cast("int"), block["more"]["last"].cast("int")
+        return F.filter("titles", lambda t: t["number"].between(first, last))
+
+    opening = F.filter(_nodes("block"), lambda b: F.lower(b["more"]["opening"]).rlike(RECOMMENDING))
+    own = F.get(F.filter(F.transform(opening, inside), lambda links: F.size(links) > 0), F.lit(0))
+    chosen = titles.withColumn("own", own)
+    return _ranked(chosen, F.coalesce("own", _limited(_first_per(F.col("titles"), "slug"), limit)), "rank",
+                   "item.slug", "item.url")
+
+
+def extract_slug_recommendations(pages: DataFrame) -> DataFrame:
+    return (slug_recommendations(page_nodes(pages, ("animeplanet", "overview"), ("animeplanet", "recommendations")))
             .select("source_id", "page_type", "fetched_at", "rank", "slug", "url"))
 
 
@@ -254,31 +385,43 @@ def extract_embedded_json(pages: DataFrame) -> DataFrame:
     return distinct_pages_output(rows, []).select("source_id", "fetched_at", "data")
 
 
-VIDEO_FIELDS = ("position int, video_id string, title string, channel_title string,"
-                " channel_id string, view_text string, audio_language string,"
-                " default_language string, description string")
+RUNS = "struct<runs:array<struct<text:string>>,simpleText:string>"
+CHANNEL = "struct<text:string,navigationEndpoint:struct<browseEndpoint:struct<browseId:string>>>"
+VIDEO = (f"videoId string, title {RUNS}, ownerText struct<runs:array<{CHANNEL}>>, viewCountText {RUNS}, "
+         f"shortViewCountText {RUNS}, defaultAudioLanguage string, defaultLanguage string, descriptionSnippet {RUNS}, "
+         f"detailedMetadataSnippets array<struct<snippetText:{RUNS}>>")
 VIDEO_ROW_COLUMNS = ["source_id", "fetched_at", "position", "video_id", "title", "channel_title",
                      "channel_id", "view_text", "audio_language", "default_language",
                      "description"]
 
 
-def video_rows(pages: DataFrame) -> DataFrame:
-    """Every video object in the embedded data of search pages, in page order.
+def _runs(text: Column) -> Column:
+    """The joined text of the runs; NULL without any."""
+    return F.nullif(F.array_join(F.transform(text["runs"], lambda r: r["text"]), ""), F.lit(""))
 
-    The embedded object is cut out and walked in the same task, so only the
-    small video rows leave it; copies of a page landed twice are dropped
-    afterwards by page identity.
-    """
+
+def video_rows(pages: DataFrame) -> DataFrame:
+    """Every video object in the embedded data of search pages, in page order."""
     src = site_pages(pages, "video", ["search"], ok_only=False, with_body=False)
 
-    def parse(r: dict) -> list[dict]:
+    def objects(r: dict) -> list[dict]:
         data = rules.embedded_json(r["body"] or "")
-        if data is None:
-            return []
-        return [{"position": i + 1, **v} for i, v in enumerate(rules.videos(data))]
-
-    rows = map_site_pages(src, parse, VIDEO_FIELDS)
-    return distinct_pages_output(rows, ["position"]).select(*VIDEO_ROW_COLUMNS)
+        return [{"videos": rules.video_objects(data)}] if data else []
+
+    found = distinct_pages_output(map_site_pages(src, objects, "videos array<string>"), [])
+    listed = F.filter(F.transform("videos", lambda v: F.from_json(v, VIDEO)), lambda v: v["videoId"] != "")
+    v = F.col("item")
+    channel = F.get(v["ownerText"]["runs"], F.lit(0))
+    views = F.coalesce(v["viewCountText"], v["shortViewCountText"])
+    snippet = F.coalesce(v["descriptionSnippet"], F.get(v["detailedMetadataSnippets"], F.lit(0))["snippetText"])
+    return _ranked(
+        found, listed, "position", v["videoId"].alias("video_id"),
+        F.coalesce(_runs(v["title"]), v["title"]["simpleText"], F.lit("")).alias("title"),
+        channel["text"].alias("channel_title"),
+        channel["navigationEndpoint"]["browseEndpoint"]["browseId"].alias("channel_id"),
+        F.coalesce(F.nullif(views["simpleText"], F.lit("")), _runs(views)).alias("view_text"),
+        v["defaultAudioLanguage"].alias("audio_language"), v["defaultLanguage"].alias("default_language"),
+        _runs(snippet).alias("description")).select(*VIDEO_ROW_COLUMNS)
 
 
 def extract_videos(pages: DataFrame, base: str = VIDEO_BASE) -> DataFrame:
@@ -295,72 +438,17 @@ def extract_video_ids(pages: DataFrame, cap: int = 50) -> DataFrame:
     """Archived path: video ids of search pages and the view count of watch pages."""
     src = site_pages(pages, "video", ["search", "watch"], ok_only=False, with_body=False)
 
-    def parse(r: dict) -> list[dict]:
+    def read(r: dict) -> list[dict]:
         body = r["body"] or ""
-        if r["page_type"] == "search":
-            return [{"kind": "search", "position": i + 1, "video_id": v, "view_count": None}
-                    for i, v in enumerate(rules.search_video_ids(body, cap))]
-        n = rules.watch_view_count(body)
-        if n is None:
-            return []
-        return [{"kind": "watch", "position": 1, "video_id": r["source_id"], "view_count": n}]
-
-    rows = map_site_pages(src, parse, "kind string, position int, video_id string,"
-                                      " view_count bigint")
-    return (distinct_pages_output(rows, ["position"])
-            .select("kind", "source_id", "fetched_at", "position", "video_id", "view_count"))
-
-
-# ----------------------------------------------------------------------------- all site parts
-
-SITE_PART_PAGES = (("mal", "info"), ("mal", "reviews"), ("mal", "recommendations"),
-                   ("animeplanet", "overview"), ("animeplanet", "recommendations"),
-                   ("animeplanet", "reviews"), ("mangaupdates", "series"))
-SITE_PART_SCHEMA = ("part string, position int, title string, synopsis string, review_id string,"
-                    " text string, author string, score string, post_time string,"
-                    " episodes_seen string, verdict string, profile_url string, rec_id string,"
-                    " slug string, url string, reason string")
-
-
-def _site_page_parts(r: dict) -> list[dict]:
-    """Every part an envelope needs from one page, tagged with its kind."""
-    source, kind, body = r["source"], r["page_type"], r["body"] or ""
-    out: list[dict] = []
-    if source == "mal" and kind == "info" and body:
-        info = rules.labeled_info(body)
-        out.append({"part": "info", "position": 1, "title": info["eng_name"],
-                    "synopsis": info["synopsis"]})
-    elif source == "mal" and kind == "reviews" and body:
-        out += [{"part": "review", **rev} for rev in rules.scored_reviews(body)]
-    elif source == "mal" and kind == "recommendations" and body:
-        out += [{"part": "idrec", "position": i + 1, "title": rec["title"], "rec_id": rec["rec_id"],
-                 "url": rec["url"], "reason": rec["reason"]}
-                for i, rec in enumerate(rules.id_recommendations(body))]
-    elif source == "animeplanet" and kind in ("overview", "recommendations"):
-        if kind == "overview" and body:
-            ov = rules.title_overview(body)
-            out.append({"part": "info", "position": 1, "title": ov["title"],
-                        "synopsis": ov["synopsis"]})
-        out += [{"part": "slugrec", "position": i + 1, **rec}
-                for i, rec in enumerate(rules.slug_recommendations(body))]
-    if (source, kind) in (("mangaupdates", "series"), ("animeplanet", "reviews")) and body:
-        out += [{"part": "comment", "position": i + 1, "text": t}
-                for i, t in enumerate(rules.comments(source, body))]
-    return out
-
-
-def site_page_parts(pages: DataFrame) -> DataFrame:
-    """All envelope parts of the site pages in one pass over the page bodies.
-
-    One ``mapInArrow`` walks each page once and tags its output rows
-    (``info``, ``review``, ``comment``, ``idrec``, ``slugrec``); the jobs that
-    assemble envelopes split them by tag, and the de-duplicated parts are one
-    shuffle stage that every split reads.
-    """
-    cond = F.lit(False)
-    for s_, t in SITE_PART_PAGES:
-        cond = cond | ((F.col("source") == s_) & (F.col("page_type") == t))
-    src = site_pages(pages, [s_ for s_, _ in SITE_PART_PAGES], [t for _, t in SITE_PART_PAGES],
-                     with_body=False).filter(cond)
-    rows = map_site_pages(src, _site_page_parts, SITE_PART_SCHEMA)
-    return distinct_pages_output(rows, ["part", "position"])
+        return [{"ids": rules.search_video_ids(body)} if r["page_type"] == "search" else
+                {"views": rules.watch_view_count(body)}]
+
+    found = distinct_pages_output(map_site_pages(src, read, "ids array<string>, views string"), [])
+    search = _ranked(found.filter(F.col("page_type") == "search"), _limited(F.array_distinct("ids"), cap), "position",
+                     F.lit("search").alias("kind"), F.col("item").alias("video_id"),
+                     F.lit(None).cast("bigint").alias("view_count"))
+    watch = (found.filter(F.col("page_type") == "watch")
+             .select(F.lit("watch").alias("kind"), "source_id", "fetched_at", F.lit(1).alias("position"),
+                     F.col("source_id").alias("video_id"), F.col("views").try_cast("bigint").alias("view_count")))
+    columns = ["kind", "source_id", "fetched_at", "position", "video_id", "view_count"]
+    return search.select(*columns).unionByName(watch.filter("view_count > 0"))

@@ -106,7 +106,7 @@ def flatten_graphql_media(pages: DataFrame) -> DataFrame:
     recs = (media.select(F.col("m.id").alias("media_id"),
                          F.filter(F.transform("m.recommendations.edges",
                                               lambda e: e["node"]["mediaRecommendation"]),
-                                  lambda r: r.isNotNull()).alias("rs"))
+                                  lambda r: r["title"]["romaji"] != "").alias("rs"))
             .select("media_id", F.posexplode("rs").alias("pos", "r"))
             .select("media_id", F.lit("recommendation").alias("kind"),
                     (F.col("pos") + 1).cast("int").alias("position"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tankobon.functions.language import snippet_language, title_language
 from tankobon.functions.views import view_count
 from tankobon.operators import extract, incremental, sites, videos
 from tankobon.operators.ordering import last_by
-from tankobon.session import work_dir
+from tankobon.session import land, work_dir
 from tankobon.sources.tables import load
 
 
@@ -60,6 +62,11 @@ def extract_slug_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return extract.extract_slug_recommendations(_pages(spark, root))
 
 
+def unreadable_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Site pages that the parsers cannot read, with the reason."""
+    return extract.unreadable_pages(_pages(spark, root))
+
+
 def extract_embedded_json(spark: SparkSession, root: str) -> DataFrame:
     return extract.extract_embedded_json(_pages(spark, root))
 
@@ -102,7 +109,9 @@ def review_page_counts(pages: DataFrame) -> DataFrame:
               .agg(F.max_by(F.struct("fetched_at", "http_code"),
                             F.struct("fetched_at", "http_code")).alias("p"))
               .select("source_id", "page_no", "p.fetched_at", "p.http_code"))
-    counts = (extract.extract_scored_reviews(pages)
+    # Only the latest fetch of the pages that can count is parsed.
+    wanted = latest.filter(F.col("page_no") <= REVIEW_MAX_PAGES).select("source_id", "page_no", "fetched_at")
+    counts = (extract.extract_scored_reviews(pages.join(wanted, ["source_id", "page_no", "fetched_at"], "left_semi"))
               .groupBy("source_id", "page_no", "fetched_at")
               .agg(F.count(F.lit(1)).alias("reviews")))
     return (latest.join(counts, ["source_id", "page_no", "fetched_at"], "left")
@@ -128,82 +137,85 @@ def merge_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- envelopes
 
+REVIEW_FIELDS = {"reviewId": "review_id", "text": "text", "author": "author", "score": "score",
+                 "postTime": "post_time", "episodesSeen": "episodes_seen", "recommendationStatus": "verdict",
+                 "profileUrl": "profile_url"}
+RECOMMENDATION_FIELDS = {"id": "rec_id", "slug": "slug", "title": "title", "url": "url", "reason": "reason"}
+
+
+def _packed(rows: DataFrame, fields: dict[str, str], name: str, position: str) -> DataFrame:
+    """Rows of one site as (source, source_id, position, struct); fields that the site lacks are NULL."""
+    page = F.col("page_no") if "page_no" in rows.columns else F.lit(0)
+    packed = [(F.col(c) if c in rows.columns else F.lit(None)).cast("string").alias(f) for f, c in fields.items()]
+    return rows.select("source", "source_id", F.struct(page.cast("int").alias("page"), position).alias("position"),
+                       F.struct(*packed).alias(name)).withColumn(
+        "position", F.col("position").cast("struct<page:int,place:int>"))
+
+
+def _titles(fetched: DataFrame) -> DataFrame:
+    """One row per title with any landed page: its latest main page, else its latest other page.
+
+    Only a main page tells the title's HTTP status.
+    """
+    main = (F.col("page_type").isin("info", "overview")
+            | ((F.col("source") == "mangaupdates") & (F.col("page_no") == 1)))
+    reviews_blocked = F.max(((F.col("page_type") == "reviews") & F.col("blocked")).cast("int")).alias("reviews_blocked")
+    latest = last_by(fetched.select("source", "source_id", "fetched_at", F.col("url").alias("source_url"), main.alias("main"),
+                                    F.when(main, F.col("http_code")).alias("http_code"),
+                                    (main & F.col("blocked")).alias("blocked")),
+                     ["source", "source_id"], [F.col("main"), F.col("fetched_at"), F.col("source_url")])
+    return latest.drop("main").join(fetched.groupBy("source", "source_id").agg(reviews_blocked), ["source", "source_id"])
+
+
 def site_parts(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Info, review and recommendation parts of the four sites, keyed by source and id."""
-    main_pages = (pages.filter(
-        ((F.col("source") == "mal") & (F.col("page_type") == "info"))
-        | ((F.col("source") == "animeplanet") & (F.col("page_type") == "overview"))
-        | ((F.col("source") == "mangaupdates") & (F.col("page_type") == "series")
-           & (F.col("page_no") == 1)))
-        .select("source", "source_id", "fetched_at", F.col("url").alias("source_url"), "http_code",
-                sites.blocked(F.col("source"), F.col("http_code"), F.col("body")).alias("blocked")))
-    blocked_reviews = (pages.filter(F.col("page_type") == "reviews")
-                       .groupBy("source", "source_id")
-                       .agg(F.max(sites.blocked(F.col("source"), F.col("http_code"), F.col("body"))
-                                  .cast("int")).alias("reviews_blocked")))
-    main_pages = main_pages.join(blocked_reviews, ["source", "source_id"], "left")
-    # a GraphQL page answers for several titles: one info row per media id on it
+    """Info, review and recommendation parts of every title of the four sites, keyed by source and id.
+
+    Page bodies are read and parsed once, into a stored table of their nodes.
+    Of a page fetched several times the latest readable fetch counts.
+    """
+    flagged = pages.withColumn("blocked", sites.blocked(F.col("source"), F.col("http_code"), F.col("body")))
+    fetched = land(extract.page_nodes(flagged, *extract.SITE_PAGES, failed=True, carry=["blocked"]), "site-nodes")
+    readable = last_by(fetched.filter((F.col("http_code") == 200) & ~F.col("blocked")),
+                       ["source", "source_id", "page_type", "page_no"], [F.col("fetched_at"), F.col("body_sha")])
+
+    def of(source: str, page_type: str) -> DataFrame:
+        return readable.filter((F.col("source") == source) & (F.col("page_type") == page_type))
+
+    infos = (extract.labeled_info(of("mal", "info")).select("source", "source_id", F.col("eng_name").alias("title"), "synopsis")
+             .unionByName(extract.title_overview(of("animeplanet", "overview"))
+                          .select("source", "source_id", "title", "synopsis")))
+    info = _titles(fetched).join(last_by(infos, ["source", "source_id"], [F.col("title"), F.col("synopsis")]),
+                                 ["source", "source_id"], "left")
+    # A GraphQL page answers for several titles: one info row per media id on it.
     media_pages = (pages.filter((F.col("source") == "anilist") & (F.col("page_type") == "graphql"))
                    .select("source", "fetched_at", F.col("url").alias("source_url"), "http_code",
-                           F.explode_outer(F.from_json("body", sites.GRAPHQL_SCHEMA)
-                                           ["data"]["Page"]["media"]["id"]).alias("media_id"))
+                           F.explode(F.from_json("body", sites.GRAPHQL_SCHEMA)["data"]["Page"]["media"]["id"]).alias("media_id"))
                    .filter(F.col("media_id").isNotNull())
-                   .select("source", F.col("media_id").cast("string").alias("source_id"),
-                           "fetched_at", "source_url", "http_code",
-                           F.lit(False).alias("blocked"), F.lit(None).cast("int").alias("reviews_blocked")))
-    main_pages = main_pages.unionByName(media_pages)
-    parts = extract.site_page_parts(pages)
-    infos = last_by(parts.filter(F.col("part") == "info"), ["source", "source_id", "fetched_at"],
-                    [F.col("page_no"), F.col("body_sha")])
-    info = (main_pages.join(infos.select("source", "source_id", "fetched_at", "title", "synopsis"),
-                            ["source", "source_id", "fetched_at"], "left"))
-    review_struct = F.struct(
-        F.col("review_id").alias("reviewId"), "text", "author", "score",
-        F.col("post_time").alias("postTime"), F.col("episodes_seen").alias("episodesSeen"),
-        F.col("verdict").alias("recommendationStatus"), F.col("profile_url").alias("profileUrl"))
-    mal_reviews = (parts.filter(F.col("part") == "review")
-                   .select("source", "source_id",
-                           (F.col("page_no") * 100000 + F.col("position")).alias("position"),
-                           review_struct.alias("review")))
-    comment_struct = F.struct(F.lit(None).cast("string").alias("reviewId"), "text",
-                              F.lit(None).cast("string").alias("author"),
-                              F.lit(None).cast("string").alias("score"),
-                              F.lit(None).cast("string").alias("postTime"),
-                              F.lit(None).cast("string").alias("episodesSeen"),
-                              F.lit(None).cast("string").alias("recommendationStatus"),
-                              F.lit(None).cast("string").alias("profileUrl"))
-    other_reviews = (parts.filter(F.col("part") == "comment")
-                     .select("source", "source_id",
-                             (F.col("page_no") * 100000 + F.col("position")).alias("position"),
-                             comment_struct.alias("review")))
-    rec_struct = F.struct(F.col("rec_id").alias("id"), F.lit(None).cast("string").alias("slug"),
-                          "title", "url", "reason")
-    mal_recs = (parts.filter(F.col("part") == "idrec")
-                .select("source", "source_id", "position", rec_struct.alias("rec")))
-    slug_recs = (parts.filter(F.col("part") == "slugrec")
-                 .select("source_id", "page_type", "fetched_at", F.col("position").alias("rank"),
-                         "slug", "url"))
-    ap_recs = (sites.merge_recommendations(slug_recs)
-               .select(F.lit("animeplanet").alias("source"), "source_id",
-                       F.col("rank").alias("position"),
-                       F.struct(F.lit(None).cast("string").alias("id"), "slug",
-                                F.lit(None).cast("string").alias("title"), "url",
-                                F.lit(None).cast("string").alias("reason")).alias("rec")))
-    media = sites.flatten_graphql_media(pages)
-    al_reviews = (media.filter(F.col("kind") == "review")
-                  .select(F.lit("anilist").alias("source"),
-                          F.col("media_id").cast("string").alias("source_id"),
-                          "position", comment_struct.alias("review")))
-    al_recs = (media.filter(F.col("kind") == "recommendation")
-               .select(F.lit("anilist").alias("source"),
-                       F.col("media_id").cast("string").alias("source_id"), "position",
-                       F.struct(F.col("target_id").cast("string").alias("id"),
-                                F.lit(None).cast("string").alias("slug"),
-                                F.col("text").alias("title"), F.lit(None).cast("string").alias("url"),
-                                F.lit(None).cast("string").alias("reason")).alias("rec")))
-    reviews = mal_reviews.unionByName(other_reviews).unionByName(al_reviews)
-    recs = mal_recs.unionByName(ap_recs).unionByName(al_recs)
-    return info, reviews, recs
+                   .select("source", F.col("media_id").cast("string").alias("source_id"), "fetched_at", "source_url",
+                           "http_code", F.lit(False).alias("blocked")))
+    info = info.unionByName(last_by(media_pages, ["source", "source_id"], [F.col("fetched_at"), F.col("source_url")]),
+                            allowMissingColumns=True)
+
+    responses = pages.filter((F.col("source") == "anilist") & (F.col("http_code") == 200))
+    latest = responses.groupBy("source_id", "page_no").agg(F.max("fetched_at").alias("fetched_at"))
+    media = (sites.flatten_graphql_media(responses.join(latest, ["source_id", "page_no", "fetched_at"], "left_semi"))
+             .withColumn("source", F.lit("anilist")).withColumn("source_id", F.col("media_id").cast("string")))
+    comments = extract.comments(readable.filter(
+        ((F.col("source") == "mangaupdates") & (F.col("page_type") == "series"))
+        | ((F.col("source") == "animeplanet") & (F.col("page_type") == "reviews"))))
+    reviews = [(extract.scored_reviews(of("mal", "reviews"), longest=None), "position"), (comments, "position"),
+               (media.filter(F.col("kind") == "review"), "position")]
+    merged = sites.merge_recommendations(
+        extract.slug_recommendations(readable.filter(F.col("source") == "animeplanet")
+                                     .filter(F.col("page_type") != "reviews"), limit=None))
+    recommendations = [
+        (extract.id_recommendations(of("mal", "recommendations"), limit=None), "rank"),
+        (extract.series_recommendations(of("mangaupdates", "series")), "rank"),
+        (merged.withColumn("source", F.lit("animeplanet")), "rank"),
+        (media.filter(F.col("kind") == "recommendation")
+         .select("source", "source_id", "position", F.col("target_id").alias("rec_id"), F.col("text").alias("title")), "position")]
+    return (info, reduce(DataFrame.unionByName, (_packed(r, REVIEW_FIELDS, "review", p) for r, p in reviews)),
+            reduce(DataFrame.unionByName, (_packed(r, RECOMMENDATION_FIELDS, "rec", p) for r, p in recommendations)))
 
 
 def assemble_source_documents(spark: SparkSession, root: str) -> DataFrame:

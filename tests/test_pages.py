@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from tankobon.functions import pages
 from tankobon.functions.html import parse
+from tankobon.operators import extract
 
 
 def test_tree_survives_unclosed_markup():
@@ -23,14 +25,24 @@ def test_selectors():
     assert [a.text() for a in root.select("a[href*='/people/'], a[href*='/manga/']")] == ["A", "B", "C"]
 
 
-def test_ranking_ids_first_selector_wins():
+def _landed(spark, *bodies: tuple[str, str, str]):
+    """Pages of (source, page type, body), fetched a minute apart."""
+    rows = [(source, str(k), kind, 1, "u", 200, body, dt.datetime(2025, 8, 1, 12, k)) for k, (source, kind, body) in
+            enumerate(bodies)]
+    return spark.createDataFrame(rows, "source string, source_id string, page_type string, page_no int, url string,"
+                                       " http_code int, body string, fetched_at timestamp")
+
+
+def test_ranking_ids_first_selector_wins(spark):
     body = ('<a class="hoverinfo_trigger" href="https://s.test/manga/12/A">x</a>'
             '<a class="hoverinfo_trigger" href="https://s.test/manga/x12/B">y</a>'
             '<td class="title"><a href="https://s.test/manga/99/C">z</a></td>')
-    assert pages.ranking_ids(body) == ["12"]
+    other = '<a class="hoverinfo_trigger">no link</a><td class="title"><a href="/manga/99">z</a></td>'
+    found = extract.extract_ranking_ids(_landed(spark, ("mal", "ranking", body), ("mal", "ranking", other))).collect()
+    assert sorted(r.mal_id for r in found) == [12, 99]
 
 
-def test_labeled_info():
+def test_labeled_info(spark):
     body = ('<div><span class="d">Japanese:</span> 日本 </div>'
             '<div><span>Volumes:</span> 31</div>'
             '<div><span>Genres:</span> <a href="/g/1">Action</a>, <a href="/g/2">Drama</a></div>'
@@ -38,85 +50,119 @@ def test_labeled_info():
             '<span class="score-label">7.5</span>'
             '<div class="leftside"><img class="lazyload" data-src="i.jpg"></div>'
             '<span itemprop="description"> Story. </span>')
-    info = pages.labeled_info(body)
-    assert info["jp_name"] == "日本"
-    assert info["volumes"] == "31"
-    assert info["genres"] == "Action, Drama"
-    assert info["type"] == "Manga"
-    assert info["score"] == "7.5"
-    assert info["cover_image"] == "i.jpg"
-    assert info["synopsis"] == "Story."
-    assert info["chapters"] == "" and info["authors"] == ""
-
-
-def test_scored_reviews_and_reactions():
-    review = ('<div class="review-element" data-reactions=\'{{"count": ["3", "1"]}}\'>'
+    info = extract.extract_labeled_info(_landed(spark, ("mal", "info", body))).first()
+    assert (info.jp_name, info.volumes, info.genres, info.type) == ("日本", "31", "Action, Drama", "Manga")
+    assert (info.score, info.cover_image, info.synopsis) == ("7.5", "i.jpg", "Story.")
+    assert info.chapters == "" and info.authors == ""
+
+
+def test_overview_elements_and_their_meta_tags(spark):
+    full = ('<h1> A <b>title</b></h1><div class="synopsis"><p>One <i>two</i></p></div><span class="score">4.1</span>'
+            '<img class="seriesImage" src="i.png"><a href="/people/1">P</a><a href="/people/2">P</a><a href="/genres/x">G</a>')
+    meta = ('<meta name="title" content="T"><meta name="description" content="D"><meta property="og:image" content="m.png">'
+            '<meta itemprop="ratingValue" content="3">')
+    rows = [tuple(r)[2:] for r in extract.extract_title_overview(
+        _landed(spark, ("animeplanet", "overview", full), ("animeplanet", "overview", meta), ("animeplanet", "overview", "<p>")))
+        .orderBy("source_id").collect()]
+    assert rows == [("Atitle", "One two", "4.1", "i.png", ["P"], ["G"]), ("T", "D", "3", "m.png", [], []),
+                    (None, "", None, None, [], [])]
+
+
+def test_scored_reviews_and_reactions(spark):
+    review = ("<div class='review-element' {reactions}>"
               '<div class="username"><a>{user}</a></div><div class="rating"><span class="num">8'
               '</span></div><div class="text">  {text}  </div>'
               '<div class="open"><a href="/reviews/{rid}">more</a></div></div>')
-    body = (review.format(user="u1", text="good   long text", rid="77")
-            + review.format(user="u2", text="bad", rid="78")
-            + review.format(user="u3", text="another review", rid=""))
-    got = pages.scored_reviews(body)
-    assert len(got) == 1
-    assert got[0]["review_id"] == "77" and got[0]["text"] == "good long text"
-    assert got[0]["reactions"] == [3, 1, 0, 0, 0, 0, 0]
-    assert pages.reactions('{"other": 1}') == [0] * 7
-    assert pages.reactions("not json") is None and pages.reactions(None) is None
-
-
-def test_comments_fallback_and_jsonld():
-    body = '<li class="comment"> hi <b>there</b> </li><li class="comment"> </li>'
-    assert pages.comments("animeplanet", body) == ["hi there"]
-    ld = json.dumps({"review": [{"author": {"name": "A"}, "reviewBody": "x"},
-                                {"author": "B"}]})
-    body = f'<script type="application/ld+json">{ld}</script>'
-    assert pages.jsonld_reviews(body) == [("A", "x"), ("B", None)]
-
-
-def test_id_recommendations_first_per_id_and_reason():
+    raw = ['{"count": ["3", "1"]}', '{"other": 1}', "not json", None, '{"count": ["99999999999999999999", "2"]}']
+    body = "".join(review.format(user="u", text="good   long text", rid=70 + k,
+                                 reactions=f"data-reactions='{r}'" if r else "") for k, r in enumerate(raw))
+    body += review.format(user="u2", text="bad", rid="78", reactions="")
+    body += review.format(user="u3", text="another review", rid="", reactions="")
+    rows = extract.scored_review_rows(_landed(spark, ("mal", "reviews", body)))
+    assert [(r.position, r.review_id, r.text) for r in rows.orderBy("position").collect()] == [
+        (k + 1, str(70 + k), "good long text") for k in range(5)]
+    counts = [tuple(r)[4:] for r in extract.expand_review_reactions(rows).orderBy("position").collect()]
+    assert counts == [(3, 1, 0, 0, 0, 0, 0), (0,) * 7, (None,) * 7, (None,) * 7, (None, 2, 0, 0, 0, 0, 0)]
+
+
+def test_comments_fallback_and_jsonld(spark):
+    shown = '<li class="comment"> hi <b>there</b> </li><li class="comment"> </li>'
+    ld = json.dumps({"review": [{"author": {"name": "A"}, "reviewBody": "x"}, 5, {"author": "B"}, {"author": ["C"]},
+                                {"author": 7, "reviewBody": "half \ud83d pair"}]})
+    pages_ = _landed(spark, ("animeplanet", "reviews", shown),
+                     ("animeplanet", "reviews", f'<script type="application/ld+json">{ld}</script>'))
+    assert [r.text for r in extract.extract_comments(pages_).collect()] == ["hi there"]
+    assert [(r.position, r.author, r.text) for r in extract.extract_jsonld_reviews(pages_).orderBy("position").collect()] == [
+        (1, "A", "x"), (2, None, None), (3, "B", None), (4, None, None), (5, None, "half ? pair")]
+
+
+def test_id_recommendations_first_per_id_and_reason(spark):
     body = ('<table><tr><td><a href="https://s.test/manga/5/A">Alpha</a></td><td>why</td></tr></table>'
             '<div class="borderClass"><a href="https://s.test/manga/5/A">Alpha again</a></div>'
             '<a href="https://s.test/manga/6/B">B</a><a href="https://s.test/manga/7/C">Cc</a>')
-    got = pages.id_recommendations(body)
-    assert [(r["rec_id"], r["title"]) for r in got] == [("5", "Alpha again"), ("7", "Cc")]
+    got = extract.extract_id_recommendations(_landed(spark, ("mal", "recommendations", body))).orderBy("rank").collect()
+    assert [(r.rec_id, r.title) for r in got] == [("5", "Alpha again"), ("7", "Cc")]
 
 
-def test_slug_recommendations():
-    body = ('<a href="/manga/a-b?x=1">1</a><a href="https://ap.example.test/manga/a-b/">2</a>'
-            '<a href=" /manga/c#top ">3</a><a href="/manga/">4</a>')
-    got = pages.slug_recommendations(body)
-    assert [r["slug"] for r in got] == ["a-b", "c"]
-    assert got[0]["url"] == "https://ap.example.test/manga/a-b?x=1"
+def test_slug_recommendations(spark):
+    plain = ('<div><a href="/manga/a-b?x=1">1</a><a href="https://ap.example.test/manga/a-b/">2</a>'
+             '<a href=" /manga/c#top ">3</a><a href="/manga/">4</a></div>')
+    block = (plain + "<div>If you like this, <b>You might like</b> these</div>"
+             '<section><h3>Recommendations</h3><a href="/manga/d">d</a><p><a href="/manga/d">d</a></p></section>')
+    pages_ = _landed(spark, ("animeplanet", "overview", plain), ("animeplanet", "recommendations", block))
+    got = extract.extract_slug_recommendations(pages_).orderBy("source_id", "rank").collect()
+    assert [(r.source_id, r.slug) for r in got] == [("0", "a-b"), ("0", "c"), ("1", "d"), ("1", "d")]
+    assert got[0].url == "https://ap.example.test/manga/a-b?x=1"
 
 
-def test_embedded_json_and_videos():
+def test_embedded_json_and_videos(spark):
     assert pages.embedded_json('ytInitialData = {"a":"}"};') == '{"a":"}"}'
-    assert pages.embedded_json("no marker here") is None
-    data = {"x": [{"videoRenderer": {"videoId": "abcdefghijk",
-                                     "title": {"runs": [{"text": "A "}, {"text": "b"}]},
+    assert pages.embedded_json("no marker here") is None and pages.embedded_json('ytInitialData = {"a":') is None
+    inner = {"videoId": "inner", "title": {"simpleText": "inside \ud83d"}}
+    data = {"x": [{"videoRenderer": {"videoId": "abcdefghijk", "title": {"runs": [{"text": "A "}, {"text": "b"}]},
                                      "ownerText": {"runs": [{"text": "ch", "navigationEndpoint": {
                                          "browseEndpoint": {"browseId": "UC1"}}}]},
-                                     "viewCountText": {"simpleText": "1,234 views"}}},
+                                     "viewCountText": {"simpleText": "1,234 views"},
+                                     "more": {"videoRenderer": inner}}},
                   {"videoRenderer": {"title": {"simpleText": "no id"}}}]}
     page = "var ytInitialData = " + json.dumps(data).replace("=", "\\x3d") + ";"
-    got = pages.videos(pages.embedded_json(page))
-    assert got == [{"video_id": "abcdefghijk", "title": "A b", "channel_title": "ch",
-                    "channel_id": "UC1", "view_text": "1,234 views", "audio_language": None,
-                    "default_language": None, "description": None}]
+    rows = extract.video_rows(_landed(spark, ("video", "search", page))).orderBy("position").collect()
+    assert [(r.position, r.video_id, r.channel_title, r.channel_id, r.view_text) for r in rows] == [
+        (1, "abcdefghijk", "ch", "UC1", "1,234 views"), (2, "inner", None, None, None)]
+    assert rows[0].title == "A b" and rows[1].title.startswith("inside ")
+
+
+def test_one_bad_page_leaves_the_others(spark):
+    """Markup and data made up to be nested far too deeply."""
+    deep = '<div class="review">' * 3000 + "deep" + "</div>" * 3000
+    nested = "ytInitialData = {\"a\":" + "[" * 100_000 + "]" * 100_000 + "};"
+    good = 'ytInitialData = {"videoRenderer":{"videoId":"ok"}};'
+    pages_ = _landed(spark, ("animeplanet", "reviews", deep), ("animeplanet", "reviews", '<p class="review">fine</p>'),
+                     ("video", "search", nested), ("video", "search", good))
+    assert "fine" in {r.text for r in extract.extract_comments(pages_).collect()}
+    assert [r.video_id for r in extract.video_rows(pages_).collect()] == ["ok"]
+
+
+def test_unreadable_pages_are_reported(spark, monkeypatch):
+    row = {"source": "mal", "page_type": "info", "http_code": 200, "body": "<p>"}
+    monkeypatch.setattr(pages, "parse", lambda body: 1 / 0)
+    assert "ZeroDivisionError" in extract._read_nodes(row)[0]["problem"]
 
 
-def test_archived_video_ids():
+def test_archived_video_ids(spark):
     ids = "".join(f'"videoId":"{i:011d}",' for i in [1, 2, 1, 3])
     body = f"<script>var ytInitialData = {{{ids}}}</script><script>\"videoId\":\"99999999999\"</script>"
-    assert pages.search_video_ids(body) == ["00000000001", "00000000002", "00000000003"]
-    watch = '<script>{"viewCount":"0"}</script><script>{"viewCount":"42"}</script>'
-    assert pages.watch_view_count(watch) is None
-    assert pages.watch_view_count('<script>x</script><script>{"viewCount":"42"}</script>') == 42
+    watch = ['<script>{"viewCount":"0"}</script><script>{"viewCount":"42"}</script>',
+             '<script>x</script><script>{"viewCount":"42"}</script>', '<script>"viewCount":"99999999999999999999"</script>']
+    rows = extract.extract_video_ids(_landed(spark, ("video", "search", body), *[("video", "watch", w) for w in watch]))
+    assert sorted((r.kind, r.position, r.video_id, r.view_count) for r in rows.collect()) == [
+        ("search", 1, "00000000001", None), ("search", 2, "00000000002", None), ("search", 3, "00000000003", None),
+        ("watch", 1, "2", 42)]
 
 
-def test_series_recommendations_keep_repeats():
+def test_series_recommendations_keep_repeats(spark):
     body = ('<a href="https://mu.test/series/ab1/x?y=1">One</a><a href="/series/cd2">Two</a>'
             '<a href="https://mu.test/series/ab1/x">One again</a><a href="/people/3">no</a>')
-    got = [(r["rec_id"], r["title"]) for r in pages.series_recommendations(body)]
+    rows = extract.extract_series_recommendations(_landed(spark, ("mangaupdates", "series", body)))
+    got = [(r.rec_id, r.title) for r in rows.orderBy("rank").collect()]
     assert got == [("ab1/x", "One"), ("cd2", "Two"), ("ab1/x", "One again")]
