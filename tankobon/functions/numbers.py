@@ -11,8 +11,11 @@ DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 def truncated_long(c: Column | str) -> Column:
     """A decimal text truncated toward zero; NaN, infinities, junk and overflow give NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    guarded = F.when(c.rlike(DECIMAL_PATTERN), F.trim(c))
-    return guarded.try_cast("decimal(38,10)").try_cast("bigint")
+    text = F.when(c.rlike(DECIMAL_PATTERN), F.regexp_replace(c, r"\s", ""))
+    whole = F.regexp_extract(text, r"^[+-]?\d*", 0)  # cut as text, since a decimal type would round
+    return (F.when(text.rlike("[eE]"), text.try_cast("double").try_cast("bigint"))
+            .when(whole.rlike(r"\d"), whole.try_cast("bigint"))
+            .when(text.isNotNull(), F.lit(0).cast("bigint")))
 
 
 def guarded_double(c: Column | str) -> Column:

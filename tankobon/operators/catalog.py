@@ -12,11 +12,15 @@ from tankobon.operators import star
 from tankobon.operators.marts import current_manga, latest_by
 
 
-def current_entities(docs: DataFrame) -> DataFrame:
-    """One entity per id: the latest ``fetched_at`` (ties greatest ``_id``)."""
+def current_entities(docs: DataFrame, **fields: str) -> DataFrame:
+    """One entity per id: the latest ``fetched_at`` (ties greatest ``_id``).
+
+    ``fields`` names the values to keep by their path in the entity, so that
+    whole documents are neither read nor shuffled.
+    """
     e = star.valid_entities(docs).select(
-        F.col("e.id").alias("entity_id"), "_id",
-        iso_utc("fetched_at").alias("fetched_ts"), "e")
+        F.col("e.id").alias("entity_id"), "_id", iso_utc("fetched_at").alias("fetched_ts"),
+        *[F.col(f"e.{path}").alias(name) for name, path in fields.items()])
     return latest_by(e, "entity_id", ["fetched_ts", "_id"])
 
 
@@ -29,8 +33,8 @@ def catalog_title_record(manga: DataFrame, covers: DataFrame, stats: DataFrame)
         truncated_long("attributes.year").alias("year"),
         F.try_element_at(F.filter("relationships", lambda r: r["type"] == "cover_art"),
                          F.lit(1))["id"].alias("cover_id"))
-    cover_files = current_entities(covers).select(
-        F.col("entity_id").alias("cover_id"), F.col("e.attributes.fileName").alias("cover_file_name"))
+    cover_files = current_entities(covers, cover_file_name="attributes.fileName").select(
+        F.col("entity_id").alias("cover_id"), "cover_file_name")
     scores = (stats.filter(F.col("statistics").isNotNull() & F.col("mangaId").isNotNull())
               .groupBy(F.col("mangaId").alias("manga_id"))
               .agg(F.avg("statistics.rating.average").alias("avg_score")))

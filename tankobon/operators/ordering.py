@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tankobon.session import land
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -21,10 +23,11 @@ def global_row_number(df: DataFrame, order: list[str], name: str = "row_number",
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = (ranged
-              .withColumn("__mid", F.monotonically_increasing_id())
-              .withColumn("__pid", F.shiftright("__mid", _LOCAL_BITS))
-              .withColumn("__local", F.col("__mid") - F.shiftleft(F.col("__pid"), _LOCAL_BITS)))
+    # Stored once: a second run of the range partitioning may cut elsewhere.
+    tagged = land(ranged
+                  .withColumn("__mid", F.monotonically_increasing_id())
+                  .withColumn("__pid", F.shiftright("__mid", _LOCAL_BITS))
+                  .withColumn("__local", F.col("__mid") - F.shiftleft(F.col("__pid"), _LOCAL_BITS)), "ranged")
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__pid",

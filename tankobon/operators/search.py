@@ -208,7 +208,8 @@ def preferred_translation(facts: DataFrame, priority: tuple[str, ...] = LANGUAGE
     rank = F.lit(len(priority))
     for i, lang in reversed(list(enumerate(priority))):
         rank = F.when(F.col("translated_language") == lang, F.lit(i)).otherwise(rank)
-    cand = facts.filter(F.col("translated_language").isin(*priority) & F.col("chapter").isNotNull())
+    cand = (facts.filter(F.col("translated_language").isin(*priority) & F.col("chapter").isNotNull())
+            .select("manga_id", "chapter", "chapter_id", "translated_language", "publish_at"))
     best = first_by(cand, ["manga_id", "chapter"],
                     [rank, F.col("publish_at").isNull(), F.col("publish_at"), F.col("chapter_id")])
     return best.select("manga_id", "chapter", "chapter_id", "translated_language")
@@ -219,7 +220,7 @@ def preferred_translation(facts: DataFrame, priority: tuple[str, ...] = LANGUAGE
 def search_creators(creators: DataFrame, name_part: str | None = None,
                     ids: list[str] | None = None) -> DataFrame:
     """Current creators whose name contains ``name_part`` (any case) or whose id is listed."""
-    cr = current_entities(creators).select("entity_id", F.col("e.attributes.name").alias("label"))
+    cr = current_entities(creators, label="attributes.name").select("entity_id", "label")
     if name_part:
         cr = cr.filter(F.lower("label").contains(name_part.lower()))
     if ids:
@@ -230,16 +231,17 @@ def search_creators(creators: DataFrame, name_part: str | None = None,
 def search_covers(covers: DataFrame, locale: str | None = None, ids: list[str] | None = None,
                   titles: list[str] | None = None, uploaders: list[str] | None = None) -> DataFrame:
     """Current covers by locale, cover id, title (``manga`` edge) or uploader (``user`` edge)."""
-    co = current_entities(covers)
+    edges = {"relationships": "relationships"} if titles or uploaders else {}
+    co = current_entities(covers, label="attributes.fileName", locale="attributes.locale", **edges)
     if locale is not None:
-        co = co.filter(F.col("e.attributes.locale") == locale)
+        co = co.filter(F.col("locale") == locale)
     if ids:
         co = co.filter(F.col("entity_id").isin(*ids))
     for kind, wanted in (("manga", titles), ("user", uploaders)):
         if wanted:
-            co = co.filter(F.exists(F.coalesce("e.relationships", F.array()),
+            co = co.filter(F.exists(F.coalesce("relationships", F.array()),
                                     lambda r: (r["type"] == kind) & r["id"].isin(*wanted)))
-    return co.select("entity_id", F.col("e.attributes.fileName").alias("label"))
+    return co.select("entity_id", "label")
 
 
 def list_tags(tags: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def site_key(source: Column, url: Column) -> Column:
     """The title key a site puts in its URLs: numeric id, slug or series id."""
     mal = F.nullif(F.regexp_extract(url, r"^.*?/manga/(\d*)", 1), F.lit(""))
     after_last = F.regexp_extract(url, r"^.*/manga/(.*)$", 1)
-    slug = F.regexp_replace(F.regexp_replace(after_last, r"[?#].*$", ""), r"^/+|/+$", "")
+    slug = F.regexp_extract(after_last, r"^/*([^/?#]*)", 1)
     ap = F.when(url.contains("/manga/") & (slug != ""), slug)
     mu = F.when(url.contains("/series/"), F.regexp_extract(url, r"/series/([^/?#]*)", 1))
     return (F.when(source == "mal", mal).when(source == "animeplanet", ap)
@@ -147,7 +147,7 @@ def resolve_recommendation_ids(docs: DataFrame) -> DataFrame:
     rec = F.coalesce(entry_mal, entry_url,
                      digits(string_at("$.url")), digits(string_at("$.recommendation_url")),
                      digits(string_at("$.href")),
-                     digits(F.coalesce(F.to_json(v), F.col("raw"))))
+                     digits(F.col("raw")))
     return recs.select("manga_id", (F.col("pos") + 1).cast("int").alias("position"),
                        rec.alias("rec_manga_id"))
 

@@ -49,15 +49,16 @@ def lean_star_export(spark: SparkSession, root: str) -> DataFrame:
 def wide_star_export(spark: SparkSession, root: str) -> DataFrame:
     """Twenty-three wide star tables as minimally quoted CSV seeds, with a completeness report.
 
-    The report gives, per table, the rows in, the rows kept by the wide rule
-    (first three columns filled) and the smallest filled-column count.
+    Every row is written.  The report gives, per table, the rows written, how
+    many have their first three columns filled, and the smallest number of
+    filled columns among those.
     """
     docs = _docs(spark, root)
     out = work_dir(spark, "wide-seeds")
     report = None
     for name, df in star.star_tables(docs, "wide").items():
-        kept, completeness = cleaning.drop_incomplete_rows(df, "wide")
-        seeds.write_seed_csv(kept, f"{out}/{name}", "wide")
+        completeness = cleaning.drop_incomplete_rows(df, "wide")[1]
+        seeds.write_seed_csv(df, f"{out}/{name}", "wide")
         part = completeness.select(F.lit(name).alias("table_name"), "rows_in", "rows_kept",
                                    "min_filled")
         report = part if report is None else report.unionByName(part)

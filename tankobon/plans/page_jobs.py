@@ -379,8 +379,7 @@ EXTRACT_URL_KEYS_SQL = """
 SELECT url, source,
   CASE WHEN source = 'mal' THEN nullif(regexp_extract(url, '^.*?/manga/(\\d*)', 1), '')
        WHEN source = 'animeplanet' THEN CASE WHEN contains(url, '/manga/') THEN nullif(
-            regexp_replace(regexp_replace(regexp_extract(url, '^.*/manga/(.*)$', 1), '[?#].*$', ''),
-                           '^/+|/+$', '', 'g'), '') END
+            regexp_extract(url, '^.*/manga/+([^/?#]*)', 1), '') END
        WHEN source = 'mangaupdates' THEN CASE WHEN contains(url, '/series/')
             THEN regexp_extract(url, '/series/([^/?#]*)', 1) END END AS site_key
 FROM (SELECT url, min(source) AS source FROM landed_pages

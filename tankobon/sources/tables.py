@@ -9,6 +9,7 @@ columns down to the fields a job touches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tankobon.sources import schemas
@@ -36,7 +37,9 @@ def load_optional(spark: SparkSession, root: str, name: str,
         if ddl is not None:
             reader = reader.schema(ddl)
         df = reader.parquet(collection_path(root, name))
-    except AnalysisException:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if fields:
         df = df.select(*fields)
@@ -82,7 +85,9 @@ def read_collection(spark: SparkSession, location: str, name: str,
         try:
             df = read_json_collection(spark, location, name,
                                       multiline=_is_json_array(spark, location))
-        except AnalysisException:
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
     else:
         return load_optional(spark, location, name, fields)
@@ -91,5 +96,5 @@ def read_collection(spark: SparkSession, location: str, name: str,
 
 def _is_json_array(spark: SparkSession, path: str) -> bool:
     """A JSON export that starts with '[' is one array document, else JSON lines."""
-    head = spark.read.text(path).limit(1).collect()
-    return bool(head) and head[0][0].lstrip().startswith("[")
+    head = spark.read.text(path).select(F.substring(F.ltrim("value"), 1, 1)).first()
+    return head is not None and head[0] == "["

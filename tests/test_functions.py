@@ -111,3 +111,42 @@ def test_guarded_double(spark):
     from tankobon.functions.numbers import guarded_double
     assert _apply(spark, ["7.5", " 8 ", "NaN", "x", None], guarded_double) == [7.5, 8.0, None,
                                                                                None, None]
+
+
+def test_rules_at_their_edges(spark):
+    """Values just beyond what a rule accepts."""
+    from tankobon.functions.numbers import truncated_long
+    from tankobon.functions.times import iso_utc
+    from tankobon.functions.views import view_count
+    numbers = {"7.99999999999": 7, "-7.99999999999": -7, "-.9": 0, " 2010.0 ": 2010, "1.9e1": 19, "99999999999999999999": None,
+               "1e30": None, "12a": None, "": None}
+    rows = spark.createDataFrame([(t,) for t in numbers], "t string")
+    assert {r[0]: r[1] for r in rows.select("t", truncated_long("t")).collect()} == numbers
+    times = spark.createDataFrame([("2024-01-01\n",), ("2024-01-01 ",), ("2024-01-01",)], "t string")
+    assert [r[0] is None for r in times.select(iso_utc("t")).collect()] == [True, True, False]
+    views = spark.createDataFrame([("5 luợt xem",), ("5 lượt xem",)], "t string")
+    assert [r[0] for r in views.select(view_count("t")).collect()] == [5_000_000, 5]
+
+
+def test_recommended_id_from_the_text_as_written(spark):
+    from tankobon.operators.sites import resolve_recommendation_ids
+    raw = '{"title":"see /manga/5/x","alt":"/manga/7/y"}'
+    docs = spark.createDataFrame([(1, [raw])], "manga_id long, recommendations array<string>")
+    assert resolve_recommendation_ids(docs).first()["rec_manga_id"] == "5"
+
+
+def test_global_row_numbers_are_gapless(spark):
+    from pyspark.sql import functions as F
+    from tankobon.operators.ordering import global_row_number
+    table = spark.range(400_000).select(F.xxhash64("id").alias("key"), F.col("id").cast("string").alias("other"))
+    numbered = global_row_number(table, ["key"])
+    assert numbered.agg(F.countDistinct("row_number"), F.min("row_number"), F.max("row_number")).first()[:] == (
+        400_000, 1, 400_000)
+
+
+def test_components_of_a_long_chain_and_a_star(spark):
+    from tankobon.operators.graph import connected_components
+    edges = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (200, 200), (None, 3)]
+    found = {r["node"]: r["component"] for r in
+             connected_components(spark.createDataFrame(edges, "x long, y long"), "x", "y").collect()}
+    assert found == {k: 1 for k in range(1, 41)} | {k: 100 for k in range(100, 160)} | {200: 200}
