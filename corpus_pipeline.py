@@ -31,7 +31,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
     described = quality.describe(docs.select("doc_id", "text"), keep_text=False)
     model = quality.fit(described.join(labels, "doc_id"))
-    return quality.score(quality.describe(docs), model).where("predicted = 1").select(*docs.columns)
+    return quality.rate(docs, model).where("predicted = 1").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

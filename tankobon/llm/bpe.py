@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tankobon.llm import buffers, pretokens
 from tankobon.session import ship_package
 
-CACHED_SLICES = 400_000
+CACHED_SLICES = 200_000
 
 
 def read_ranks(path: str) -> bytes:

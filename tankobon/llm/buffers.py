@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 
 from tankobon.session import ship_package
 
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 
 #: ASCII capitals to small letters, other bytes as they are.
 LOWER = np.arange(256, dtype=np.uint8)

@@ -43,7 +43,7 @@ COORDINATES = 32
 MISS = 1e-5
 LONG_LIST = 4096
 BLOCK = 2048
-BLOCK_SHINGLES = 1 << 22
+BLOCK_SHINGLES = 1 << 20
 
 _random = np.random.Generator(np.random.PCG64(71))
 _STEP = _random.integers(0, 2**64, 1024, dtype=np.uint64) | np.uint64(1)

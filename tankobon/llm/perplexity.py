@@ -1,7 +1,7 @@
 """Language-model scores of documents: a byte model and a word baseline.
 
 The model is a context tree of bytes with escapes and symbol exclusion,
-trained on the training documents and frozen (``ppm``).  The baseline gives
+trained on the training documents and frozen (``long_contexts``).  The baseline gives
 every word its smoothed share of the training words.
 
 Word counts grow with the corpus, so they stay a distributed table.  Only the
@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankobon.llm import buffers, ppm
+from tankobon.llm import buffers, long_contexts, ppm
 from tankobon.session import land, ship_package
 
-ORDER = 3
+ORDER = 5
 FREQUENT = 1 << 18
 END = 0  # stands for the end of a text, which counts as a word
 
@@ -32,7 +32,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in buffers.pieces(batches, "text", 4 * buffers.PIECE_BYTES):
+        for rows, data, offsets in buffers.pieces(batches, "text", 8 * buffers.PIECE_BYTES):
             words, n = np.unique(buffers.word_hashes(data, offsets)[0].view(np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(np.append(words, END)), pa.array(np.append(n, len(rows)))],
                                              ["word", "n"])
@@ -51,8 +51,8 @@ def score_documents(docs: DataFrame, training: DataFrame, order: int = ORDER) ->
     all texts are scored under uniform shares.
     """
     symbols = ppm.byte_symbols(training)
-    grams = ppm.count_grams(training, symbols, order).toArrow().to_pandas()
-    prices = ppm.compile_prices(grams["gram"].to_numpy(), grams["n"].to_numpy(), symbols, order)
+    grams = long_contexts.count_grams(training, symbols, order).toArrow().to_pandas()
+    prices = long_contexts.compile_prices(grams["gram"].to_numpy(), grams["n"].to_numpy(), symbols, order)
     counts = land(word_counts(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().to_pandas().sort_values("word")

@@ -59,7 +59,7 @@ def grams(data: np.ndarray, offsets: np.ndarray, symbols: np.ndarray, order: int
     Every text has one number more than it has bytes: its end.
     """
     begins = offsets + np.arange(1, len(offsets) + 1) * order
-    padded = np.zeros(len(data) + order * len(offsets), np.int32)
+    padded = np.zeros(len(data) + order * len(offsets), np.int32 if BITS * (order + 1) < 31 else np.int64)
     coded = symbols[data]
     for a, b, at in zip(offsets[:-1].tolist(), offsets[1:].tolist(), begins[:-1].tolist()):
         padded[at:at + b - a] = coded[a:b]

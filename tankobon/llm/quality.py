@@ -127,3 +127,12 @@ def score(described: DataFrame, model: QualityModel, threshold: float = 0.7) ->
 
     return (described.withColumn("score", scored("stats"))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")).drop("stats"))
+
+
+def rate(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
+    """The table with ``score`` and ``predicted``, computed from ``text`` in one pass."""
+    def compute(rows, data, offsets):
+        found = model.score(text_statistics(data, offsets))
+        return [found, (found >= threshold).astype(np.int32)]
+
+    return buffers.with_text_columns(docs, "score double, predicted int", compute)
