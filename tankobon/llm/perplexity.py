@@ -54,10 +54,10 @@ def score_documents(docs: DataFrame, training: DataFrame, order: int = ORDER) ->
     grams = long_contexts.count_grams(training, symbols, order).toArrow().to_pandas()
     prices = long_contexts.compile_prices(grams["gram"].to_numpy(), grams["n"].to_numpy(), symbols, order)
     counts = land(word_counts(training), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    total, distinct, ends = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)),
+                                       F.coalesce(F.sum(F.when(F.col("word") == END, F.col("n"))), F.lit(0))).first()
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().to_pandas().sort_values("word")
     common, n = top["word"].to_numpy(), top["n"].to_numpy()
-    ends = int(n[common == END].sum())
     gains = np.log10(n + 1.0)
     share = float(np.log10(total + distinct + 1))
     model = docs.sparkSession.sparkContext.broadcast((prices, common, gains))
