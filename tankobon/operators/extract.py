@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tankobon.functions import pages as rules
+from tankobon.functions.numbers import guarded_double
 from tankobon.functions.views import view_count
 from tankobon.operators.ordering import last_by
 from tankobon.session import ship_package
@@ -306,6 +307,26 @@ def extract_jsonld_reviews(pages: DataFrame) -> DataFrame:
             .select("source_id", "fetched_at", "position", "author", "text"))
 
 
+def extract_rated_reviews(pages: DataFrame) -> DataFrame:
+    """JSON-LD reviews with score and date, of review pages that show no reviews themselves.
+
+    Pages landed several times at one moment count once, by their greatest body.
+    """
+    shown = F.exists("nodes", lambda n: n["kind"].isin("comment", "other comment") & (n["text"] != ""))
+    nodes = page_nodes(_one_body(pages, ["source_id", "fetched_at"]), ("animeplanet", "reviews")).filter(~shown)
+    more = F.col("item.more")
+    return (_ranked(nodes, _nodes("linked review"), "position", more["author"].alias("author"),
+                    guarded_double(more["score"]).alias("score"), more["date"].alias("review_date"),
+                    more["text"].alias("text"))
+            .select("source_id", "fetched_at", "position", "author", "score", "review_date", "text"))
+
+
+def _one_body(pages: DataFrame, fetch: list[str]) -> DataFrame:
+    """One page with content per site, page type and fetch: the one with the greatest body."""
+    ok = pages.filter((F.col("http_code") == 200) & (F.col("body") != ""))
+    return last_by(ok, ["source", "page_type", *fetch], [F.col("body"), F.col("page_no"), F.col("url")])
+
+
 # ----------------------------------------------------------------------------- recommendations
 
 def id_recommendations(nodes: DataFrame, limit: int | None = 20) -> DataFrame:

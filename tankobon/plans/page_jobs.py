@@ -62,6 +62,22 @@ def extract_slug_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return extract.extract_slug_recommendations(_pages(spark, root))
 
 
+def extract_rated_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews with score and date from the structured data of review pages."""
+    return extract.extract_rated_reviews(load(spark, root, "source_pages"))
+
+
+def normalize_video_text(spark: SparkSession, root: str) -> DataFrame:
+    """First comments and whole transcript of every stored video text."""
+    texts = load(spark, root, "video_texts")
+    comments = texts.select("video_id", F.posexplode("comments").alias("at", "c")).select(
+        "video_id", (F.col("at") + 1).alias("position"), F.col("c.authorDisplayName").alias("author"), "c.text",
+        F.col("c.likeCount").alias("like_count"), F.col("c.publishedAt").alias("published_at"))
+    segments = texts.select("video_id", F.posexplode("segments").alias("position", "s")).select(
+        "video_id", "position", "s.text")
+    return videos.normalize_video_text(comments, segments)
+
+
 def unreadable_pages(spark: SparkSession, root: str) -> DataFrame:
     """Site pages that the parsers cannot read, with the reason."""
     return extract.unreadable_pages(_pages(spark, root))

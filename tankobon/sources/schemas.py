@@ -108,6 +108,12 @@ source string, first_seen_at timestamp, last_seen_at timestamp,
 manga_ids array<string>, queries array<string>
 """
 
+VIDEO_TEXTS = """
+video_id string, fetched_at string,
+comments array<struct<authorDisplayName:string, text:string, likeCount:bigint, publishedAt:string>>,
+segments array<struct<text:string, start:double, duration:double>>
+"""
+
 COLLECTIONS: dict[str, str] = {
     "tag_docs": TAG_DOCS,
     "manga_docs": MANGA_DOCS,
@@ -121,6 +127,8 @@ COLLECTIONS: dict[str, str] = {
     "source_envelopes": SOURCE_ENVELOPES,
     "endpoint_docs": ENDPOINT_DOCS,
     "video_docs": VIDEO_DOCS,
+    "source_pages": LANDED_PAGES,
+    "video_texts": VIDEO_TEXTS,
 }
 
 # The eight catalog collections that the star-schema exports read.

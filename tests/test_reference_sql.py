@@ -8,9 +8,9 @@ import pytest
 
 from conftest import data_dir, duck_rows, rows_of
 from tankobon.plans import (export_jobs, incremental_jobs, mart_jobs, page_jobs, search_jobs,
-                            star_jobs)
+                            star_jobs, title_jobs)
 
-MODULES = [star_jobs, mart_jobs, incremental_jobs, page_jobs, search_jobs, export_jobs]
+MODULES = [star_jobs, mart_jobs, incremental_jobs, page_jobs, search_jobs, export_jobs, title_jobs]
 
 
 def _cases():
