@@ -24,6 +24,7 @@ from tankobon.llm import buffers
 LEVELS = 2
 SLOTS = 64
 
+_NEXT = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_NAMES = buffers.mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -44,37 +45,41 @@ def _toss(names: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _join(names: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Names of the phrases that begin at ``starts``, each a hash of its names in order."""
-    lengths = np.diff(np.append(starts, len(names)))
-    joined = names[starts]
-    for k in range(1, int(lengths.max(initial=1))):
-        more = np.flatnonzero(lengths > k)
-        joined[more] = buffers.mix(joined[more]) + names[starts[more] + k]
+    joined, at, rest = names[starts], np.arange(len(starts)), starts + 1
+    ends = np.append(starts[1:], len(names))
+    while len(at):
+        going = rest < ends[at]
+        at, rest = at[going], rest[going]
+        joined[at] = joined[at] * _NEXT + names[rest]
+        rest = rest + 1
     return buffers.mix(joined)
 
 
-def parse(names: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def parse(names: np.ndarray, offsets: np.ndarray,
+          symbols: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The next level of the hierarchy: phrase names and where each text begins in them.
 
     Runs of one repeated name become one name first, since coins need
-    neighbours that differ.
+    neighbours that differ.  ``symbols`` are shorter stand-ins for the names
+    (the bytes of the text) to toss coins with.
     """
+    symbols = names if symbols is None else symbols
     if not len(names):
         return names, offsets
     filled = np.diff(offsets) > 0
     fresh = np.ones(len(names), bool)
-    np.not_equal(names[1:], names[:-1], out=fresh[1:])
+    np.not_equal(symbols[1:], symbols[:-1], out=fresh[1:])
     fresh[offsets[:-1][filled]] = True
     runs = np.flatnonzero(fresh)
     if len(runs) < len(names):
         lengths = np.diff(np.append(runs, len(names))).astype(np.uint64)
         offsets = np.searchsorted(runs, offsets)
-        names = names[runs]
+        names, symbols = names[runs], symbols[runs]
         long = lengths > 1
         names[long] = buffers.mix(names[long] + lengths[long])
-        # A renamed run could equal its neighbour only by a clash of hashes; the toss below allows it.
     first = offsets[:-1][filled]
-    coins = names
-    for _ in range(3):
+    coins = symbols
+    for _ in range(3 if symbols.itemsize > 1 else 2):
         coins = _toss(coins, first)
     peak = np.zeros(len(coins), bool)
     peak[1:] = coins[1:] > coins[:-1]
@@ -84,14 +89,12 @@ def parse(names: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return _join(names, starts), np.searchsorted(starts, offsets)
 
 
-_EMPTY = "ffffffff"
-
-
 def sketches(data: np.ndarray, offsets: np.ndarray, levels: int = LEVELS) -> list[str]:
     """The fingerprint of each text: its slots, 8 hexadecimal digits each."""
-    names = _BYTE_NAMES[data]
+    names, symbols = _BYTE_NAMES[data], data
     for _ in range(levels):
-        names, offsets = parse(names, offsets)
+        names, offsets = parse(names, offsets, symbols)
+        symbols = None
     slots = np.full((len(offsets) - 1) * SLOTS, 0xFFFFFFFF, np.uint32)
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     values = np.minimum(names >> np.uint64(32), np.uint64(0xFFFFFFFE)).astype(np.uint32)
@@ -111,10 +114,16 @@ def fingerprint(docs: DataFrame, name: str = "fingerprint", keep_text: bool = Tr
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of common phrases of two fingerprints, 0 to 1; 1 for equal ones."""
-    def cell(print_: Column, k: Column) -> Column:
-        return F.substring(print_, k * 8 + 1, F.lit(8))
+    empty = F.unhex(F.lit("ffffffff"))
+
+    def share(pair: Column) -> Column:
+        def slot(name: str, k: Column) -> Column:
+            return F.substring(pair[name], k * 4 + 1, F.lit(4))
+
+        slots = F.sequence(F.lit(0), F.lit(SLOTS - 1))
+        either = F.filter(slots, lambda k: (slot("a", k) != empty) | (slot("b", k) != empty))
+        return F.size(F.filter(either, lambda k: slot("a", k) == slot("b", k))) / F.size(either)
 
-    slots = F.sequence(F.lit(0), F.lit(SLOTS - 1))
-    either = F.size(F.filter(slots, lambda k: (cell(a, k) != _EMPTY) | (cell(b, k) != _EMPTY)))
-    both = F.size(F.filter(slots, lambda k: (cell(a, k) != _EMPTY) & (cell(a, k) == cell(b, k))))
-    return F.when(a == b, F.lit(1.0)).otherwise(both / either)
+    # An array of one element names the bytes, so that they are read once.
+    pair = F.array(F.struct(F.unhex(a).alias("a"), F.unhex(b).alias("b")))
+    return F.when(a == b, F.lit(1.0)).otherwise(F.transform(pair, share)[0])
