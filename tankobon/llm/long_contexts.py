@@ -29,6 +29,8 @@ from tankobon.llm import buffers, ppm
 from tankobon.session import land, ship_package
 
 GRAMS = 1 << 21
+#: Distinct grams that a task adds up before it passes them on.
+MOST_HELD = 1 << 20
 ESCAPE = 1 << 60
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -47,7 +49,7 @@ def count_grams(docs: DataFrame, symbols: np.ndarray, order: int, most: int = GR
             found, times = np.unique(ppm.grams(data, offsets, symbols, order)[0], return_counts=True)
             both, where = np.unique(np.concatenate([grams, found]), return_inverse=True)
             grams, n = both, np.bincount(where, np.concatenate([n, times]), len(both)).astype(np.int64)
-            if len(grams) > 2 * most:
+            if len(grams) > MOST_HELD:
                 yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
                 grams, n = grams[:0], n[:0]
         yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])

@@ -51,8 +51,9 @@ def score_documents(docs: DataFrame, training: DataFrame, order: int = ORDER) ->
     all texts are scored under uniform shares.
     """
     symbols = ppm.byte_symbols(training)
-    grams = long_contexts.count_grams(training, symbols, order).toArrow().to_pandas()
+    grams = long_contexts.count_grams(training, symbols, order).toArrow()
     prices = long_contexts.compile_prices(grams["gram"].to_numpy(), grams["n"].to_numpy(), symbols, order)
+    del grams
     counts = land(word_counts(training), "word-counts")
     total, distinct, ends = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)),
                                        F.coalesce(F.sum(F.when(F.col("word") == END, F.col("n"))), F.lit(0))).first()
