@@ -17,8 +17,8 @@ def build_session(master: str | None = None, app_name: str = "tankobon",
 
     UTC session time zone (documents carry UTC or zoneless times), AQE with
     partition coalescing and skew-join splitting (chapter and statistics data
-    are heavily skewed toward a few titles), Arrow for the page parsers, and no
-    web UI.  ``shuffle_partitions`` defaults to 8 for a local master and is
+    are heavily skewed toward a few titles), Arrow for the page parsers,
+    streaming state on disk rather than in memory, and no web UI.  ``shuffle_partitions`` defaults to 8 for a local master and is
     left to the cluster's configuration otherwise (AQE coalesces small
     shuffles either way).
     """
@@ -36,6 +36,8 @@ def build_session(master: str | None = None, app_name: str = "tankobon",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

@@ -1,121 +1,107 @@
-"""A table kept as numbered versions, one per committed micro-batch.
-
-Each micro-batch reads the newest committed version, merges its rows in and
-writes version ``batch=<id>``; Spark's ``_SUCCESS`` marker commits it.  A
-retried batch whose version is already committed is skipped, so a replay
-after a failure is harmless, and a version is never overwritten while it
-is being read.  Paths may be on any Hadoop file system.
-
-With ``buckets`` the table is split by a hash of its key into that many
-buckets, and a batch rewrites only the buckets its rows fall in: version
-``batch=<id>`` then holds just those buckets, and the current table is, per
-bucket, the newest committed version holding it.
+"""Tables that streams keep current, written one folder per micro-batch.
+
+Spark's ``_SUCCESS`` marker commits a folder, and a batch whose folder is
+committed is skipped when it is retried, so a replay after a failure is
+harmless.  Nothing is overwritten while it is being read.  Paths may be on any
+Hadoop file system.
+
+``VersionedTable`` holds a whole result per batch, for streams that publish all
+their rows each time.  ``MergedTable`` holds only each batch's own rows: readers
+merge them, and every ``COMPACT_AFTER`` batches the merged rows are written as a
+new base.  Either removes folders that are no longer needed, but only those that
+the same object has written.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-BUCKET = "bucket"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+COMPACT_AFTER = 16
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, key: str | None = None,
-                 buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = key
-        self.buckets = buckets
+        self._written: list[str] = []
+
+    def _path(self, *names: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([self.path, *names]))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _folders(self, kind: str) -> list[int]:
+        """Batch ids of the committed folders of a kind, ascending."""
+        files, path = self._path()
+        if not files.exists(path):
+            return []
+        names = [entry.getPath().getName() for entry in files.listStatus(path)]
+        ids = sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{kind}="))
+        return [i for i in ids if files.exists(self._path(f"{kind}={i}", "_SUCCESS")[1])]
 
-    # -- layout ---------------------------------------------------------------
-    def _version_path(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
+    def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/{kind}={batch_id}")
+        self._written.append(f"{kind}={batch_id}")
 
-    def bucket_of(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+    def _expire(self, needed: set[str]) -> None:
+        """Remove folders that this object has written and no reader starts from any more."""
+        for name in [n for n in self._written if n not in needed]:
+            files, path = self._path(name)
+            files.delete(path, True)
+            self._written.remove(name)
 
     def committed(self) -> list[int]:
         """Committed batch ids, ascending."""
-        fs, p = _fs(self.spark, self.path)
-        if not fs.exists(p):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("batch="):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        return self._folders("batch")
 
     def has(self, batch_id: int) -> bool:
-        fs, _ = _fs(self.spark, self.path)
-        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-            self._version_path(batch_id), "_SUCCESS")
-        return bool(fs.exists(marker))
-
-    def _bucket_paths(self, before: int | None, wanted: set[int] | None) -> list[str]:
-        """Per bucket, the folder of the newest committed version holding it."""
-        fs, _ = _fs(self.spark, self.path)
-        newest: dict[int, str] = {}
-        for v in self.committed():
-            if before is not None and v >= before:
-                continue
-            for st in fs.listStatus(_fs(self.spark, self._version_path(v))[1]):
-                name = st.getPath().getName()
-                if st.isDirectory() and name.startswith(f"{BUCKET}="):
-                    b = int(name.split("=", 1)[1])
-                    if wanted is None or b in wanted:
-                        newest[b] = f"{self._version_path(v)}/{name}"
-        return list(newest.values())
-
-    # -- reads ----------------------------------------------------------------
-    def _read(self, before: int | None, wanted: set[int] | None = None) -> DataFrame | None:
-        if self.buckets is None:
-            versions = [v for v in self.committed() if before is None or v < before]
-            return self.spark.read.parquet(self._version_path(versions[-1])) if versions else None
-        paths = self._bucket_paths(before, wanted)
-        if not paths:
-            return None
-        return (self.spark.read.option("basePath", self.path).parquet(*paths).drop("batch"))
+        return batch_id in self.committed()
 
     def latest(self) -> DataFrame | None:
-        df = self._read(None)
-        return df.drop(BUCKET) if df is not None and self.buckets else df
+        versions = self.committed()
+        return self.spark.read.parquet(f"{self.path}/batch={versions[-1]}") if versions else None
+
+    def commit(self, batch_id: int, rows: DataFrame) -> None:
+        """Publish a whole result; the version before it stays for readers that have begun."""
+        if not self.has(batch_id):
+            self._write("batch", batch_id, rows)
+            self._expire({f"batch={v}" for v in self.committed()[-2:]})
+
 
-    def latest_before(self, batch_id: int, wanted: set[int] | None = None) -> DataFrame | None:
-        return self._read(batch_id, wanted)
+class MergedTable(VersionedTable):
+    """A keyed table fed with rows; ``merge`` reduces any rows to one per key, in whatever order they came."""
 
-    # -- writes ---------------------------------------------------------------
-    def commit(self, batch_id: int, df: DataFrame) -> None:
-        writer = df.write.mode("overwrite")
-        if self.buckets is not None:
-            writer = writer.partitionBy(BUCKET)
-        writer.parquet(self._version_path(batch_id))
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame],
+                 compact_after: int = COMPACT_AFTER):
+        super().__init__(spark, path)
+        self.merge, self.compact_after = merge, compact_after
 
-    def merge_batch(self, batch_id: int, rows: DataFrame, merge) -> None:
-        """Merge ``rows`` into the table as version ``batch_id`` (skipped when committed)."""
+    def _needed(self) -> list[str]:
+        """The newest base and the batches after it."""
+        base = self._folders("base")[-1:]
+        return [f"base={b}" for b in base] + [f"batch={v}" for v in self.committed() if not base or v > base[0]]
+
+    def has(self, batch_id: int) -> bool:
+        return batch_id in self.committed() or any(batch_id <= b for b in self._folders("base"))
+
+    def latest(self) -> DataFrame | None:
+        parts = [self.spark.read.parquet(f"{self.path}/{name}") for name in self._needed()]
+        return self.merge(reduce(DataFrame.unionByName, parts)) if parts else None
+
+    def commit(self, batch_id: int, rows: DataFrame) -> None:
+        """Add a batch's rows; what is written grows with the batch, but for the occasional new base."""
         if self.has(batch_id):
             return
-        if self.buckets is None:
-            self.commit(batch_id, merge(self.latest_before(batch_id), rows))
-            return
-        rows = rows.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
-        # the touched bucket numbers: at most ``buckets`` small integers
-        touched = {r[0] for r in rows.select(BUCKET).distinct().collect()}
-        if not touched:
-            return
-        current = self.latest_before(batch_id, touched)
-        self.commit(batch_id, merge(current, rows))
+        before = set(self._needed())
+        self._write("batch", batch_id, self.merge(rows))
+        if len(self._needed()) > self.compact_after:
+            self._write("base", batch_id, self.latest())
+            self._expire(before | set(self._needed()))  # readers may still be at what was current before
+        else:
+            self._expire(before | {f"batch={batch_id}"})
 
 
 def stream_path(root: str, name: str) -> str:
