@@ -111,10 +111,15 @@ def tags_of_current(current: DataFrame, tags: DataFrame) -> DataFrame:
 
 def related_series(related: DataFrame) -> DataFrame:
     """Per title: distinct related entities of any type, and the sorted relation types."""
-    b = star.bridge_manga_related(related)
-    return (b.groupBy(F.col("related_group_id").alias("manga_id"))
-            .agg(F.countDistinct("entity_id").alias("num_related_manga"),
-                 _sorted_join(F.collect_list("relation_type")).alias("related_types")))
+    b = star.bridge_manga_related(related).withColumnRenamed("related_group_id", "manga_id")
+    entities = b.groupBy("manga_id").agg(F.countDistinct("entity_id").alias("num_related_manga"))
+    # Types are counted before they are gathered, so a title's edges never meet in one list.
+    types = (b.filter("relation_type is not null").groupBy("manga_id", "relation_type")
+             .agg(F.count(F.lit(1)).cast("int").alias("n")).groupBy("manga_id")
+             .agg(F.array_sort(F.collect_list(F.struct("relation_type", "n"))).alias("types")))
+    repeated = F.flatten(F.transform("types", lambda t: F.array_repeat(t["relation_type"], t["n"])))
+    return entities.join(types, "manga_id", "left").select(
+        "manga_id", "num_related_manga", F.array_join(repeated, ", ").alias("related_types"))
 
 
 MART_COLUMNS = (

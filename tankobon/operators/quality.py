@@ -6,6 +6,8 @@ NULL is never a uniqueness, range or accepted-value violation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,9 +59,10 @@ def mart_tests(mart: DataFrame) -> dict[str, tuple[str, str, DataFrame]]:
     }
 
 
-def mart_test_report(mart: DataFrame) -> DataFrame:
-    out = None
+def run_mart_tests(mart: DataFrame, folder: str) -> DataFrame:
+    """Write each test's violating rows under ``folder`` and report how many were written."""
+    report = []
     for test, column, rows in mart_tests(mart).values():
-        part = summary(test, column, rows)
-        out = part if out is None else out.unionByName(part)
-    return out
+        rows.write.mode("overwrite").parquet(f"{folder}/{test}")
+        report.append(summary(test, column, mart.sparkSession.read.schema(mart.schema).parquet(f"{folder}/{test}")))
+    return reduce(DataFrame.unionByName, report)

@@ -225,10 +225,7 @@ def build_popularity_mart(spark: SparkSession, docs: dict[str, DataFrame], out:
     mart.write.mode("overwrite").parquet(f"{out}/fact_manga_popularity")
     paths["fact_manga_popularity"] = f"{out}/fact_manga_popularity"
     landed = spark.read.parquet(f"{out}/fact_manga_popularity")
-    report = quality.mart_test_report(landed)
-    report.write.mode("overwrite").parquet(f"{out}/tests/report")
-    for test, _, rows in quality.mart_tests(landed).values():
-        rows.write.mode("overwrite").parquet(f"{out}/tests/{test}")
+    quality.run_mart_tests(landed, f"{out}/tests").write.mode("overwrite").parquet(f"{out}/tests/report")
     paths["tests"] = f"{out}/tests"
     return paths
 
@@ -248,9 +245,7 @@ def mart_data_tests(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "mart-tests")
     mart.write.mode("overwrite").parquet(f"{out}/mart")
     landed = spark.read.parquet(f"{out}/mart")
-    for test, _, rows in quality.mart_tests(landed).values():
-        rows.write.mode("overwrite").parquet(f"{out}/violations/{test}")
-    return quality.mart_test_report(landed)
+    return quality.run_mart_tests(landed, f"{out}/violations")
 
 
 def catalog_title_record(spark: SparkSession, root: str) -> DataFrame:

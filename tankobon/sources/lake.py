@@ -27,23 +27,18 @@ def with_lake_partitions(df: DataFrame, time_col: str = "fetched_at",
             .drop("__d"))
 
 
-FILES_PER_DAY = 8
 MAX_RECORDS_PER_FILE = 1_000_000
 
 
-def write_raw_lake(df: DataFrame, root: str, time_col: str = "fetched_at",
-                   key_col: str = "_id", files_per_day: int = FILES_PER_DAY) -> None:
+def write_raw_lake(df: DataFrame, root: str, time_col: str = "fetched_at", key_col: str = "_id") -> None:
     """Append documents under ``root/source=/YYYY=/MM=/DD=`` as gzip JSON lines.
 
-    Rows are clustered by partition folder before the write, so each task
-    writes few folders (no small-file explosion), and each folder is spread
-    over ``files_per_day`` tasks by the key hash, so one source holding a
-    large share of the rows does not end up in one task; files are also cut
-    at ``MAX_RECORDS_PER_FILE`` rows.
+    Rows are dealt by partition folder before the write, so each task writes
+    few folders (no small-file explosion); a folder with very many rows is
+    split over several tasks by its size at run time.  Files are also cut at
+    ``MAX_RECORDS_PER_FILE`` rows.
     """
-    landed = with_lake_partitions(df, time_col, key_col)
-    spread = F.pmod(F.xxhash64("key_sha1"), F.lit(files_per_day))
-    (landed.repartition(*PARTITIONS, spread)
+    (with_lake_partitions(df, time_col, key_col).hint("rebalance", *PARTITIONS)
      .write.mode("append")
      .partitionBy(*PARTITIONS)
      .option("compression", "gzip")
@@ -61,7 +56,7 @@ def read_raw_lake(spark: SparkSession, root: str, schema: str | None = None) ->
 
 def lake_partition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per source and date as found in the landed lake."""
-    landed = spark.read.option("basePath", root).json(root).select(*PARTITIONS)
+    landed = read_raw_lake(spark, root, "_id string").select(*PARTITIONS)
     return (landed.groupBy("source", "YYYY", "MM", "DD").agg(F.count(F.lit(1)).alias("rows"))
             .select("source",
                     F.col("YYYY").cast("int").alias("year"),

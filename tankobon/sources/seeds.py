@@ -27,10 +27,15 @@ _COMMON = {
 }
 
 
+# Quoted line breaks keep a file from being split, so files are kept small.
+MAX_RECORDS_PER_FILE = 500_000
+
+
 def write_seed_csv(df: DataFrame, path: str, profile: str = "lean") -> None:
     """Write one seed folder with a header line (also for an empty table)."""
     (df.write.mode("overwrite")
      .options(**_COMMON)
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .option("quoteAll", "true" if profile == "lean" else "false")
      .csv(path))
 

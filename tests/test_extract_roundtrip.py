@@ -125,3 +125,20 @@ def test_envelopes_from_pages(spark):
     facts = {r._id: (r.status, r.review_count, r.recommendation_count)
              for r in site_ops.assemble_envelope_facts(*page_jobs.site_parts(pages)).collect()}
     assert facts["mal_1"] == ("ok", 1, 1) and facts["anilist_7"] == ("ok", 0, 1)
+
+
+def test_titles_without_an_info_page_get_envelopes(spark):
+    """Reviews, comments or recommendations alone make an envelope, and a page fetched anew counts once."""
+    from tankobon.plans import page_jobs
+    later = T0 + dt.timedelta(days=1)
+    review = f"<html>{_review_html('r1', 'zed', '8', 'x' * 5000, [1] * 7)}</html>"
+    series = '<div class="commentText">good</div><a href="https://mu.test/series/k2/other">Other</a>'
+    rows = [("mal", "5", "reviews", 1, "u", 200, review, T0), ("mal", "5", "reviews", 1, "u", 200, review + " ", later),
+            ("mangaupdates", "k1", "series", 2, "u", 200, series, T0),
+            ("animeplanet", "s", "reviews", 1, "u", 403, "", T0)]
+    parts = page_jobs.site_parts(spark.createDataFrame(rows, PAGES))
+    found = {r._id: r for r in sites.assemble_source_documents(*parts).collect()}
+    assert set(found) == {"mal_5", "mu_k1", "ap_s"}
+    assert [len(r.text) for r in found["mal_5"].reviews] == [5000] and found["mal_5"].status == "ok"
+    assert [(r.id, r.title) for r in found["mu_k1"].recommendations] == [("k2/other", "Other")]
+    assert found["ap_s"].status == "forbidden_reviews"

@@ -34,6 +34,33 @@ def test_mart_title_without_children(spark):
     assert row.related_types is None
 
 
+def test_mart_build_keeps_rejects_and_violations(spark, tmp_path):
+    """Two titles with known measures, one bad status, one rating out of range, one rejected document."""
+    from tankobon.plans.mart_jobs import build_popularity_mart
+    from tankobon.sources.schemas import CATALOG_COLLECTIONS
+    given = {n: [] for n in CATALOG_COLLECTIONS} | {
+        "manga_docs": [{"_id": "1", "id": "a", "attributes": {"title": {"en": "A"}, "status": "ongoing", "version": 1,
+                                                              "tags": [{"id": "t1"}, {"id": "t2"}]}},
+                       {"_id": "2", "id": "b", "attributes": {"title": {"en": "B"}, "status": "paused", "version": 1}},
+                       {"_id": "3", "id": None, "attributes": {"version": 1}}],
+        "tag_docs": [{"_id": "t1", "attributes": {"name": {"en": "Drama"}}}, {"_id": "t2", "attributes": {"name": {"en": "Action"}}}],
+        "stat_snapshots": [{"_id": f"s{k}", "mangaId": m, "statistics": {"follows": f, "rating": {"average": r}}}
+                           for k, (m, f, r) in enumerate([("a", 10, 8.0), ("a", 20, 6.0), ("b", 5, 11.0)])],
+        "related_docs": [{"_id": "a", "relationships": [{"id": "b", "type": "manga", "related": "sequel"},
+                                                        {"id": "x", "type": "author", "related": "sequel"}]}]}
+    out = build_popularity_mart(spark, {n: docs(spark, n, rows) for n, rows in given.items()}, str(tmp_path))
+    mart = {r.manga_id: r for r in spark.read.parquet(out["fact_manga_popularity"]).collect()}
+    assert set(mart) == {"a", "b"}
+    a = mart["a"]
+    assert (a.total_follows, a.avg_rating, a.tags_list, a.num_related_manga, a.related_types) == (
+        30, 7.0, "Action, Drama", 2, "sequel, sequel")
+    report = {r.test_name: r.violations for r in spark.read.parquet(f"{out['tests']}/report").collect()}
+    assert report == {"not_null": 0, "unique": 0, "accepted_range": 1, "accepted_values": 1}
+    kept = {t: [r.manga_id for r in spark.read.parquet(f"{out['tests']}/{t}").collect()] for t in report}
+    assert kept == {"not_null": [], "unique": [], "accepted_range": ["b"], "accepted_values": ["b"]}
+    assert sum(r.rejected for r in spark.read.parquet(out["rejects"]).collect()) == 1
+
+
 def test_related_series_counts_people_and_covers(spark):
     related = docs(spark, "related_docs", [{"_id": "m1", "relationships": [
         {"id": "r1", "type": "manga", "related": "sequel"},
