@@ -105,14 +105,12 @@ def search_titles(manga: DataFrame, text: str | None = None,
         cond = cond & (iso_utc("attributes.createdAt") >= F.to_timestamp(F.lit(created_since)))
     if updated_since:
         cond = cond & (iso_utc("attributes.updatedAt") >= F.to_timestamp(F.lit(updated_since)))
-    hits = cand.filter(cond)
-    links = title_tags(cand)
+    tag_ids = F.transform("attributes.tags", lambda t: t["id"])
     for tag in include_tags or []:
-        hits = hits.join(links.filter(F.col("tag_id") == tag).select(F.col("manga_id").alias("id")),
-                         "id", "left_semi")
+        cond = cond & F.coalesce(F.array_contains(tag_ids, tag), F.lit(False))
     for tag in exclude_tags or []:
-        hits = hits.join(links.filter(F.col("tag_id") == tag).select(F.col("manga_id").alias("id")),
-                         "id", "left_anti")
+        cond = cond & ~F.coalesce(F.array_contains(tag_ids, tag), F.lit(False))
+    hits = cand.filter(cond)
     if chapters is not None and (chapter_languages or groups):
         facts = star.fact_chapters(chapters)
         if chapter_languages:
