@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,22 +37,31 @@ def default_vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class Vocabulary(dict):
-    """Cache from byte slices to their token ids, as the bytes of 32-bit numbers."""
+class Vocabulary:
+    """Ranks of tokens, and a cache from byte slices to their token ids (the bytes of 32-bit numbers).
+
+    When the cache is full it becomes the older one, from which slices that
+    are met again move back; the rest goes with the next change.
+    """
 
     def __init__(self, ranks: bytes):
-        super().__init__()
         self.ranks = {base64.b64decode(token): int(rank)
                       for token, rank in (line.split() for line in ranks.splitlines() if line)}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.cached: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def encode(self, slices: list[bytes]) -> list[bytes]:
+        """Token ids of each slice; slices new to the cache are merged once each."""
+        if len(self.cached) > CACHED_SLICES:
+            self.older, self.cached = self.cached, {}
+        for piece in set(slices).difference(self.cached):
+            self.cached[piece] = self.older.get(piece) or self.token_ids(piece)
+        return list(map(self.cached.__getitem__, slices))
 
-    def __missing__(self, piece: bytes) -> bytes:
-        if len(self) >= CACHED_SLICES:
-            self.clear()
-        whole = self.ranks.get(piece)
-        ids = [whole] if whole is not None else [self.ranks[t] for t in self.merge(piece)]
-        self[piece] = found = np.array(ids, np.int32).tobytes()
-        return found
+    def token_ids(self, piece: bytes) -> bytes:
+        parts = [piece] if piece in self.ranks else self.merge(piece)
+        return array("i", map(self.ranks.__getitem__, parts)).tobytes()
 
     def merge(self, piece: bytes) -> list[bytes]:
         """Join the neighbours of lowest rank, leftmost first, until none has a rank.
@@ -112,7 +122,7 @@ def encode(docs: DataFrame, ranks: bytes, ids: str = "token_ids") -> DataFrame:
             begins = pretokens.boundaries(data, offsets)
             text = data.tobytes()
             places = begins.tolist()
-            found = [vocabulary[text[a:b]] for a, b in zip(places, places[1:] + [len(text)])]
+            found = vocabulary.encode([text[a:b] for a, b in zip(places, places[1:] + [len(text)])])
             upto = np.zeros(len(found) + 1, np.int64)
             np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) >> 2, out=upto[1:])
             lists = pa.ListArray.from_arrays(upto[np.searchsorted(begins, offsets)].astype(np.int32),
@@ -134,8 +144,9 @@ def decode(encoded: DataFrame, ranks: bytes, ids: str = "token_ids", decoded: st
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _vocabulary(ranks).tokens
         for batch in batches:
-            texts = [b"".join([tokens[t] for t in row.values.to_numpy().tolist()]) if row.is_valid else b""
-                     for row in batch.column(ids)]
+            lists = batch.column(ids).fill_null([])
+            flat, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy()).tolist()
+            texts = [b"".join(map(tokens.__getitem__, flat[a:b].tolist())) for a, b in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              [*batch.schema.names, decoded])
 
