@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tankobon.llm import buffers, pretokens
 from tankobon.session import ship_package
 
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 class PieceCounts:
