@@ -15,6 +15,7 @@ from tankobon.llm import bpe, language, mixing, near_duplicates, quality
 from tankobon.session import land
 
 LEAST_LANGUAGE_SCORE = 0.5
+LEAST_SIMILARITY = 80  # percent
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -36,7 +37,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, percent=LEAST_SIMILARITY)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -52,6 +52,15 @@ def test_reader_takes_header_filters_and_gives_back_others():
     assert reader.wanted == [("warc-type", frozenset(["revisit"]))]
 
 
+def test_pipeline_drops_copies_that_share_four_fifths(spark):
+    import corpus_pipeline
+    words = [f"w{i}" for i in range(54)]  # 50 shingles; a changed word replaces five, so 45 of 55 are shared
+    near, far = [*words[:20], "new", *words[21:]], [*words[:20], "new", *words[21:40], "new", *words[41:]]
+    texts = [(1, " ".join(words)), (2, " ".join(near)), (3, " ".join(far[::-1])), (4, " ".join(words[::-1]))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()} == {1, 3, 4}
+
+
 def test_pipeline_stages_keep_clean_documents(spark, tiny):
     import corpus_pipeline
     docs = spark.read.parquet(f"{tiny}/documents.parquet")
