@@ -70,6 +70,23 @@ def test_document_scores(spark, monkeypatch, frequent):
     assert score([i for i in range(0, 60, 3) if i % 5]) > score(range(0, 60, 15))  # the common language is likelier
 
 
+@pytest.mark.parametrize("held", [0, 300])
+def test_scores_use_all_grams_though_tasks_hold_few(spark, held):
+    random.seed(9)
+    rows = [(i, _text("aa" if i % 5 else "bb", 40)) for i in range(40)] + [(90, "ka \u00e9 to" * 9), (91, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    training = docs.where("doc_id < 30")
+    found = {r["doc_id"]: r["score"] for r in perplexity.score_documents(docs, training, held=held).collect()}
+    symbols = ppm.byte_symbols(training)
+    texts = [t.encode() for _, t in rows]
+    codes, upto = ppm.grams(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]), symbols, 5)
+    grams, n = np.unique(codes[:upto[30]], return_counts=True)
+    assert len(grams) > 300
+    logs = long_contexts.compile_prices(grams, n, symbols, 5).of(codes)
+    for (i, _), log in zip(rows, np.add.reduceat(logs, upto[:-1])):
+        assert found[i] == pytest.approx(log / math.log(10), rel=1e-5)
+
+
 def test_quality_of_unseen_texts(spark):
     random.seed(8)
     rows = []
