@@ -6,10 +6,12 @@ operator of this package to all rows and returns a narrow result.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankobon.llm import bpe, language, mixing, near_duplicates, neighbours, perplexity, quality, token_counts, warc
+from tankobon.llm import (bpe, language, mixing, near_duplicates, neighbours, ngram_join, perplexity, quality,
+                          token_counts, warc, whitening)
 from tankobon.session import land, work_dir
 
 
@@ -97,3 +99,33 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.when(response, F.sha2("payload", 256)).otherwise(F.substring_index("payload_digest", ":", -1))
         .alias("payload_digest"),
         "record_type", warc.page_number(F.col("refers_to")).alias("refers_to"))
+
+
+def similar_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Size of every document's set of four-word n-grams, and its component of similar documents."""
+    return ngram_join.similar_documents(_read(spark, root, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, root: str, components: int = 8, steps: int = 1024,
+                     offset: int = 100_000) -> DataFrame:
+    """Vectors in whole steps of 1/``steps``, whitened, one row per vector and component.
+
+    Beside the whitened value: the vector's exact squared deviation from the
+    mean, the component's share of the whole variance, and how far the
+    covariance of all whitened values is from the identity.
+    """
+    entry = lambda c: F.floor(c.cast("double") * steps) + offset
+    vectors = land(whitening.usable(_read(spark, root, "embeddings"), "embedding")
+                   .select("vec_id", F.transform("embedding", entry).alias("x")), "whole-steps")
+    found = whitening.moments(vectors, "x")
+    model = whitening.fit(found)
+    deviation = whitening.squared_deviation("x", found.count, [int(s) for s in found.sums])
+    whitened = land(whitening.whiten(vectors, "x", model, components).where("whitened is not null")
+                    .select("vec_id", deviation.alias("deviation"), "whitened"), "whitened")
+    spread = whitening.moments(whitened, "whitened").covariance
+    error = float(abs(spread - np.eye(len(spread))).max(initial=0))
+    shares = F.array(*[F.lit(float(v / model.total)) for v in model.values[:components]])
+    return (whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(found.count).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(shares, F.col("place")).alias("explained"),
+                    F.lit(error).alias("identity_error")))
