@@ -38,6 +38,8 @@ WIDTH = 4
 SIMILARITY = 85  # percent
 #: N-grams that a task holds at a time.
 FRAGMENT = 1 << 21
+#: N-grams that a task gathers before it posts them.
+POSTED = 1 << 20
 #: Sets in one class of sizes are up to so many times as large as others.
 SIZE_STEP = 4
 BLOCK = 2048
@@ -88,43 +90,62 @@ def _set_id(key: bytes | None) -> int | None:
 
 
 def fragments(docs: DataFrame, width: int, percent: int, cuts: dict[int, int]) -> DataFrame:
-    """Each distinct set's part in each fragment: ``band``, ``cut``, ``set_id`` and packed ``grams``.
+    """The parts of all distinct sets by fragment (``band`` and ``cut``).
 
-    ``cuts`` gives the number of fragments per size class.  A set is also
-    posted in the next class if that holds sets similar to it.  A task posts
-    equal sets once.
+    A row holds what some thousand sets have in one fragment: ``ids`` of the
+    sets, their ``sizes`` there, and their packed ``grams``.  ``cuts`` gives the
+    number of fragments per size class.  A set is also posted in the next class
+    if that holds sets similar to it.  A task posts equal sets once.
     """
     ship_package(docs.sparkSession)
     ends = {k: np.linspace(0, 2.0**64, n + 1)[1:-1].astype(np.uint64) for k, n in cuts.items()}
 
+    def posted(sets: list[np.ndarray], ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+        sizes = np.array([len(s) for s in sets])
+        first, last = _band(sizes), _band(sizes * 100 / percent)
+        for band, bounds in ends.items():
+            own = np.flatnonzero((first == band) | (last == band))
+            if not len(own):
+                continue
+            gram = np.concatenate([sets[k] for k in own])
+            owner = np.repeat(own, sizes[own])
+            cut = np.searchsorted(bounds, gram, "right")
+            order = np.argsort(cut, kind="stable")
+            gram, owner, cut = gram[order], owner[order], cut[order]
+            part = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (cut[1:] != cut[:-1])))
+            row = np.flatnonzero(np.append(True, cut[part][1:] != cut[part][:-1]))
+            lists = pa.array(np.append(row, len(part)).astype(np.int32))
+            packed = gram.view(np.uint8).reshape(-1, 8)[:, :_GRAM_BYTES].tobytes()
+            at = (np.append(part[row], len(gram)) * _GRAM_BYTES).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(row), band, np.int32)), pa.array(cut[part[row]].astype(np.int32)),
+                 pa.ListArray.from_arrays(lists, pa.array(ids[owner[part]])),
+                 pa.ListArray.from_arrays(lists, pa.array(np.diff(np.append(part, len(gram))).astype(np.int32))),
+                 pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(at), pa.py_buffer(packed)])],
+                ["band", "cut", "ids", "sizes", "grams"])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
+        seen: set[bytes] = set()
+        sets, ids, held = [], [], 0
         for _, data, offsets in buffers.pieces(batches, "text"):
-            bands, places, ids, parts = [], [], [], []
             for found in shingle_sets(data, offsets, width):
                 key = _set_key(found) if len(found) else None
-                if key is None or key in seen:
-                    continue
-                seen.add(key)
-                packed = found.view(np.uint8).reshape(-1, 8)[:, :_GRAM_BYTES].tobytes()
-                own = _set_id(key)
-                for band in {_band(len(found)), _band(len(found) * 100 / percent)} & ends.keys():
-                    cut = np.searchsorted(ends[band], found, "right")
-                    at = np.flatnonzero(np.append(True, cut[1:] != cut[:-1]))
-                    places += cut[at].tolist()
-                    at = at.tolist()
-                    parts += [packed[a * _GRAM_BYTES:b * _GRAM_BYTES] for a, b in zip(at, [*at[1:], len(found)])]
-                    bands += [band] * len(at)
-                    ids += [own] * len(at)
-            yield pa.RecordBatch.from_arrays([pa.array(bands, pa.int32()), pa.array(places, pa.int32()),
-                                              pa.array(ids, pa.int64()), pa.array(parts, pa.binary())],
-                                             ["band", "cut", "set_id", "grams"])
-
-    return docs.select("text").mapInArrow(scan, "band int, cut int, set_id long, grams binary")
-
-
-def _band(size: float) -> int:
-    return int(np.floor(np.log(size) / np.log(SIZE_STEP) + 1e-9))
+                if key is not None and key not in seen:
+                    seen.add(key)
+                    sets.append(found)
+                    ids.append(_set_id(key))
+                    held += len(found)
+            if held > POSTED:
+                yield from posted(sets, np.array(ids))
+                sets, ids, held = [], [], 0
+        if sets:
+            yield from posted(sets, np.array(ids))
+
+    return docs.select("text").mapInArrow(scan, "band int, cut int, ids array<long>, sizes array<int>, grams binary")
+
+
+def _band(size: np.ndarray) -> np.ndarray:
+    return np.floor(np.log(size) / np.log(SIZE_STEP) + 1e-9).astype(int)
 
 
 def shared_grams(parts: DataFrame, percent: int) -> DataFrame:
@@ -136,15 +157,14 @@ def shared_grams(parts: DataFrame, percent: int) -> DataFrame:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in buffers.sorted_groups(batches, ["band", "cut"]):
-            ids = rows["set_id"].to_numpy()
-            first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))  # equal sets of several tasks
-            ids = ids[first]
-            packed = rows["grams"].take(pa.array(first)).to_pylist()
-            size = np.fromiter(map(len, packed), np.int64, len(packed)) // _GRAM_BYTES
-            wide = np.zeros((int(size.sum()), 8), np.uint8)
-            wide[:, :_GRAM_BYTES] = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, _GRAM_BYTES)
-            gram = wide.view(np.uint64).ravel()
-            owner = np.repeat(np.arange(len(ids)), size)
+            ids, size = [rows[c].combine_chunks().flatten().to_numpy() for c in ("ids", "sizes")]
+            packed = np.frombuffer(b"".join(rows["grams"].to_pylist()), np.uint8).reshape(-1, _GRAM_BYTES)
+            wide = np.zeros((len(packed), 8), np.uint8)
+            wide[:, :_GRAM_BYTES] = packed
+            gram, owner = wide.view(np.uint64).ravel(), np.repeat(np.arange(len(ids)), size)
+            once = np.zeros(len(ids), bool)  # several tasks may have posted a set
+            once[np.unique(ids, return_index=True)[1]] = True
+            gram, owner = gram[once[owner]], owner[once[owner]]
             _, name, held = np.unique(gram, return_inverse=True, return_counts=True)
             held = held[name]
             shared = np.bincount(owner[held > 1], minlength=len(ids))
@@ -166,7 +186,7 @@ def shared_grams(parts: DataFrame, percent: int) -> DataFrame:
                  pa.array(np.append(np.zeros(n, np.int64), gram.view(np.int64)), mask=np.arange(n + m) < n)],
                 ["band", "cut", "set_id", "shared", "gram"])
 
-    return (parts.repartition("band", "cut").sortWithinPartitions("band", "cut", "set_id")
+    return (parts.repartition("band", "cut").sortWithinPartitions("band", "cut")
             .mapInArrow(count, "band int, cut int, set_id long, shared long, gram long"))
 
 
