@@ -34,11 +34,15 @@ def iso_utc(c: Column | str) -> Column:
 
 
 def epoch_seconds(c: Column | str) -> Column:
-    """Epoch-seconds text (decimal or exponent form) to a timestamp; NaN and junk give NULL."""
+    """Epoch-seconds text (decimal or exponent form) to a timestamp; NaN and junk give NULL.
+
+    Digits beyond microseconds are cut off as text, since a cast would round.
+    """
     c = _col(c)
     guarded = F.when(c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), F.trim(c))
-    micros = (guarded.try_cast("decimal(38,9)") * F.lit(1000000)).try_cast("bigint")
-    return F.timestamp_micros(micros)
+    plain = F.when(guarded.rlike("[eE]"), guarded.try_cast("decimal(38,18)").cast("string")).otherwise(guarded)
+    cut = F.regexp_replace(plain, r"(\.\d{6})\d+$", "$1")
+    return F.timestamp_micros((cut.try_cast("decimal(38,6)") * F.lit(1000000)).try_cast("bigint"))
 
 
 def utc_date(ts: Column | str) -> Column:

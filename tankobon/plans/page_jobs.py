@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tankobon.functions.language import snippet_language, title_language
 from tankobon.functions.views import view_count
-from tankobon.operators import extract, incremental, sites, videos
+from tankobon.operators import extract, influence, incremental, sites, videos
 from tankobon.operators.ordering import last_by
 from tankobon.session import land, work_dir
 from tankobon.sources.tables import load
@@ -266,6 +266,13 @@ def reverse_recommendations(spark: SparkSession, root: str) -> DataFrame:
         sites.resolve_recommendation_ids(load(spark, root, "endpoint_docs")))
 
 
+def recommendation_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Titles scored by how strongly the whole network of recommendations leads to them."""
+    docs = load(spark, root, "endpoint_docs")
+    return influence.influence(docs.select("manga_id"),
+                               influence.recommendation_links(sites.resolve_recommendation_ids(docs)))
+
+
 def top_reviewed_titles(spark: SparkSession, root: str) -> DataFrame:
     return sites.top_reviewed_titles(load(spark, root, "endpoint_docs"), 5)
 

@@ -7,10 +7,10 @@ import os
 import pytest
 
 from conftest import data_dir, duck_rows, rows_of
-from tankobon.plans import (export_jobs, incremental_jobs, mart_jobs, page_jobs, search_jobs,
-                            star_jobs, title_jobs)
+from tankobon.plans import (export_jobs, incremental_jobs, mart_jobs, page_jobs, release_jobs,
+                            search_jobs, star_jobs, title_jobs)
 
-MODULES = [star_jobs, mart_jobs, incremental_jobs, page_jobs, search_jobs, export_jobs, title_jobs]
+MODULES = [star_jobs, mart_jobs, incremental_jobs, page_jobs, search_jobs, export_jobs, title_jobs, release_jobs]
 
 
 def _cases():
