@@ -68,15 +68,19 @@ def extract_url_keys(pages: DataFrame) -> DataFrame:
 MANIFEST_SCHEMA = "baseUrl string, chapter struct<hash:string, data:array<string>>"
 
 
-def chapter_pages(pages: DataFrame) -> DataFrame:
-    """One row per page image of a chapter from its latest landed manifest."""
-    m = (pages.filter((F.col("source") == "catalog_api") & (F.col("page_type") == "manifest")
-                      & (F.col("http_code") == 200) & F.col("body").isNotNull())
-         .select(F.col("source_id").alias("chapter_id"), "fetched_at", "body",
-                 F.from_json("body", MANIFEST_SCHEMA).alias("j"))
-         .filter(F.col("j.baseUrl").isNotNull() & F.col("j.chapter.hash").isNotNull()
-                 & F.col("j.chapter.data").isNotNull()))
-    latest = last_by(m, ["chapter_id"], [F.col("fetched_at"), F.col("body")])
+def manifests(pages: DataFrame) -> DataFrame:
+    """``chapter_id``, ``fetched_at`` and ``body`` of readable page manifests."""
+    j = F.from_json("body", MANIFEST_SCHEMA)
+    return (pages.filter((F.col("source") == "catalog_api") & (F.col("page_type") == "manifest")
+                         & (F.col("http_code") == 200) & F.col("body").isNotNull())
+            .filter(j["baseUrl"].isNotNull() & j["chapter"]["hash"].isNotNull() & j["chapter"]["data"].isNotNull())
+            .select(F.col("source_id").alias("chapter_id"), "fetched_at", "body"))
+
+
+def manifest_pages(landed: DataFrame) -> DataFrame:
+    """One row per page image of each chapter's latest manifest."""
+    latest = (last_by(landed, ["chapter_id"], [F.col("fetched_at"), F.col("body")])
+              .select("chapter_id", F.from_json("body", MANIFEST_SCHEMA).alias("j")))
     return (latest.select("chapter_id", "j.baseUrl", "j.chapter.hash",
                           F.size("j.chapter.data").alias("total_pages"),
                           F.posexplode("j.chapter.data").alias("pos", "file"))
@@ -85,6 +89,11 @@ def chapter_pages(pages: DataFrame) -> DataFrame:
                     F.col("total_pages").cast("int").alias("total_pages")))
 
 
+def chapter_pages(pages: DataFrame) -> DataFrame:
+    """One row per page image of a chapter from its latest landed manifest."""
+    return manifest_pages(manifests(pages))
+
+
 # ----------------------------------------------------------------------------- GraphQL media
 
 GRAPHQL_SCHEMA = (

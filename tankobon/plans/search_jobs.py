@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankobon.operators import search, star
+from tankobon.operators import search, star, title_index
 from tankobon.operators.marts import current_manga
 from tankobon.plans import duck
+from tankobon.session import work_dir
 from tankobon.sources.tables import load
 
 TITLE_TEXT = "ka"
@@ -16,6 +17,7 @@ TITLE_RATINGS = ["safe", "suggestive"]
 CHAPTER_LANGUAGES = ["en", "vi"]
 CHAPTERS_SINCE = "2024-01-01T00:00:00Z"
 CLOCK = "2025-08-25T00:00:00Z"
+RANKED_TEXT = "dark magik school"
 
 
 def search_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -28,6 +30,13 @@ def search_titles(spark: SparkSession, root: str) -> DataFrame:
                                 TITLE_RATINGS, limit=100, offset=0)
 
 
+def ranked_title_search(spark: SparkSession, root: str) -> DataFrame:
+    """Titles by relevance to a free text with a misspelt word; further searches can use the same index."""
+    index = work_dir(spark, "title-index")
+    title_index.build_index(load(spark, root, "manga_docs"), index)
+    return title_index.search(spark, index, RANKED_TEXT)
+
+
 def search_chapters(spark: SparkSession, root: str) -> DataFrame:
     """Readable en/vi chapters since 2024 of the title with the most chapters."""
     facts = star.fact_chapters(load(spark, root, "chapter_docs"))

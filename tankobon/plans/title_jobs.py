@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tankobon.operators import titles
+from tankobon.operators import linkage, titles
 from tankobon.session import land
 from tankobon.sources.tables import load
 
@@ -31,6 +31,17 @@ def title_site_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return titles.title_site_scorecard(load(spark, root, "manga_docs"), load(spark, root, "source_envelopes"))
 
 
+def match_unlinked_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed links to review sites for titles without one, written as a table.
+
+    Beside it stands a report of how well links that were known and hidden for
+    a trial are found again.
+    """
+    known, envelopes = land(linkage.site_ids(load(spark, root, "manga_docs")), "site-ids"), load(spark, root, "source_envelopes")
+    land(linkage.trial(known, envelopes), "linkage-trial")
+    return land(linkage.match_unlinked_titles(known, envelopes), "proposed-links")
+
+
 def chapter_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     """New chapters from landed chapter lists.
 
