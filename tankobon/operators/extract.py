@@ -265,13 +265,17 @@ def extract_scored_reviews(pages: DataFrame) -> DataFrame:
 def expand_review_reactions(reviews: DataFrame) -> DataFrame:
     """Seven named reaction counts from each review's JSON.
 
-    Without a ``count`` list all are 0; missing trailing counts are 0; a count
-    that is no bigint, and every count of unreadable JSON, is NULL.
+    JSON without the key ``count`` gives 0 throughout, whatever its value is;
+    missing trailing counts are 0; a count that is no bigint, and every count
+    of unreadable JSON, is NULL.
     """
+    # Anything after the first value shows once brackets are put around the text.
+    whole = F.try_parse_json(F.concat(F.lit("["), "reactions", F.lit("]")))
+    readable = F.try_parse_json("reactions").isNotNull() & F.try_variant_get(whole, "$[1]", "variant").isNull() & whole.isNotNull()
     keys, counts = F.json_object_keys("reactions"), F.from_json("reactions", "count array<string>")["count"]
 
     def count(i: int) -> Column:
-        return (F.when(keys.isNull(), None).when(~F.array_contains(keys, "count"), 0)
+        return (F.when(~F.coalesce(readable, F.lit(False)), None).when(~F.coalesce(F.array_contains(keys, "count"), F.lit(False)), 0)
                 .when(F.size(counts) <= i, 0).otherwise(F.get(counts, F.lit(i)).try_cast("bigint")))
 
     return reviews.select("source_id", "page_no", "fetched_at", "position",
@@ -329,13 +333,15 @@ def _one_body(pages: DataFrame, fetch: list[str]) -> DataFrame:
 
 # ----------------------------------------------------------------------------- recommendations
 
-def id_recommendations(nodes: DataFrame, limit: int | None = 20) -> DataFrame:
+def id_recommendations(nodes: DataFrame, limit: int | None = 20, longest_reason: int | None = 200) -> DataFrame:
     """Recommended titles by numeric id: the first link of each id, in order of preference."""
+    beside = lambda n: F.coalesce(n["more"]["beside"], F.lit(""))
+
     def title(n: Column) -> Column:
         return F.struct(F.regexp_extract(n["link"], "/manga/([0-9]+)(?:/|$)", 1).alias("rec_id"),
                         F.substring_index(F.substring_index(n["link"], "/manga/", 2), "/manga/", -1).alias("path"),
                         n["text"].alias("title"), n["link"].alias("url"),
-                        F.substring(F.coalesce(n["more"]["beside"], F.lit("")), 1, 200).alias("reason"))
+                        (beside(n) if longest_reason is None else F.substring(beside(n), 1, longest_reason)).alias("reason"))
 
     links = F.filter(F.transform(_nodes("recommended"), title),
                      lambda t: (F.length(t["title"]) >= 2) & t["path"].rlike("^[0-9]+(/|$)"))
@@ -350,8 +356,8 @@ def extract_id_recommendations(pages: DataFrame) -> DataFrame:
 
 
 def series_recommendations(nodes: DataFrame) -> DataFrame:
-    """Series links of series pages, in page order with repeats; the id follows the last '/series/'."""
-    key = F.substring_index(F.substring_index("item.link", "/series/", -1), "?", 1)
+    """Series links of series pages, in page order with repeats; the id is what follows the last '/series/'."""
+    key = F.regexp_extract(F.substring_index("item.link", "/series/", -1), "^[^/?#]*", 0)
     return _ranked(nodes, _nodes("series"), "rank", key.alias("rec_id"), F.col("item.text").alias("title"),
                    F.col("item.link").alias("url"))
 

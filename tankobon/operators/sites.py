@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tankobon.functions.times import utc_iso_text
+from tankobon.functions.times import epoch_seconds, utc_iso_text
 from tankobon.operators.ordering import last_by, number_within
 
 # Lower-cased body markers of challenge or block pages on the title sites.
@@ -417,6 +417,25 @@ def unpack_data_pages(responses: DataFrame, parent: str, body: str = "body") ->
                     F.get_json_object("document", "$.type").alias("type")))
 
 
+def unpack_api_responses(pages: DataFrame) -> DataFrame:
+    """Landed API responses as entity documents and statistics snapshots.
+
+    An element of a paged list gives its JSON ``document`` with the title
+    (``parent_id``) whose list it is from, and its ``position`` in the page.  An
+    entry of a statistics map gives ``statistics``, with the title as parent.
+    Failed and unreadable responses give nothing.
+    """
+    ok = pages.filter((F.col("source") == "catalog_api") & (F.col("http_code") == 200))
+    lists = (unpack_data_pages(ok.filter(F.col("page_type") == "chapters")
+                               .select(F.struct("source_id", "page_no", "fetched_at").alias("page"), "body").distinct(), "page")
+             .select("type", "id", F.col("parent_id.source_id").alias("parent_id"), F.col("parent_id.page_no").alias("page_no"),
+                     "position", F.col("parent_id.fetched_at").alias("fetched_at"), "document"))
+    snapshots = (unpack_statistics_responses(ok.filter(F.col("page_type") == "statistics"), requested_at="fetched_at")
+                 .select(F.lit("statistics").alias("type"), F.col("_id").alias("id"), F.col("mangaId").alias("parent_id"),
+                         epoch_seconds("snapshotTime").alias("fetched_at"), "statistics").distinct())
+    return lists.unionByName(snapshots, allowMissingColumns=True)
+
+
 def assemble_envelope_facts(info: DataFrame, reviews: DataFrame, recs: DataFrame) -> DataFrame:
     """The store columns of the envelopes ``assemble_source_documents`` would build.
 

@@ -68,14 +68,8 @@ def extract_rated_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_video_text(spark: SparkSession, root: str) -> DataFrame:
-    """First comments and whole transcript of every stored video text."""
-    texts = load(spark, root, "video_texts")
-    comments = texts.select("video_id", F.posexplode("comments").alias("at", "c")).select(
-        "video_id", (F.col("at") + 1).alias("position"), F.col("c.authorDisplayName").alias("author"), "c.text",
-        F.col("c.likeCount").alias("like_count"), F.col("c.publishedAt").alias("published_at"))
-    segments = texts.select("video_id", F.posexplode("segments").alias("position", "s")).select(
-        "video_id", "position", "s.text")
-    return videos.normalize_video_text(comments, segments)
+    """All comments and the whole transcript of every stored video text."""
+    return videos.normalize_video_text(load(spark, root, "video_texts"))
 
 
 def unreadable_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -225,7 +219,7 @@ def site_parts(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         extract.slug_recommendations(readable.filter(F.col("source") == "animeplanet")
                                      .filter(F.col("page_type") != "reviews"), limit=None))
     recommendations = [
-        (extract.id_recommendations(of("mal", "recommendations"), limit=None), "rank"),
+        (extract.id_recommendations(of("mal", "recommendations"), limit=None, longest_reason=None), "rank"),
         (extract.series_recommendations(of("mangaupdates", "series")), "rank"),
         (merged.withColumn("source", F.lit("animeplanet")), "rank"),
         (media.filter(F.col("kind") == "recommendation")

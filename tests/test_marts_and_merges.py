@@ -217,18 +217,17 @@ def test_title_search_queries_clean_distinct_and_cap(spark):
 
 def test_normalize_video_text(spark):
     # made-up comments and transcript segments
-    comments = spark.createDataFrame(
-        [("v", 2, None, "second", None, None), ("v", 1, "a", "first", 3, "t"),
-         ("v", 3, "b", "third", 1, "t")],
-        "video_id string, position int, author string, text string, like_count bigint,"
-        " published_at string")
-    segments = spark.createDataFrame([("v", 2, " b "), ("v", 1, "a"), ("v", 3, "c"), ("w", 1, " ")],
-                                     "video_id string, position int, text string")
-    got = {r.video_id: r for r in videos.normalize_video_text(comments, segments, 2).collect()}
-    assert [c.text for c in got["v"].comments] == ["first", "second"]
-    assert got["v"].comments[1].author == "" and got["v"].comments[1].like_count == 0
-    assert got["v"].transcript == "a  b  c"
-    assert got["w"].transcript is None and got["w"].comments is None
+    def comment(author, text, likes, at):
+        return {"authorDisplayName": author, "text": text, "likeCount": likes, "publishedAt": at}
+    texts = docs(spark, "video_texts", [
+        {"video_id": "v", "comments": [comment("a", " first ", 3, "t"), None, comment(None, None, None, None), comment("b", "x", 1, "t")],
+         "segments": [{"text": "\u00a0a"}, {"text": " "}, {"text": ""}, {"text": None}, None, {"text": "c\n"}]},
+        {"video_id": "w", "segments": [{"text": " "}]}, {"video_id": "x", "comments": []}])
+    got = {r.video_id: r for r in videos.normalize_video_text(texts).collect()}
+    assert [tuple(c) for c in got["v"].comments] == [("a", " first ", 3, "t"), ("", "", 0, ""), ("", "", 0, ""), ("b", "x", 1, "t")]
+    assert got["v"].transcript == "a   c"
+    assert [(got[k].comments, got[k].transcript) for k in "wx"] == [([], None)] * 2
+    assert len(videos.normalize_video_text(texts, 2).filter("video_id = 'v'").first().comments) == 2
 
 
 def test_video_merge_first_and_last_fields_and_replay(spark):

@@ -73,16 +73,18 @@ def test_scored_reviews_and_reactions(spark):
               '<div class="username"><a>{user}</a></div><div class="rating"><span class="num">8'
               '</span></div><div class="text">  {text}  </div>'
               '<div class="open"><a href="/reviews/{rid}">more</a></div></div>')
-    raw = ['{"count": ["3", "1"]}', '{"other": 1}', "not json", None, '{"count": ["99999999999999999999", "2"]}']
+    raw = ['{"count": ["3", "1"]}', '{"other": 1}', "not json", None, '{"count": ["99999999999999999999", "2"]}', "[1]", "5",
+           '{"a": 1} x', '{"a": 1}, 2']
     body = "".join(review.format(user="u", text="good   long text", rid=70 + k,
                                  reactions=f"data-reactions='{r}'" if r else "") for k, r in enumerate(raw))
-    body += review.format(user="u2", text="bad", rid="78", reactions="")
+    body += review.format(user="u2", text="bad", rid="98", reactions="")
     body += review.format(user="u3", text="another review", rid="", reactions="")
     rows = extract.scored_review_rows(_landed(spark, ("mal", "reviews", body)))
     assert [(r.position, r.review_id, r.text) for r in rows.orderBy("position").collect()] == [
-        (k + 1, str(70 + k), "good long text") for k in range(5)]
+        (k + 1, str(70 + k), "good long text") for k in range(len(raw))]
     counts = [tuple(r)[4:] for r in extract.expand_review_reactions(rows).orderBy("position").collect()]
-    assert counts == [(3, 1, 0, 0, 0, 0, 0), (0,) * 7, (None,) * 7, (None,) * 7, (None, 2, 0, 0, 0, 0, 0)]
+    assert counts == [(3, 1, 0, 0, 0, 0, 0), (0,) * 7, (None,) * 7, (None,) * 7, (None, 2, 0, 0, 0, 0, 0),
+                      (0,) * 7, (0,) * 7, (None,) * 7, (None,) * 7]
 
 
 def test_comments_fallback_and_jsonld(spark):
@@ -165,4 +167,4 @@ def test_series_recommendations_keep_repeats(spark):
             '<a href="https://mu.test/series/ab1/x">One again</a><a href="/people/3">no</a>')
     rows = extract.extract_series_recommendations(_landed(spark, ("mangaupdates", "series", body)))
     got = [(r.rec_id, r.title) for r in rows.orderBy("rank").collect()]
-    assert got == [("ab1/x", "One"), ("cd2", "Two"), ("ab1/x", "One again")]
+    assert got == [("ab1", "One"), ("cd2", "Two"), ("ab1", "One again")]
