@@ -123,7 +123,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     usable = vectors.select(F.col("vec_id").cast("long"), vector.alias("vector"), F.size(vector).alias("size"),
                             F.coalesce(is_query, F.lit(False)).alias("asked")).where(
         F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-        & F.exists("vector", lambda x: x != 0))
+        & F.exists("vector", lambda x: x != 0)).distinct()
     coded = land(usable.mapInArrow(codes, "vec_id long, vector array<double>, size int, asked boolean, "
                                           "code binary, length double, aligned double"), "vector-codes")
     rows, asked = coded.agg(F.count(F.lit(1)), F.count_if("asked")).first()
@@ -144,6 +144,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     blocks = (dealt(coded.where("asked"), 0, "down", "across", down, across)
               .union(dealt(coded, 1, "across", "down", across, down))
               .repartition("size", "across", "down").sortWithinPartitions("size", "across", "down", "role"))
-    best = blocks.mapInArrow(search, "query_id long, vec_id long, score double").distinct()
+    best = blocks.mapInArrow(search, "query_id long, vec_id long, score double")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

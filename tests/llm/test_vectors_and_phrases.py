@@ -37,6 +37,14 @@ def test_neighbours_against_exact_search(spark, monkeypatch):
     assert neighbours.nearest(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_repeated_rows_take_no_places(spark):
+    vectors = np.random.default_rng(4).standard_normal((60, 8)).tolist()
+    rows = [*enumerate(vectors), *[(7, vectors[0])] * 30, *[(8, vectors[8])] * 30]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") == 0).collect()
+    assert len(found) == 20 and len({(r["vec_id"], r["score"]) for r in found}) == 20
+
+
 def _names(text, levels=2):
     data, offsets = buffers.flat(pa.array([text]))
     names = phrases._BYTE_NAMES[data]
