@@ -1,11 +1,11 @@
 """Extraction from landed pages as Spark jobs.
 
 Pages are filtered and projected natively first, so only the needed pages and
-columns reach Python.  There ``mapInArrow`` tasks walk the DOM and list each
-page's elements (``page_nodes``), one row per page with its identity and a hash
-of its body, by which copies of a page landed twice are dropped.  Every rule
-after that (which element counts, first per key, ranks, limits) is an
-expression over the list of nodes.
+columns reach Python.  There ``mapInArrow`` tasks list each page's elements and
+texts, one row per page with its identity and a hash of its body, by which
+copies of a page landed twice are dropped.  Every rule after that is an
+expression: ``page_rules`` names the elements that count, and this module ranks
+and limits them.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tankobon.functions import pages as rules
+from tankobon.functions import pages as scripts
+from tankobon.functions.elements import ELEMENT, TEXT, page_elements
 from tankobon.functions.numbers import guarded_double
 from tankobon.functions.views import view_count
+from tankobon.operators import page_rules
 from tankobon.operators.ordering import last_by
 from tankobon.session import ship_package
 
@@ -107,20 +109,33 @@ def map_site_pages(src: DataFrame, parse: Callable[[dict], list[dict]], schema:
 
 # ----------------------------------------------------------------------------- nodes of pages
 
-NODES = "nodes array<struct<kind:string,text:string,link:string,more:map<string,string>>>, problem string"
+LISTED = (f"elements array<struct<{ELEMENT.replace(' ', ':').replace(',:', ',')}>>, texts array<struct<{TEXT.replace(' ', ':').replace(',:', ',')}>>,"
+          " reviews array<struct<author:string,text:string,date:string,score:string>>, problem string")
 SITE_PAGES = (("mal", "info"), ("mal", "reviews"), ("mal", "recommendations"),
               ("animeplanet", "overview"), ("animeplanet", "recommendations"),
               ("animeplanet", "reviews"), ("mangaupdates", "series"))
 
 
-def _read_nodes(row: dict) -> list[dict]:
-    """The nodes of one page, or what keeps it from being read; one bad page must not fail a job."""
+def _listed(row: dict) -> list[dict]:
+    """The elements of one page, or what keeps it from being read; one bad page must not fail a job."""
     if row["http_code"] != 200 or not row["body"]:
-        return [{"nodes": []}]
+        return [{}]
     try:
-        return [{"nodes": rules.page_nodes(row["source"], row["page_type"], row["body"])}]
+        found = page_elements(row["body"])
     except Exception as problem:
-        return [{"nodes": [], "problem": repr(problem)[:500]}]
+        return [{"problem": repr(problem)[:500]}]
+    data = next((dict(e["attributes"]).get("#text") for e in found["elements"]
+                 if e["tag"] == "script" and ("type", "application/ld+json") in e["attributes"]), None)
+    return [found | {"reviews": list(scripts.linked_reviews(data))}]
+
+
+def _listed_pages(pages: DataFrame, kinds: tuple[tuple[str, str], ...], failed: bool = False, carry: list[str] = ()) -> DataFrame:
+    """Landed pages of the given kinds with their elements, copies included."""
+    wanted = F.lit(False)
+    for source, page_type in kinds:
+        wanted = wanted | ((F.col("source") == source) & (F.col("page_type") == page_type))
+    src = site_pages(pages, [s for s, _ in kinds], [t for _, t in kinds], ok_only=not failed, with_body=not failed, carry=carry)
+    return map_site_pages(src.filter(wanted), _listed, LISTED, carry)
 
 
 def page_nodes(pages: DataFrame, *kinds: tuple[str, str], failed: bool = False,
@@ -131,17 +146,14 @@ def page_nodes(pages: DataFrame, *kinds: tuple[str, str], failed: bool = False,
     pages without content, which have no nodes.  ``carry`` names boolean
     columns of the pages to keep.
     """
-    wanted = F.lit(False)
-    for source, page_type in kinds:
-        wanted = wanted | ((F.col("source") == source) & (F.col("page_type") == page_type))
-    src = site_pages(pages, [s for s, _ in kinds], [t for _, t in kinds], ok_only=not failed, with_body=not failed,
-                     carry=carry)
-    return map_site_pages(src.filter(wanted), _read_nodes, NODES, carry).dropDuplicates(PAGE_ID)
+    return (_listed_pages(pages, kinds, failed, carry)
+            .select(*PAGE_ID, *carry, "problem", page_rules.page_nodes(kinds).alias("nodes")).dropDuplicates(PAGE_ID))
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """Site pages that could not be parsed, with the reason."""
-    return (page_nodes(pages, *SITE_PAGES, ("mal", "ranking")).filter(F.col("problem").isNotNull())
+    return (_listed_pages(pages, (*SITE_PAGES, ("mal", "ranking"))).filter(F.col("problem").isNotNull())
+            .select(*PAGE_ID, "problem").dropDuplicates(PAGE_ID)
             .select("source", "source_id", "page_type", "page_no", "fetched_at", "url", "problem"))
 
 
@@ -192,12 +204,12 @@ def _one_per_fetch(rows: DataFrame) -> DataFrame:
     return last_by(rows, ["source_id", "fetched_at"], [F.col("page_no"), F.col("body_sha")])
 
 
-INFO_COLUMNS = ["source_id", "fetched_at", *rules.INFO_FIELDS]
+INFO_COLUMNS = ["source_id", "fetched_at", *page_rules.INFO_FIELDS]
 
 
 def labeled_info(nodes: DataFrame) -> DataFrame:
     fields = _first("info")["more"]
-    return nodes.select(*PAGE_ID, *[fields[f].alias(f) for f in rules.INFO_FIELDS])
+    return nodes.select(*PAGE_ID, *[fields[f].alias(f) for f in page_rules.INFO_FIELDS])
 
 
 def extract_labeled_info(pages: DataFrame) -> DataFrame:
@@ -331,6 +343,23 @@ def _one_body(pages: DataFrame, fetch: list[str]) -> DataFrame:
     return last_by(ok, ["source", "page_type", *fetch], [F.col("body"), F.col("page_no"), F.col("url")])
 
 
+def extract_attributed_comments(pages: DataFrame) -> DataFrame:
+    """Comments of series comment pages with commenter and date, in page order; empty ones are left out."""
+    found = page_nodes(_one_body(pages, ["source_id", "page_no", "fetched_at"]), ("mangaupdates", "comments"))
+    more = F.col("item.more")
+    kept = F.filter(_nodes("signed comment"), lambda n: n["more"]["content"] != "")
+    return (_ranked(found, kept, "position", more["commenter"].alias("commenter"), more["date"].alias("comment_date"),
+                    more["content"].alias("content"))
+            .select("source_id", "page_no", "fetched_at", "position", "commenter", "comment_date", "content"))
+
+
+def extract_anime_info(pages: DataFrame) -> DataFrame:
+    """The information panel of animation pages as text fields, one row per fetch."""
+    fields = _first("info")["more"]
+    return (page_nodes(_one_body(pages, ["source_id", "fetched_at"]), ("mal", "anime"))
+            .select("source_id", "fetched_at", *[fields[f].alias(f) for f in page_rules.ANIME_FIELDS]))
+
+
 # ----------------------------------------------------------------------------- recommendations
 
 def id_recommendations(nodes: DataFrame, limit: int | None = 20, longest_reason: int | None = 200) -> DataFrame:
@@ -407,7 +436,7 @@ def extract_slug_recommendations(pages: DataFrame) -> DataFrame:
 def extract_embedded_json(pages: DataFrame) -> DataFrame:
     """The embedded initial-data object of video search pages (NULL when absent or invalid)."""
     src = site_pages(pages, "video", ["search"], ok_only=False, with_body=False)
-    rows = map_site_pages(src, lambda r: [{"data": rules.embedded_json(r["body"] or "")}],
+    rows = map_site_pages(src, lambda r: [{"data": scripts.embedded_json(r["body"] or "")}],
                           "data string")
     return distinct_pages_output(rows, []).select("source_id", "fetched_at", "data")
 
@@ -432,8 +461,8 @@ def video_rows(pages: DataFrame) -> DataFrame:
     src = site_pages(pages, "video", ["search"], ok_only=False, with_body=False)
 
     def objects(r: dict) -> list[dict]:
-        data = rules.embedded_json(r["body"] or "")
-        return [{"videos": rules.video_objects(data)}] if data else []
+        data = scripts.embedded_json(r["body"] or "")
+        return [{"videos": scripts.video_objects(data)}] if data else []
 
     found = distinct_pages_output(map_site_pages(src, objects, "videos array<string>"), [])
     listed = F.filter(F.transform("videos", lambda v: F.from_json(v, VIDEO)), lambda v: v["videoId"] != "")
@@ -461,16 +490,18 @@ def extract_videos(pages: DataFrame, base: str = VIDEO_BASE) -> DataFrame:
                F.concat(F.lit(f"{base}/channel/"), "channel_id")).alias("channel_url"))
 
 
-def extract_video_ids(pages: DataFrame, cap: int = 50) -> DataFrame:
-    """Archived path: video ids of search pages and the view count of watch pages."""
-    src = site_pages(pages, "video", ["search", "watch"], ok_only=False, with_body=False)
+VIDEO_ID = '"videoId":"([A-Za-z0-9_-]{11})"'
 
-    def read(r: dict) -> list[dict]:
-        body = r["body"] or ""
-        return [{"ids": rules.search_video_ids(body)} if r["page_type"] == "search" else
-                {"views": rules.watch_view_count(body)}]
 
-    found = distinct_pages_output(map_site_pages(src, read, "ids array<string>, views string"), [])
+def extract_video_ids(pages: DataFrame, cap: int = 50) -> DataFrame:
+    """Archived path: video ids of search pages and the view count of watch pages, from their scripts."""
+    src = site_pages(pages, "video", ["search", "watch"], ok_only=False, with_body=False)
+    read = map_site_pages(src, _listed, LISTED)
+    held = lambda part: F.filter(F.transform(F.filter("elements", lambda e: e["tag"] == "script"),
+                                             lambda e: e["attributes"]["#text"]), lambda t: t.contains(part))
+    ids = F.flatten(F.transform(held("ytInitialData"), lambda t: F.regexp_extract_all(t, F.lit(VIDEO_ID), F.lit(1))))
+    views = F.nullif(F.regexp_extract(F.get(held("viewCount"), F.lit(0)), '"viewCount":"([0-9]+)"', 1), F.lit(""))
+    found = distinct_pages_output(read.select(*PAGE_ID, ids.alias("ids"), views.alias("views")), [])
     search = _ranked(found.filter(F.col("page_type") == "search"), _limited(F.array_distinct("ids"), cap), "position",
                      F.lit("search").alias("kind"), F.col("item").alias("video_id"),
                      F.lit(None).cast("bigint").alias("view_count"))

@@ -67,6 +67,16 @@ def extract_rated_reviews(spark: SparkSession, root: str) -> DataFrame:
     return extract.extract_rated_reviews(load(spark, root, "source_pages"))
 
 
+def extract_attributed_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Series comments with their commenter and date."""
+    return extract.extract_attributed_comments(load(spark, root, "source_pages"))
+
+
+def extract_anime_info(spark: SparkSession, root: str) -> DataFrame:
+    """Information panels of landed animation pages."""
+    return extract.extract_anime_info(load(spark, root, "source_pages"))
+
+
 def normalize_video_text(spark: SparkSession, root: str) -> DataFrame:
     """All comments and the whole transcript of every stored video text."""
     return videos.normalize_video_text(load(spark, root, "video_texts"))

@@ -6,23 +6,41 @@ import datetime as dt
 import json
 
 from tankobon.functions import pages
-from tankobon.functions.html import parse
+from tankobon.functions.elements import page_elements
 from tankobon.operators import extract
 
 
-def test_tree_survives_unclosed_markup():
-    root = parse("<div class='a b'><p>one<p>two</div><span>x</span><b>unclosed")
-    assert [p.text() for p in root.select("div.a p")] == ["one", "two"]
-    assert root.select_one("span").text() == "x"
-    assert root.select_one("b").text() == "unclosed"
+def test_elements_survive_unclosed_markup():
+    found = page_elements("<div class='a  b'>x<p>one<p>two</i> more</div><img src=i><span>y</span><b>unclosed<script>s<d</script>")
+    elements, texts = found["elements"], [t["text"] for t in found["texts"]]
+    held = {(e["tag"], *texts[e["begin"]:e["end"]]) for e in elements}
+    assert held == {("div", "x", "one", "two more"), ("p", "one"), ("p", "two more"), ("img",), ("span", "y"), ("b", "unclosed"),
+                    ("script",)}
+    assert elements[0]["classes"] == " a b " and elements[0]["last"] == 2 and elements[1]["parent"] == elements[2]["parent"] == 0
+    assert dict(elements[-1]["attributes"]) == {"#text": "s<d"}
 
 
-def test_selectors():
-    root = parse('<table><tr><td class="t"><a href="/manga/1/x">A</a></td></tr></table>'
-                 '<a href="/manga/2/reviews">B</a><a href="/people/3">C</a>')
-    assert [a.text() for a in root.select("td.t a")] == ["A"]
-    assert [a.text() for a in root.select("a[href*='/manga/']:not([href*='/reviews'])")] == ["A"]
-    assert [a.text() for a in root.select("a[href*='/people/'], a[href*='/manga/']")] == ["A", "B", "C"]
+def test_comments_with_commenter_and_date(spark):
+    """A comment list with one empty entry, and a page without a list (made up for the test)."""
+    listed = ('<li class="comment">outside<p>no</p></li><ul id="comments"><li class="comment first"><a href="/members/7"> Ann </a>'
+              '<span class="date">May 1 </span><p>One <b>two</b></p><div class="postbody">three<p>four</p></div>tail</li>'
+              '<li class="post"><span class="username">Bo</span><p> </p></li>'
+              '<li class="post"><abbr class="published" title="2025-01-01">x</abbr><p>last</p></li></ul>')
+    plain = '<div class="postbody"><p>alone</p></div><li class="post"><p>not this</p></li>'
+    rows = extract.extract_attributed_comments(_landed(spark, ("mangaupdates", "comments", listed), ("mangaupdates", "comments", plain)))
+    assert [(r.source_id, r.position, r.commenter, r.comment_date, r.content) for r in rows.orderBy("source_id", "position").collect()] == [
+        ("0", 1, "Ann", "May 1 ", "One two three four"), ("0", 2, None, None, "four"),
+        ("0", 3, None, "2025-01-01", "last"), ("1", 1, None, None, "alone")]
+
+
+def test_anime_info(spark):
+    body = ('<div><span>Type:</span> <a>TV</a></div><div><span>Genres:</span> none</div><div><span>Genre:</span><a>Action</a><a>x</a></div>'
+            '<div><span>Themes:</span><a>School</a>, <a>Music</a></div><div><span>Source:</span> Manga </div>'
+            '<span class="score-label">8.1</span><span itemprop="ratingCount">12</span>')
+    row = extract.extract_anime_info(_landed(spark, ("mal", "anime", body))).first()
+    assert (row.type, row.genres, row.themes, row.adapted_from, row.score, row.scored_by) == (
+        "TV", "Action", "School, Music", "Manga", "8.1", "12")
+    assert row.episodes == row.cover_image == ""
 
 
 def _landed(spark, *bodies: tuple[str, str, str]):
@@ -147,8 +165,8 @@ def test_one_bad_page_leaves_the_others(spark):
 
 def test_unreadable_pages_are_reported(spark, monkeypatch):
     row = {"source": "mal", "page_type": "info", "http_code": 200, "body": "<p>"}
-    monkeypatch.setattr(pages, "parse", lambda body: 1 / 0)
-    assert "ZeroDivisionError" in extract._read_nodes(row)[0]["problem"]
+    monkeypatch.setattr(extract, "page_elements", lambda body: 1 / 0)
+    assert "ZeroDivisionError" in extract._listed(row)[0]["problem"]
 
 
 def test_archived_video_ids(spark):
