@@ -140,5 +140,5 @@ def test_titles_without_an_info_page_get_envelopes(spark):
     found = {r._id: r for r in sites.assemble_source_documents(*parts).collect()}
     assert set(found) == {"mal_5", "mu_k1", "ap_s"}
     assert [len(r.text) for r in found["mal_5"].reviews] == [5000] and found["mal_5"].status == "ok"
-    assert [(r.id, r.title) for r in found["mu_k1"].recommendations] == [("k2/other", "Other")]
+    assert [(r.id, r.title) for r in found["mu_k1"].recommendations] == [("k2", "Other")]
     assert found["ap_s"].status == "forbidden_reviews"
