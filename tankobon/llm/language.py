@@ -30,16 +30,16 @@ class LanguageModel:
 def train(docs: DataFrame, label: str = "lang", order: int = ORDER) -> LanguageModel:
     """Context trees from all rows with a text and a label.
 
-    The driver gets the summed counts, at most 64 ** (order + 1) per language.
+    The driver gets the summed counts: the distinct runs of ``order`` + 1 bytes of
+    each language, which stay few however long the texts are.
     """
     labelled = docs.where(F.col("text").isNotNull() & F.col(label).isNotNull())
-    symbols = ppm.byte_symbols(labelled)
-    counts = ppm.count_grams(labelled, symbols, order, label).toArrow().to_pandas()
+    counts = ppm.count_grams(labelled, order, label).toArrow().to_pandas()
     languages = tuple(sorted(counts["label"].unique()))
     trees = []
     for language in languages:
         own = counts[counts["label"] == language]
-        trees.append(ppm.compile_prices(own["gram"].to_numpy(), own["n"].to_numpy(), symbols, order))
+        trees.append(ppm.compile_prices(own["gram"].to_numpy(), own["n"].to_numpy(), order))
     return LanguageModel(languages, tuple(trees))
 
 
@@ -57,7 +57,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = True) -> D
         lettered = rows.column("__lettered").to_numpy(zero_copy_only=False)
         if not model.languages:
             return [[UNDETERMINED] * len(rows), np.zeros(len(rows))]
-        codes, upto = ppm.grams(data, offsets, model.prices[0].symbols, model.prices[0].order)
+        codes, upto = ppm.grams(data, offsets, model.prices[0].order)
         logs = np.stack([p.totals(codes, upto) for p in model.prices], axis=1)
         best = logs.argmax(axis=1)
         share = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)

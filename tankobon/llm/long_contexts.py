@@ -29,16 +29,14 @@ from tankobon.llm import buffers, ppm
 from tankobon.session import land, ship_package
 
 GRAMS = 1 << 21
-SHORT = 2
-#: Byte values that share the symbol RARE.
-RARE_BYTES = len(np.unique(buffers.LOWER)) - (ppm.SYMBOLS - 2)
-#: Distinct grams that a task adds up before it passes them on.
-MOST_HELD = 1 << 20
+SHORT = 1
+#: Tables of counts with at most so many rows are broadcast to their joins.
+SMALL_TABLE = 1 << 18
 ESCAPE = 1 << 60
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def count_grams(docs: DataFrame, symbols: np.ndarray, order: int) -> DataFrame:
+def count_grams(docs: DataFrame, order: int) -> DataFrame:
     """``gram`` and ``n`` of all grams of ``order`` + 1 symbols.
 
     An empty text counts as seen, so that the beginning of a text is always a
@@ -49,10 +47,8 @@ def count_grams(docs: DataFrame, symbols: np.ndarray, order: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for _, data, offsets in buffers.pieces(batches, "text", 8 * buffers.PIECE_BYTES):
-            found, times = np.unique(ppm.grams(data, offsets, symbols, order)[0], return_counts=True)
-            both, where = np.unique(np.concatenate([grams, found]), return_inverse=True)
-            grams, n = both, np.bincount(where, np.concatenate([n, times]), len(both)).astype(np.int64)
-            if len(grams) > MOST_HELD:
+            grams, n = ppm.add_counts(grams, n, ppm.grams(data, offsets, order)[0])
+            if len(grams) > ppm.MOST_HELD:
                 yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
                 grams, n = grams[:0], n[:0]
         yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
@@ -80,12 +76,13 @@ class GramPrices:
     """Prices any grams by joins with the counts of all contexts.
 
     Grams of up to ``SHORT`` + 1 symbols are few whatever the corpus, so their
-    prices are one small table; each longer context adds two joins.  Those are
+    prices are one small table; each longer context adds two joins.  Counts are
+    broadcast to them if their rows, once counted, are few; else the joins are
     sort-merge joins, since well compressed counts pass for small tables and
-    would fill the driver's memory in a broadcast.
+    would fill the driver's memory.
     """
 
-    def __init__(self, counts: DataFrame, symbols: np.ndarray, order: int):
+    def __init__(self, counts: DataFrame, order: int):
         self.order, self.short, self.levels = order, min(order, SHORT), {}
         for length in range(order, self.short, -1):
             seen = {r["n"]: r["count"] for r in counts.where("n <= 4").groupBy("n").count().collect()}
@@ -94,10 +91,11 @@ class GramPrices:
             own = counts.select(F.col("gram").alias("__gram"), (F.col("n") - given).alias("__own"))
             contexts = land(counts.groupBy(F.shiftright("gram", ppm.BITS).alias("__context"))
                             .agg(F.sum("n").alias("__total"), F.sum(given).alias("__given")), "contexts")
-            self.levels[length] = own, contexts
+            join = "broadcast" if counts.count() <= SMALL_TABLE else "merge"
+            self.levels[length] = own.hint(join), contexts.hint(join)
             counts = land(counts.groupBy(_last(length - 1).alias("gram")).agg(F.count(F.lit(1)).alias("n")), "gram-counts")
         found = counts.toArrow()  # at most SYMBOLS ** (SHORT + 1) rows
-        prices = compile_prices(found["gram"].to_numpy(), found["n"].to_numpy(), symbols, self.short)
+        prices = compile_prices(found["gram"].to_numpy(), found["n"].to_numpy(), self.short)
         codes = np.arange(ppm.SYMBOLS ** (self.short + 1))
         self.start = land(counts.sparkSession.createDataFrame(
             pa.table({"__gram": codes, "__chance": np.exp(prices.of(codes))})), "short-prices")
@@ -105,13 +103,12 @@ class GramPrices:
     def of(self, grams: DataFrame) -> DataFrame:
         """``gram`` and ``log``, the log probability of its last symbol, of every row."""
         priced = grams.join(F.broadcast(self.start), _last(self.short) == F.col("__gram")).drop("__gram")
-        spread = F.when(F.col("gram").bitwiseAND(ppm.SYMBOLS - 1) == ppm.RARE, RARE_BYTES).otherwise(1)
         for length in range(self.short + 1, self.order + 1):
             own, contexts = self.levels[length]
-            chance = (F.coalesce(F.col("__own") / F.col("__total") / spread, F.lit(0.0))
+            chance = (F.coalesce(F.col("__own") / F.col("__total"), F.lit(0.0))
                       + F.coalesce(F.col("__given") / F.col("__total"), F.lit(1.0)) * F.col("__chance"))
-            priced = (priced.join(own.hint("merge"), _last(length) == F.col("__gram"), "left")
-                      .join(contexts.hint("merge"), F.shiftright(_last(length), ppm.BITS) == F.col("__context"), "left")
+            priced = (priced.join(own, _last(length) == F.col("__gram"), "left")
+                      .join(contexts, F.shiftright(_last(length), ppm.BITS) == F.col("__context"), "left")
                       .select("gram", chance.alias("__chance")))
         return priced.select("gram", F.log("__chance").alias("log"))
 
@@ -138,7 +135,6 @@ class LongPrices:
     """Log probabilities of grams, and of escapes from contexts, in a hash table."""
 
     order: int
-    symbols: np.ndarray
     alone: np.ndarray    # log probability of each symbol without context
     keys: np.ndarray
     logs: np.ndarray
@@ -190,7 +186,7 @@ def _discounts(seen: list[int]) -> np.ndarray:
     return np.clip(given, [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.9])
 
 
-def compile_prices(gram: np.ndarray, n: np.ndarray, symbols: np.ndarray, order: int) -> LongPrices:
+def compile_prices(gram: np.ndarray, n: np.ndarray, order: int) -> LongPrices:
     """The price table, from the counts of distinct full-length grams.
 
     An empty text counts as seen, so that the beginning of a text is always a
@@ -198,7 +194,6 @@ def compile_prices(gram: np.ndarray, n: np.ndarray, symbols: np.ndarray, order:
     """
     if not (gram == 0).any():
         gram, n = np.append(gram, 0), np.append(n, 1)
-    log_rare = np.log(RARE_BYTES)
     places = np.argsort(gram)
     levels = [(gram[places], n[places], np.zeros(0, np.int64))]
     for length in range(order - 1, -1, -1):
@@ -219,13 +214,11 @@ def compile_prices(gram: np.ndarray, n: np.ndarray, symbols: np.ndarray, order:
         chance = (times - given) / np.repeat(total, sizes) + np.repeat(escape, sizes) * below
         if length:
             keys += [_key(grams, length), _key(contexts[starts], length - 1, ESCAPE)]
-            logs += [np.log(chance) - log_rare * (grams & (ppm.SYMBOLS - 1) == ppm.RARE), np.log(escape)]
+            logs += [np.log(chance), np.log(escape)]
         else:
             alone = alone * escape[0]
             alone[grams] = chance
-    alone = np.log(alone)
-    alone[ppm.RARE] -= log_rare
-    return LongPrices(order, symbols, alone, *_table(np.concatenate(keys), np.concatenate(logs)))
+    return LongPrices(order, np.log(alone), *_table(np.concatenate(keys), np.concatenate(logs)))
 
 
 def _table(key: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 from tankobon.session import land
 
 _RANGE_SHIFT = 51  # the hash has 63 bits; its upper 12 name one of 4,096 ranges
+#: The longest plan that is broadcast, in sources and in bytes of their names.
+_MOST_SOURCES = 100_000
+_MOST_NAME_BYTES = 1 << 23
+_DEALT = 32
 
 
 def word_count(text: Column) -> Column:
@@ -125,9 +129,22 @@ def apply_mix(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
 
     ``repeats`` is the number of times the mix takes the document, 0 to the
     cap.  Columns of these names in the input are replaced.
+
+    The plan goes to the documents, which stay where they are, if its measured
+    size allows a broadcast.  A longer plan is joined by source, with every
+    source's documents dealt over ``_DEALT`` tasks.
     """
+    plan = land(plan, "mix-plan")
+    sources, name_bytes = plan.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("source")), F.lit(0))).first()
     p = plan.select(*[F.col(c).alias(f"__{c}") for c in plan.columns])
-    return (docs.join(p, docs["source"].eqNullSafe(F.col("__source")))
+    same = docs["source"].eqNullSafe(F.col("__source"))
+    if sources <= _MOST_SOURCES and name_bytes <= _MOST_NAME_BYTES:
+        joined = docs.join(F.broadcast(p), same)
+    else:
+        p = p.withColumn("__share", F.explode(F.sequence(F.lit(0), F.lit(_DEALT - 1))))
+        share = F.coalesce(F.pmod(_draw(seed), F.lit(_DEALT)), F.lit(0))
+        joined = docs.join(p.hint("merge"), same & (share == F.col("__share")))
+    return (joined
             .withColumn("source_size", F.col("__source_size"))
             .withColumn("target", F.col("__target"))
             .withColumn("repeats", F.col("__whole") + (_draw(seed) <= F.col("__bound")).cast("int"))

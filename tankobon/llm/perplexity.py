@@ -52,9 +52,8 @@ def score_documents(docs: DataFrame, training: DataFrame, order: int = ORDER,
     all texts are scored under uniform shares.  Tasks hold the prices of at
     most ``held`` grams, which changes no score.
     """
-    symbols = ppm.byte_symbols(training)
-    grams = long_contexts.count_grams(training, symbols, order)
-    prices = long_contexts.GramPrices(grams, symbols, order)
+    grams = long_contexts.count_grams(training, order)
+    prices = long_contexts.GramPrices(grams, order)
     frequent = prices.of(long_contexts.frequent_grams(grams, held)).toArrow()
     known = long_contexts.KnownPrices(frequent["gram"].to_numpy(), frequent["log"].to_numpy())
     del frequent
@@ -69,7 +68,7 @@ def score_documents(docs: DataFrame, training: DataFrame, order: int = ORDER,
 
     def compute(rows, data, offsets):
         known, common, gains = model.value
-        codes, upto = ppm.grams(data, offsets, symbols, order)
+        codes, upto = ppm.grams(data, offsets, order)
         logs, held = known.of(codes)
         others = np.concatenate([[0], np.cumsum(~held)])[upto]
         hashes, first = buffers.word_hashes(data, offsets)

@@ -10,9 +10,9 @@ Counts are frozen after training, so the price of a byte depends on its last
 ``order`` bytes alone.  The tree is therefore compiled into a table of prices,
 one row per context, and whole batches are priced by array lookups.
 
-ASCII capitals count as small letters.  The 62 most frequent bytes are symbols
-of their own; the others share one symbol and a uniform choice among them.
-Symbol 0 stands before and after every text.
+Every byte is a symbol of its own, so texts of any script are told apart by
+their letters; only ASCII capitals count as small letters.  Symbol 0 stands
+before and after every text.
 """
 
 from __future__ import annotations
@@ -28,39 +28,24 @@ from pyspark.sql import functions as F
 from tankobon.llm import buffers
 from tankobon.session import ship_package
 
-BITS = 6
+BITS = 8
 SYMBOLS = 1 << BITS
-EDGE, RARE = 0, 1
+#: The symbol of each byte value.  UTF-8 never uses the value 255, so it stands
+#: for the zero byte and leaves 0 for the edges of a text.
+SYMBOL = buffers.LOWER.copy()
+SYMBOL[0] = 255
+#: Distinct grams that a task adds up before it passes them on.
+MOST_HELD = 1 << 20
 
 
-def byte_symbols(docs: DataFrame) -> np.ndarray:
-    """The symbol of each of the 256 byte values, from the counts of bytes in ``text``."""
-    ship_package(docs.sparkSession)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(256, np.int64)
-        for _, data, _ in buffers.pieces(batches, "text"):
-            counts += np.bincount(data, minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(range(256)), pa.array(counts)], ["byte", "n"])
-
-    counts = np.zeros(256, np.int64)
-    found = docs.select("text").mapInArrow(scan, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n"))
-    for row in found.collect():  # at most 256 rows
-        counts[buffers.LOWER[row["byte"]]] += row["n"]
-    symbols = np.full(256, RARE, np.uint8)
-    frequent = np.argsort(-counts, kind="stable")[:SYMBOLS - 2]
-    symbols[frequent] = np.arange(2, SYMBOLS, dtype=np.uint8)
-    return symbols[buffers.LOWER]
-
-
-def grams(data: np.ndarray, offsets: np.ndarray, symbols: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+def grams(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """A number for each byte with its context, and where each text begins in them (one more at the end).
 
     Every text has one number more than it has bytes: its end.
     """
     begins = offsets + np.arange(1, len(offsets) + 1) * order
     padded = np.zeros(len(data) + order * len(offsets), np.int32 if BITS * (order + 1) < 31 else np.int64)
-    coded = symbols[data]
+    coded = SYMBOL[data]
     for a, b, at in zip(offsets[:-1].tolist(), offsets[1:].tolist(), begins[:-1].tolist()):
         padded[at:at + b - a] = coded[a:b]
     codes = padded[order:].copy()
@@ -73,32 +58,41 @@ def grams(data: np.ndarray, offsets: np.ndarray, symbols: np.ndarray, order: int
     return codes[np.cumsum(step)], upto
 
 
-def count_grams(docs: DataFrame, symbols: np.ndarray, order: int, label: str | None = None) -> DataFrame:
+def add_counts(keys: np.ndarray, n: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct sorted keys and their counts, after each element of ``more`` has been counted too."""
+    found, times = np.unique(more, return_counts=True)
+    both, where = np.unique(np.concatenate([keys, found]), return_inverse=True)
+    return both, np.bincount(where, np.concatenate([n, times]), len(both)).astype(np.int64)
+
+
+def count_grams(docs: DataFrame, order: int, label: str) -> DataFrame:
     """``label``, ``gram`` and ``n``: how often each byte follows each context, per label.
 
-    Every task adds up its own counts first, so at most one row per task,
-    label and gram is shuffled.
+    Every task adds up its own counts first, and holds only grams that occur.
     """
     ship_package(docs.sparkSession)
+    width = BITS * (order + 1)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, np.ndarray] = {}
-        for rows, data, offsets in buffers.pieces(batches, "text"):
-            codes, upto = grams(data, offsets, symbols, order)
-            labels = rows.column("label").to_numpy(zero_copy_only=False)
-            for name in set(labels):
-                if name not in counts:
-                    counts[name] = np.zeros(SYMBOLS ** (order + 1), np.int32)
-                chosen = codes if (labels == name).all() else codes[np.repeat(labels == name, np.diff(upto))]
-                np.add.at(counts[name], chosen, 1)
-        for name, n in counts.items():
-            seen = np.flatnonzero(n)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(seen), pa.string()), pa.array(seen), pa.array(n[seen].astype(np.int64))],
-                ["label", "gram", "n"])
-
-    named = docs.select("text", (F.col(label).cast("string") if label else F.lit("")).alias("label"))
-    return (named.mapInArrow(scan, "label string, gram long, n long")
+        numbers: dict[str, int] = {}
+        keys, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+        def counted() -> pa.RecordBatch:
+            names = pa.array(list(numbers), pa.string()).take(pa.array(keys >> width))
+            return pa.RecordBatch.from_arrays([names, pa.array(keys & ((1 << width) - 1)), pa.array(n)],
+                                              ["label", "gram", "n"])
+
+        for rows, data, offsets in buffers.pieces(batches, "text", 8 * buffers.PIECE_BYTES):
+            codes, upto = grams(data, offsets, order)
+            of_row = np.array([numbers.setdefault(name, len(numbers)) for name in rows.column("label").to_pylist()], np.int64)
+            keys, n = add_counts(keys, n, codes | np.repeat(of_row << width, np.diff(upto)))
+            if len(keys) > MOST_HELD:
+                yield counted()
+                keys, n = keys[:0], n[:0]
+        yield counted()
+
+    return (docs.select("text", F.col(label).cast("string").alias("label"))
+            .mapInArrow(scan, "label string, gram long, n long")
             .groupBy("label", "gram").agg(F.sum("n").alias("n")))
 
 
@@ -107,7 +101,6 @@ class Prices:
     """Natural logarithms of the probability of every symbol after every context."""
 
     order: int
-    symbols: np.ndarray
     rows: np.ndarray   # row of each context of full length
     table: np.ndarray  # rows times symbols
 
@@ -119,13 +112,12 @@ class Prices:
         return np.add.reduceat(self.of(codes), upto[:-1], dtype=np.float64) if len(upto) > 1 else np.zeros(0)
 
 
-def compile_prices(gram: np.ndarray, n: np.ndarray, symbols: np.ndarray, order: int) -> Prices:
+def compile_prices(gram: np.ndarray, n: np.ndarray, order: int) -> Prices:
     """The price table of a context tree, from the counts of its full-length grams.
 
     Contexts never seen share the row of the longest part of them that was
     seen, so the table grows with the seen contexts only.
     """
-    rare = len(np.unique(buffers.LOWER)) - (SYMBOLS - 2)
     levels: list[tuple[np.ndarray, np.ndarray]] = []  # row of each context of one length, and the counts
     tables: list[np.ndarray] = []
     rows = np.zeros(1, np.int64)
@@ -150,10 +142,8 @@ def compile_prices(gram: np.ndarray, n: np.ndarray, symbols: np.ndarray, order:
             escape = np.where(distinct > 0, escape * distinct / total, escape)
             unseen &= left == 0
         chance += unseen * escape / np.maximum(unseen.sum(axis=1, keepdims=True), 1)
-        price = np.log(chance)
-        price[:, RARE] -= np.log(rare)
 
         inherited = rows[np.arange(size) % len(rows)]
         rows = np.where(row < len(contexts), row + sum(map(len, tables)), inherited)
-        tables.append(price)
-    return Prices(order, symbols, rows.astype(np.int32), np.vstack(tables).astype(np.float32))
+        tables.append(np.log(chance).astype(np.float32))
+    return Prices(order, rows.astype(np.int32), np.vstack(tables))

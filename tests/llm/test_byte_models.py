@@ -34,21 +34,32 @@ def test_languages_of_unseen_texts(spark):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def test_small_languages_of_many_scripts(spark):
+    """Two invented languages in each of twelve scripts, beside a large one in Latin letters."""
+    random.seed(12)
+    first_letters = [0x3B1, 0x430, 0x561, 0x5D0, 0x628, 0x915, 0x995, 0xE01, 0x10D0, 0x1200, 0x3042, 0xAC00]
+    sounds = {f"{first:x}-{k}": ["".join(chr(first + random.randrange(20)) for _ in range(2)) for _ in range(8)]
+              for first in first_letters for k in range(2)}
+    say = lambda syllables, n: " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(n))
+    rows = [(say(syllables, 20), lang, i >= 10) for lang, syllables in sounds.items() for i in range(20)]
+    rows += [(_text("aa", 200), "aa", False) for _ in range(300)]
+    docs = spark.createDataFrame(rows, "text string, lang string, held boolean")
+    found = language.identify(docs.where("held"), language.train(docs.where("not held"))).collect()
+    assert len(found) == 240
+    assert sum(r["lang_pred"] == r["lang"] for r in found) >= 0.95 * len(found)
+
+
 @pytest.mark.parametrize("module,order", [(ppm, 2), (long_contexts, 4)])
 def test_chances_of_all_bytes_add_up_to_one(module, order):
     random.seed(6)
     texts = [_text("aa", 12) for _ in range(40)]
-    symbols = np.full(256, ppm.RARE, np.uint8)
-    symbols[list(range(97, 123)) + [32]] = np.arange(2, 29)
     data = np.frombuffer("".join(texts).encode(), np.uint8)
-    codes, upto = ppm.grams(data, np.cumsum([0, *map(len, texts)]), symbols, order)
+    codes, upto = ppm.grams(data, np.cumsum([0, *map(len, texts)]), order)
     assert upto[-1] == len(data) + len(texts)
-    prices = module.compile_prices(*np.unique(codes, return_counts=True), symbols, order)
-    contexts = np.append(np.unique(codes >> ppm.BITS), [0, 5, 29 << ppm.BITS])
+    prices = module.compile_prices(*np.unique(codes, return_counts=True), order)
+    contexts = np.append(np.unique(codes >> ppm.BITS), [0, 5, 200 << ppm.BITS])
     chances = np.exp(prices.of(((contexts[:, None] << ppm.BITS) | np.arange(ppm.SYMBOLS)).ravel()).astype(float))
-    chances = chances.reshape(-1, ppm.SYMBOLS)
-    chances[:, ppm.RARE] *= 230 - (ppm.SYMBOLS - 2)
-    assert chances.sum(axis=1) == pytest.approx(1, abs=1e-4)
+    assert chances.reshape(-1, ppm.SYMBOLS).sum(axis=1) == pytest.approx(1, abs=1e-4)
 
 
 @pytest.mark.parametrize("frequent", [perplexity.FREQUENT, 3])
@@ -77,12 +88,11 @@ def test_scores_use_all_grams_though_tasks_hold_few(spark, held):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     training = docs.where("doc_id < 30")
     found = {r["doc_id"]: r["score"] for r in perplexity.score_documents(docs, training, held=held).collect()}
-    symbols = ppm.byte_symbols(training)
     texts = [t.encode() for _, t in rows]
-    codes, upto = ppm.grams(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]), symbols, 5)
+    codes, upto = ppm.grams(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]), 5)
     grams, n = np.unique(codes[:upto[30]], return_counts=True)
     assert len(grams) > 300
-    logs = long_contexts.compile_prices(grams, n, symbols, 5).of(codes)
+    logs = long_contexts.compile_prices(grams, n, 5).of(codes)
     for (i, _), log in zip(rows, np.add.reduceat(logs, upto[:-1])):
         assert found[i] == pytest.approx(log / math.log(10), rel=1e-5)
 

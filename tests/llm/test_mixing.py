@@ -56,6 +56,16 @@ def test_word_count_knows_all_white_space(spark):
     assert [r[0] for r in rows.select(mixing.word_count(rows["text"])).collect()] == [0, 0, 0, 1, 4, 2]
 
 
+def test_long_and_short_plans_give_the_same_mix(spark, monkeypatch):
+    docs = _docs(spark, [(i, "a b c", "s" if i % 3 else None) for i in range(90)] + [(None, "a", "s"), (7, "b", "t")])
+    plan = mixing.plan_mix(docs.withColumn("size", mixing.word_count(F.col("text"))))
+    short = mixing.apply_mix(docs, plan)
+    monkeypatch.setattr(mixing, "_MOST_SOURCES", 0)
+    long = mixing.apply_mix(docs, plan)
+    assert sorted(map(repr, short.collect())) == sorted(map(repr, long.collect()))
+    assert short.count() == 92
+
+
 def test_mix_keeps_columns_and_is_repeatable(spark):
     docs = _docs(spark, [(i, "a b c", "s" if i % 3 else "t") for i in range(60)] + [(1, None, None), (None, "", "s")])
     first, again = mixing.mix_sources(docs), mixing.mix_sources(docs.repartition(5))
