@@ -164,6 +164,36 @@ def fact_manga_popularity(manga: DataFrame, stats: DataFrame, chapters: DataFram
     return joined.select(*out)
 
 
+CUBE_DIMENSIONS = {"status": "status", "demographic": "publicationDemographic",
+                   "content_rating": "contentRating", "original_language": "originalLanguage"}
+
+
+def popularity_cube(manga: DataFrame, stats: DataFrame) -> DataFrame:
+    """Titles, follows, mean rating and creators for every combination of four dimensions, with all subtotals.
+
+    ``level`` names the dimensions that a row is broken down by, '' for the
+    grand total, so a missing value and a subtotal can be told apart.  Titles
+    without a rating (0) do not count in the mean.  Creators are extra rows
+    without measures, so one aggregate gives both sums and distinct creators.
+    """
+    current = current_manga(manga, tuple(CUBE_DIMENSIONS.values()), ("relationships",)).select(
+        F.col("id").alias("manga_id"), "relationships",
+        *[F.col(f"attributes.{field}").alias(name) for name, field in CUBE_DIMENSIONS.items()])
+    measures = popularity_metrics(stats, False).select("manga_id", "avg_rating", "total_follows")
+    titles = current.drop("relationships").join(measures, "manga_id", "left").select(
+        *CUBE_DIMENSIONS, F.lit(1).alias("titles"), F.coalesce("total_follows", F.lit(0)).alias("total_follows"),
+        F.when(F.col("avg_rating") != 0, F.col("avg_rating")).alias("avg_rating"), F.lit(None).cast("string").alias("creator"))
+    creators = (current.select(*CUBE_DIMENSIONS, F.explode("relationships").alias("r"))
+                .filter(F.col("r.type").isin("author", "artist") & not_blank("r.id"))
+                .select(*CUBE_DIMENSIONS, F.lit(0).alias("titles"), F.lit(0).cast("bigint").alias("total_follows"),
+                        F.lit(None).cast("double").alias("avg_rating"), F.col("r.id").alias("creator")))
+    level = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in CUBE_DIMENSIONS])
+    return (titles.unionByName(creators).cube(*CUBE_DIMENSIONS)
+            .agg(level.alias("level"), F.sum("titles").alias("titles"), F.sum("total_follows").alias("total_follows"),
+                 F.avg("avg_rating").alias("avg_rating"), F.countDistinct("creator").alias("creators"))
+            .select("level", *CUBE_DIMENSIONS, "titles", "total_follows", "avg_rating", "creators"))
+
+
 def group_release_activity(chapters: DataFrame) -> DataFrame:
     """Per scanlation group and UTC month of publication: chapters, titles and languages.
 

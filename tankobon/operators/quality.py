@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tankobon.functions.text import not_blank
+
 
 def not_null_violations(df: DataFrame, col: str) -> DataFrame:
     return df.filter(F.col(col).isNull())
@@ -37,6 +39,48 @@ def accepted_values_violations(df: DataFrame, col: str, values: list[str]) -> Da
     return df.filter(F.col(col).isNotNull() & ~F.col(col).isin(*values))
 
 
+#: Kinds of links between collections, and the kind of document that each points to.
+LINK_TARGETS = {"chapter_title": "title", "statistics_title": "title", "video_title": "title", "related_title": "title",
+                "creator": "creator", "cover": "cover", "group": "group", "tag": "tag"}
+
+
+def relationship_violations(docs: dict[str, DataFrame]) -> DataFrame:
+    """Per kind of link between collections: all links, those whose target is missing, and the missing ids.
+
+    Links are counted per target id before they are joined with the targets,
+    so an id that many documents name costs one row.  Links without an id are
+    left to the null test.
+    """
+    def links(collection: str, kind: Column, target: Column) -> DataFrame:
+        return docs[collection].select(kind.alias("link"), target.alias("id"))
+
+    def edges(collection: str, array: str, kind: Column) -> DataFrame:
+        return docs[collection].select(F.explode(array).alias("r")).select(kind.alias("link"), F.col("r.id").alias("id"))
+
+    role = F.col("r.type")
+    every = reduce(DataFrame.unionByName, [
+        links("chapter_docs", F.lit("chapter_title"), F.col("mangaId")),
+        links("stat_snapshots", F.lit("statistics_title"), F.col("mangaId")),
+        links("video_docs", F.lit("video_title"), F.explode("manga_ids")),
+        edges("related_docs", "relationships", F.when(role == "manga", "related_title")
+              .when(role.isin("author", "artist"), "creator").when(role == "cover_art", "cover")),
+        edges("chapter_docs", "relationships", F.when(role == "scanlation_group", "group")),
+        edges("manga_docs", "attributes.tags", F.lit("tag"))])
+    entity = F.coalesce("data.id", "id")
+    targets = reduce(DataFrame.unionByName, [
+        docs[name].select(F.lit(kind).alias("target"), key.alias("id")) for name, kind, key in (
+            ("manga_docs", "title", F.col("id")), ("creator_docs", "creator", entity), ("cover_docs", "cover", entity),
+            ("group_docs", "group", entity), ("tag_docs", "tag", F.col("_id")))]).distinct().withColumn("found", F.lit(True))
+    kinds = docs["tag_docs"].sparkSession.createDataFrame(list(LINK_TARGETS.items()), "link string, target string")
+    counted = (every.filter(F.col("link").isNotNull() & not_blank("id")).groupBy("link", "id").agg(F.count(F.lit(1)).alias("n"))
+               .join(F.broadcast(kinds), "link").join(targets, ["target", "id"], "left"))
+    missing = F.col("found").isNull()
+    report = counted.groupBy("link").agg(F.sum("n").alias("links"), F.sum(F.when(missing, F.col("n"))).alias("dangling"),
+                                         F.count_if(missing).alias("missing_ids"))
+    return kinds.join(report, "link", "left").select(
+        "link", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("links", "dangling", "missing_ids")])
+
+
 ACCEPTED_STATUSES = ["ongoing", "completed", "hiatus", "cancelled"]
 
 

@@ -84,14 +84,18 @@ def title_change_history(manga: DataFrame) -> DataFrame:
 LINKED_SITES = {"mal": "mal", "al": "anilist", "ap": "animeplanet", "mu": "mangaupdates"}
 
 
-def title_site_scorecard(manga: DataFrame, envelopes: DataFrame) -> DataFrame:
-    """What each linked review site holds on a title, by its first admitted envelope."""
+def linked_sites(manga: DataFrame) -> DataFrame:
+    """``manga_id``, ``source`` and ``source_id`` of every review site that a current title links to."""
     def site_id(key: str) -> Column:
         return F.coalesce(F.col("links")[key], F.col("attributes.links")[key])
 
-    linked = current_manga(manga, ("links",), ("links",)).select(F.col("id").alias("manga_id"), F.explode(F.array(*[
+    return current_manga(manga, ("links",), ("links",)).select(F.col("id").alias("manga_id"), F.explode(F.array(*[
         F.struct(F.lit(source).alias("source"), site_id(key).alias("source_id")) for key, source in LINKED_SITES.items()]))
         .alias("s")).select("manga_id", "s.*").filter(not_blank("source_id"))
+
+
+def title_site_scorecard(manga: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """What each linked review site holds on a title, by its first admitted envelope."""
     scores = F.filter(F.transform("reviews", lambda r: guarded_double(r["score"])), lambda s: s.isNotNull())
     total = F.aggregate(scores, F.lit(0.0), lambda a, s: a + s)
     held = envelopes.filter(F.col("status").isin("ok", "no_reviews")).select(
@@ -102,7 +106,7 @@ def title_site_scorecard(manga: DataFrame, envelopes: DataFrame) -> DataFrame:
     stored = first_by(held, ["source", "source_id"], [F.col("at").isNull(), F.col("at"), -F.col("review_count"),
                                                       -F.col("recommendation_count"), F.col("status")])
     zero = [F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("review_count", "recommendation_count")]
-    return linked.join(stored.drop("at"), ["source", "source_id"], "left").select(
+    return linked_sites(manga).join(stored.drop("at"), ["source", "source_id"], "left").select(
         "manga_id", "source", "source_id", "status", *zero, "mean_score")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tankobon.operators import catalog, cleaning, marts, quality, star
 from tankobon.plans import duck
-from tankobon.session import work_dir
+from tankobon.session import land, work_dir
 from tankobon.sources.tables import load
 
 # Reference SQL (DuckDB) for the flagship mart over the raw collections.
@@ -481,3 +481,56 @@ SELECT l.manga_id, l.translated_language, l.chapters, t.total_chapters,
        l.chapters / t.total_chapters AS coverage
 FROM l JOIN t USING (manga_id)
 """
+
+
+def popularity_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard figures of the catalog with all subtotals, written as a mart table."""
+    return land(marts.popularity_cube(load(spark, root, "manga_docs"), load(spark, root, "stat_snapshots")), "popularity-cube")
+
+
+_TOTALS = "nullif(avg_rating, 0) AS rating, status, demographic, content_rating, original_language"
+_LEVEL = ", ".join(f"CASE WHEN grouping({d}) = 0 THEN '{d}' END" for d in marts.CUBE_DIMENSIONS)
+POPULARITY_CUBE_SQL = f"""
+WITH mart AS ({FACT_MANGA_POPULARITY_SQL}), current AS (
+  SELECT id, relationships FROM manga_docs WHERE {duck.not_blank('id')}
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY attributes.version DESC NULLS LAST, _id DESC) = 1
+), t AS (
+  SELECT total_follows, {_TOTALS}, list_transform(list_filter(relationships,
+         lambda r: r.type IN ('author', 'artist') AND {duck.not_blank('r.id')}), lambda r: r.id) AS people
+  FROM mart JOIN current ON id = manga_id
+)
+SELECT concat_ws(',', {_LEVEL}) AS level, status, demographic, content_rating, original_language,
+       count(*) AS titles, CAST(sum(total_follows) AS BIGINT) AS total_follows, avg(rating) AS avg_rating,
+       coalesce(len(list_distinct(flatten(list(people)))), 0) AS creators
+FROM t GROUP BY CUBE (status, demographic, content_rating, original_language)
+HAVING count(*) > 0
+"""
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Links between collections whose target document is missing, per kind of link."""
+    return quality.relationship_violations({n: load(spark, root, n) for n in (
+        "manga_docs", "related_docs", "chapter_docs", "stat_snapshots", "video_docs",
+        "creator_docs", "cover_docs", "group_docs", "tag_docs")})
+
+
+CHECK_RELATIONSHIPS_SQL = f"""
+WITH related AS (SELECT unnest(relationships) AS r FROM related_docs), l AS (
+  SELECT 'chapter_title' AS link, mangaId AS id, id IN (SELECT id FROM manga_docs WHERE id IS NOT NULL) AS found
+  FROM (SELECT mangaId, mangaId AS id FROM chapter_docs)
+  UNION ALL SELECT 'statistics_title', mangaId, mangaId IN (SELECT id FROM manga_docs WHERE id IS NOT NULL) FROM stat_snapshots
+  UNION ALL SELECT 'video_title', v, v IN (SELECT id FROM manga_docs WHERE id IS NOT NULL)
+  FROM (SELECT unnest(manga_ids) AS v FROM video_docs)
+  UNION ALL SELECT 'related_title', r.id, r.id IN (SELECT id FROM manga_docs WHERE id IS NOT NULL) FROM related WHERE r.type = 'manga'
+  UNION ALL SELECT 'creator', r.id, r.id IN (SELECT coalesce(data.id, id) FROM creator_docs WHERE coalesce(data.id, id) IS NOT NULL)
+  FROM related WHERE r.type IN ('author', 'artist')
+  UNION ALL SELECT 'cover', r.id, r.id IN (SELECT coalesce(data.id, id) FROM cover_docs WHERE coalesce(data.id, id) IS NOT NULL)
+  FROM related WHERE r.type = 'cover_art'
+  UNION ALL SELECT 'group', r.id, r.id IN (SELECT coalesce(data.id, id) FROM group_docs WHERE coalesce(data.id, id) IS NOT NULL)
+  FROM (SELECT unnest(relationships) AS r FROM chapter_docs) WHERE r.type = 'scanlation_group'
+  UNION ALL SELECT 'tag', t.id, t.id IN (SELECT _id FROM tag_docs) FROM (SELECT unnest(attributes.tags) AS t FROM manga_docs)
+), kinds(link) AS (VALUES ('chapter_title'), ('statistics_title'), ('video_title'), ('related_title'),
+                          ('creator'), ('cover'), ('group'), ('tag'))
+SELECT link, count(id) AS links, count(id) FILTER (NOT found) AS dangling, count(DISTINCT id) FILTER (NOT found) AS missing_ids
+FROM kinds LEFT JOIN (SELECT * FROM l WHERE {duck.not_blank('id')}) USING (link) GROUP BY link
+"""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tankobon.operators import linkage, titles
+from tankobon.operators import linkage, reviews, titles
+from tankobon.plans import duck
 from tankobon.session import land
 from tankobon.sources.tables import load
 
@@ -31,6 +32,12 @@ def title_site_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return titles.title_site_scorecard(load(spark, root, "manga_docs"), load(spark, root, "source_envelopes"))
 
 
+def unified_site_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """The reviews of all sites in one schema, written as a table."""
+    return land(reviews.unified_site_reviews(*[load(spark, root, n) for n in
+                                               ("source_envelopes", "endpoint_docs", "manga_docs")]), "site-reviews")
+
+
 def match_unlinked_titles(spark: SparkSession, root: str) -> DataFrame:
     """Proposed links to review sites for titles without one, written as a table.
 
@@ -55,6 +62,34 @@ def chapter_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- reference SQL
 
+UNIFIED_SITE_REVIEWS_SQL = f"""
+WITH given AS (
+  SELECT source, source_id, fetched_at, r.reviewId AS review_id, r.author AS author, r.score AS score, r.text AS text
+  FROM (SELECT source, source_id, fetched_at, unnest(reviews) AS r FROM source_envelopes)
+  UNION ALL
+  SELECT 'mal', CAST(manga_id AS VARCHAR), fetched_at, r ->> '$.mal_id', r ->> '$.user.username', r ->> '$.score', r ->> '$.review'
+  FROM (SELECT manga_id, fetched_at, unnest(reviews) AS r FROM endpoint_docs)
+  WHERE CASE WHEN json_valid(r) THEN json_type(r) = 'OBJECT' ELSE false END
+), v AS (
+  SELECT source, source_id, {duck.iso('fetched_at')} AS seen_at, CASE WHEN {duck.not_blank('review_id')} THEN review_id END AS review_id,
+         CASE WHEN {duck.not_blank('author')} THEN author END AS author, text,
+         CASE WHEN regexp_matches(score, '{duck.DECIMAL_PATTERN}') AND isfinite(try_cast(trim(score) AS DOUBLE))
+              THEN try_cast(trim(score) AS DOUBLE) END AS score
+  FROM given WHERE {duck.not_blank('text')}
+), latest AS (
+  SELECT * FROM v QUALIFY row_number() OVER (
+    PARTITION BY source, source_id, review_id, CASE WHEN review_id IS NULL THEN author END, CASE WHEN review_id IS NULL THEN text END
+    ORDER BY seen_at DESC NULLS LAST, text DESC, author DESC NULLS LAST, score DESC NULLS LAST) = 1
+), titles AS (
+  SELECT * FROM manga_docs WHERE {duck.not_blank('id')}
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY attributes.version DESC NULLS LAST, _id DESC) = 1
+), sites(key, source) AS (VALUES ('mal', 'mal'), ('al', 'anilist'), ('ap', 'animeplanet'), ('mu', 'mangaupdates')),
+linked AS (
+  SELECT source, coalesce(links[key], attributes.links[key]) AS source_id, min(id) AS manga_id FROM titles, sites GROUP BY 1, 2
+)
+SELECT source, source_id, review_id, author, score, text, manga_id FROM latest LEFT JOIN linked USING (source, source_id)
+"""
+
 TITLE_POPULARITY_RANK_SQL = """
 WITH t AS (
   SELECT id AS manga_id, attributes.publicationDemographic AS demographic FROM manga_docs WHERE trim(id) <> ''

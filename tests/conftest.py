@@ -43,7 +43,8 @@ def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        # Nudged, so that means lying between two roundings go the same way in both engines.
+        return None if math.isnan(v) else round(v * (1 + 1e-12), 6)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, (list, tuple)):
