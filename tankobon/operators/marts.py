@@ -72,11 +72,12 @@ def popularity_metrics(stats: DataFrame, require_store_id: bool = True) -> DataF
 
 def chapter_patterns(chapters: DataFrame) -> DataFrame:
     """Per title: distinct chapters, first and last publish time, days spanned per chapter."""
-    c = star.valid_chapters(chapters).select(
-        F.col("mangaId").alias("manga_id"),
-        star.chapter_id_col().alias("chapter_id"),
-        star.iso_utc("attributes.publishAt").alias("publish_at"))
-    agg = (c.groupBy("manga_id")
+    return chapter_patterns_of(star.fact_chapters(chapters))
+
+
+def chapter_patterns_of(facts: DataFrame) -> DataFrame:
+    """Chapter patterns from the chapter fact table (see ``chapter_patterns``)."""
+    agg = (facts.groupBy("manga_id")
            .agg(F.countDistinct("chapter_id").alias("num_chapters"),
                 F.min("publish_at").alias("first_chapter_publish_date"),
                 F.max("publish_at").alias("last_chapter_publish_date")))
@@ -93,17 +94,16 @@ def _sorted_join(c: Column) -> Column:
 
 def tags_aggregated(manga: DataFrame, tags: DataFrame) -> DataFrame:
     """Per current title document, the English tag names joined in code-point order."""
-    return tags_of_current(current_manga(manga, ("tags",)), tags)
+    return tags_of_current(current_manga(manga, ("tags",)), star.dim_tag(tags))
 
 
-def tags_of_current(current: DataFrame, tags: DataFrame) -> DataFrame:
-    """Tag names per current title document (see ``tags_aggregated``)."""
+def tags_of_current(current: DataFrame, dim_tag: DataFrame) -> DataFrame:
+    """Tag names per current title document, from the tag dimension (see ``tags_aggregated``)."""
     links = (current
              .select(F.col("id").alias("manga_id"), F.explode("attributes.tags").alias("t"))
              .filter(F.col("t.id").isNotNull() & (F.col("t.id") != ""))
              .select("manga_id", F.col("t.id").alias("tag_id")))
-    names = tags.select(F.col("_id").alias("tag_id"),
-                        map_get("attributes.name", "en").alias("name"))
+    names = dim_tag.select("tag_id", F.col("name_en").alias("name"))
     return (links.join(names, "tag_id", "left")
             .groupBy("manga_id")
             .agg(_sorted_join(F.collect_list("name")).alias("tags_list")))
@@ -111,7 +111,12 @@ def tags_of_current(current: DataFrame, tags: DataFrame) -> DataFrame:
 
 def related_series(related: DataFrame) -> DataFrame:
     """Per title: distinct related entities of any type, and the sorted relation types."""
-    b = star.bridge_manga_related(related).withColumnRenamed("related_group_id", "manga_id")
+    return related_series_of(star.bridge_manga_related(related))
+
+
+def related_series_of(edges: DataFrame) -> DataFrame:
+    """Related entities and types from the table of related edges (see ``related_series``)."""
+    b = edges.withColumnRenamed("related_group_id", "manga_id")
     entities = b.groupBy("manga_id").agg(F.countDistinct("entity_id").alias("num_related_manga"))
     # Types are counted before they are gathered, so a title's edges never meet in one list.
     types = (b.filter("relation_type is not null").groupBy("manga_id", "relation_type")
@@ -133,7 +138,19 @@ MART_COLUMNS = (
 
 def fact_manga_popularity(manga: DataFrame, stats: DataFrame, chapters: DataFrame,
                           tags: DataFrame, related: DataFrame) -> DataFrame:
-    """The popularity mart: one row per title, measures defaulting to 0."""
+    """The popularity mart from documents alone: one row per title, measures defaulting to 0."""
+    return popularity_mart(manga, stats, star.fact_chapters(chapters), star.dim_tag(tags),
+                           star.bridge_manga_related(related))
+
+
+def popularity_mart(manga: DataFrame, stats: DataFrame, fact_chapters: DataFrame,
+                    dim_tag: DataFrame, related_edges: DataFrame) -> DataFrame:
+    """The popularity mart over stored star tables of chapters, tags and related edges.
+
+    Titles and snapshots come from their documents: the mart shows texts as
+    given, which the title dimension has scrubbed, and counts snapshots
+    without a store id, which the statistics table leaves out.
+    """
     current = current_manga(manga, ("title", "year", "status", "publicationDemographic",
                                     "contentRating", "originalLanguage", "createdAt",
                                     "updatedAt", "tags"))
@@ -150,9 +167,9 @@ def fact_manga_popularity(manga: DataFrame, stats: DataFrame, chapters: DataFram
     )
     joined = (titles
               .join(popularity_metrics(stats, False), "manga_id", "left")
-              .join(chapter_patterns(chapters), "manga_id", "left")
-              .join(tags_of_current(current, tags), "manga_id", "left")
-              .join(related_series(related), "manga_id", "left"))
+              .join(chapter_patterns_of(fact_chapters), "manga_id", "left")
+              .join(tags_of_current(current, dim_tag), "manga_id", "left")
+              .join(related_series_of(related_edges), "manga_id", "left"))
     zero_long = {"total_follows", "num_chapters", "num_related_manga"}
     out = []
     for c in MART_COLUMNS:

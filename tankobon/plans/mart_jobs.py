@@ -211,7 +211,8 @@ def build_popularity_mart(spark: SparkSession, docs: dict[str, DataFrame], out:
 
     Writes ``rejects`` (counts per collection and reason), the lean star
     tables, the mart as a full refresh, and the violating rows of each failing
-    data test under ``out``.  Returns the paths written.
+    data test under ``out``.  The mart reads chapters, tags and related edges
+    from the star tables just written.  Returns the paths written.
     """
     paths = {}
     cleaning.reject_counts(docs).write.mode("overwrite").parquet(f"{out}/rejects")
@@ -219,9 +220,8 @@ def build_popularity_mart(spark: SparkSession, docs: dict[str, DataFrame], out:
     for name, df in star.star_tables(docs, "lean").items():
         df.write.mode("overwrite").parquet(f"{out}/star/{name}")
         paths[name] = f"{out}/star/{name}"
-    mart = marts.fact_manga_popularity(docs["manga_docs"], docs["stat_snapshots"],
-                                       docs["chapter_docs"], docs["tag_docs"],
-                                       docs["related_docs"])
+    stored = [spark.read.parquet(paths[n]) for n in ("fact_chapters", "dim_tag", "bridge_manga_related")]
+    mart = marts.popularity_mart(docs["manga_docs"], docs["stat_snapshots"], *stored)
     mart.write.mode("overwrite").parquet(f"{out}/fact_manga_popularity")
     paths["fact_manga_popularity"] = f"{out}/fact_manga_popularity"
     landed = spark.read.parquet(f"{out}/fact_manga_popularity")
