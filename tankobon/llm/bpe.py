@@ -130,7 +130,7 @@ def encode(docs: DataFrame, ranks: bytes, ids: str = "token_ids") -> DataFrame:
             yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*rows.schema.names, ids])
 
     schema = kept.withColumn(ids, F.lit(None).cast("array<int>")).schema
-    return kept.mapInArrow(scan, schema)
+    return buffers.map_batches(kept, scan, schema)
 
 
 def decode(encoded: DataFrame, ranks: bytes, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
@@ -151,7 +151,7 @@ def decode(encoded: DataFrame, ranks: bytes, ids: str = "token_ids", decoded: st
                                              [*batch.schema.names, decoded])
 
     schema = kept.withColumn(decoded, F.lit(None).cast("binary")).schema
-    return kept.mapInArrow(scan, schema)
+    return buffers.map_batches(kept, scan, schema)
 
 
 def token_ends(ids: list[int], ranks: bytes) -> list[int]:

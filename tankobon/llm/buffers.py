@@ -139,6 +139,24 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
         yield pa.Table.from_batches(kept)
 
 
+def quoted(names: list[str]) -> list[str]:
+    """Column names for ``select``, in which a dot is part of the name."""
+    return [f"`{c.replace('`', '``')}`" for c in names]
+
+
+def map_batches(docs: DataFrame, scan: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: StructType) -> DataFrame:
+    """``mapInArrow`` for tables with any column names; by itself it fails on names with a dot or a backtick."""
+    names = docs.columns
+    if not any("." in c or "`" in c for c in names):
+        return docs.mapInArrow(scan, schema)
+
+    def scan_named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return scan(pa.RecordBatch.from_arrays(b.columns, names) for b in batches)
+
+    return docs.toDF(*[f"c{i}" for i in range(len(names))]).mapInArrow(scan_named, schema)
+
+
 def with_text_columns(docs: DataFrame, new: str,
                       compute: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], list],
                       keep_text: bool = True) -> DataFrame:
@@ -152,7 +170,7 @@ def with_text_columns(docs: DataFrame, new: str,
     ship_package(docs.sparkSession)
     added = _parse_datatype_string(new)
     replaced = {f.name.lower() for f in added}
-    source = docs.select(*[f"`{c}`" for c in docs.columns if c.lower() not in replaced])
+    source = docs.select(*quoted([c for c in docs.columns if c.lower() not in replaced]))
     names = [c for c in source.columns if keep_text or c != "text"]
     types = [to_arrow_type(f.dataType) for f in added]
 
@@ -162,4 +180,4 @@ def with_text_columns(docs: DataFrame, new: str,
             yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in names], *found],
                                              [*names, *[f.name for f in added]])
 
-    return source.mapInArrow(scan, StructType([source.schema[c] for c in names] + list(added)))
+    return map_batches(source, scan, StructType([source.schema[c] for c in names] + list(added)))

@@ -109,5 +109,5 @@ def count_tokens(docs: DataFrame, tokenizer: str, count: str = "n_tokens") -> Da
             yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in names], pa.array(sums, pa.int64())],
                                              [*names, count])
 
-    schema = kept.select(*names).withColumn(count, F.lit(None).cast("long")).schema
-    return kept.mapInArrow(scan, schema)
+    schema = kept.select(*buffers.quoted(names)).withColumn(count, F.lit(None).cast("long")).schema
+    return buffers.map_batches(kept, scan, schema)
