@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from tankobon.operators import extract, titles
+from tankobon.operators import extract, titles, videos
 
 from docs import docs as table
 
@@ -64,3 +64,41 @@ def test_rated_reviews_read_scores_of_any_kind(spark):
     rows = extract.extract_rated_reviews(table(spark, "source_pages", [page, page | {"body": "<p>"}, shown])).collect()
     assert sorted(tuple(r)[2:] for r in rows) == [(1, "A", 4.0, "2025-01-01", None), (2, None, 4.5, None, "x"),
                                                   (3, None, None, None, None)]
+
+
+def test_ranks_within_a_demographic(spark):
+    """Follows are summed over snapshots; ties go to the smaller id, and titles without a demographic form a group."""
+    manga = table(spark, "manga_docs", [{"_id": i, "id": i, "attributes": {"publicationDemographic": d, "version": 1}}
+                                        for i, d in [("b", "shounen"), ("a", "shounen"), ("c", None), ("d", None)]])
+    stats = table(spark, "stat_snapshots", [{"_id": str(k), "mangaId": m, "statistics": {"follows": f}}
+                                            for k, (m, f) in enumerate([("a", 5), ("a", 5), ("b", 10), ("d", 3), ("z", 99)])])
+    rows = titles.title_popularity_rank(manga, stats).collect()
+    assert {(r.manga_id, r.demographic, r.total_follows, r["rank"]) for r in rows} == {
+        ("a", "shounen", 10, 1), ("b", "shounen", 10, 2), ("d", None, 3, 1), ("c", None, 0, 2)}
+
+
+def test_weekly_gains_compare_with_the_last_week_seen(spark):
+    monday, day = 1704067200, 86400  # 2024-01-01
+    seen = [("a", 0, 10), ("a", 6.999, 15), ("a", 7, 30), ("a", 21, 20), ("b", 1, 5), ("b", 13, 20), ("c", 8, 50)]
+    stats = table(spark, "stat_snapshots", [
+        {"_id": str(k), "mangaId": m, "snapshotTime": str(monday + d * day), "statistics": {"follows": f}}
+        for k, (m, d, f) in enumerate(seen)] + [{"_id": "x", "mangaId": "c", "snapshotTime": "0", "statistics": {"follows": 1}}])
+    rows = titles.trending_titles_weekly(stats).collect()
+    assert {(r.week_start, r.manga_id, r.follows, r.gain, r["rank"]) for r in rows} == {
+        (dt.date(2024, 1, 8), "a", 30, 15, 1), (dt.date(2024, 1, 8), "b", 20, 15, 2), (dt.date(2024, 1, 22), "a", 20, -10, 1)}
+
+
+def test_series_reach_over_several_links(spark):
+    links = [("b", "a", "manga", "prequel"), ("b", "c", "manga", "sequel"), ("d", "c", "manga", "prequel"), ("x", "y", "manga", "sequel"),
+             ("x", "a", "manga", "spin_off"), ("y", "a", "author", "sequel"), ("y", " ", "manga", "sequel")]
+    related = table(spark, "related_docs", [{"_id": a, "relationships": [{"id": b, "type": t, "related": r}]} for a, b, t, r in links])
+    rows = titles.sequel_series_groups(related).collect()
+    assert {(r.manga_id, r.series_id, r.series_size) for r in rows} == {
+        *[(m, "a", 4) for m in "abcd"], ("x", "x", 2), ("y", "x", 2)}
+    assert len(rows) == 6
+
+
+def test_videos_are_summed_over_the_search_texts_of_a_title(spark):
+    queries = spark.createDataFrame([("m", "moon river"), ("m", "river moon"), ("n", "sun")], "manga_id string, query string")
+    accepted = spark.createDataFrame([("moon river",), ("moon river",), ("river moon",), ("other",)], "source_id string")
+    assert {tuple(r) for r in videos.videos_per_title(queries, accepted).collect()} == {("m", 3), ("n", 0)}
