@@ -9,9 +9,9 @@ similar sets have similar sizes.
 1. Every fragment counts, for each set, the n-grams that other sets hold too.
    The counts are summed over the fragments.  Two sets can only be similar if
    most n-grams of either are held by others, so most documents leave here.
-2. If two sets are similar, they are so in at least one fragment.  There both
-   hold a common n-gram among their rarest ones (prefix filter), and documents
-   that share such an n-gram form a group of candidates.
+2. Every fragment also tells how rare each shared n-gram is.  Two similar sets
+   hold a common n-gram among the rarest ones of each whole set (prefix filter),
+   and documents that share such an n-gram form a group of candidates.
 3. Within a group, the overlaps of pairs are counted fragment by fragment and
    summed.  A pair leaves as soon as the fragments to come cannot make it
    similar.  Pairs that others have already joined are not compared, so a
@@ -58,11 +58,6 @@ def size_class(size: Column | int, percent: int = 100) -> Column:
     return F.floor(F.log(float(SIZE_STEP), size * (100 / percent)) + 1e-9).cast("int")
 
 
-def _least(percent: int, size: np.ndarray) -> np.ndarray:
-    """Least overlap of a set of this size with any similar one."""
-    return -(-percent * size // 100)
-
-
 def document_sets(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``size``, ``set_key`` (equal for equal sets, null for empty ones) and its half ``set_id``."""
     ship_package(docs.sparkSession)
@@ -148,12 +143,11 @@ def _band(size: np.ndarray) -> np.ndarray:
     return np.floor(np.log(size) / np.log(SIZE_STEP) + 1e-9).astype(int)
 
 
-def shared_grams(parts: DataFrame, percent: int) -> DataFrame:
-    """What each fragment (``band`` and ``cut``) tells of each ``set_id``: either of two things.
+def shared_grams(parts: DataFrame) -> DataFrame:
+    """Per fragment and set, the ``grams`` that other sets of the size class (``band``) hold as well.
 
-    Rows without ``gram`` say how many n-grams of the set other sets hold as
-    well (``shared``).  Rows with one post the set under one of its rarest
-    n-grams in a fragment where it can be similar to another set.
+    An n-gram is named by its place in one order of the whole class: by how many
+    sets hold it, in steps of half a power of two, then by fragment and hash.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in buffers.sorted_groups(batches, ["band", "cut"]):
@@ -166,38 +160,31 @@ def shared_grams(parts: DataFrame, percent: int) -> DataFrame:
             once[np.unique(ids, return_index=True)[1]] = True
             gram, owner = gram[once[owner]], owner[once[owner]]
             _, name, held = np.unique(gram, return_inverse=True, return_counts=True)
-            held = held[name]
-            shared = np.bincount(owner[held > 1], minlength=len(ids))
-            some = shared > 0
-
-            # Rarest first, unshared n-grams before all others; a similar set shares one of the first few.
-            able = (shared >= _least(percent, size))[owner] & (held > 1)
-            owner, gram, held = owner[able], gram[able], held[able]
-            order = np.lexsort((gram, held, owner))
-            owner, gram = owner[order], gram[order]
-            place = np.arange(len(owner)) - np.searchsorted(owner, owner)
-            prefix = shared - _least(percent, size) + 1
-            posted = place < prefix[owner]
-            owner, gram = owner[posted], gram[posted]
-            n, m = int(some.sum()), len(owner)
+            rarity = np.floor(2 * np.log2(held)).astype(np.int64)
+            place = (rarity << 56) + (rows["cut"][0].as_py() << 32) + np.arange(len(held))
+            shared = held[name] > 1
+            name, owner = name[shared], owner[shared]
+            first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[:len(owner)])
+            lists = pa.array(np.append(first, len(owner)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [*[pa.array(np.full(n + m, rows[c][0].as_py(), np.int32)) for c in ("band", "cut")],
-                 pa.array(np.append(ids[some], ids[owner])), pa.array(np.append(shared[some], np.zeros(m, np.int64))),
-                 pa.array(np.append(np.zeros(n, np.int64), gram.view(np.int64)), mask=np.arange(n + m) < n)],
-                ["band", "cut", "set_id", "shared", "gram"])
+                [pa.array(np.full(len(first), rows["band"][0].as_py(), np.int32)), pa.array(ids[owner[first]]),
+                 pa.ListArray.from_arrays(lists, pa.array(place[name]))], ["band", "set_id", "grams"])
 
     return (parts.repartition("band", "cut").sortWithinPartitions("band", "cut")
-            .mapInArrow(count, "band int, cut int, set_id long, shared long, gram long"))
+            .mapInArrow(count, "band int, set_id long, grams array<long>"))
 
 
 def candidate_groups(sets: DataFrame, told: DataFrame, percent: int) -> DataFrame:
     """``rep``, ``size`` and ``group`` of sets that may be similar, from those columns, ``set_id`` and the fragments' rows."""
-    able = (told.where("gram is null").groupBy("band", "set_id").agg(F.sum("shared").alias("shared"))
-            .join(sets, "set_id").where(100 * F.col("shared") >= percent * F.col("size")).select("band", "set_id", "rep"))
-    posted = told.where("gram is not null").select("band", "cut", "set_id", "gram").join(able, ["band", "set_id"])
-    place = ["band", "cut", "gram"]
-    heads = posted.groupBy(place).agg(F.min("rep").alias("head"))
-    links = posted.join(heads, place).where("rep <> head").select("rep", "head").distinct()
+    spare = F.col("shared") - F.ceil(percent * F.col("size") / 100)  # shared n-grams that a similar set can lack
+    able = (told.groupBy("band", "set_id").agg(F.sum(F.size("grams")).alias("shared")).join(sets, "set_id")
+            .where(100 * F.col("shared") >= percent * F.col("size"))
+            .select("band", "set_id", "rep", (spare + 1).cast("int").alias("prefix")))
+    rarest = F.slice(F.array_sort(F.flatten(F.collect_list("grams"))), F.lit(1), F.col("prefix"))
+    posted = land(told.join(able, ["band", "set_id"]).groupBy("band", "rep", "prefix").agg(rarest.alias("grams"))
+                  .select("band", "rep", F.explode("grams").alias("gram")), "rarest-n-grams")
+    heads = posted.groupBy("band", "gram").agg(F.min("rep").alias("head"))
+    links = posted.join(heads, ["band", "gram"]).where("rep <> head").select("rep", "head").distinct()
     groups = connected_components(links, "rep", "head").select(F.col("node").alias("rep"), F.col("component").alias("group"))
     return groups.join(sets.groupBy("rep").agg(F.max("size").alias("size")), "rep")
 
@@ -287,11 +274,12 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = SIMILA
     classes = land(found.where("set_key is not null and doc_id is not null").groupBy("set_key")
                    .agg(F.min("doc_id").alias("rep"), F.max("size").alias("size"), F.max("set_id").alias("set_id")),
                    "distinct-sets")
-    bands = (classes.select("size", F.explode(F.array_distinct(F.array(size_class(F.col("size")),
-                                                                      size_class(F.col("size"), percent)))).alias("band"))
+    # Copies count too: each task posts the sets that it meets.
+    bands = (found.where("size > 0").select("size", F.explode(F.array_distinct(F.array(size_class(F.col("size")),
+                                                                                           size_class(F.col("size"), percent)))).alias("band"))
              .groupBy("band").agg(F.sum("size").alias("grams")).collect())  # a row per size class
     cuts = {r["band"]: -(-r["grams"] // FRAGMENT) for r in bands}
-    told = land(shared_grams(fragments(docs, width, percent, cuts), percent), "shared-n-grams")
+    told = land(shared_grams(fragments(docs, width, percent, cuts)), "shared-n-grams")
     groups = land(candidate_groups(classes, told, percent), "candidates")
     texts = docs.select(F.col("doc_id").cast("long").alias("rep"), "text").where("text is not null")
     linked = connected_components(similar_links(texts, groups, width, percent), "a", "b")

@@ -63,3 +63,16 @@ def test_repeated_rows_and_rows_without_id(spark):
     found = sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"]) for r in ngram_join.similar_documents(docs).collect())
     assert found == [(0, 17, None), (5, 17, 5), (5, 17, 5), (7, 17, 5)]
     assert ngram_join.similar_documents(docs.limit(0)).count() == 0
+
+
+def test_a_phrase_in_all_texts_does_not_join_their_groups_of_candidates(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "FRAGMENT", 40)
+    groups, find = [], ngram_join.candidate_groups
+    monkeypatch.setattr(ngram_join, "candidate_groups", lambda *a: groups.append(find(*a)) or groups[0])
+    rows = []  # made up for the test: pairs of near copies that all end in the same phrase
+    for k in range(0, 60, 2):
+        words = [f"t{k}w{i}" for i in range(60)] + WORDS[:5]
+        rows += [(k, " ".join(words)), (k + 1, " ".join(["new", *words[1:]]))]
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {k: k - k % 2 for k in range(60)}
+    assert [r["count"] for r in groups[0].groupBy("group").count().collect()] == [2] * 30
