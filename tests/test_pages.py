@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
+
 from tankobon.functions import pages
 from tankobon.functions.elements import page_elements
 from tankobon.operators import extract
@@ -186,3 +188,18 @@ def test_series_recommendations_keep_repeats(spark):
     rows = extract.extract_series_recommendations(_landed(spark, ("mangaupdates", "series", body)))
     got = [(r.rec_id, r.title) for r in rows.orderBy("rank").collect()]
     assert got == [("ab1", "One"), ("cd2", "Two"), ("ab1", "One again")]
+
+
+def test_parsed_pages_are_handed_on_before_a_batch_ends(spark, monkeypatch):
+    class Table:
+        sparkSession = None
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    monkeypatch.setattr(extract, "ship_package", lambda spark: None)
+    run = extract.map_pages(Table(), lambda row: [{"size": len(row["body"])}] * 2, "size int, url string", carry=["url"])
+    pages = pa.RecordBatch.from_pydict({"url": [f"u{i}" for i in range(9)], "body": ["x" * 200_000] * 8 + [""]})
+    found = list(run(iter([pages, pages.slice(0, 0)])))
+    assert max(len(b) for b in found) <= 4
+    assert [r["url"] for b in found for r in b.to_pylist()] == [f"u{i // 2}" for i in range(18)]
