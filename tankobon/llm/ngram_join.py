@@ -6,10 +6,11 @@ sees the part of every set that falls into it and nothing else, so it stays
 small however common an n-gram is.  Documents are also dealt by size, since
 similar sets have similar sizes.
 
-1. Every fragment counts, for each set, the n-grams that other sets hold too.
-   The counts are summed over the fragments.  Two sets can only be similar if
-   most n-grams of either are held by others, so most documents leave here.
-2. Every fragment also tells how rare each shared n-gram is.  Two similar sets
+1. Sets are posted in blocks of some thousand.  Every fragment tells each block
+   which n-grams of its sets other sets hold too, and how rare they are.  That
+   is one row per block, so rows do not multiply by sets and fragments.
+2. Every block sums up its sets.  Two sets can only be similar if most n-grams
+   of either are held by others, so most documents leave here.  Two similar sets
    hold a common n-gram among the rarest ones of each whole set (prefix filter),
    and documents that share such an n-gram form a group of candidates.
 3. Within a group, the overlaps of pairs are counted fragment by fragment and
@@ -26,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,15 +89,16 @@ def _set_id(key: bytes | None) -> int | None:
 def fragments(docs: DataFrame, width: int, percent: int, cuts: dict[int, int]) -> DataFrame:
     """The parts of all distinct sets by fragment (``band`` and ``cut``).
 
-    A row holds what some thousand sets have in one fragment: ``ids`` of the
-    sets, their ``sizes`` there, and their packed ``grams``.  ``cuts`` gives the
+    A row holds what the sets of a ``block`` have in one fragment: ``ids`` of the
+    sets, their ``wholes`` (sizes of the whole sets), their ``sizes`` there, and
+    their packed ``grams``.  ``cuts`` gives the
     number of fragments per size class.  A set is also posted in the next class
     if that holds sets similar to it.  A task posts equal sets once.
     """
     ship_package(docs.sparkSession)
     ends = {k: np.linspace(0, 2.0**64, n + 1)[1:-1].astype(np.uint64) for k, n in cuts.items()}
 
-    def posted(sets: list[np.ndarray], ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def posted(sets: list[np.ndarray], ids: np.ndarray, block: int) -> Iterator[pa.RecordBatch]:
         sizes = np.array([len(s) for s in sets])
         first, last = _band(sizes), _band(sizes * 100 / percent)
         for band, bounds in ends.items():
@@ -114,14 +117,16 @@ def fragments(docs: DataFrame, width: int, percent: int, cuts: dict[int, int]) -
             at = (np.append(part[row], len(gram)) * _GRAM_BYTES).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(row), band, np.int32)), pa.array(cut[part[row]].astype(np.int32)),
-                 pa.ListArray.from_arrays(lists, pa.array(ids[owner[part]])),
+                 pa.array(np.full(len(row), block)), pa.ListArray.from_arrays(lists, pa.array(ids[owner[part]])),
+                 pa.ListArray.from_arrays(lists, pa.array(sizes[owner[part]].astype(np.int32))),
                  pa.ListArray.from_arrays(lists, pa.array(np.diff(np.append(part, len(gram))).astype(np.int32))),
                  pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(at), pa.py_buffer(packed)])],
-                ["band", "cut", "ids", "sizes", "grams"])
+                ["band", "cut", "block", "ids", "wholes", "sizes", "grams"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         sets, ids, held = [], [], 0
+        block = TaskContext.get().partitionId() << 32
         for _, data, offsets in buffers.pieces(batches, "text"):
             for found in shingle_sets(data, offsets, width):
                 key = _set_key(found) if len(found) else None
@@ -131,27 +136,36 @@ def fragments(docs: DataFrame, width: int, percent: int, cuts: dict[int, int]) -
                     ids.append(_set_id(key))
                     held += len(found)
             if held > POSTED:
-                yield from posted(sets, np.array(ids))
-                sets, ids, held = [], [], 0
+                yield from posted(sets, np.array(ids), block)
+                sets, ids, held, block = [], [], 0, block + 1
         if sets:
-            yield from posted(sets, np.array(ids))
+            yield from posted(sets, np.array(ids), block)
 
-    return docs.select("text").mapInArrow(scan, "band int, cut int, ids array<long>, sizes array<int>, grams binary")
+    return docs.select("text").mapInArrow(
+        scan, "band int, cut int, block long, ids array<long>, wholes array<int>, sizes array<int>, grams binary")
 
 
 def _band(size: np.ndarray) -> np.ndarray:
     return np.floor(np.log(size) / np.log(SIZE_STEP) + 1e-9).astype(int)
 
 
+def _flat(rows: pa.Table, *columns: str) -> list[np.ndarray]:
+    return [rows[c].combine_chunks().flatten().to_numpy() for c in columns]
+
+
 def shared_grams(parts: DataFrame) -> DataFrame:
-    """Per fragment and set, the ``grams`` that other sets of the size class (``band``) hold as well.
+    """Per fragment and block, the ``grams`` of its sets that other sets of the size class (``band``) hold as well.
 
-    An n-gram is named by its place in one order of the whole class: by how many
-    sets hold it, in steps of half a power of two, then by fragment and hash.
+    A row for a row of ``parts``: ``ids`` and ``wholes`` of the sets with such
+    n-grams, how many each has (``sizes``), and the n-grams.  Of equal sets in
+    several blocks only the one in the first block is told.  An n-gram is named
+    by its place in one order of the whole class: by how many sets hold it, in
+    steps of half a power of two, then by fragment and hash.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in buffers.sorted_groups(batches, ["band", "cut"]):
-            ids, size = [rows[c].combine_chunks().flatten().to_numpy() for c in ("ids", "sizes")]
+            ids, wholes, size = _flat(rows, "ids", "wholes", "sizes")
+            row = np.repeat(np.arange(len(rows)), rows["ids"].combine_chunks().value_lengths().to_numpy())
             packed = np.frombuffer(b"".join(rows["grams"].to_pylist()), np.uint8).reshape(-1, _GRAM_BYTES)
             wide = np.zeros((len(packed), 8), np.uint8)
             wide[:, :_GRAM_BYTES] = packed
@@ -164,25 +178,47 @@ def shared_grams(parts: DataFrame) -> DataFrame:
             place = (rarity << 56) + (rows["cut"][0].as_py() << 32) + np.arange(len(held))
             shared = held[name] > 1
             name, owner = name[shared], owner[shared]
-            first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[:len(owner)])
-            lists = pa.array(np.append(first, len(owner)).astype(np.int32))
+            told, sizes = np.unique(owner, return_counts=True)
+            lists = pa.array(np.searchsorted(row[told], np.arange(len(rows) + 1)).astype(np.int32))
+            grams = pa.array(np.searchsorted(row[owner], np.arange(len(rows) + 1)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(first), rows["band"][0].as_py(), np.int32)), pa.array(ids[owner[first]]),
-                 pa.ListArray.from_arrays(lists, pa.array(place[name]))], ["band", "set_id", "grams"])
-
-    return (parts.repartition("band", "cut").sortWithinPartitions("band", "cut")
-            .mapInArrow(count, "band int, set_id long, grams array<long>"))
-
-
-def candidate_groups(sets: DataFrame, told: DataFrame, percent: int) -> DataFrame:
-    """``rep``, ``size`` and ``group`` of sets that may be similar, from those columns, ``set_id`` and the fragments' rows."""
-    spare = F.col("shared") - F.ceil(percent * F.col("size") / 100)  # shared n-grams that a similar set can lack
-    able = (told.groupBy("band", "set_id").agg(F.sum(F.size("grams")).alias("shared")).join(sets, "set_id")
-            .where(100 * F.col("shared") >= percent * F.col("size"))
-            .select("band", "set_id", "rep", (spare + 1).cast("int").alias("prefix")))
-    rarest = F.slice(F.array_sort(F.flatten(F.collect_list("grams"))), F.lit(1), F.col("prefix"))
-    posted = land(told.join(able, ["band", "set_id"]).groupBy("band", "rep", "prefix").agg(rarest.alias("grams"))
-                  .select("band", "rep", F.explode("grams").alias("gram")), "rarest-n-grams")
+                [rows["band"].combine_chunks(), rows["block"].combine_chunks(),
+                 *[pa.ListArray.from_arrays(lists, pa.array(v)) for v in (ids[told], wholes[told], sizes.astype(np.int32))],
+                 pa.ListArray.from_arrays(grams, pa.array(place[name]))], ["band", "block", "ids", "wholes", "sizes", "grams"])
+
+    return (parts.repartition("band", "cut").sortWithinPartitions("band", "cut", "block")
+            .mapInArrow(count, "band int, block long, ids array<long>, wholes array<int>, sizes array<int>, grams array<long>"))
+
+
+def rarest_grams(told: DataFrame, percent: int) -> DataFrame:
+    """Per size class and set that may be similar to others, the rarest ``grams`` that it shares, from ``shared_grams``.
+
+    Any set similar to it has at least one of them.
+    """
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in buffers.sorted_groups(batches, ["band", "block"]):
+            ids, wholes, sizes, grams = _flat(rows, "ids", "wholes", "sizes", "grams")
+            sets, first, part = np.unique(ids, return_index=True, return_inverse=True)
+            owner = np.repeat(part, sizes)
+            grams = grams[np.lexsort((grams, owner))]
+            shared = np.bincount(owner, minlength=len(sets))
+            least = -(-percent * wholes[first].astype(np.int64) // 100)  # n-grams that a similar set has too
+            kept = np.maximum(shared - least + 1, 0)
+            rank = np.arange(len(grams)) - np.repeat(np.cumsum(shared) - shared, shared)
+            grams = grams[rank < np.repeat(kept, shared)]
+            able = kept > 0
+            lists = pa.array(np.append(0, np.cumsum(kept[able])).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(able.sum(), rows["band"][0].as_py(), np.int32)), pa.array(sets[able]),
+                 pa.ListArray.from_arrays(lists, pa.array(grams))], ["band", "set_id", "grams"])
+
+    return (told.repartition("band", "block").sortWithinPartitions("band", "block")
+            .mapInArrow(gather, "band int, set_id long, grams array<long>"))
+
+
+def candidate_groups(sets: DataFrame, rarest: DataFrame) -> DataFrame:
+    """``rep``, ``size`` and ``group`` of sets that may be similar, from those columns, ``set_id`` and their rarest n-grams."""
+    posted = land(rarest.join(sets, "set_id").select("band", "rep", F.explode("grams").alias("gram")), "rarest-n-grams")
     heads = posted.groupBy("band", "gram").agg(F.min("rep").alias("head"))
     links = posted.join(heads, ["band", "gram"]).where("rep <> head").select("rep", "head").distinct()
     groups = connected_components(links, "rep", "head").select(F.col("node").alias("rep"), F.col("component").alias("group"))
@@ -279,8 +315,8 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = SIMILA
                                                                                            size_class(F.col("size"), percent)))).alias("band"))
              .groupBy("band").agg(F.sum("size").alias("grams")).collect())  # a row per size class
     cuts = {r["band"]: -(-r["grams"] // FRAGMENT) for r in bands}
-    told = land(shared_grams(fragments(docs, width, percent, cuts)), "shared-n-grams")
-    groups = land(candidate_groups(classes, told, percent), "candidates")
+    rarest = rarest_grams(shared_grams(fragments(docs, width, percent, cuts)), percent)
+    groups = land(candidate_groups(classes, rarest), "candidates")
     texts = docs.select(F.col("doc_id").cast("long").alias("rep"), "text").where("text is not null")
     linked = connected_components(similar_links(texts, groups, width, percent), "a", "b")
     named = (classes.join(linked, classes["rep"] == linked["node"], "left")

@@ -76,3 +76,17 @@ def test_a_phrase_in_all_texts_does_not_join_their_groups_of_candidates(spark, m
     found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == {k: k - k % 2 for k in range(60)}
     assert [r["count"] for r in groups[0].groupBy("group").count().collect()] == [2] * 30
+
+
+def test_rows_between_steps_do_not_multiply_by_sets_and_fragments(spark):
+    rows = []  # made up for the test: pairs of near copies
+    for k in range(0, 60, 2):
+        words = [f"t{k}w{i}" for i in range(60)]
+        rows += [(" ".join(words),), (" ".join(["new", *words[1:]]),)]
+    parts = ngram_join.fragments(spark.createDataFrame(rows, "text string").repartition(2), 4, 85, {2: 25})
+    told = ngram_join.shared_grams(parts)
+    assert told.count() <= parts.count() <= 2 * 25
+    rarest = ngram_join.rarest_grams(told, 85).collect()
+    # 56 of the 57 n-grams are shared, and a similar set has at least 49 of them.
+    assert [len(r["grams"]) for r in rarest] == [8] * 60
+    assert len({r["set_id"] for r in rarest}) == 60
